@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
@@ -82,3 +82,7 @@ def utc_now() -> datetime:
 
 def head_office_today() -> date:
     return datetime.now(ZoneInfo(HEAD_OFFICE_ZONE)).date()
+
+
+def head_office_yesterday() -> date:
+    return head_office_today() - timedelta(days=1)

@@ -23,6 +23,7 @@ _STRING = r'(?:[^"\\]++|\\.)*+'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 _STRING_OR_NUMBER = rf'(?s)"({_STRING})"?|(?<![^\s:,\[])({_NUMBER})(?!\s*:)'
 _MARKED = rf'(")\|({_STRING}")|"({_NUMBER})\|"'
+_SURROGATE_PAIR = r"\\uD[89AB]..\\uD[C-F].."
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -89,7 +90,7 @@ def as_text(node: Column) -> Column:
     """A string unescaped, a number as written, 'true' or 'false', or compact JSON; null for null."""
     return (
         F.when(is_string(node), _unmark(node))
-        .when(is_object(node) | is_list(node), F.regexp_replace(node, _MARKED, "$1$2$3"))
+        .when(is_object(node) | is_list(node), F.regexp_replace(_unescape_pairs(node), _MARKED, "$1$2$3"))
         .when(node != NULL_NODE, F.substring_index(node, "|", 1))
     )
 
@@ -123,3 +124,14 @@ def _node(parsed: Column) -> Column:
 
 def _unmark(string_node: Column) -> Column:
     return F.substr(string_node, F.lit(2))
+
+
+def _unescape_pairs(node: Column) -> Column:
+    """Restore the characters beyond U+FFFF, such as emoji, which `from_json` leaves as two escapes."""
+
+    def restored(piece: Column) -> Column:
+        character = F.get_json_object(F.format_string('"%s"', piece), "$")
+        return F.when(piece.startswith("\\uD"), character).otherwise(piece)
+
+    pieces = F.regexp_extract_all(node, F.lit(rf"{_SURROGATE_PAIR}|\\.|[^\\]+"), 0)
+    return F.when(node.contains("\\uD"), F.array_join(F.transform(pieces, restored), "")).otherwise(node)

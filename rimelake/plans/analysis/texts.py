@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rimelake.functions.text import characters, every_second_character, non_empty_lines, unicode_upper, words
+from rimelake.sources.store import Store, Table
 from rimelake.sources.tables import Inputs
 
+WORD_COUNTS = Table("word_counts", "word string, occurrences bigint")
+
 
 def count_words(texts: DataFrame, column: str) -> DataFrame:
     """How often each word occurs in the non-empty lines of a text column, exactly as it is written."""
@@ -16,9 +19,10 @@ def count_words(texts: DataFrame, column: str) -> DataFrame:
     return pieces.groupBy("word").agg(F.count("*").alias("occurrences"))
 
 
-def count_words_in_files(spark: SparkSession, path: str) -> DataFrame:
-    """`count_words` over plain, possibly compressed, text files."""
-    return count_words(spark.read.text(path), "value")
+def store_word_counts(store: Store, path: str) -> None:
+    """Replace the stored counts by those of plain, possibly compressed, text files."""
+    with store.transaction() as transaction:
+        transaction.replace(WORD_COUNTS, count_words(store.spark.read.text(path), "value"))
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:

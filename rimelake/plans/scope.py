@@ -9,7 +9,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rimelake.functions.dates import head_office_today
+from rimelake.functions.dates import head_office_yesterday
 from rimelake.operators.joins import Lookup
 from rimelake.sources.schemas import SITE_DAY
 from rimelake.sources.store import Table, Transaction, partition_of
@@ -38,7 +38,7 @@ class Scope:
 
     @classmethod
     def yesterday(cls) -> Scope:
-        return cls.of_days([head_office_today() - timedelta(1)])
+        return cls.of_days([head_office_yesterday()])
 
     @classmethod
     def of_site_days(cls, rows: DataFrame) -> Scope:

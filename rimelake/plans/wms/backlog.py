@@ -52,12 +52,14 @@ def plan_backlog(files: DataFrame, limits: Mapping[str, int] = BATCH_LIMITS) ->
     )
 
 
-def convert_next_batch(store: Store, files: DataFrame, limits: Mapping[str, int] = BATCH_LIMITS) -> bool:
+def convert_next_batch(
+    store: Store, files: DataFrame, limits: Mapping[str, int] = BATCH_LIMITS, run_id: str | None = None
+) -> bool:
     """Convert the next batch of the files not handled yet. Returns False if none was waiting."""
     waiting = files.select(*OLDEST_FIRST).join(store.read(HANDLED_FILES).select("path"), "path", "left_anti")
     batch = Lookup(next_batch(waiting, limits).select("path"), ["path"])
     if not batch.is_empty:
-        convert_files(store, batch.join_onto(files, "left_semi"))
+        convert_files(store, batch.join_onto(files, "left_semi"), run_id=run_id)
     return not batch.is_empty
 
 

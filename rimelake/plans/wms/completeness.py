@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rimelake.functions.dates import head_office_yesterday
 from rimelake.operators.frames import literal_rows, union_all
 from rimelake.plans.job_log import INSERT, logged_job
-from rimelake.plans.scope import Scope
 from rimelake.plans.wms.interfaces import STAGED_INTERFACES, classify, files_of, landed_xml
 from rimelake.plans.wms.parsing import well_formed_files
 from rimelake.sources.schemas import SITE
@@ -40,7 +40,7 @@ def write_completeness_report(
     store: Store, counts: DataFrame, days: Collection[date] | None = None, run_id: str | None = None
 ) -> None:
     """Store the report for `days`, by default the head office's yesterday, replacing earlier rows."""
-    days = sorted(set(Scope.yesterday().days if days is None else days))
+    days = [head_office_yesterday()] if days is None else sorted(set(days))
     with logged_job(store, "INTERFACE_COMPLETENESS", run_id) as job:
         other_days = job.transaction.read(COMPLETENESS_REPORT).where(~F.col("report_day").isin(days))
         job.transaction.replace(COMPLETENESS_REPORT, other_days.unionByName(completeness_report(counts, days)))
@@ -72,7 +72,7 @@ def site_missing_interfaces(spark: SparkSession, data_dir: str) -> DataFrame:
     days = arrival_days(spark, data_dir)
     listed = Inputs(spark, data_dir).table("facilityinfo").select(*SITE, F.lit(True).alias("listed"))
 
-    def summary(interface: str):
+    def summary(interface: str) -> Column:
         is_own = F.col("interface") == interface
         return F.struct(
             F.lit(interface).alias("interface"),

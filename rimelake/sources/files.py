@@ -28,13 +28,13 @@ def read_folder(spark: SparkSession, root: str) -> DataFrame:
     return _as_landed(files, root)
 
 
-def stream_folder(spark: SparkSession, root: str, files_per_batch: int, below: str = "") -> DataFrame:
-    """Like `read_folder` as a stream, oldest files first. `below` is a pattern of sub-folders."""
+def stream_folder(spark: SparkSession, root: str, files_per_batch: int) -> DataFrame:
+    """Like `read_folder` as a stream, oldest files first. No file is too old to be taken."""
     reader = spark.readStream.format("binaryFile").options(
         recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"
     )
     schema = "path string, modificationTime timestamp, length bigint, content binary"
-    return _as_landed(reader.schema(schema).load(f"{root}/{below}"), root)
+    return _as_landed(reader.schema(schema).load(root), root)
 
 
 def _as_landed(files: DataFrame, root: str) -> DataFrame:
