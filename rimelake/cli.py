@@ -102,11 +102,11 @@ class Run:
 
     def files(self, table: str) -> DataFrame:
         landing = self.args.landing
-        return read_folder(self.store.spark, landing) if landing else self.inputs.spread(table, "path")
+        return read_folder(self.store.spark, landing) if landing else self.inputs.table(table, spread_by="path")
 
     def file_stream(self, table: str) -> DataFrame:
         landing = self.args.landing
-        return stream_folder(self.store.spark, landing, BATCH_LIMITS[REGULAR]) if landing else self.inputs.stream(table)
+        return stream_folder(self.store.spark, landing, BATCH_LIMITS[REGULAR]) if landing else self.inputs.stream(table, spread_by="path")
 
 
 COMMANDS: dict[str, tuple[Callable[[Run], None], Sequence[str]]] = {}
@@ -224,7 +224,7 @@ def commitments_export(run: Run) -> None:
 @command("--input")
 def program_quarantine(run: Run) -> None:
     """Check new program events and set aside those that cannot be upserted."""
-    quarantine_events(run.store, run.inputs.spread("program_events", "message_id"), run.id)
+    quarantine_events(run.store, run.inputs.table("program_events", spread_by="message_id"), run.id)
 
 
 @command(*DAYS)
@@ -236,7 +236,7 @@ def program_staging(run: Run) -> None:
 @command("--input")
 def program_flat(run: Run) -> None:
     """Load new program events into the wide table of dotted columns."""
-    load_flat_events(run.store, run.inputs.spread("program_events", "message_id"), run_id=run.id)
+    load_flat_events(run.store, run.inputs.table("program_events", spread_by="message_id"), run_id=run.id)
 
 
 @command("--input")
@@ -284,7 +284,7 @@ def location_stream(run: Run) -> None:
 @command("consumer", "--input", "--poll")
 def program_stream(run: Run) -> None:
     """Land, forward, replace or patch from the program events as they arrive."""
-    events = run.inputs.stream("program_events")
+    events = run.inputs.stream("program_events", spread_by="message_id")
     stream_program_events(run.store, events, run.args.consumer, run.args.poll).awaitTermination()
 
 

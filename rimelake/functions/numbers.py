@@ -24,7 +24,7 @@ def parse_integer(text: Column) -> Column:
 
 def parse_comma_number(text: Column) -> Column:
     """A double whose decimal mark may be a comma or a point, else null."""
-    return parse_number(F.translate(text, ",", "."), "double")
+    return parse_number(F.replace(text, F.lit(","), F.lit(".")), "double")
 
 
 def total(value: Column | str, where: Column | None = None) -> Column:

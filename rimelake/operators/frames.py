@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable
 from functools import reduce
-from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,10 +25,10 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*fields))))
 
 
-def literal_rows(spark: SparkSession, records: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:
-    """A handful of records, such as log lines, as one partition that needs no Python worker."""
-    text = F.lit(json.dumps(list(records), default=lambda moment: moment.isoformat()))
-    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(text, f"array<struct<{schema}>>")))
+def listed(spark: SparkSession, name: str, values: Iterable[object], data_type: str = "string") -> DataFrame:
+    """A short list of expected values, such as days or interfaces, as one column."""
+    members = F.from_json(F.lit(json.dumps(list(values), default=str)), f"array<{data_type}>")
+    return spark.range(1, numPartitions=1).select(F.explode(members).alias(name))
 
 
 def day_span(rows: DataFrame, day: Column | str, name: str) -> DataFrame:

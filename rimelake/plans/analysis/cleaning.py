@@ -17,7 +17,7 @@ def describe_measures(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     summaries = [
         F.expr(
             f"""struct('{name}' AS measure, count({name}) AS filled, count(*) - count({name}) AS null_count,
-            try_divide(double(sum({name})), count({name})) AS mean, stddev_samp({name}) AS stddev,
+            avg(double({name})) AS mean, stddev_samp({name}) AS stddev,
             min({name}) AS min_value, max({name}) AS max_value)"""
         )
         for name in measures

@@ -35,9 +35,7 @@ def order_line_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lists derived from the line numbers, parts and suppliers of each order, in line order."""
     line = F.struct(F.col("l_linenumber").cast("bigint").alias("number"), "l_partkey", "l_suppkey")
     complete = Inputs(spark, data_dir).table("lineitem").dropna(subset=["l_linenumber", "l_partkey", "l_suppkey"])
-    # Gathering lists before the shuffle would shrink nothing, so the plain rows are shuffled.
-    by_order = complete.repartition("l_orderkey").groupBy("l_orderkey")
-    orders = by_order.agg(F.sort_array(F.collect_list(line)).alias("lines"))
+    orders = complete.groupBy("l_orderkey").agg(F.sort_array(F.collect_list(line)).alias("lines"))
 
     numbers, parts, suppliers = map(F.col, ["lines.number", "lines.l_partkey", "lines.l_suppkey"])
     return orders.select(

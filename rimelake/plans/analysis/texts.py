@@ -27,7 +27,7 @@ def store_word_counts(store: Store, path: str) -> None:
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words of all documents with their occurrences."""
-    return count_words(Inputs(spark, data_dir).spread("documents", "doc_id"), "text")
+    return count_words(Inputs(spark, data_dir).table("documents", spread_by="doc_id"), "text")
 
 
 def part_name_text_ops(spark: SparkSession, data_dir: str, search: str = "red") -> DataFrame:

@@ -11,7 +11,6 @@ from typing import Any
 from pyspark.sql import Column
 
 from rimelake.functions.dates import timestamp_literal, utc_now
-from rimelake.operators.frames import literal_rows
 from rimelake.sources.store import Store, Table, Transaction
 
 logger = logging.getLogger(__name__)
@@ -20,6 +19,7 @@ JOB_LOG = Table(
     "job_log",
     """run_id string, step_no int, proc_name string, result string, operation string, metric string,
     db_object_affected string, rows_affected bigint, message string, logged_at timestamp_ntz""",
+    format="json",
 )
 
 # The operation codes of the log.
@@ -78,7 +78,7 @@ class Job:
         self.log(f"{type(error).__name__}: {error}", ERROR)
 
     def write_log(self, transaction: Transaction) -> None:
-        transaction.append(JOB_LOG, literal_rows(transaction.spark, self._lines, JOB_LOG.schema))
+        transaction.append_records(JOB_LOG, self._lines)
 
 
 @contextmanager

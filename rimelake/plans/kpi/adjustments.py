@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rimelake.functions.numbers import total
-from rimelake.plans.kpi.amc import ADJUSTMENT_CODES, amc_rules, match_rules
+from rimelake.operators.frames import union_all
+from rimelake.plans.kpi.amc import ADJUSTMENT_CODES, match_rules
 from rimelake.plans.kpi.movements import ADJUSTMENT_IN, ADJUSTMENT_OUT, dated_movements
 from rimelake.plans.scope import Scope
 from rimelake.sources.schemas import ACCOUNT, ACCOUNT_DAY, TOTAL
@@ -31,43 +31,51 @@ def overall_units(name: str) -> Column:
     return (F.abs(plus) + F.abs(minus)).cast(TOTAL)
 
 
-def total_adjustments(inputs: Inputs, scope: Scope = Scope()) -> DataFrame:
-    """Adjusted units per day of posting and account."""
-    return _by_day(inputs, scope, _postings(inputs, scope), "total_adjusted_units")
-
-
-def amc_adjustments(inputs: Inputs, scope: Scope = Scope()) -> DataFrame:
-    """Like `total_adjustments` for AMC reasons."""
-    rules = amc_rules(inputs.table("cfg_customer_settings"), ADJUSTMENT_CODES)
-    matched = match_rules(_postings(inputs, scope), rules)
-    weighted = matched.withColumn("units", F.col("units") * F.col("settings"))
-    return _by_day(inputs, scope, weighted, "total_amc_adjusted_units")
-
-
-def _postings(inputs: Inputs, scope: Scope) -> DataFrame:
+def adjustment_postings(inputs: Inputs, scope: Scope = Scope()) -> DataFrame:
+    """The postings of adjustments, with the day of posting as `report_date`."""
     postings = inputs.table("inventory_transaction").where(
         F.col("ref_type").isin(ADJUSTMENT_IN, ADJUSTMENT_OUT) & F.col("transaction_date").isNotNull()
     )
     return scope.restrict(postings.withColumn("report_date", F.col("transaction_date").cast("date")))
 
 
-def _by_day(inputs: Inputs, scope: Scope, postings: DataFrame, name: str) -> DataFrame:
+def amc_postings(inputs: Inputs, scope: Scope = Scope()) -> DataFrame:
+    """The adjustment postings with an AMC reason, their units multiplied by the settings they match."""
+    matched = match_rules(adjustment_postings(inputs, scope), inputs.table("cfg_customer_settings"), ADJUSTMENT_CODES)
+    return matched.withColumn("units", F.col("units") * F.col("settings"))
+
+
+def adjustment_metrics(inputs: Inputs, scope: Scope = Scope(), **postings: DataFrame) -> DataFrame:
+    """Per day and account, the figures of OVERALL_UNITS named in `postings`, each from its own postings.
+
+    A figure and its sums in and out are null where none of its postings matches a movement.
+    """
+    stacked = union_all(
+        rows.select(*ADJUSTED_LOT, "report_date", F.zeroifnull("units").alias(name)) for name, rows in postings.items()
+    )
+    lots = stacked.groupBy(*ADJUSTED_LOT, "report_date")
+    posted = lots.agg(*(F.sum(name).cast(TOTAL).alias(name) for name in postings))
+
     # A posting can follow its movement by days, so movements of all days take part.
     movements = scope.restrict_site(inputs.table("inventory_consolidated"))
     moved = dated_movements(movements, ADJUSTMENT_IN, ADJUSTMENT_OUT).groupBy(*ADJUSTED_LOT).count()
-    posted = postings.groupBy(*ADJUSTED_LOT, "report_date").agg(total("units").alias("units"))
-    units, incoming = F.col("units") * F.col("count"), F.col("ref_type") == ADJUSTMENT_IN
-    plus, minus = OVERALL_UNITS[name]
-    sums = [total(units, incoming).alias(plus), total(units, ~incoming).alias(minus)]
+
+    sums = [
+        F.sum(F.col(name) * F.when(F.col("ref_type") == ref_type, F.col("count")).otherwise(0)).cast(TOTAL).alias(part)
+        for name in postings
+        for ref_type, part in zip((ADJUSTMENT_IN, ADJUSTMENT_OUT), OVERALL_UNITS[name])
+    ]
     by_day = posted.join(moved, ADJUSTED_LOT).groupBy(*ACCOUNT_DAY).agg(*sums)
-    return by_day.withColumn(name, overall_units(name))
+    return by_day.withColumns({name: overall_units(name) for name in postings})
 
 
 def kpi_total_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units adjusted in and out of stock, per day, site and customer."""
-    return total_adjustments(Inputs(spark, data_dir))
+    inputs = Inputs(spark, data_dir)
+    return adjustment_metrics(inputs, total_adjusted_units=adjustment_postings(inputs))
 
 
 def kpi_amc_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adjustments whose reason counts against the warehouse, per day, site and customer."""
-    return amc_adjustments(Inputs(spark, data_dir))
+    inputs = Inputs(spark, data_dir)
+    return adjustment_metrics(inputs, total_amc_adjusted_units=amc_postings(inputs))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rimelake.functions.numbers import parse_integer
+from rimelake.operators.joins import Lookup
 
 CUT_CODES, ADJUSTMENT_CODES = "AMC_CUT_CODES", "AMC_ADJUSTMENT_CODES"
 
@@ -33,15 +34,15 @@ def amc_rules(settings: DataFrame, key_name: str) -> DataFrame:
     return rules.groupBy(*_RULE_KEY).agg(F.count("*").alias("settings"))
 
 
-def match_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
+def match_rules(rows: DataFrame, settings: DataFrame, key_name: str) -> DataFrame:
     """Each row once per rule that covers its account and `reason_code`, with the rule's `settings`.
 
     A row looks up the at most four rules that can apply to it: its own facility or any, with its own
     customer or any. That is a plain equi-join, whose cost does not grow with the number of rules.
     """
-    lookups = rows.withColumn("rule_facility", _own_and_any("facility_id"))
-    lookups = lookups.withColumn("rule_customer", _own_and_any("customer_id"))
-    return lookups.join(rules, _RULE_KEY).drop("rule_facility", "rule_customer")
+    probes = rows.withColumn("rule_facility", _own_and_any("facility_id"))
+    probes = probes.withColumn("rule_customer", _own_and_any("customer_id"))
+    return Lookup(amc_rules(settings, key_name), _RULE_KEY).join_onto(probes).drop("rule_facility", "rule_customer")
 
 
 def _plain_wildcard(name: str, wildcards: tuple[str, ...]) -> Column:

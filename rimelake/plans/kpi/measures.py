@@ -7,57 +7,42 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rimelake.operators.frames import union_all
 from rimelake.plans.kpi.movements import NO_CUSTOMER, ORDER, RECEIPT, STORAGE, counted_movements
-from rimelake.sources.schemas import ACCOUNT_DAY, TOTAL
+from rimelake.sources.schemas import ACCOUNT_DAY, SITE_DAY, TOTAL
 from rimelake.sources.tables import Inputs
 
-_PALLETS = "nvl(receipt_pallet_count_calc, 0) + nvl(mixed_pallet_count_calc, 0)"
-
-# What one movement contributes to each amount, whatever its type.
-AMOUNTS = {
-    "units": "units",
-    "net_weight": "net_weight",
-    "gross_weight": "gross_weight",
-    "catch_weight": "catch_weight",
-    "volume": "volume",
-    "pallets": _PALLETS,
-    "occupancy": "nvl(receipt_occupancy_count_calc, 0) + nvl(mixed_occupancy_count_calc, 0)",
-    "lpns": "lpn_count_calc",
-    "receipt_case_picks": "legacy_receipt_case_pick_calc",
-    "billing_case_picks": "legacy_billing_case_pick_calc",
-    "unit_pick_units": "if(mixed_pallet_count_calc IS NOT NULL, units, NULL)",
-    "case_pick_pallets": f"if(legacy_billing_case_pick_calc != 0, {_PALLETS}, NULL)",
-}
+PALLETS = "nvl(receipt_pallet_count_calc, 0) + nvl(mixed_pallet_count_calc, 0)"
+OCCUPIED_PLACES = "nvl(receipt_occupancy_count_calc, 0) + nvl(mixed_occupancy_count_calc, 0)"
+_CASE_PICKS = "nvl(legacy_billing_case_pick_calc, 0)"
 
-# Each summed measure: the type of movement that it covers, and its value in terms of AMOUNTS.
+# Each summed measure: the type of movement that it covers, and what one such movement adds.
 SUMS = {
     "current_units": (STORAGE, "units"),
     "current_net_weight": (STORAGE, "net_weight"),
     "current_gross_weight": (STORAGE, "gross_weight"),
     "current_volume": (STORAGE, "volume"),
-    "current_pallets": (STORAGE, "pallets"),
-    "current_pallet_occupancy": (STORAGE, "occupancy"),
+    "current_pallets": (STORAGE, PALLETS),
+    "current_pallet_occupancy": (STORAGE, OCCUPIED_PLACES),
     "out_units": (ORDER, "units"),
     "out_net_weight": (ORDER, "net_weight"),
     "out_gross_weight": (ORDER, "gross_weight"),
     "out_catch_weight": (ORDER, "catch_weight"),
     "out_volume": (ORDER, "volume"),
-    "out_pallets": (ORDER, "pallets"),
-    "out_unit_pick_units": (ORDER, "unit_pick_units"),
-    "out_receipt_case_pick_calc": (ORDER, "receipt_case_picks"),
-    "out_billing_case_pick_calc": (ORDER, "billing_case_picks"),
-    "out_casepick_unit_qty": (ORDER, "billing_case_picks"),
-    "out_casepick_pallets": (ORDER, "case_pick_pallets"),
-    "out_palpick_unit_qty": (ORDER, "units - billing_case_picks"),
-    "out_palpick_pallets": (ORDER, "pallets - case_pick_pallets"),
-    "out_total_lpns": (ORDER, "lpns"),
+    "out_pallets": (ORDER, PALLETS),
+    "out_unit_pick_units": (ORDER, "if(mixed_pallet_count_calc IS NOT NULL, units, NULL)"),
+    "out_receipt_case_pick_calc": (ORDER, "legacy_receipt_case_pick_calc"),
+    "out_billing_case_pick_calc": (ORDER, _CASE_PICKS),
+    "out_casepick_unit_qty": (ORDER, _CASE_PICKS),
+    "out_casepick_pallets": (ORDER, f"if({_CASE_PICKS} != 0, {PALLETS}, NULL)"),
+    "out_palpick_unit_qty": (ORDER, f"nvl(units, 0) - {_CASE_PICKS}"),
+    "out_palpick_pallets": (ORDER, f"if({_CASE_PICKS} = 0, {PALLETS}, NULL)"),
+    "out_total_lpns": (ORDER, "lpn_count_calc"),
     "in_units": (RECEIPT, "units"),
     "in_net_weight": (RECEIPT, "net_weight"),
     "in_gross_weight": (RECEIPT, "gross_weight"),
     "in_catch_weight": (RECEIPT, "catch_weight"),
     "in_volume": (RECEIPT, "volume"),
-    "in_pallets": (RECEIPT, "pallets"),
+    "in_pallets": (RECEIPT, PALLETS),
 }
 
 # Sums that are reported in whole pallets.
@@ -116,6 +101,10 @@ PICK_MEASURES = [
     *UNMEASURED,
 ]
 
+# What a group stands for. With this in its key, a group needs no null to tell it from the others.
+_CUSTOMER, _NO_CUSTOMER, _SITE_TOTAL = range(3)
+_GROUP = [*ACCOUNT_DAY, "level"]
+
 
 def measure_type(name: str) -> str:
     return "bigint" if name in ROUNDED or name in DISTINCT_COUNTS else TOTAL
@@ -124,15 +113,18 @@ def measure_type(name: str) -> str:
 def daily_measures(counted: DataFrame, measures: Sequence[str]) -> DataFrame:
     """`measures` per day, site and customer, plus an `is_total` row without customer per day and site.
 
-    A rollup with four distinct counts would copy every wide movement ten times. Instead the sums
-    shrink to one row per customer and type before they are rolled up, and the counted ids travel
-    apart in narrow rows, spread by id so that a large site does not end up in one task.
+    One rollup with four distinct counts would copy every wide movement ten times. Instead the sums
+    are aggregated on their own, and the counted ids travel apart in narrow rows, spread by id so
+    that a large site does not end up in one task. Both halves end up partitioned by group, so
+    joining them takes no further shuffle.
     """
-    parts = [_with_site_totals(_amounts_by_type(counted))]
-    distinct_counts = [name for name in measures if name in DISTINCT_COUNTS]
-    if distinct_counts:
-        parts.append(_with_site_totals(_counted_ids(counted, distinct_counts)).distinct())
-    return union_all(parts).groupBy(*ACCOUNT_DAY, "is_total").agg(*map(_aggregate, measures))
+    sums = [_sum(name) for name in measures if name not in DISTINCT_COUNTS]
+    measured = _with_site_totals(counted).groupBy(*_GROUP).agg(*sums)
+    counts = [name for name in measures if name in DISTINCT_COUNTS]
+    if counts:
+        measured = measured.join(_distinct_counts(counted, counts), _GROUP, "left").fillna(0, counts)
+    customer = F.when(F.col("level") == _CUSTOMER, F.col("customer_id")).alias("customer_id")
+    return measured.select(*SITE_DAY, customer, (F.col("level") == _SITE_TOTAL).alias("is_total"), *measures)
 
 
 def customer_and_total_rows(measured: DataFrame) -> DataFrame:
@@ -147,32 +139,26 @@ def counted_id(name: str) -> Column:
     return F.when(F.col("ref_type") == ref_type, F.col(column).cast("string"))
 
 
-def _amounts_by_type(counted: DataFrame) -> DataFrame:
-    sums = [F.expr(f"nvl(sum({value}), 0) AS {name}") for name, value in AMOUNTS.items()]
-    return counted.groupBy(*ACCOUNT_DAY, "ref_type").agg(*sums)
+def _with_site_totals(rows: DataFrame) -> DataFrame:
+    """Each row twice: for its customer, and for its site's total."""
+    own_level = F.when(F.isnull("customer_id"), _NO_CUSTOMER).otherwise(_CUSTOMER)
+    both = rows.withColumn("level", F.explode(F.array(own_level, F.lit(_SITE_TOTAL))))
+    return both.withColumn("customer_id", F.when(F.col("level") == _CUSTOMER, F.col("customer_id")).otherwise(""))
 
 
-def _counted_ids(counted: DataFrame, names: Sequence[str]) -> DataFrame:
-    ids = counted.select(*ACCOUNT_DAY, *(counted_id(name).alias(name) for name in names))
-    return ids.unpivot(ACCOUNT_DAY, list(names), "counted_for", "id").where(F.col("id").isNotNull())
+def _sum(name: str) -> Column:
+    if name in UNMEASURED:
+        return F.lit(0).cast(TOTAL).alias(name)
+    ref_type, amount = SUMS[name]
+    value = F.expr(f"nvl(sum({amount}) FILTER (WHERE ref_type = '{ref_type}'), 0)")
+    return (F.round(value) if name in ROUNDED else value).cast(measure_type(name)).alias(name)
 
 
-def _with_site_totals(rows: DataFrame) -> DataFrame:
-    both = rows.withColumn("is_total", F.explode(F.lit([False, True])))
-    return both.withColumn("customer_id", F.when(~F.col("is_total"), F.col("customer_id")))
-
-
-def _aggregate(name: str) -> Column:
-    if name in DISTINCT_COUNTS:
-        value = f"count_if(counted_for = '{name}')"
-    elif name in UNMEASURED:
-        value = "0"
-    else:
-        ref_type, amount = SUMS[name]
-        value = f"nvl(sum({amount}) FILTER (WHERE ref_type = '{ref_type}'), 0)"
-    if name in ROUNDED:
-        value = f"round({value})"
-    return F.expr(f"CAST({value} AS {measure_type(name)}) AS {name}")
+def _distinct_counts(counted: DataFrame, names: list[str]) -> DataFrame:
+    ids = counted.select(*ACCOUNT_DAY, F.posexplode(F.array(*map(counted_id, names))).alias("count_no", "id"))
+    distinct_ids = _with_site_totals(ids.where(F.col("id").isNotNull())).distinct()
+    counts = [F.count_if(F.col("count_no") == number).alias(name) for number, name in enumerate(names)]
+    return distinct_ids.groupBy(*_GROUP).agg(*counts)
 
 
 def kpi_site_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

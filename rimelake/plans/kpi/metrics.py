@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +9,18 @@ from pyspark.sql import functions as F
 
 from rimelake.operators.frames import union_all
 from rimelake.plans.job_log import DELETE, INSERT, JOB_LOG, MERGE, logged_job, new_run_id
-from rimelake.plans.kpi.adjustments import OVERALL_UNITS, amc_adjustments, overall_units, total_adjustments
+from rimelake.plans.kpi.adjustments import (
+    OVERALL_UNITS,
+    adjustment_metrics,
+    adjustment_postings,
+    amc_postings,
+    overall_units,
+)
 from rimelake.plans.kpi.kpi_table import KPI_KEY, KPI_TABLE, METRIC_TYPES, merge_kpis, with_billing_ids
 from rimelake.plans.kpi.movements import NO_CUSTOMER
-from rimelake.plans.kpi.orders import amc_out_cuts, avg_lead_time, out_cuts
+from rimelake.plans.kpi.orders import amc_cut_lines, cut_lines, order_metrics
 from rimelake.plans.kpi.system import merge_system_kpis
+from rimelake.plans.parallel import side_by_side
 from rimelake.plans.scope import Scope
 from rimelake.sources.schemas import ACCOUNT, ACCOUNT_DAY, typed
 from rimelake.sources.store import Store, Table
@@ -23,28 +29,28 @@ from rimelake.sources.tables import Inputs
 
 @dataclass(frozen=True)
 class Metric:
-    """A metric's staging label, its computation, and the KPI columns that it owns."""
+    """A metric's staging label, the KPI columns that it owns, and the condition under which a row has it."""
 
     label: str
-    compute: Callable[[Inputs, Scope], DataFrame]
     columns: tuple[str, ...]
-    has_site_total: bool
+    exists_if: str
+    has_site_total: bool = False
 
 
 METRICS = [
-    Metric("OUTCUTS", out_cuts, ("out_cut_units",), has_site_total=False),
-    Metric("AVGLEADTIME", avg_lead_time, ("avg_lead_time",), has_site_total=False),
+    Metric("OUTCUTS", ("out_cut_units",), "out_cut_units IS NOT NULL"),
+    Metric("AVGLEADTIME", ("avg_lead_time",), "order_count > 0"),
     Metric(
         "TOTALADJUSTMENTS",
-        total_adjustments,
         ("total_adjusted_units_plus", "total_adjusted_units_minus", "total_adjusted_units"),
+        "total_adjusted_units IS NOT NULL",
         has_site_total=True,
     ),
-    Metric("AMCOUTCUTS", amc_out_cuts, ("total_amc_out_cut_units",), has_site_total=True),
+    Metric("AMCOUTCUTS", ("total_amc_out_cut_units",), "total_amc_out_cut_units IS NOT NULL", has_site_total=True),
     Metric(
         "TOTALAMCADJUSTMENTS",
-        amc_adjustments,
         ("amc_adjusted_units_plus", "amc_adjusted_units_minus", "total_amc_adjusted_units"),
+        "total_amc_adjusted_units IS NOT NULL",
         has_site_total=True,
     ),
 ]
@@ -62,11 +68,25 @@ METRIC_STAGING = Table(
 )
 
 
+def compute_metrics(inputs: Inputs, scope: Scope) -> DataFrame:
+    """One row per day, account and metric. The order metrics share one join, and so do the other two."""
+    cuts = {"out_cut_units": cut_lines(inputs, scope), "total_amc_out_cut_units": amc_cut_lines(inputs, scope)}
+    postings = {
+        "total_adjusted_units": adjustment_postings(inputs, scope),
+        "total_amc_adjusted_units": amc_postings(inputs, scope),
+    }
+    wide = union_all([order_metrics(inputs, scope, **cuts), adjustment_metrics(inputs, scope, **postings)])
+    labels = F.array(*(F.when(F.expr(metric.exists_if), metric.label) for metric in METRICS))
+    own_values = {
+        name: F.when(F.col(LABEL) == metric.label, F.col(name)) for metric in METRICS for name in metric.columns
+    }
+    return wide.withColumn(LABEL, F.explode(labels)).dropna(subset=LABEL).withColumns(own_values)
+
+
 def stage_metrics(store: Store, inputs: Inputs, scope: Scope, run_id: str | None = None) -> None:
-    """Replace the staged rows of `scope` by all five metrics, computed in one Spark plan."""
+    """Replace the staged metrics of `scope`."""
     with logged_job(store, STAGING_JOB, run_id) as job:
-        parts = [metric.compute(inputs, scope).withColumn(LABEL, F.lit(metric.label)) for metric in METRICS]
-        deleted, inserted = scope.replace_slice(job.transaction, METRIC_STAGING, union_all(parts))
+        deleted, inserted = scope.replace_slice(job.transaction, METRIC_STAGING, compute_metrics(inputs, scope))
         job.log("Deleted the earlier metrics", DELETE, METRIC_STAGING, deleted)
         counts = inserted.select(*(F.count_if(F.col(LABEL) == metric.label) for metric in METRICS)).first()
         for metric, rows in zip(METRICS, counts):
@@ -114,9 +134,13 @@ def merge_metrics(store: Store, inputs: Inputs, scope: Scope, run_id: str | None
 def build_kpi_table(store: Store, inputs: Inputs, scope: Scope, run_id: str | None = None) -> None:
     """Merge the system KPIs and then the five metrics of `scope` into the KPI table."""
     run_id = run_id or new_run_id()
-    movements, customers = inputs.table("inventory_consolidated"), inputs.table("customerinfo")
-    merge_system_kpis(store, movements, customers, inputs.table("facilityinfo"), scope, run_id)
-    merge_metrics(store, inputs, scope, run_id)
+    movements, customers, facilities = map(inputs.table, ["inventory_consolidated", "customerinfo", "facilityinfo"])
+    steps = {
+        "system KPIs": lambda: merge_system_kpis(store, movements, customers, facilities, scope, run_id),
+        "metric staging": lambda: stage_metrics(store, inputs, scope, run_id),
+    }
+    side_by_side(store.spark, steps)
+    merge_staged_metrics(store, customers, scope, run_id)
 
 
 def kpi_metric_staging(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from rimelake.plans.kpi.kpi_table import KPI_TABLE
 from rimelake.plans.kpi.metrics import build_kpi_table
 from rimelake.plans.kpi.movements import NO_CUSTOMER, is_late, movement_day
 from rimelake.plans.kpi.occupancy import OCCUPANCY, load_occupancy
+from rimelake.plans.parallel import side_by_side
 from rimelake.plans.scope import Scope
 from rimelake.sources.schemas import SITE, SITE_DAY
 from rimelake.sources.store import Store
@@ -42,8 +43,11 @@ def run_nightly(
         scope = Scope.of_site_days(site_worklist(movements, reported or Scope.yesterday()))
         worklist = scope.site_days.rows
         job.log("Found the sites that reported", rows=worklist.count())
-        load_occupancy(store, movements, scope, job.run_id)
-        build_kpi_table(store, inputs, scope, job.run_id)
+        steps = {
+            "occupancy": lambda: load_occupancy(store, movements, scope, job.run_id),
+            "KPI table": lambda: build_kpi_table(store, inputs, scope, job.run_id),
+        }
+        side_by_side(store.spark, steps)
     return worklist
 
 

@@ -11,7 +11,7 @@ from rimelake.functions.dates import digits
 from rimelake.functions.numbers import total
 from rimelake.functions.text import translate_values
 from rimelake.plans.job_log import DELETE, INSERT, logged_job
-from rimelake.plans.kpi.measures import AMOUNTS
+from rimelake.plans.kpi.measures import OCCUPIED_PLACES
 from rimelake.plans.kpi.movements import STORAGE, dated_movements, is_late
 from rimelake.plans.scope import Scope
 from rimelake.sources.schemas import ACCOUNT, ACCOUNT_DAY, TOTAL, typed
@@ -43,7 +43,7 @@ def pallet_occupancy(movements: DataFrame, scope: Scope = Scope()) -> DataFrame:
     """Places occupied by stock as billed, as received and by pallet label. Flagged stock counts too."""
     stock = dated_movements(movements, STORAGE, scope=scope)
     counts_labels = F.col("source_system_code").isin(*LABEL_COUNTING_SYSTEMS)
-    as_received = F.when(counts_labels, F.col("lpn_count_calc")).otherwise(F.expr(AMOUNTS["occupancy"]))
+    as_received = F.when(counts_labels, F.col("lpn_count_calc")).otherwise(F.expr(OCCUPIED_PLACES))
     return stock.groupBy(*ACCOUNT_DAY, storage_label(F.col("storage_type")).alias("storage_type")).agg(
         total("billing_occupancy_count_calc").alias("customer_occupancy_total"),
         total(as_received).alias("receipt_occupancy_total"),

@@ -1,7 +1,7 @@
 """Order metrics: units cut from shipped orders, and the time from creation to dispatch.
 
-Movements, headers and lines are each reduced to one row per order before they meet, so repeats
-and very large orders never multiply in a join.
+Headers and lines are reduced to one row per order, and movements to one per order and day, before
+they meet. So repeats and very large orders never multiply in a join.
 """
 
 from __future__ import annotations
@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 
 from rimelake.functions.dates import whole_hours
 from rimelake.functions.numbers import exact_mean
-from rimelake.plans.kpi.amc import CUT_CODES, amc_rules, match_rules
+from rimelake.operators.frames import union_all
+from rimelake.plans.kpi.amc import CUT_CODES, match_rules
 from rimelake.plans.kpi.movements import ORDER, customer_or_dash, dated_movements
 from rimelake.plans.scope import Scope
 from rimelake.sources.schemas import ACCOUNT_DAY, SITE
 from rimelake.sources.tables import Inputs
 
 ORDER_KEY = [*SITE, "hdr_internal_id"]
+LINE_KEY = [*ORDER_KEY, "internal_id"]
 DISPATCHED = "DISPATCHED"
 
 
@@ -32,43 +34,55 @@ def lead_hours() -> Column:
     return whole_hours(F.col("create_date"), F.col("actual_rcpt_ship_date"))
 
 
-def out_cuts(inputs: Inputs, scope: Scope = Scope()) -> DataFrame:
-    """Units cut per day and account. A line that was sent several times counts with its mean cut."""
-    lines = _cut_details(inputs, scope).groupBy(*ORDER_KEY, "internal_id")
-    return _cuts_by_day(inputs, scope, lines.agg(exact_mean("cut_units").alias("cut")), "out_cut_units")
-
-
-def amc_out_cuts(inputs: Inputs, scope: Scope = Scope()) -> DataFrame:
-    """Like `out_cuts` for AMC reasons. In a line's mean, a version weighs as much as it has settings."""
-    details = _cut_details(inputs, scope).withColumnRenamed("cut_reason_code", "reason_code")
-    matched = match_rules(details, amc_rules(inputs.table("cfg_customer_settings"), CUT_CODES))
-    cut = exact_mean("cut_units", weight=F.col("settings")).alias("cut")
-    lines = matched.groupBy(*ORDER_KEY, "internal_id").agg(cut)
-    return _cuts_by_day(inputs, scope, lines, "total_amc_out_cut_units")
+def in_days(hours: Column) -> Column:
+    return hours.cast("double") / 24
 
 
-def order_lead_times(inputs: Inputs, scope: Scope = Scope()) -> DataFrame:
-    """`order_days` of dispatched orders, with the mean lead time of the order's headers in `hours`."""
-    dispatched = _shipped_headers(inputs, scope).where(F.col("status") == DISPATCHED)
-    per_order = dispatched.groupBy(*ORDER_KEY).agg(exact_mean(lead_hours()).alias("hours"))
-    return order_days(inputs, scope).join(per_order, ORDER_KEY)
+def cut_lines(inputs: Inputs, scope: Scope = Scope()) -> DataFrame:
+    """The cut order lines. A line that was sent several times has the mean `cut` of its versions."""
+    return _cut_details(inputs, scope).groupBy(*LINE_KEY).agg(exact_mean("cut_units").alias("cut"))
 
 
-def in_days(hours: Column) -> Column:
-    return hours.cast("double") / 24
-
+def amc_cut_lines(inputs: Inputs, scope: Scope = Scope()) -> DataFrame:
+    """Like `cut_lines` for AMC reasons. In a line's mean, a version weighs as much as it has settings."""
+    details = _cut_details(inputs, scope).withColumnRenamed("cut_reason_code", "reason_code")
+    matched = match_rules(details, inputs.table("cfg_customer_settings"), CUT_CODES)
+    return matched.groupBy(*LINE_KEY).agg(exact_mean("cut_units", weight=F.col("settings")).alias("cut"))
 
-def avg_lead_time(inputs: Inputs, scope: Scope = Scope()) -> DataFrame:
-    """Dispatched orders per day and account, and their mean lead time in days."""
-    mean_days = F.try_divide(in_days(F.sum("hours")), F.count("hours"))
-    orders = order_lead_times(inputs, scope).groupBy(*ACCOUNT_DAY)
-    return orders.agg(F.count("*").alias("order_count"), mean_days.alias("avg_lead_time"))
 
+def shipped_orders(inputs: Inputs, scope: Scope = Scope(), **cuts: DataFrame) -> DataFrame:
+    """`order_days` of the orders that have a shipped header, with what headers and lines say.
 
-def _shipped_headers(inputs: Inputs, scope: Scope) -> DataFrame:
+    That is whether the order `is_dispatched`, the mean lead time of its dispatched headers in
+    `hours`, and under each name of `cuts` the sum of those cut lines, if it has any.
+    """
     headers = scope.restrict_site(inputs.table("document_hdr"))
     shipped = headers.where((F.col("document_type") == ORDER) & F.col("day_of_ship_rcv").isNotNull())
-    return shipped.withColumnRenamed("internal_id", "hdr_internal_id")
+    is_dispatched = F.col("status").eqNullSafe(DISPATCHED)
+    header_facts = shipped.select(
+        *SITE,
+        F.col("internal_id").alias("hdr_internal_id"),
+        is_dispatched.alias("is_dispatched"),
+        F.when(is_dispatched, lead_hours()).alias("hours"),
+    )
+    line_facts = [lines.select(*ORDER_KEY, F.col("cut").alias(name)) for name, lines in cuts.items()]
+    facts = union_all([header_facts, *line_facts]).groupBy(*ORDER_KEY)
+    orders = facts.agg(
+        F.bool_or("is_dispatched").alias("is_dispatched"),
+        exact_mean("hours").alias("hours"),
+        *(F.sum(name).alias(name) for name in cuts),
+    )
+    return order_days(inputs, scope).join(orders.where(F.col("is_dispatched").isNotNull()), ORDER_KEY)
+
+
+def order_metrics(inputs: Inputs, scope: Scope = Scope(), **cuts: DataFrame) -> DataFrame:
+    """Per day and account: dispatched orders, their mean lead time in days, and the sum of each of `cuts`."""
+    orders = shipped_orders(inputs, scope, **cuts).groupBy(*ACCOUNT_DAY)
+    return orders.agg(
+        F.count_if("is_dispatched").alias("order_count"),
+        F.try_divide(in_days(F.sum("hours")), F.count("hours")).alias("avg_lead_time"),
+        *(F.sum(name).cast("double").alias(name) for name in cuts),
+    )
 
 
 def _cut_details(inputs: Inputs, scope: Scope) -> DataFrame:
@@ -76,23 +90,19 @@ def _cut_details(inputs: Inputs, scope: Scope) -> DataFrame:
     return details.where((F.col("document_type") == ORDER) & (F.col("cut_units") > 0))
 
 
-def _cuts_by_day(inputs: Inputs, scope: Scope, lines: DataFrame, name: str) -> DataFrame:
-    per_order = lines.groupBy(*ORDER_KEY).agg(F.sum("cut").alias("cut"))
-    shipped = per_order.join(_shipped_headers(inputs, scope).select(*ORDER_KEY).distinct(), ORDER_KEY)
-    cuts = order_days(inputs, scope).join(shipped, ORDER_KEY)
-    return cuts.groupBy(*ACCOUNT_DAY).agg(F.sum("cut").cast("double").alias(name))
-
-
 def kpi_out_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units cut from shipped orders, per day, site and customer."""
-    return out_cuts(Inputs(spark, data_dir))
+    inputs = Inputs(spark, data_dir)
+    return order_metrics(inputs, out_cut_units=cut_lines(inputs)).select(*ACCOUNT_DAY, "out_cut_units").dropna()
 
 
 def kpi_amc_out_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order cuts whose reason counts against the warehouse, per day, site and customer."""
-    return amc_out_cuts(Inputs(spark, data_dir))
+    inputs = Inputs(spark, data_dir)
+    metrics = order_metrics(inputs, total_amc_out_cut_units=amc_cut_lines(inputs))
+    return metrics.select(*ACCOUNT_DAY, "total_amc_out_cut_units").dropna()
 
 
 def kpi_avg_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average days from order creation to dispatch, per day, site and customer."""
-    return avg_lead_time(Inputs(spark, data_dir))
+    return order_metrics(Inputs(spark, data_dir)).where(F.col("order_count") > 0)

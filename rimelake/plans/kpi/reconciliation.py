@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rimelake.functions.numbers import total
-from rimelake.plans.kpi.adjustments import total_adjustments
-from rimelake.plans.kpi.measures import AMOUNTS
+from rimelake.operators.joins import Lookup
+from rimelake.plans.kpi.adjustments import adjustment_metrics, adjustment_postings
+from rimelake.plans.kpi.measures import OCCUPIED_PLACES
 from rimelake.plans.kpi.movements import (
     NO_CUSTOMER,
     STORAGE,
@@ -15,7 +16,7 @@ from rimelake.plans.kpi.movements import (
     customer_or_dash,
     unit_totals,
 )
-from rimelake.plans.kpi.orders import in_days, order_lead_times
+from rimelake.plans.kpi.orders import in_days, shipped_orders
 from rimelake.plans.kpi.system import site_capacity
 from rimelake.sources.schemas import ACCOUNT, ACCOUNT_DAY, SITE, SITE_DAY
 from rimelake.sources.tables import Inputs
@@ -39,7 +40,7 @@ def kpi_capacity_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's daily occupancy beside its stated capacity and the places in its latest rack list."""
     inputs = Inputs(spark, data_dir)
     stock = counted_movements(inputs.table("inventory_consolidated")).where(F.col("ref_type") == STORAGE)
-    occupancy = stock.groupBy(*SITE_DAY).agg(total(F.expr(AMOUNTS["occupancy"])).alias("occupancy"))
+    occupancy = stock.groupBy(*SITE_DAY).agg(total(F.expr(OCCUPIED_PLACES)).alias("occupancy"))
 
     deliveries = inputs.table("location_stg").groupBy(*SITE, "parsing_date")
     places = deliveries.agg(F.sum("total_pp").alias("places"))
@@ -47,8 +48,8 @@ def kpi_capacity_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
 
     capacity = F.col("pallet_capacity")
     utilisation = F.when(capacity > 0, F.col("occupancy").cast("double") / capacity).alias("utilisation")
-    sites = occupancy.join(site_capacity(inputs.table("facilityinfo")), SITE, "left").join(racked, SITE, "left")
-    return sites.select(*SITE_DAY, "occupancy", capacity, utilisation, "racked_places")
+    sites = Lookup(site_capacity(inputs.table("facilityinfo")).join(racked, SITE, "full_outer"), SITE)
+    return sites.join_onto(occupancy, "left").select(*SITE_DAY, "occupancy", capacity, utilisation, "racked_places")
 
 
 def kpi_legacy_parity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,12 +59,13 @@ def kpi_legacy_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     that were adjusted out of stock.
     """
     inputs = Inputs(spark, data_dir)
-    distinct_times = order_lead_times(inputs).groupBy(*ACCOUNT_DAY, "hours")
+    distinct_times = shipped_orders(inputs).where("is_dispatched").groupBy(*ACCOUNT_DAY, "hours")
     counted = distinct_times.agg(F.sum("hours").alias("all_hours"), F.count("hours").alias("orders"))
     lead_times = counted.groupBy(*ACCOUNT_DAY).agg(
         F.try_divide(in_days(F.sum("all_hours")), F.sum("orders")).alias("avg_lead_time"),
         in_days(F.sum("hours")).alias("legacy_lead_time"),
     )
     adjusted_in = F.abs("total_adjusted_units_plus").alias("legacy_adjusted_units")
-    adjustments = total_adjustments(inputs).select(*ACCOUNT_DAY, "total_adjusted_units", adjusted_in)
-    return lead_times.join(adjustments, ACCOUNT_DAY, "full_outer")
+    adjustments = adjustment_metrics(inputs, total_adjusted_units=adjustment_postings(inputs))
+    adjusted = adjustments.select(*ACCOUNT_DAY, "total_adjusted_units", adjusted_in)
+    return lead_times.join(adjusted, ACCOUNT_DAY, "full_outer")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rimelake.operators.joins import Lookup
 from rimelake.plans.job_log import MERGE, UPDATE, logged_job
 from rimelake.plans.kpi.kpi_table import KPI_KEY, KPI_TABLE, merge_kpis, with_billing_ids
 from rimelake.plans.kpi.measures import (
@@ -41,7 +42,8 @@ def merge_system_kpis(
         measured = daily_measures(counted_movements(movements, scope), HEADLINE_MEASURES + PICK_MEASURES)
         rows = with_billing_ids(customer_and_total_rows(measured), customers)
         if facilities is not None:
-            rows = rows.join(site_capacity(facilities).toDF(*SITE, "current_pallet_capacity"), SITE, "left")
+            capacity = site_capacity(facilities).withColumnRenamed("pallet_capacity", "current_pallet_capacity")
+            rows = Lookup(capacity, SITE).join_onto(rows, "left")
         merged = merge_kpis(job, rows).count()
         job.log("Merged the system KPIs", MERGE, KPI_TABLE, merged)
         if facilities is not None:

@@ -70,7 +70,7 @@ def column_names(*key_lists: list[str]) -> list[str]:
 
 
 def program_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Inputs(spark, data_dir).spread("program_events", "message_id")
+    return Inputs(spark, data_dir).table("program_events", spread_by="message_id")
 
 
 def open_events(events: DataFrame) -> DataFrame:

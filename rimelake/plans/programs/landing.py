@@ -24,6 +24,7 @@ LANDED_PAYLOADS = Table(
     payload string, {typed([*DAY_FOLDERS, "facility"], "string")}""",
     partition_by=(*DAY_FOLDERS, "facility"),
     format="json",
+    is_loaded_by_folder=True,
 )
 
 # The payload key behind each field of a forwarded message.

@@ -151,7 +151,7 @@ def monthly_totals(rows: DataFrame) -> DataFrame:
 
 
 def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Inputs(spark, data_dir).spread("upload_files", "path")
+    return Inputs(spark, data_dir).table("upload_files", spread_by="path")
 
 
 def commitments_latest_load(spark: SparkSession, data_dir: str) -> DataFrame:

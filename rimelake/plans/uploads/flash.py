@@ -72,6 +72,7 @@ FLASH_JSON = Table(
         "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
         "mode": "FAILFAST",
     },
+    is_loaded_by_folder=True,
 )
 FLASH_TABLE = Table("flash", f"{_SCHEMA}, path string, load_day date", partition_by=("load_day",))
 PROCESSED_REPORTS = Table("flash_processed_reports", "path string, status string, processed_at timestamp_ntz")
@@ -112,12 +113,14 @@ def report_fields(opened: DataFrame) -> DataFrame:
 
 def clean_records(opened: DataFrame) -> DataFrame:
     """The typed records with their file's `path`. A blank measure is 0, an unreadable one null."""
+    records = report_fields(opened).where(F.col("record").isNotNull())
+    numbers = F.transform(F.array(*MEASURES), lambda text: parse_comma_number(F.nvl(text, F.lit("0"))))
     values = {
         "report_date": parse_compact_date(F.col("report_date")),
         "receipt_date": parse_timestamp(F.col("receipt_date"), DAY_WITH_OPTIONAL_TIME),
-        **{name: parse_comma_number(F.nvl(name, F.lit("0"))).try_cast(COLUMNS[name]) for name in MEASURES},
+        **{name: F.col("numbers")[index].try_cast(COLUMNS[name]) for index, name in enumerate(MEASURES)},
     }
-    return report_fields(opened).where(F.col("record").isNotNull()).withColumns(values).select(*COLUMNS, "path")
+    return records.withColumn("numbers", numbers).withColumns(values).select(*COLUMNS, "path")
 
 
 @contextmanager
@@ -155,7 +158,7 @@ def load_flash_table(store: Store, load_day: date, run_id: str | None = None) ->
 
 def _consolidated_store(spark: SparkSession, data_dir: str, run_day: date) -> Store:
     store = Store.scratch(spark)
-    consolidate_reports(store, Inputs(spark, data_dir).spread("upload_files", "path"), run_day)
+    consolidate_reports(store, Inputs(spark, data_dir).table("upload_files", spread_by="path"), run_day)
     return store
 
 
@@ -179,14 +182,14 @@ def flash_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flash_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each flash report, whether it could be read and how many of its values are bad."""
-    fields = report_fields(open_reports(flash_reports(Inputs(spark, data_dir).spread("upload_files", "path"))))
+    fields = report_fields(open_reports(flash_reports(Inputs(spark, data_dir).table("upload_files", spread_by="path"))))
     is_record = F.col("record").isNotNull()
-    is_bad = [F.col(name).isNotNull() & parse_comma_number(F.col(name)).isNull() for name in MEASURES]
+    unreadable = F.filter(F.array(*MEASURES), lambda text: text.isNotNull() & parse_comma_number(text).isNull())
     counts = {
         "records": F.count_if(is_record),
         "short_records": F.count_if(F.array_size("record") < F.col("width")),
         "bad_report_dates": F.count_if(is_record & parse_compact_date(F.col("report_date")).isNull()),
-        "bad_numbers": F.sum(sum(bad.cast("int") for bad in is_bad)),
+        "bad_numbers": F.sum(F.size(unreadable)),
     }
     if_read = [F.when(F.col("status") == READ, count).alias(name) for name, count in counts.items()]
     return fields.groupBy("path", "kind", "status").agg(*if_read)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rimelake.functions.dates import head_office_yesterday
-from rimelake.operators.frames import literal_rows, union_all
+from rimelake.operators.frames import listed, union_all
 from rimelake.plans.job_log import INSERT, logged_job
 from rimelake.plans.wms.interfaces import STAGED_INTERFACES, classify, files_of, landed_xml
 from rimelake.plans.wms.parsing import well_formed_files
@@ -24,7 +24,7 @@ COMPLETENESS_REPORT = Table(
 
 def completeness_report(counts: DataFrame, days: Collection[date]) -> DataFrame:
     """One row for each of `days`, from `counts` of `n_files` by `report_day` and `interface`."""
-    calendar = literal_rows(counts.sparkSession, [{"report_day": day} for day in set(days)], "report_day date")
+    calendar = listed(counts.sparkSession, "report_day", set(days), "date")
     by_interface = counts.groupBy("report_day").pivot("interface", STAGED_INTERFACES).sum("n_files")
     report = calendar.join(by_interface, "report_day", "left").select(
         "report_day",
@@ -70,7 +70,7 @@ def interface_completeness_report(spark: SparkSession, data_dir: str) -> DataFra
 def site_missing_interfaces(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every known site and expected interface: files sent, days without one, and days of silence."""
     days = arrival_days(spark, data_dir)
-    listed = Inputs(spark, data_dir).table("facilityinfo").select(*SITE, F.lit(True).alias("listed"))
+    facilities = Inputs(spark, data_dir).table("facilityinfo").select(*SITE, F.lit(True).alias("listed"))
 
     def summary(interface: str) -> Column:
         is_own = F.col("interface") == interface
@@ -82,6 +82,6 @@ def site_missing_interfaces(spark: SparkSession, data_dir: str) -> DataFrame:
             (len(days) - F.count_if(is_own)).cast("int").alias("days_missing"),
         )
 
-    sites = union_all([_deliveries(spark, data_dir), listed]).groupBy(*SITE)
+    sites = union_all([_deliveries(spark, data_dir), facilities]).groupBy(*SITE)
     rows = sites.agg(F.array(*map(summary, STAGED_INTERFACES)).alias("all")).select(*SITE, F.inline("all"))
     return rows.withColumn("silent_days", F.datediff(F.lit(max(days, default=None)), "last_day"))

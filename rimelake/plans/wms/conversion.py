@@ -34,6 +34,7 @@ SILVER = Table(
     partition_by=("interface", *DAY_FOLDERS),
     format="json",
     options={"pathGlobFilter": "*.json.gz", "mode": "FAILFAST"},
+    is_loaded_by_folder=True,
 )
 _SILVER_AS_WRITTEN = replace(
     SILVER,

@@ -4,18 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rimelake.operators.frames import literal_rows
+from rimelake.operators.frames import listed
 from rimelake.operators.joins import rows_at_max
 from rimelake.plans.job_log import DELETE, logged_job, new_run_id
+from rimelake.plans.parallel import side_by_side
 from rimelake.plans.wms.completeness import arrival_days, write_completeness_report
 from rimelake.plans.wms.conversion import convert_files
 from rimelake.plans.wms.documents import refresh_details, refresh_headers
 from rimelake.plans.wms.interfaces import STAGED_INTERFACES, landed_xml
-from rimelake.plans.wms.staging import LOAD_STATUS, for_each_interface, load_interface, staging_table
+from rimelake.plans.wms.staging import LOAD_STATUS, load_interface, staging_table
 from rimelake.sources.schemas import SITE
 from rimelake.sources.store import Store
 
@@ -50,11 +52,11 @@ def run_daily_load(
 
     def load_and_follow_up(interface: str) -> None:
         load_interface(store, interface, load_days, run_id)
-        for follow_up in FOLLOW_UPS.get(interface, []):
-            follow_up(store, run_id)
+        follow_ups = FOLLOW_UPS.get(interface, [])
+        side_by_side(store.spark, {step.__name__: partial(step, store, run_id) for step in follow_ups})
 
     try:
-        for_each_interface(store.spark, STAGED_INTERFACES, load_and_follow_up)
+        side_by_side(store.spark, {name: partial(load_and_follow_up, name) for name in STAGED_INTERFACES})
     finally:
         loads = store.read(LOAD_STATUS).select("load_date", "table_name", "files_processed")
         write_completeness_report(store, loads.toDF("report_day", "interface", "n_files"), report_days, run_id)
@@ -63,7 +65,7 @@ def run_daily_load(
 def load_summary(store: Store) -> DataFrame:
     """For each interface, its loaded days and files, and how many came on the last of those days."""
     days = store.read(LOAD_STATUS).groupBy("table_name", "load_date").agg(F.sum("files_processed").alias("files"))
-    expected = literal_rows(store.spark, [{"table_name": name} for name in STAGED_INTERFACES], "table_name string")
+    expected = listed(store.spark, "table_name", STAGED_INTERFACES)
     return days.unionByName(expected, allowMissingColumns=True).groupBy("table_name").agg(
         F.count("load_date").alias("load_days"),
         F.min("load_date").alias("first_load_date"),

@@ -170,7 +170,7 @@ def classify(files: DataFrame) -> DataFrame:
 
 def landed_xml(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed files, spread over the cores for parsing."""
-    return Inputs(spark, data_dir).spread("xml_files", "path")
+    return Inputs(spark, data_dir).table("xml_files", spread_by="path")
 
 
 def xml_file_classification(spark: SparkSession, data_dir: str) -> DataFrame:

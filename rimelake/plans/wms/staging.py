@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Collection, Iterable
 from datetime import date, datetime, timedelta
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rimelake.functions.dates import timestamp_literal, utc_now
 from rimelake.operators.frames import union_all
 from rimelake.plans.job_log import INSERT, logged_job, new_run_id
+from rimelake.plans.parallel import side_by_side
 from rimelake.plans.progress import loaded_folders, mark_loaded, pending_folders
 from rimelake.plans.wms.conversion import HANDLED_FILES, RECORD, SILVER, convert_files, new_entries, silver_day
-from rimelake.plans.wms.interfaces import STAGED_INTERFACES, files_of, landed_xml
-from rimelake.plans.wms.parsing import PARSED
+from rimelake.plans.wms.interfaces import STAGED_INTERFACES, classify, files_of, landed_xml
+from rimelake.plans.wms.parsing import PARSED, well_formed_files
 from rimelake.sources.schemas import SITE
 from rimelake.sources.store import LARGE_CELLS, Store, Table, partition_of
 
@@ -24,19 +24,12 @@ LOAD_STATUS = Table(
     "load_status",
     """load_date date, table_name string, exec_start timestamp_ntz, exec_end timestamp_ntz,
     files_processed bigint, run_id string""",
+    format="json",
 )
 
 PENDING, IN_PROGRESS, LOADED = "pending", "in_progress", "loaded"
 
 
-class LoadsFailed(RuntimeError):
-    """Some interfaces could not be loaded. The others were."""
-
-    def __init__(self, errors: dict[str, BaseException]):
-        super().__init__("; ".join(f"{name}: {error}" for name, error in errors.items()))
-        self.errors = errors
-
-
 def staging_table(interface: str) -> Table:
     if interface not in STAGED_INTERFACES:
         raise ValueError(f"{interface} is not one of {', '.join(STAGED_INTERFACES)}.")
@@ -67,25 +60,18 @@ def load_interface(
         transaction.set_mark(_claim(table), claimed)
 
     with logged_job(store, f"STAGING_{interface}", run_id) as job:
-        transaction, run = job.transaction, F.lit(job.run_id)
+        transaction = job.transaction
         folders = transaction.mark(_claim(table))
-        records = transaction.read(SILVER, folders).withColumns({"load_date": silver_day(), "run_id": run})
+        records = transaction.read(SILVER, folders).withColumns({"load_date": silver_day(), "run_id": F.lit(job.run_id)})
         staged = transaction.read(table, transaction.append(table, records, rebalance=False))
-        status = staged.groupBy("load_date").agg(F.count_if(F.col("chunk_no") == 1).alias("files_processed"))
-        times = {"exec_start": job.stamp, "exec_end": timestamp_literal(utc_now())}
-        transaction.append(LOAD_STATUS, status.withColumns({"table_name": F.lit(interface), "run_id": run, **times}))
+        # The counts come back as one row per loaded day.
+        loaded_days = staged.groupBy("load_date").agg(F.count_if(F.col("chunk_no") == 1), F.count("*")).collect()
+        run = {"table_name": interface, "exec_start": job.started_at, "exec_end": utc_now(), "run_id": job.run_id}
+        status = [{"load_date": day, "files_processed": files, **run} for day, files, _ in loaded_days]
+        transaction.append_records(LOAD_STATUS, status)
         mark_loaded(transaction, table, folders)
         transaction.set_mark(_claim(table), [])
-        job.log("Staged the pending records", INSERT, table, staged.count())
-
-
-def for_each_interface(spark: SparkSession, interfaces: Iterable[str], work: Callable[[str], None]) -> None:
-    """Run `work` for several interfaces side by side. Failures are raised once all have ended."""
-    with ThreadPoolExecutor(len(STAGED_INTERFACES)) as pool:
-        futures = {name: pool.submit(inheritable_thread_target(spark)(work), name) for name in interfaces}
-    errors = {name: future.exception() for name, future in futures.items() if future.exception()}
-    if errors:
-        raise LoadsFailed(errors) from next(iter(errors.values()))
+        job.log("Staged the pending records", INSERT, table, sum(rows for _, _, rows in loaded_days))
 
 
 def load_interfaces(
@@ -94,8 +80,9 @@ def load_interfaces(
     days: Collection[date] | None = None,
     run_id: str | None = None,
 ) -> None:
+    """Load several interfaces side by side. A failed load does not stop the others."""
     run_id = run_id or new_run_id()
-    for_each_interface(store.spark, interfaces, lambda name: load_interface(store, name, days, run_id))
+    side_by_side(store.spark, {name: partial(load_interface, store, name, days, run_id) for name in interfaces})
 
 
 def staged_records(store: Store) -> DataFrame:
@@ -152,14 +139,16 @@ def staging_two_day_lookback(
     """
     store, files = Store.scratch(spark), files_of(landed_xml(spark, data_dir), *STAGED_INTERFACES)
     for run_no, run_time in enumerate(sorted(run_times), start=1):
-        convert_files(store, files.where(F.col("modified_at") <= timestamp_literal(run_time)))
+        has_landed = F.col("modified_at") <= timestamp_literal(run_time)
+        convert_files(store, files.where(has_landed))
         load_interfaces(store, days=lookback_days(run_time.date()), run_id=str(run_no))
-    convert_files(store, files)
+        files = files.where(~has_landed)
 
     first_chunks = staged_records(store).where(F.col("chunk_no") == 1)
     loaded = first_chunks.select("path", F.col("run_id").cast("int").alias("loaded_in_run"))
     converted = store.read(HANDLED_FILES).where(F.col("status") == PARSED).join(loaded, "path", "left")
+    all_files = union_all([converted, classify(well_formed_files(files))])
     is_missed = F.col("parsing_day") < min(lookback_days(min(run_times).date()))
     state = F.when(F.col("loaded_in_run").isNotNull(), LOADED).when(is_missed, "missed").otherwise(PENDING)
     day = F.col("parsing_day").alias("folder_day")
-    return converted.select("path", "interface", day, state.alias("state"), "loaded_in_run")
+    return all_files.select("path", "interface", day, state.alias("state"), "loaded_in_run")

@@ -20,15 +20,18 @@ _START_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# On one machine, creating a file costs more than filling it and listing a folder costs less than
-# starting a task. So small writes keep all cores, and folders are listed without a Spark job.
+# On a local disk, creating a file costs more than filling it, while listing and opening files cost
+# next to nothing. So small writes keep all cores, folders are listed without a Spark job, and small
+# files are dealt out to tasks by their size rather than by their number.
 _SINGLE_MACHINE_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
+    "spark.sql.files.openCostInBytes": "16k",
 }
 
 _checkpoint_lock = threading.Lock()
@@ -45,7 +48,7 @@ def is_single_machine(spark: SparkSession) -> bool:
 
 
 def tune_for_single_machine(spark: SparkSession) -> None:
-    """Fill in two file-handling settings in local mode. Values that the user has set are kept."""
+    """Fill in the file-handling settings in local mode. Values that the user has set are kept."""
     if is_single_machine(spark):
         for key, value in _SINGLE_MACHINE_SETTINGS.items():
             if spark.conf.get(key, None) is None:

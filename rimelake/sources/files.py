@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 import rimelake
 from rimelake.sources.filesystem import FileSystem
+from rimelake.sources.tables import ANY_FILE_AGE
 
 # Readers travel inside the tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(rimelake)
@@ -31,7 +32,7 @@ def read_folder(spark: SparkSession, root: str) -> DataFrame:
 def stream_folder(spark: SparkSession, root: str, files_per_batch: int) -> DataFrame:
     """Like `read_folder` as a stream, oldest files first. No file is too old to be taken."""
     reader = spark.readStream.format("binaryFile").options(
-        recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"
+        recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, **ANY_FILE_AGE
     )
     schema = "path string, modificationTime timestamp, length bigint, content binary"
     return _as_landed(reader.schema(schema).load(root), root)

@@ -22,14 +22,20 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
-    def size(self, path: str) -> int:
-        """Bytes in a file, or in all files below a folder."""
-        return self._fs.getContentSummary(self._path(path)).getLength()
+    def extent(self, path: str) -> tuple[int, int]:
+        """The number of files at or below `path`, and their bytes."""
+        summary = self._fs.getContentSummary(self._path(path))
+        return summary.getFileCount(), summary.getLength()
 
     def glob(self, pattern: str) -> list[str]:
         """The qualified paths that match `pattern`, sorted."""
         return sorted(status.getPath().toString() for status in self._fs.globStatus(self._path(pattern)) or [])
 
+    def last_name(self, pattern: str) -> str | None:
+        """The name that sorts last among the matches, without fetching all of them into Python."""
+        matches = self._fs.globStatus(self._path(pattern))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:

@@ -44,6 +44,7 @@ class Table:
     partition_by: tuple[str, ...] = ()
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    is_loaded_by_folder: bool = False
 
 
 def partition_of(folder: str) -> dict[str, str]:
@@ -64,8 +65,8 @@ class Store:
         self.spark = spark
         self.files = FileSystem(spark, root)
         self.root = self.files.qualify(root)
-        published = self.files.glob(f"{self.root}/_manifests/*.json")
-        self._version = int(published[-1].rsplit("/", 1)[1].removesuffix(".json")) if published else 0
+        newest = self.files.last_name(f"{self.root}/_manifests/*.json")
+        self._version = int(newest.removesuffix(".json")) if newest else 0
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Store:
@@ -92,8 +93,8 @@ class Store:
                     return
 
     def compact(self, table: Table) -> None:
-        """Rewrite a Parquet table that has grown by many small appends into few, well-sized files."""
-        if table.format != "parquet":
+        """Rewrite a table that has grown by many small appends into few, well-sized files."""
+        if table.is_loaded_by_folder:
             raise ValueError(f"{table.name} is loaded folder by folder; new folders would load again.")
         with self.transaction() as transaction:
             transaction.replace(table, transaction.read(table))
@@ -102,7 +103,7 @@ class Store:
         """Paths that were replaced or are not published, for a retention policy to deal with."""
         base = f"{self.root}/{table.name}"
         used = {f"{base}/{folder}" for folder in self.snapshot().folders(table)}
-        return [path for path in self.files.glob(_leaf_pattern(base, "*", table)) if path not in used]
+        return [path for path in self.files.glob(_leaf_pattern(f"{base}/*", table)) if path not in used]
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.root}/_manifests/{version:012d}.json"
@@ -158,17 +159,20 @@ class Transaction(Snapshot):
         Rebalancing gathers small partitions into one file each and spreads large ones over many
         tasks. Turn it off for rows that already arrive grouped by partition.
         """
-        base, write_id = f"{self.store.root}/{table.name}", f"w{uuid.uuid4().hex}"
+        base, write = f"{self.store.root}/{table.name}", _new_write()
         rows = rows.to(StructType.fromDDL(table.schema))
         if table.partition_by and rebalance:
             rows = rows.hint("rebalance", *table.partition_by)
-        writer = rows.write.partitionBy(*table.partition_by).options(**table.options)
-        writer.save(f"{base}/{WRITE_ID}={write_id}", format=table.format)
-        paths = self.store.files.glob(_leaf_pattern(base, write_id, table))
-        written = [path.removeprefix(f"{base}/") for path in paths]
-        key = f"tables/{table.name}"
-        self._set(key, self._entries.get(key, []) + written)
-        return written
+        rows.write.partitionBy(*table.partition_by).options(**table.options).save(f"{base}/{write}", table.format)
+        paths = self.store.files.glob(_leaf_pattern(f"{base}/{write}", table))
+        return self._add(table, [path.removeprefix(f"{base}/") for path in paths])
+
+    def append_records(self, table: Table, records: Iterable[Mapping[str, Any]]) -> list[str]:
+        """Add a few records, such as log lines, to an unpartitioned JSON table without any executor."""
+        write = _new_write()
+        lines = "".join(json.dumps(record, default=lambda moment: moment.isoformat()) + "\n" for record in records)
+        self.store.files.publish_text(f"{self.store.root}/{table.name}/{write}/records.json", lines)
+        return self._add(table, [write])
 
     def replace(self, table: Table, rows: DataFrame, folders: Iterable[str] | None = None) -> list[str]:
         """Put `rows` in place of the whole table, or of some of its folders."""
@@ -201,10 +205,19 @@ class Transaction(Snapshot):
         self._relied_on.add(key)
         return super()._get(key, default)
 
+    def _add(self, table: Table, folders: list[str]) -> list[str]:
+        key = f"tables/{table.name}"
+        self._set(key, self._entries.get(key, []) + folders)
+        return folders
+
     def _set(self, key: str, value: Any) -> None:
         self._entries[key] = value
         self._changed.add(key)
 
 
-def _leaf_pattern(base: str, write_id: str, table: Table) -> str:
-    return "/".join([base, f"{WRITE_ID}={write_id}", *(f"{name}=*" for name in table.partition_by)])
+def _new_write() -> str:
+    return f"{WRITE_ID}=w{uuid.uuid4().hex}"
+
+
+def _leaf_pattern(write_path: str, table: Table) -> str:
+    return "/".join([write_path, *(f"{name}=*" for name in table.partition_by)])

@@ -11,6 +11,9 @@ from rimelake.sources.schemas import INPUT_SCHEMAS
 
 ROW_GROUP_BYTES = 128 * 1024 * 1024
 
+# By default, a file stream may pass over a file that is a week older than the newest one.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -19,30 +22,31 @@ class Inputs:
     spark: SparkSession
     data_dir: str
 
-    def table(self, name: str) -> DataFrame:
-        return self.spark.read.load(self._path(name), format="parquet", schema=INPUT_SCHEMAS.get(name))
-
-    def spread(self, name: str, key: str) -> DataFrame:
-        """A table whose rows are costly to process, in enough tasks to keep all cores busy.
-
-        A scan cannot split a row group, so a table with fewer row groups than cores is dealt out
-        by its unique `key`. Larger tables are not shuffled.
-        """
-        cores = self.spark.sparkContext.defaultParallelism
-        size = FileSystem(self.spark, self.data_dir).size(self._path(name))
-        rows = self.table(name)
-        return rows.repartition(cores, key) if size < cores * ROW_GROUP_BYTES else rows
+    def table(self, name: str, spread_by: str | None = None) -> DataFrame:
+        """A table. For rows that are costly to process, `spread_by` names a unique key to deal them out by."""
+        rows = self.spark.read.load(self._path(name), format="parquet", schema=INPUT_SCHEMAS.get(name))
+        return self._spread(rows, name, spread_by)
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, name: str, spread_by: str | None = None, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of its files, oldest first, by default a row group per core at a time."""
-        reader = self.spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxFileAge", "36500d")
+        reader = self.spark.readStream.schema(INPUT_SCHEMAS[name]).options(**ANY_FILE_AGE)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         else:
-            cores = self.spark.sparkContext.defaultParallelism
-            reader = reader.option("maxBytesPerTrigger", cores * ROW_GROUP_BYTES)
+            reader = reader.option("maxBytesPerTrigger", self._cores * ROW_GROUP_BYTES)
         # A file stream refuses the path of a single file, but takes a pattern that matches it.
-        return reader.parquet(self._path(f"{{{name}}}"))
+        return self._spread(reader.parquet(self._path(f"{{{name}}}")), name, spread_by)
+
+    def _spread(self, rows: DataFrame, name: str, key: str | None) -> DataFrame:
+        """A scan cannot split a row group, so only a table with fewer of them than cores is shuffled."""
+        if key is None:
+            return rows
+        files, size = FileSystem(self.spark, self.data_dir).extent(self._path(name))
+        return rows.repartition(self._cores, key) if max(files, size // ROW_GROUP_BYTES) < self._cores else rows
+
+    @property
+    def _cores(self) -> int:
+        return self.spark.sparkContext.defaultParallelism
 
     def _path(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"

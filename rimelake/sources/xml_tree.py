@@ -55,22 +55,24 @@ def parse_tree(text: str, list_keys: Container[str]) -> dict[str, Any]:
     def convert(element: Element, depth: int) -> Any:
         if depth > MAX_DEPTH:
             raise ValueError(f"elements are nested more than {MAX_DEPTH} deep")
-        found: dict[str, list] = {}
+        node, own_text = {}, element.text or ""
         for name, value in element.items():
-            key = keys[name]
-            if key == "xsi:nil":
-                if value.strip() in ("true", "1"):
-                    return None
-            elif key.partition(":")[0] != "xmlns":
-                found.setdefault(key, []).append(value.strip() or None)
-        pieces = [element.text or ""]
+            key, value = keys[name], value.strip() or None
+            if key == "xsi:nil" and value in ("true", "1"):
+                return None
+            if key != "xsi:nil" and key.partition(":")[0] != "xmlns":
+                node[key] = [value] if key in list_keys else value
         for child in element:
-            is_plain = not len(child) and not child.keys()
-            value = ((child.text or "").strip() or None) if is_plain else convert(child, depth + 1)
-            found.setdefault(keys[child.tag], []).append(value)
-            pieces.append(child.tail or "")
-        node = {key: same if len(same) > 1 or key in list_keys else same[0] for key, same in found.items()}
-        own_text = "".join(pieces).strip()
+            key = keys[child.tag]
+            value = convert(child, depth + 1) if len(child) or child.keys() else (child.text or "").strip() or None
+            if key not in node:
+                node[key] = [value] if key in list_keys else value
+            elif isinstance(node[key], list):
+                node[key].append(value)
+            else:
+                node[key] = [node[key], value]
+            own_text += child.tail or ""
+        own_text = own_text.strip()
         if node and own_text:
             node[TEXT_KEY] = own_text
         return node or own_text or None

@@ -15,12 +15,12 @@ from rimelake.plans.wms.conversion import HANDLED_FILES, SILVER, convert_new_fil
 from rimelake.plans.wms.parsing import PARSED
 from rimelake.sources.store import Store
 from rimelake.sources.tables import Inputs
-from rimelake.streaming.runner import run_stream, spread
+from rimelake.streaming.runner import run_stream
 
 
 def stream_xml_files(store: Store, files: DataFrame, poll_seconds: int | None = None) -> StreamingQuery:
     """Convert XML files as they land, in the bounded batches of their source."""
-    return run_stream(store, "xml_intake", spread(files, "path"), convert_new_files, poll_seconds)
+    return run_stream(store, "xml_intake", files, convert_new_files, poll_seconds)
 
 
 def describe_xml_intake(store: Store) -> DataFrame:
@@ -45,7 +45,7 @@ def take_flash_uploads(job: Job, uploads: DataFrame) -> None:
 
 
 def stream_flash_uploads(store: Store, uploads: DataFrame, poll_seconds: int | None = None) -> StreamingQuery:
-    return run_stream(store, "flash_intake", spread(uploads, "path"), take_flash_uploads, poll_seconds)
+    return run_stream(store, "flash_intake", uploads, take_flash_uploads, poll_seconds)
 
 
 def describe_flash_intake(store: Store) -> DataFrame:
@@ -66,12 +66,12 @@ def describe_flash_intake(store: Store) -> DataFrame:
 def xml_intake_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """What was converted and set aside once all landed XML files have streamed in."""
     store = Store.scratch(spark)
-    stream_xml_files(store, Inputs(spark, data_dir).stream("xml_files"))
+    stream_xml_files(store, Inputs(spark, data_dir).stream("xml_files", spread_by="path"))
     return describe_xml_intake(store)
 
 
 def flash_intake_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the flash table holds once all uploads have streamed in."""
     store = Store.scratch(spark)
-    stream_flash_uploads(store, Inputs(spark, data_dir).stream("upload_files"))
+    stream_flash_uploads(store, Inputs(spark, data_dir).stream("upload_files", spread_by="path"))
     return describe_flash_intake(store)

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rimelake.functions.numbers import total
 from rimelake.operators.merge import merge_into
 from rimelake.plans.job_log import MERGE, Job
-from rimelake.plans.kpi.measures import AMOUNTS
+from rimelake.plans.kpi.measures import PALLETS
 from rimelake.plans.kpi.movements import ORDER, counted_movements, customer_or_dash, unit_totals
 from rimelake.sources.schemas import ACCOUNT, ACCOUNT_DAY, SITE_DAY, TOTAL, typed
 from rimelake.sources.store import Store, Table
@@ -30,7 +30,7 @@ RUNNING_KPIS = Table(
 
 
 def add_movements(job: Job, movements: DataFrame) -> None:
-    pallets = total(F.expr(AMOUNTS["pallets"]), F.col("ref_type") == ORDER).alias("unrounded_out_pallets")
+    pallets = total(F.expr(PALLETS), F.col("ref_type") == ORDER).alias("unrounded_out_pallets")
     groups = counted_movements(movements).groupBy(*SITE_DAY, customer_or_dash())
     sums = groups.agg(F.count("*").alias("movements"), *unit_totals(), pallets)
     merged = merge_into(job.transaction, RUNNING_KPIS, sums, _add_up)

@@ -18,7 +18,7 @@ from rimelake.plans.programs.upserts import (
 )
 from rimelake.sources.store import Store
 from rimelake.sources.tables import Inputs
-from rimelake.streaming.runner import run_stream, spread
+from rimelake.streaming.runner import run_stream
 
 CONSUMERS = {"landing": land_events, "queue": forward_events, "replace": replace_programs, "patch": patch_programs}
 
@@ -26,7 +26,7 @@ CONSUMERS = {"landing": land_events, "queue": forward_events, "replace": replace
 def stream_program_events(
     store: Store, events: DataFrame, consumer: str, poll_seconds: int | None = None
 ) -> StreamingQuery:
-    return run_stream(store, f"program_{consumer}", spread(events, "message_id"), CONSUMERS[consumer], poll_seconds)
+    return run_stream(store, f"program_{consumer}", events, CONSUMERS[consumer], poll_seconds)
 
 
 def describe_documents(store: Store) -> DataFrame:
@@ -43,7 +43,7 @@ def describe_documents(store: Store) -> DataFrame:
 
 def _drained(spark: SparkSession, data_dir: str, consumer: str) -> Store:
     store = Store.scratch(spark)
-    stream_program_events(store, Inputs(spark, data_dir).stream("program_events"), consumer)
+    stream_program_events(store, Inputs(spark, data_dir).stream("program_events", spread_by="message_id"), consumer)
     return store
 
 

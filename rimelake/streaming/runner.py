@@ -50,8 +50,3 @@ def run_stream(
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     return query
-
-
-def spread(source: DataFrame, key: str) -> DataFrame:
-    """Deal each batch out over all cores by a unique `key`, for rows that are costly to process."""
-    return source.repartition(source.sparkSession.sparkContext.defaultParallelism, key)

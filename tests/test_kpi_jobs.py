@@ -7,7 +7,6 @@ from decimal import Decimal
 from math import ceil, floor
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from rimelake.functions.dates import head_office_yesterday
@@ -21,6 +20,7 @@ from rimelake.plans.kpi.metrics import METRIC_STAGING, METRICS, build_kpi_table,
 from rimelake.plans.kpi.nightly import describe_run, run_nightly
 from rimelake.plans.kpi.occupancy import OCCUPANCY, load_occupancy
 from rimelake.plans.kpi.reports import assemble_report
+from rimelake.plans.parallel import StepsFailed
 from rimelake.plans.scope import Scope
 from rimelake.sources.tables import Inputs
 from tests.support.plain_values import pick
@@ -85,7 +85,7 @@ def test_a_nightly_run_that_stopped_can_be_started_again(spark, store, odd_dir):
             return super().table("absent" if name == "inventory_transaction" else name)
 
     days = Scope.between(SUNDAY, MONDAY)
-    with pytest.raises(AnalysisException):
+    with pytest.raises(StepsFailed, match="absent"):
         run_nightly(store, WithoutPostings(spark, odd_dir), days, "night")
     errors = store.read(JOB_LOG).where("result = 'ERROR'")
     assert values_of(errors, "run_id", "proc_name") == [("night", "NIGHTLY_KPIS"), ("night", "PROC_CUSTKPI_SYS_MERGE_STG")]

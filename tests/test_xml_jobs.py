@@ -10,6 +10,7 @@ import pytest
 
 from rimelake.plans.job_log import JOB_LOG
 from rimelake.plans.kpi.occupancy import pallet_occupancy
+from rimelake.plans.parallel import StepsFailed
 from rimelake.plans.wms import documents as document_jobs
 from rimelake.plans.wms import flatten, staging
 from rimelake.plans.wms.backlog import convert_next_batch
@@ -182,7 +183,7 @@ def test_a_failure_in_the_daily_load_stops_nothing_else_and_a_restart_does_only_
     ]
     convert(store, xml_file("DOCUMENT", "d.xml", documents(document(1, line(1, stock(2))))), *locations)
 
-    with monkeypatch.context() as patched, pytest.raises(staging.LoadsFailed) as failure:
+    with monkeypatch.context() as patched, pytest.raises(StepsFailed) as failure:
         patched.setattr(document_jobs, "detail_rows", lambda _: 1 / 0)
         run_daily_load(store, report_days=[MONDAY], run_id="first")
     assert list(failure.value.errors) == ["DOCUMENT"]
