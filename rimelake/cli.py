@@ -14,6 +14,7 @@ from rimelake.functions.dates import head_office_today, head_office_yesterday
 from rimelake.plans.analysis.csv_load import load_csv
 from rimelake.plans.analysis.rankings import export_orders_by_weight
 from rimelake.plans.analysis.texts import store_word_counts
+from rimelake.plans.housekeeping import tidy_store
 from rimelake.plans.job_log import new_run_id
 from rimelake.plans.kpi.manual import load_manual_kpis
 from rimelake.plans.kpi.metrics import merge_metrics
@@ -59,6 +60,7 @@ OPTIONS = {
     "--one-batch": {"action": "store_true", "help": "take only the next batch of oldest files"},
     "--newest-only": {"action": "store_true", "help": "take only the newest pending workbook"},
     "--poll": {"nargs": "?", "type": int, "const": POLL_SECONDS, "help": "poll every so many seconds (60) for good"},
+    "before": {**_DAY, "help": "first day whose loaded JSON folders stay in their tables"},
     "interface": {"choices": STAGED_INTERFACES},
     "consumer": {"choices": list(CONSUMERS)},
     "path": {"help": "file, folder or pattern to read"},
@@ -86,8 +88,10 @@ class Run:
     @property
     def scope(self) -> Scope:
         site = tuple(self.args.site) if getattr(self.args, "site", None) else None
+        if self.args.all_days:
+            return Scope(site=site)
         first_day = self.args.first_day or head_office_yesterday()
-        return Scope(site=site) if self.args.all_days else Scope.between(first_day, self.args.last_day or first_day, site)
+        return Scope.between(first_day, self.args.last_day or first_day, site)
 
     @property
     def run_date(self) -> date:
@@ -101,12 +105,14 @@ class Run:
         return [self.inputs.table(name) for name in names]
 
     def files(self, table: str) -> DataFrame:
-        landing = self.args.landing
-        return read_folder(self.store.spark, landing) if landing else self.inputs.table(table, spread_by="path")
+        if self.args.landing:
+            return read_folder(self.store.spark, self.args.landing)
+        return self.inputs.table(table, spread_by="path")
 
     def file_stream(self, table: str) -> DataFrame:
-        landing = self.args.landing
-        return stream_folder(self.store.spark, landing, BATCH_LIMITS[REGULAR]) if landing else self.inputs.stream(table, spread_by="path")
+        if self.args.landing:
+            return stream_folder(self.store.spark, self.args.landing, BATCH_LIMITS[REGULAR])
+        return self.inputs.stream(table, spread_by="path")
 
 
 COMMANDS: dict[str, tuple[Callable[[Run], None], Sequence[str]]] = {}
@@ -129,7 +135,8 @@ def nightly_kpis(run: Run) -> None:
 @command(*SLICE)
 def system_kpis(run: Run) -> None:
     """Merge the daily stock, outbound and inbound KPIs into the KPI table."""
-    merge_system_kpis(run.store, *run.tables("inventory_consolidated", "customerinfo", "facilityinfo"), run.scope, run.id)
+    tables = run.tables("inventory_consolidated", "customerinfo", "facilityinfo")
+    merge_system_kpis(run.store, *tables, run.scope, run.id)
 
 
 @command(*SLICE)
@@ -257,6 +264,12 @@ def word_count(run: Run) -> None:
     store_word_counts(run.store, run.args.path)
 
 
+@command("before")
+def housekeeping(run: Run) -> None:
+    """Retire loaded JSON folders and merge the small folders that streams leave behind."""
+    tidy_store(run.store, run.args.before)
+
+
 @command(*FILES, "--poll")
 def xml_stream(run: Run) -> None:
     """Convert XML files as they land."""

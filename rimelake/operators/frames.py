@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +25,11 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*fields))))
 
 
+def count_where(rows: DataFrame, conditions: Mapping[str, Column]) -> dict[str, int]:
+    """How many rows meet each of some named conditions, counted in one pass."""
+    return dict(zip(conditions, rows.select(*map(F.count_if, conditions.values())).first()))
+
+
 def listed(spark: SparkSession, name: str, values: Iterable[object], data_type: str = "string") -> DataFrame:
     """A short list of expected values, such as days or interfaces, as one column."""
     members = F.from_json(F.lit(json.dumps(list(values), default=str)), f"array<{data_type}>")

@@ -57,6 +57,13 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
 
 
 def rows_at_max(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """All rows that hold their key's greatest `column`, without gathering a key in one task."""
-    greatest = rows.groupBy(*keys).agg(F.max(column).alias(column))
-    return Lookup(greatest, [*keys, column]).join_onto(rows, "left_semi").select(*rows.columns)
+    """All rows that hold their key's greatest `column`, without gathering a key in one task.
+
+    Only the keys with several values are looked up, and these are often few enough to broadcast.
+    Rows with a null key or value are left out.
+    """
+    candidates = rows.dropna(subset=[*keys, column])
+    ranges = candidates.groupBy(*keys).agg(F.min(column).alias("_least"), F.max(column).alias("_greatest"))
+    contested = Lookup(ranges.where(F.col("_least") != F.col("_greatest")).drop("_least"), keys)
+    is_greatest = F.isnull("_greatest") | (F.col(column) == F.col("_greatest"))
+    return contested.join_onto(candidates, "left").where(is_greatest).select(*rows.columns)

@@ -15,18 +15,24 @@ _LEVELS_PER_PASS = 3
 def flatten_objects(rows: DataFrame, column: str) -> DataFrame:
     """Turn the object nodes in `column` into maps from dotted, lower-case names to the nodes inside.
 
-    Each pass opens a few levels in place, without a shuffle, until no object is left. Lists stay
-    whole, empty objects vanish, and of names that differ only in case the last one wins.
+    Each pass opens a few levels in place, without a shuffle, and only the rows that are nested deeper
+    take more than one. Lists stay whole, empty objects vanish, and of names that differ only in case
+    the last one wins.
     """
     cells = F.col(column)
-    rows = rows.withColumn(column, F.array(_cell(F.lit(None).cast("string"), cells)))
-    while True:
+    is_nested = F.coalesce(F.exists(cells["node"], is_object), F.lit(False))
+
+    def one_pass(unfinished: DataFrame) -> DataFrame:
         for _ in range(_LEVELS_PER_PASS):
-            rows = rows.withColumn(column, F.flatten(F.transform(cells, _opened)))
-        rows = materialize(rows)
-        if rows.where(F.exists(cells["node"], is_object)).isEmpty():
-            names = F.transform(cells["name"], lambda name: F.lower(name))
-            return rows.withColumn(column, map_last_wins(names, cells["node"]))
+            unfinished = unfinished.withColumn(column, F.flatten(F.transform(cells, _opened)))
+        return materialize(unfinished)
+
+    opened = one_pass(rows.withColumn(column, F.array(_cell(F.lit(None).cast("string"), cells))))
+    shallow, deep = opened.where(~is_nested), opened.where(is_nested)
+    while not deep.where(is_nested).isEmpty():
+        deep = one_pass(deep)
+        opened = shallow.unionByName(deep)
+    return opened.withColumn(column, map_last_wins(F.transform(cells["name"], F.lower), cells["node"]))
 
 
 def _cell(name: Column, node: Column) -> Column:

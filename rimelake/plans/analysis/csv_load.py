@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import functions as F
 
-from rimelake.plans.job_log import INSERT, logged_job
+from rimelake.plans.job_log import logged_job
 from rimelake.sources.delimited import LOSSLESS_CSV
 from rimelake.sources.store import Store, Table
 
@@ -32,8 +32,7 @@ def load_csv(
         values = [F.nullif(F.col(_quoted(name)), F.lit("")).cast(kind).alias(name) for name, kind in wanted.items()]
 
         table = Table(table_name, ", ".join(f"{_quoted(name)} {kind}" for name, kind in wanted.items()))
-        job.transaction.replace(table, texts.select(*values))
-        job.log("Stored the rows", INSERT, table, job.transaction.read(table).count())
+        job.rebuild(table, texts.select(*values), "Stored the rows")
         return table
 
 

@@ -28,8 +28,9 @@ def order_totals(movements: DataFrame, measure: str) -> DataFrame:
 def export_orders_by_weight(store: Store, movements: DataFrame) -> None:
     """Store all orders heaviest first. The files, taken in the order of their names, form one sequence."""
     order = [F.desc_nulls_last("gross_weight"), *ORDER_KEY]
+    numbered = number_rows(order_totals(movements, "gross_weight"), [], order, "sort_pos")
     with store.transaction() as transaction:
-        transaction.replace(ORDERS_BY_WEIGHT, number_rows(order_totals(movements, "gross_weight"), [], order, "sort_pos"))
+        transaction.replace(ORDERS_BY_WEIGHT, numbered)
 
 
 def _movements(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rimelake.functions.dates import SPACED_TIME, parse_date, parse_timestamp
 from rimelake.operators.joins import Lookup
 from rimelake.operators.ranking import top_rows
-from rimelake.plans.job_log import DELETE, INSERT, logged_job
+from rimelake.plans.job_log import INSERT, logged_job
 from rimelake.plans.scope import Scope
 from rimelake.sources.schemas import ACCOUNT, QUANTITY, typed
 from rimelake.sources.store import Store, Table
@@ -172,8 +172,7 @@ def load_manual_kpis(
     with logged_job(store, "MANUAL_KPIS", run_id) as job:
         rows = latest_submissions(staged, scope).selectExpr("*", *(f"0L AS {name}" for name in PLACEHOLDERS))
         rows = rows.withColumn("au_created_date", job.stamp)
-        deleted, inserted = scope.replace_slice(job.transaction, MANUAL_KPIS, rows)
-        job.log("Deleted the earlier hand-entered KPIs", DELETE, MANUAL_KPIS, deleted)
+        inserted = scope.replace_slice(job, MANUAL_KPIS, rows)
         job.log("Inserted the hand-entered KPIs", INSERT, MANUAL_KPIS, inserted.count())
 
 

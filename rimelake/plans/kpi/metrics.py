@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rimelake.operators.frames import union_all
-from rimelake.plans.job_log import DELETE, INSERT, JOB_LOG, MERGE, logged_job, new_run_id
+from rimelake.plans.job_log import INSERT, JOB_LOG, MERGE, logged_job, new_run_id
 from rimelake.plans.kpi.adjustments import (
     OVERALL_UNITS,
     adjustment_metrics,
@@ -86,8 +86,7 @@ def compute_metrics(inputs: Inputs, scope: Scope) -> DataFrame:
 def stage_metrics(store: Store, inputs: Inputs, scope: Scope, run_id: str | None = None) -> None:
     """Replace the staged metrics of `scope`."""
     with logged_job(store, STAGING_JOB, run_id) as job:
-        deleted, inserted = scope.replace_slice(job.transaction, METRIC_STAGING, compute_metrics(inputs, scope))
-        job.log("Deleted the earlier metrics", DELETE, METRIC_STAGING, deleted)
+        inserted = scope.replace_slice(job, METRIC_STAGING, compute_metrics(inputs, scope))
         counts = inserted.select(*(F.count_if(F.col(LABEL) == metric.label) for metric in METRICS)).first()
         for metric, rows in zip(METRICS, counts):
             job.log(f"Staged {metric.label}", INSERT, METRIC_STAGING, rows, metric.label)

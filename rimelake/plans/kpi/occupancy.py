@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rimelake.functions.dates import digits
 from rimelake.functions.numbers import total
 from rimelake.functions.text import translate_values
-from rimelake.plans.job_log import DELETE, INSERT, logged_job
+from rimelake.plans.job_log import INSERT, logged_job
 from rimelake.plans.kpi.measures import OCCUPIED_PLACES
 from rimelake.plans.kpi.movements import STORAGE, dated_movements, is_late
 from rimelake.plans.scope import Scope
@@ -56,8 +56,7 @@ def load_occupancy(store: Store, movements: DataFrame, scope: Scope, run_id: str
     with logged_job(store, "PALLET_OCCUPANCY", run_id) as job:
         stamps = {"last_processed": job.stamp, "run_id": F.lit(job.run_id)}
         rows = pallet_occupancy(movements, scope).withColumns(stamps)
-        deleted, inserted = scope.replace_slice(job.transaction, OCCUPANCY, rows)
-        job.log("Deleted the earlier occupancy", DELETE, OCCUPANCY, deleted)
+        inserted = scope.replace_slice(job, OCCUPANCY, rows)
         job.log("Inserted the occupancy", INSERT, OCCUPANCY, inserted.count())
 
 

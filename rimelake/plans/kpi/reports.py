@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rimelake.functions.numbers import total
 from rimelake.operators.frames import union_all
-from rimelake.plans.job_log import DELETE, INSERT, logged_job
+from rimelake.plans.job_log import INSERT, logged_job
 from rimelake.plans.kpi.kpi_table import KPI_TABLE
 from rimelake.plans.kpi.manual import MANUAL_KPIS, PLACEHOLDERS, latest_submissions
 from rimelake.plans.kpi.movements import NO_CUSTOMER, counted_movements, unit_totals
@@ -131,8 +131,7 @@ def write_customer_report(
 
 def _write_report(store: Store, table: Table, rows: DataFrame, scope: Scope, run_id: str | None) -> None:
     with logged_job(store, table.name.upper(), run_id) as job:
-        deleted, inserted = scope.replace_slice(job.transaction, table, rows)
-        job.log("Deleted the earlier report rows", DELETE, table, deleted)
+        inserted = scope.replace_slice(job, table, rows)
         job.log("Inserted the report rows", INSERT, table, inserted.count())
 
 

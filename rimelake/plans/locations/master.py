@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rimelake.operators.frames import union_all
 from rimelake.operators.joins import Lookup, rows_at_max
 from rimelake.operators.merge import BUCKET, touched_folders, with_bucket
 from rimelake.plans.job_log import DELETE, INSERT, logged_job, new_run_id
@@ -37,9 +38,8 @@ def stage_and_prune(store: Store, deliveries: DataFrame, run_id: str | None = No
         stored = job.transaction.read(LOCATION_STAGING).withColumn("is_offered", F.lit(False))
         rows = stored.unionByName(deliveries.withColumn("is_offered", F.lit(True)))
         latest = rows_at_max(rows.withColumn("version", F.struct("parsing_date", "is_offered")), SITE, "version")
-        job.transaction.replace(LOCATION_STAGING, latest)
-        deleted = rows.count() - job.transaction.read(LOCATION_STAGING).count()
-        job.log("Deleted superseded deliveries", DELETE, LOCATION_STAGING, deleted)
+        kept = job.rebuild(LOCATION_STAGING, latest, "Kept each site's latest delivery")
+        job.log("Deleted superseded deliveries", DELETE, LOCATION_STAGING, rows.count() - kept)
 
 
 def refresh_master(store: Store, deliveries: DataFrame, run_id: str | None = None) -> None:
@@ -52,22 +52,28 @@ def refresh_master(store: Store, deliveries: DataFrame, run_id: str | None = Non
     stage_and_prune(store, deliveries, run_id)
     with logged_job(store, "LOCATION_MASTER", run_id) as job:
         transaction = job.transaction
+        master = transaction.read(LOCATION_MASTER)
         staged = transaction.read(LOCATION_STAGING).withColumnRenamed("create_date", "wms_create_dt")
-        offered = staged.groupBy(*SITE).agg(F.max("wms_create_dt").alias("exported_at"))
-        held = transaction.read(LOCATION_MASTER).groupBy(*SITE).agg(F.max("wms_create_dt").alias("held_at"))
-        is_newer = F.coalesce(F.col("exported_at") > F.col("held_at"), F.col("exported_at").isNotNull())
-        newer = Lookup(offered.join(held, SITE, "left").where(is_newer), SITE)
+        newer = Lookup(with_bucket(transaction, LOCATION_MASTER, _newer_sites(staged, master), SITE), SITE)
         if newer.is_empty:
             return
+        stamps = {"load_dt": job.stamp, "run_id": F.lit(run_id)}
+        fresh = on_export_day(newer.join_onto(staged)).withColumns(stamps)
+        folders = touched_folders(transaction, LOCATION_MASTER, newer.rows)
+        neighbours = newer.join_onto(transaction.read(LOCATION_MASTER, folders), "left_anti")
+        written = transaction.replace(LOCATION_MASTER, union_all([neighbours, fresh]), folders)
 
-        folders = touched_folders(transaction, LOCATION_MASTER, with_bucket(transaction, LOCATION_MASTER, newer.rows, SITE))
-        stored = transaction.read(LOCATION_MASTER, folders)
-        fresh = on_export_day(newer.join_onto(staged)).withColumns({"load_dt": job.stamp, "run_id": F.lit(run_id)})
-        kept = newer.join_onto(stored, "left_anti")
-        rows = with_bucket(transaction, LOCATION_MASTER, fresh, SITE).unionByName(kept, allowMissingColumns=True)
-        written = transaction.read(LOCATION_MASTER, transaction.replace(LOCATION_MASTER, rows, folders))
-        job.log("Deleted outdated sites", DELETE, LOCATION_MASTER, newer.join_onto(stored, "left_semi").count())
-        job.log("Inserted newer sites", INSERT, LOCATION_MASTER, written.where(F.col("load_dt") == job.stamp).count())
+        deleted = newer.rows.select(F.zeroifnull(F.sum("held_rows"))).first()[0]
+        inserted = transaction.read(LOCATION_MASTER, written).where(F.col("load_dt") == job.stamp)
+        job.log("Deleted outdated sites", DELETE, LOCATION_MASTER, deleted)
+        job.log("Inserted newer sites", INSERT, LOCATION_MASTER, inserted.count())
+
+
+def _newer_sites(staged: DataFrame, master: DataFrame) -> DataFrame:
+    offered = staged.groupBy(*SITE).agg(F.max("wms_create_dt").alias("exported_at"))
+    held = master.groupBy(*SITE).agg(F.max("wms_create_dt").alias("held_at"), F.count("*").alias("held_rows"))
+    is_newer = F.coalesce(F.col("exported_at") > F.col("held_at"), F.col("exported_at").isNotNull())
+    return offered.join(held, SITE, "left").where(is_newer)
 
 
 def on_export_day(rows: DataFrame) -> DataFrame:
@@ -86,7 +92,8 @@ def location_staging_prune(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("create_date").alias("latest_create_date"),
     )
     deleted = (F.col("rows") - F.col("rows_kept")).alias("rows_deleted")
-    return after.join(before, SITE).select(*DELIVERY, "deliveries", "rows_kept", deleted, "locations", "latest_create_date")
+    sites = after.join(before, SITE)
+    return sites.select(*DELIVERY, "deliveries", "rows_kept", deleted, "locations", "latest_create_date")
 
 
 def location_master_refresh(spark: SparkSession, data_dir: str, first_refresh_before: str = "20231106") -> DataFrame:

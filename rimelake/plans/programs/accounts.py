@@ -36,8 +36,8 @@ def current_programs(events: DataFrame, fields: Sequence[str]) -> DataFrame:
     names = [*SECONDARY_KEY, *fields]
     sent = accepted(check_events(events)).select(PROGRAM_ID, *ARRIVAL, *(f"fields.{name}" for name in names))
     last_set = [F.max_by(name, F.when(F.col(name).isNotNull(), F.struct(*ARRIVAL))).alias(name) for name in names]
-    programs = sent.groupBy(PROGRAM_ID).agg(*last_set)
-    return programs.withColumns({name: json_text.as_text(F.col(name)) for name in names}).withColumnsRenamed(SECONDARY_KEY)
+    texts = {name: json_text.as_text(F.col(name)) for name in names}
+    return sent.groupBy(PROGRAM_ID).agg(*last_set).withColumns(texts).withColumnsRenamed(SECONDARY_KEY)
 
 
 def program_rates_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,8 +68,9 @@ def program_rates_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 def program_account_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current programs of every listed customer; a customer without any has one row of nulls."""
     listed = Inputs(spark, data_dir).table("customerinfo").where(F.col("customer_id") != NO_CUSTOMER)
-    programs = current_programs(program_events(spark, data_dir), ["program_status__c", "payment_terms__c"])
-    programs, customers = materialize(programs), Lookup(listed.select(*CUSTOMER_KEY).distinct(), CUSTOMER_KEY)
+    customers = Lookup(listed.select(*CUSTOMER_KEY).distinct(), CUSTOMER_KEY)
+    programs = materialize(current_programs(program_events(spark, data_dir), ["program_status__c", "payment_terms__c"]))
+    # An outer join would bring all programs of a large customer into one task; its two halves do not.
     without_program = customers.rows.join(programs.select(*CUSTOMER_KEY).distinct(), CUSTOMER_KEY, "left_anti")
     return union_all([without_program, customers.join_onto(programs, "left_semi")])
 

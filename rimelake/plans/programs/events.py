@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rimelake.functions import json_text
 from rimelake.operators.frames import with_computed
-from rimelake.plans.job_log import INSERT, Job, logged_job
+from rimelake.plans.job_log import Job, logged_job
 from rimelake.plans.progress import not_yet_in
 from rimelake.session import cached
 from rimelake.sources.store import Store, Table
@@ -56,13 +56,14 @@ RATES, ITEM_FAMILIES = "rates_payload__c", "item_family_payload__c"
 # The order in which messages take effect.
 ARRIVAL = ["received_at", "message_id"]
 
+ACCEPTED, REJECTED = "accepted", "rejected"
 NOT_JSON, NO_PAYLOAD, BAD_INNER_JSON, MISSING_KEY = "not_json", "no_payload", "bad_inner_json", "missing_key"
 
 QUARANTINE = Table(
     "program_quarantine",
     "message_id bigint, received_at timestamp_ntz, reason string, field string, body string, rejected_by string",
 )
-CHECKED_MESSAGES = Table("program_checked_messages", "message_id bigint, accepted boolean")
+CHECKED_MESSAGES = Table("program_checked_messages", "message_id bigint, outcome string")
 
 
 def column_names(*key_lists: list[str]) -> list[str]:
@@ -113,7 +114,12 @@ def check_events(events: DataFrame) -> DataFrame:
         F.when(missing.isNotNull(), MISSING_KEY),
     )
     checked = rows.withColumns({"reason": reason, "field": F.coalesce(undecodable, missing)})
-    return checked.drop("document", "payload")
+    return without_sound_bodies(checked.drop("document", "payload"))
+
+
+def without_sound_bodies(messages: DataFrame) -> DataFrame:
+    """Keep a body only where it is needed for the quarantine, which halves what a job has to cache."""
+    return messages.withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
 
 
 def accepted(checked: DataFrame) -> DataFrame:
@@ -125,23 +131,20 @@ def accepted(checked: DataFrame) -> DataFrame:
 def set_aside(job: Job, messages: DataFrame) -> int:
     """Write the messages that have a `reason` to the quarantine table, and log how many there were."""
     rejected = messages.where(F.col("reason").isNotNull()).withColumn("rejected_by", F.lit(job.name))
-    count = job.transaction.read(QUARANTINE, job.transaction.append(QUARANTINE, rejected)).count()
-    job.log("Set aside bad messages", INSERT, QUARANTINE, count)
-    return count
+    return job.insert(QUARANTINE, rejected, "Set aside bad messages")
 
 
 def quarantine_events(store: Store, events: DataFrame, run_id: str | None = None) -> None:
     """Check the messages not checked before, and quarantine those that fail."""
     with logged_job(store, "PROGRAM_QUARANTINE", run_id) as job:
-        transaction = job.transaction
-        events = not_yet_in(transaction, CHECKED_MESSAGES, events, "message_id")
-        with cached(check_events(events).drop("fields")) as checked:
+        events = not_yet_in(job.transaction, CHECKED_MESSAGES, events, "message_id")
+        outcome = F.when(F.col("reason").isNull(), ACCEPTED).otherwise(REJECTED)
+        with cached(check_events(events).drop("fields").withColumn("outcome", outcome)) as checked:
             rejected = set_aside(job, checked)
-            marks = transaction.append(CHECKED_MESSAGES, checked.withColumn("accepted", F.col("reason").isNull()))
-        passed, received = transaction.read(CHECKED_MESSAGES, marks).where("accepted").count(), events.count()
+            passed = job.record_outcomes(CHECKED_MESSAGES, checked, "outcome", [ACCEPTED])[ACCEPTED]
+        received = events.count()
         if passed + rejected != received:
             raise RuntimeError(f"Of {received} messages, {passed} were accepted and {rejected} rejected.")
-        job.log("Accepted messages", INSERT, CHECKED_MESSAGES, passed)
 
 
 def program_event_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rimelake.functions import json_text
 from rimelake.operators.nesting import flatten_objects
-from rimelake.plans.job_log import INSERT, logged_job
+from rimelake.plans.job_log import logged_job
 from rimelake.plans.programs.events import open_events, program_events
 from rimelake.plans.progress import not_yet_in
 from rimelake.sources.store import Snapshot, Store, Table
@@ -20,7 +20,8 @@ MAX_COLUMNS = 1000
 OTHER_VALUES = "other_values"
 _COLUMN_NAME = rf"^(?!(message_id|write_id|{OTHER_VALUES})\z)[a-z0-9][a-z0-9_.]{{0,199}}\z"
 
-SEEN_BODIES = Table("program_flat_bodies", "message_id bigint, is_loaded boolean")
+LOADED, SKIPPED = "loaded", "skipped"
+SEEN_BODIES = Table("program_flat_bodies", "message_id bigint, outcome string")
 _NAME, _COLUMNS_MARK = "program_flat", "columns/program_flat"
 
 
@@ -38,23 +39,22 @@ def load_flat_events(
     with logged_job(store, "PROGRAM_FLAT_LOAD", run_id) as job:
         transaction = job.transaction
         opened = open_events(not_yet_in(transaction, SEEN_BODIES, events, "message_id"))
-        is_loaded = F.coalesce(F.col("document") != json_text.EMPTY_OBJECT_NODE, F.lit(False))
-        bodies = flatten_objects(opened.select("message_id", is_loaded.alias("is_loaded"), "document"), "document")
-        loaded = bodies.where("is_loaded")
+        outcome = F.when(F.col("document") != json_text.EMPTY_OBJECT_NODE, LOADED).otherwise(SKIPPED)
+        bodies = flatten_objects(opened.select("message_id", outcome.alias("outcome"), "document"), "document")
+        job.record_outcomes(SEEN_BODIES, bodies, "outcome", [LOADED, SKIPPED])
+        loaded = bodies.where(F.col("outcome") == LOADED)
 
         known = transaction.mark(_COLUMNS_MARK, [])
         names = known + _new_columns(loaded, known, max_columns - len(known))
         transaction.set_mark(_COLUMNS_MARK, names)
-        texts = F.transform_values("document", lambda _, node: F.substring(json_text.as_text(node), 1, MAX_TEXT_LENGTH))
-        others = F.map_filter("texts", lambda name, _: ~name.isin(names))
-        rows = loaded.withColumn("texts", texts).select("message_id", "texts", others.alias(OTHER_VALUES))
-        wide = rows.selectExpr("message_id", OTHER_VALUES, *(f"texts['{name}'] AS `{name}`" for name in names))
-        transaction.append(flat_table(transaction), wide)
-
-        seen = transaction.read(SEEN_BODIES, transaction.append(SEEN_BODIES, bodies))
-        taken, skipped = seen.select(F.count_if("is_loaded"), F.count_if(~F.col("is_loaded"))).first()
-        job.log("Skipped empty and undecodable bodies", INSERT, SEEN_BODIES, skipped)
-        job.log("Loaded the bodies", INSERT, flat_table(transaction), taken)
+        transaction.append(flat_table(transaction), _wide_rows(loaded, names))
+
+
+def _wide_rows(bodies: DataFrame, names: list[str]) -> DataFrame:
+    texts = F.transform_values("document", lambda _, node: F.substring(json_text.as_text(node), 1, MAX_TEXT_LENGTH))
+    others = F.map_filter("texts", lambda name, _: ~name.isin(names))
+    rows = bodies.withColumn("texts", texts).withColumn(OTHER_VALUES, others)
+    return rows.selectExpr("message_id", OTHER_VALUES, *(f"texts['{name}'] AS `{name}`" for name in names))
 
 
 def _new_columns(bodies: DataFrame, known: list[str], room: int) -> list[str]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rimelake.functions import json_text
 from rimelake.functions.dates import day_folders, digits
 from rimelake.plans.job_log import Job
-from rimelake.plans.programs.events import open_events, set_aside
+from rimelake.plans.programs.events import open_events, set_aside, without_sound_bodies
 from rimelake.plans.progress import DAY_FOLDERS
 from rimelake.session import cached
 from rimelake.sources.schemas import typed
@@ -53,7 +53,7 @@ def landing_facility() -> Column:
 
 def land_events(job: Job, events: DataFrame) -> None:
     """Write the payload of every well-formed event into the folder of its day and facility."""
-    with cached(open_events(events)) as opened:
+    with cached(without_sound_bodies(open_events(events))) as opened:
         set_aside(job, opened)
         day = F.col("received_at").cast("date")
         rows = opened.where(F.col("reason").isNull()).withColumns(
@@ -74,7 +74,7 @@ def land_events(job: Job, events: DataFrame) -> None:
 
 def forward_events(job: Job, events: DataFrame) -> None:
     """Write a two-field message for every well-formed event. An absent key reads N/A; a null stays null."""
-    with cached(open_events(events)) as opened:
+    with cached(without_sound_bodies(open_events(events))) as opened:
         set_aside(job, opened)
         rows = opened.where(F.col("reason").isNull()).withColumn("fields", json_text.members(_payload()))
         nodes = {name: F.col("fields")[key] for name, key in FORWARDED_KEYS.items()}

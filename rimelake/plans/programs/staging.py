@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rimelake.functions import json_text
 from rimelake.operators.frames import day_span, with_computed
-from rimelake.plans.job_log import INSERT, logged_job
+from rimelake.plans.job_log import logged_job
 from rimelake.plans.programs.events import (
     BOOLEAN_KEYS,
     CUSTOMER,
@@ -63,18 +63,20 @@ def load_program_staging(store: Store, days: Collection[date] | None = None, run
         if not folders:
             job.log("No files found")
             return 0
-        lines = transaction.read(_LANDED_WITH_BAD_LINES, folders).selectExpr("message_id", "body", "payload AS text")
-        lines = with_computed(lines, payload=json_text.json_node(F.col("text")))
-        is_valid = F.col("body").isNull() & json_text.is_object(F.col("payload"))
-        verdict = {"reason": F.when(is_valid, None).otherwise(NOT_JSON), "body": F.coalesce("body", "text")}
-        with cached(lines.withColumns(verdict).drop("text")) as checked:
-            set_aside(job, checked)
-            rows = with_staging_columns(checked.where(F.col("reason").isNull()))
-            written = transaction.append(PROGRAM_STAGING, rows.withColumns(dict.fromkeys(AUDIT_STAMPS, job.stamp)))
         mark_loaded(transaction, PROGRAM_STAGING, folders)
-        loaded = transaction.read(PROGRAM_STAGING, written).count()
-        job.log("Loaded the payloads", INSERT, PROGRAM_STAGING, loaded)
-        return loaded
+        with cached(_open_lines(transaction.read(_LANDED_WITH_BAD_LINES, folders))) as lines:
+            set_aside(job, lines)
+            rows = with_staging_columns(lines.where(F.col("reason").isNull()))
+            stamped = rows.withColumns(dict.fromkeys(AUDIT_STAMPS, job.stamp))
+            return job.insert(PROGRAM_STAGING, stamped, "Loaded the payloads")
+
+
+def _open_lines(landed: DataFrame) -> DataFrame:
+    """The `payload` node of each landed line; for an invalid one a `reason`, and its text as `body`."""
+    lines = with_computed(landed.withColumnRenamed("payload", "text"), payload=json_text.json_node(F.col("text")))
+    is_invalid = F.isnotnull("body") | F.isnull("payload") | ~json_text.is_object(F.col("payload"))
+    rejection = [F.when(is_invalid, NOT_JSON).alias("reason"), F.when(is_invalid, F.nvl("body", "text")).alias("body")]
+    return lines.select("message_id", "payload", *rejection)
 
 
 def program_staging_load(spark: SparkSession, data_dir: str) -> DataFrame:

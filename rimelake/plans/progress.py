@@ -16,13 +16,15 @@ DAY_FOLDERS = ("year", "month", "day")
 def not_yet_in(transaction: Transaction, ledger: Table, rows: DataFrame, key: str) -> DataFrame:
     """The rows whose unique `key` is missing from a stored table.
 
-    Only the keys are compared. The rows, which may hold whole files, are not shuffled for it as
-    long as the new keys are few enough to broadcast.
+    Only the keys are compared. While the offered keys are few enough to broadcast, the table is just
+    scanned for them; while the new ones are, the rows, which may hold whole files, are not shuffled.
     """
     if not transaction.folders(ledger):
         return rows
-    new_keys = rows.select(key).join(transaction.read(ledger).select(key), key, "left_anti")
-    return Lookup(new_keys, [key]).join_onto(rows, "left_semi")
+    offered, known = Lookup(rows.select(key), [key]), transaction.read(ledger).select(key)
+    if offered.is_small:
+        known = offered.join_onto(known, "left_semi")
+    return Lookup(offered.rows.join(known, key, "left_anti"), [key]).join_onto(rows, "left_semi")
 
 
 def folder_day(folder: str) -> date:
@@ -32,7 +34,7 @@ def folder_day(folder: str) -> date:
 
 def loaded_folders(snapshot: Snapshot, target: Table) -> list[str]:
     """The folders of JSON files that have been loaded into `target`."""
-    return snapshot.mark(f"loaded/{target.name}", [])
+    return snapshot.mark(_loaded_mark(target), [])
 
 
 def pending_folders(
@@ -48,4 +50,15 @@ def pending_folders(
 
 
 def mark_loaded(transaction: Transaction, target: Table, folders: Sequence[str]) -> None:
-    transaction.set_mark(f"loaded/{target.name}", [*loaded_folders(transaction, target), *folders])
+    transaction.set_mark(_loaded_mark(target), [*loaded_folders(transaction, target), *folders])
+
+
+def retire_loaded_folders(transaction: Transaction, source: Table, target: Table, before: date) -> None:
+    """Forget the folders of `source` from before a day that `target` has loaded."""
+    loaded = loaded_folders(transaction, target)
+    transaction.retire(source, [folder for folder in loaded if folder_day(folder) < before])
+    transaction.set_mark(_loaded_mark(target), [folder for folder in loaded if folder_day(folder) >= before])
+
+
+def _loaded_mark(target: Table) -> str:
+    return f"loaded/{target.name}"

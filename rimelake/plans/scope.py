@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from rimelake.functions.dates import head_office_yesterday
 from rimelake.operators.joins import Lookup
+from rimelake.plans.job_log import DELETE, Job
 from rimelake.sources.schemas import SITE_DAY
-from rimelake.sources.store import Table, Transaction, partition_of
+from rimelake.sources.store import Table, partition_of
 
 Site = tuple[str, str]
 
@@ -58,11 +59,12 @@ class Scope:
         """The rows of the scope's single site, for tables whose own dates play no role."""
         return rows.where(self._at_site()) if self.site else rows
 
-    def replace_slice(self, transaction: Transaction, table: Table, rows: DataFrame) -> tuple[int, DataFrame]:
+    def replace_slice(self, job: Job, table: Table, rows: DataFrame) -> DataFrame:
         """Delete the scope from a table partitioned by `report_date`, and insert `rows` for it.
 
-        Other days are not touched. Returns the number of rows deleted and the rows as stored.
+        Other days are not touched. Logs the rows deleted, and returns the inserted ones as stored.
         """
+        transaction = job.transaction
         folders = transaction.folders(table)
         if self.days is not None:
             days = {day.isoformat() for day in self.days}
@@ -73,7 +75,8 @@ class Scope:
             deleted = self.restrict(stored).count()
             rows = rows.unionByName(self._other_sites(stored), allowMissingColumns=True)
         written = transaction.replace(table, rows, folders)
-        return deleted, self.restrict(transaction.read(table, written))
+        job.log("Deleted the earlier rows of these days and sites", DELETE, table, deleted)
+        return self.restrict(transaction.read(table, written))
 
     def _other_sites(self, rows: DataFrame) -> DataFrame:
         if self.site_days:

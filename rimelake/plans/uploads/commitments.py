@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rimelake.functions.dates import from_sheet_days, parse_us_date
 from rimelake.operators.frames import union_all
 from rimelake.operators.ranking import number_rows
-from rimelake.plans.job_log import INSERT, Job, logged_job
+from rimelake.plans.job_log import Job, logged_job
 from rimelake.plans.progress import not_yet_in
 from rimelake.plans.uploads.routing import COMMITMENTS_AREA, RAW_FOLDER, ROUTED, plan_routes, route_new_uploads
 from rimelake.session import cached
@@ -55,7 +55,8 @@ COMMITMENTS = Table(
     au_created_date timestamp_ntz, au_updated_date timestamp_ntz""",
 )
 TAKEN_WORKBOOKS = Table(
-    "commitment_workbooks", "path string, modified_at timestamp_ntz, status string, reason string, taken_at timestamp_ntz"
+    "commitment_workbooks",
+    "path string, modified_at timestamp_ntz, status string, reason string, taken_at timestamp_ntz",
 )
 CLEAN_EXPORT = Table(
     "commitments_export",
@@ -80,13 +81,12 @@ def sheet_rows(sheets: DataFrame) -> DataFrame:
 
     placed = sheets.withColumn("places", column_places(F.transform("header", column_name), list(COLUMNS)))
     rows = placed.select("path", "places", F.inline("rows")).where(F.exists("texts", F.isnotnull))
-    cell = {name: f"get({{}}, places[{index}])" for index, name in enumerate(COLUMNS)}
-    cells = rows.selectExpr(
-        "path",
-        "sheet_row",
-        *(f"{cell[name].format('numbers' if kind == 'double' else 'texts')} AS {name}" for name, kind in COLUMNS.items()),
-        *(f"{cell[name].format('numbers')} AS {name}_days" for name in CONTRACT_DATES),
-    )
+    values = []
+    for index, (name, data_type) in enumerate(COLUMNS.items()):
+        values.append(f"get({'numbers' if data_type == 'double' else 'texts'}, places[{index}]) AS {name}")
+        if name in CONTRACT_DATES:
+            values.append(f"get(numbers, places[{index}]) AS {name}_days")
+    cells = rows.selectExpr("path", "sheet_row", *values)
     dates = {
         name: F.coalesce(from_sheet_days(F.col(f"{name}_days")), parse_us_date(F.col(name)).cast("timestamp_ntz"))
         for name in CONTRACT_DATES
@@ -116,15 +116,11 @@ def load_workbooks(store: Store, uploads: DataFrame, newest_only: bool = False,
 
 
 def _take(job: Job, workbooks: DataFrame) -> None:
-    transaction = job.transaction
-    with cached(read_sheets(workbooks, HEADER_ROW)) as sheets:
-        status = F.when(F.col("reason").isNull(), LOADED).otherwise(UNREADABLE)
-        taken = transaction.append(TAKEN_WORKBOOKS, sheets.withColumns({"status": status, "taken_at": job.stamp}))
-        stamps = dict.fromkeys(["au_created_date", "au_updated_date"], job.stamp)
-        written = transaction.append(COMMITMENTS, table_rows(sheets).withColumns(stamps))
-    unreadable = transaction.read(TAKEN_WORKBOOKS, taken).where(F.col("status") == UNREADABLE)
-    job.log("Set aside unreadable workbooks", INSERT, TAKEN_WORKBOOKS, unreadable.count(), UNREADABLE)
-    job.log("Loaded the rows", INSERT, COMMITMENTS, transaction.read(COMMITMENTS, written).count())
+    status = F.when(F.col("reason").isNull(), LOADED).otherwise(UNREADABLE)
+    stamps = dict.fromkeys(["au_created_date", "au_updated_date"], job.stamp)
+    with cached(read_sheets(workbooks, HEADER_ROW).withColumns({"status": status, "taken_at": job.stamp})) as sheets:
+        job.record_outcomes(TAKEN_WORKBOOKS, sheets, "status", [LOADED, UNREADABLE])
+        job.insert(COMMITMENTS, table_rows(sheets).withColumns(stamps), "Loaded the rows")
 
 
 def export_clean_rows(store: Store, uploads: DataFrame, run_id: str | None = None) -> None:

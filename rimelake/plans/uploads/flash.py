@@ -18,7 +18,7 @@ from rimelake.functions.dates import (
 )
 from rimelake.functions.numbers import parse_comma_number
 from rimelake.functions.text import file_name
-from rimelake.plans.job_log import INSERT, Job, logged_job
+from rimelake.plans.job_log import Job, logged_job
 from rimelake.plans.progress import DAY_FOLDERS, mark_loaded, not_yet_in, pending_folders
 from rimelake.plans.uploads.routing import FLASH_AREA, flash_name_pieces
 from rimelake.session import cached
@@ -126,13 +126,9 @@ def clean_records(opened: DataFrame) -> DataFrame:
 @contextmanager
 def new_records(job: Job, uploads: DataFrame) -> Iterator[DataFrame]:
     """The clean records of the reports not processed yet, which are marked as processed in `job`."""
-    transaction = job.transaction
-    with cached(open_reports(not_yet_in(transaction, PROCESSED_REPORTS, flash_reports(uploads), "path"))) as opened:
-        marks = transaction.append(PROCESSED_REPORTS, opened.withColumn("processed_at", job.stamp))
-        is_read = F.col("status") == READ
-        read, skipped = transaction.read(PROCESSED_REPORTS, marks).select(F.count_if(is_read), F.count_if(~is_read)).first()
-        job.log("Read new reports", INSERT, PROCESSED_REPORTS, read, READ)
-        job.log("Skipped empty and malformed reports", INSERT, PROCESSED_REPORTS, skipped, "skipped")
+    reports = not_yet_in(job.transaction, PROCESSED_REPORTS, flash_reports(uploads), "path")
+    with cached(open_reports(reports).withColumn("processed_at", job.stamp)) as opened:
+        job.record_outcomes(PROCESSED_REPORTS, opened, "status", [READ, EMPTY, MALFORMED])
         yield clean_records(opened)
 
 
@@ -151,9 +147,9 @@ def load_flash_table(store: Store, load_day: date, run_id: str | None = None) ->
             job.log("No files found")
             return
         origin = {"path": F.input_file_name(), "load_day": F.lit(load_day)}
-        written = transaction.append(FLASH_TABLE, transaction.read(FLASH_JSON, folders).withColumns(origin), rebalance=False)
+        records = transaction.read(FLASH_JSON, folders).withColumns(origin)
+        job.insert(FLASH_TABLE, records, "Loaded the records", rebalance=False)
         mark_loaded(transaction, FLASH_TABLE, folders)
-        job.log("Loaded the records", INSERT, FLASH_TABLE, transaction.read(FLASH_TABLE, written).count())
 
 
 def _consolidated_store(spark: SparkSession, data_dir: str, run_day: date) -> Store:

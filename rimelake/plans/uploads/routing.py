@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rimelake.functions.text import file_name, without_suffix
-from rimelake.plans.job_log import INSERT, Job, logged_job
+from rimelake.plans.job_log import Job, logged_job
 from rimelake.plans.progress import not_yet_in
 from rimelake.sources.store import LARGE_CELLS, Store, Table
 from rimelake.sources.tables import Inputs
@@ -80,13 +80,9 @@ def plan_routes(uploads: DataFrame, area: UploadArea) -> DataFrame:
 
 def route_new_uploads(job: Job, uploads: DataFrame, area: UploadArea) -> None:
     """Record the outcome of each upload not seen before, and store the routed ones' content."""
-    transaction, table = job.transaction, area.table
-    routes = not_yet_in(transaction, table, plan_routes(uploads, area), "path")
+    routes = not_yet_in(job.transaction, area.table, plan_routes(uploads, area), "path")
     routes = routes.withColumn("content", F.when(F.col("outcome") == ROUTED, F.col("content")))
-    stored = transaction.read(table, transaction.append(table, routes, rebalance=False))
-    routed, skipped = stored.select(*(F.count_if(F.col("outcome") == name) for name in (ROUTED, SKIPPED))).first()
-    job.log("Routed new uploads", INSERT, table, routed, ROUTED)
-    job.log("Skipped uploads whose name does not fit", INSERT, table, skipped, SKIPPED)
+    job.record_outcomes(area.table, routes, "outcome", [ROUTED, LEFT, SKIPPED])
 
 
 def route_uploads(store: Store, uploads: DataFrame, area: UploadArea, run_id: str | None = None) -> None:

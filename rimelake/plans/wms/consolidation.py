@@ -2,13 +2,14 @@
 
 The result has the columns that the KPI jobs read. Its rules:
 
-- A snapshot entry is a STORAGE movement, a stock entry of a dispatched order or a received receipt
-  is an ORDER or RECEIPT movement, and an adjustment entry is an ADJUSTMENT IN or OUT.
+- A snapshot entry is a STORAGE movement, a stock entry of a document is an ORDER or RECEIPT
+  movement, and an adjustment entry is an ADJUSTMENT IN or OUT.
 - Whatever was sent several times counts in its latest version only: a document or adjustment by
-  its id, a snapshot by its day and customer. So a later cancellation withdraws an order.
+  its id, and stock by its day and pallet label, since one day's stock may come in several files.
 - Storage type and gross weight, in pounds, come from the latest item master entry.
 - A pallet label is one pallet. Entries that share a label are a mixed pallet, and share it evenly.
-- A movement without a time or without readable units is kept, but flagged to be left out of KPIs.
+- A movement of an open or cancelled document, or without a time or readable units, is kept, with
+  the reason in `kpi_exclude_flag`.
 """
 
 from __future__ import annotations
@@ -18,11 +19,13 @@ from pyspark.sql import functions as F
 
 from rimelake.operators.frames import union_all
 from rimelake.operators.joins import Lookup, rows_at_max
-from rimelake.plans.job_log import INSERT, logged_job
-from rimelake.plans.kpi.movements import ORDER, RECEIPT, STORAGE
+from rimelake.plans.job_log import logged_job
+from rimelake.plans.kpi.measures import DISTINCT_COUNTS, customer_and_total_rows, daily_measures
+from rimelake.plans.kpi.movements import STORAGE, counted_movements
 from rimelake.plans.kpi.orders import DISPATCHED
 from rimelake.plans.wms.documents import detail_rows
 from rimelake.plans.wms.flatten import STOCK_FIELDS, adjustment_rows, item_rows, snapshot_rows
+from rimelake.plans.wms.interfaces import DEFAULT_UNITS
 from rimelake.plans.wms.staging import staged_store, staging_table
 from rimelake.session import materialize
 from rimelake.sources.schemas import ACCOUNT, MOVEMENTS, QUANTITY, SITE
@@ -31,6 +34,7 @@ from rimelake.sources.store import Store, Table
 CONSOLIDATED = Table("inventory_consolidated", f"{MOVEMENTS}, lpn string, path string", partition_by=("report_date",))
 
 SOURCES = ("SNAPSHOT", "DOCUMENT", "ADJUSTMENT", "ITEMINFO")
+COMPLETED = (DISPATCHED, "RECEIVED")
 POUNDS_PER_KILOGRAM = 2.20462262
 
 _ITEM = [*ACCOUNT, "item_id"]
@@ -40,7 +44,7 @@ def consolidate(snapshots: DataFrame, documents: DataFrame, adjustments: DataFra
     """The stock movements in the staged records of the four interfaces."""
     versions = materialize(union_all([_stock(snapshots), _shipments(documents), _adjustments(adjustments)]))
     has_stock = F.coalesce("whse_lot_number", "lpn", F.col("units").cast("string")).isNotNull()
-    current = rows_at_max(versions, [*SITE, "subject"], "version").where(F.col("took_place") & has_stock)
+    current = rows_at_max(versions, [*SITE, "subject"], "version").where(has_stock)
 
     pallet = [*SITE, "subject", "ref_type", "lpn"]
     labels = current.where(F.col("lpn").isNotNull()).groupBy(*pallet).agg(F.count("*").alias("sharers"))
@@ -49,12 +53,12 @@ def consolidate(snapshots: DataFrame, documents: DataFrame, adjustments: DataFra
 
     full = F.when(F.col("lpn").isNotNull() & F.col("sharers").isNull(), 1.0)
     mixed = 1 / F.col("sharers")
-    is_unusable = F.col("actual_rcpt_ship_date").isNull() | F.col("units").isNull()
+    gap = F.when(F.isnull("actual_rcpt_ship_date"), "NO_TIME").when(F.isnull("units"), "NO_UNITS")
     return movements.withColumns(
         {
             "report_date": F.col("load_date"),
             "path": F.col("version.path"),
-            "kpi_exclude_flag": F.when(is_unusable, "Y"),
+            "kpi_exclude_flag": F.coalesce("kpi_exclude_flag", gap),
             "gross_weight": (F.col("units") * F.col("unit_pounds")).try_cast(QUANTITY),
             "receipt_pallet_count_calc": full,
             "mixed_pallet_count_calc": mixed,
@@ -67,46 +71,41 @@ def consolidate(snapshots: DataFrame, documents: DataFrame, adjustments: DataFra
 
 
 def _stock(records: DataFrame) -> DataFrame:
-    rows = snapshot_rows(records).withColumns(
-        {
-            "ref_type": F.lit(STORAGE),
-            "actual_rcpt_ship_date": F.col("snapshot_date").cast("timestamp_ntz"),
-            "hdr_internal_id": F.lit(None).cast("bigint"),
-        }
-    )
-    return _versioned(rows, F.concat(F.lit("stock/"), "snapshot_date", F.lit("/"), F.nvl("customer_id", F.lit(""))))
+    label = F.coalesce("lpn", F.to_json(F.array("customer_id", "item_id", "whse_lot_number")))
+    moment = {"ref_type": F.lit(STORAGE), "actual_rcpt_ship_date": F.col("snapshot_date").cast("timestamp_ntz")}
+    return _versioned(snapshot_rows(records).withColumns(moment), F.concat(F.lit("stock/"), "snapshot_date", label))
 
 
 def _shipments(records: DataFrame) -> DataFrame:
-    kind, status = F.col("document_type"), F.col("status")
-    took_place = ((kind == ORDER) & (status == DISPATCHED)) | ((kind == RECEIPT) & (status == "RECEIVED"))
-    subject = F.concat(F.lit("document/"), kind, F.lit("/"), "hdr_internal_id")
-    return _versioned(detail_rows(records).withColumn("ref_type", kind), subject, took_place, F.col("doc_pos"))
+    flag = F.when(F.col("status").isin(*COMPLETED), None).otherwise("NOT_COMPLETED")
+    rows = detail_rows(records).withColumns({"ref_type": F.col("document_type"), "kpi_exclude_flag": flag})
+    subject = F.concat(F.lit("document/"), "document_type", F.lit("/"), "hdr_internal_id")
+    return _versioned(rows, subject, "hdr_internal_id", "kpi_exclude_flag", place_in_file="doc_pos")
 
 
 def _adjustments(records: DataFrame) -> DataFrame:
     rows = adjustment_rows(records).withColumnRenamed("transaction_date", "actual_rcpt_ship_date")
-    return _versioned(rows, F.concat(F.lit("adjustment/"), "hdr_internal_id"))
+    return _versioned(rows, F.concat(F.lit("adjustment/"), "hdr_internal_id"), "hdr_internal_id")
 
 
-def _versioned(rows: DataFrame, subject: Column, took_place: Column | bool = True, place: Column | int = 1) -> DataFrame:
+def _versioned(rows: DataFrame, subject: Column, *further: str, place_in_file: str | None = None) -> DataFrame:
     """Name what each row belongs to, and which version of it. What has no id supersedes nothing."""
-    place = F.lit(place)
+    place = F.col(place_in_file) if place_in_file else F.lit(1)
     return rows.select(
         *SITE,
         *STOCK_FIELDS,
+        *further,
         "ref_type",
         "actual_rcpt_ship_date",
-        "hdr_internal_id",
         "load_date",
-        F.lit(took_place).alias("took_place"),
         F.coalesce(subject, F.concat_ws("/", F.lit("file"), "path", place)).alias("subject"),
         F.struct("modified_at", "path", place.alias("place")).alias("version"),
     )
 
 
 def _item_master(records: DataFrame) -> DataFrame:
-    factor = F.when(F.col("weight_uom") == "KG", POUNDS_PER_KILOGRAM).when(F.nvl("weight_uom", F.lit("LB")) == "LB", 1.0)
+    unit = F.coalesce("weight_uom", F.lit(DEFAULT_UNITS["weight_uom"]))
+    factor = F.when(unit == "KG", POUNDS_PER_KILOGRAM).when(unit == "LB", 1.0)
     facts = F.struct("storage_type", (F.col("gross_weight") * factor).alias("unit_pounds"))
     latest = F.max_by(facts, F.struct("modified_at", "path", "entry_pos")).alias("latest")
     return item_rows(records).groupBy(*_ITEM).agg(latest).select(*_ITEM, "latest.*")
@@ -117,8 +116,7 @@ def rebuild_consolidated(store: Store, run_id: str | None = None) -> None:
     snapshot = store.snapshot()
     with logged_job(store, "INVENTORY_CONSOLIDATION", run_id) as job:
         movements = consolidate(*(snapshot.read(staging_table(name)) for name in SOURCES))
-        job.transaction.replace(CONSOLIDATED, movements)
-        job.log("Rebuilt the movements", INSERT, CONSOLIDATED, job.transaction.read(CONSOLIDATED).count())
+        job.rebuild(CONSOLIDATED, movements, "Rebuilt the movements from the staged records")
 
 
 def inventory_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,3 +124,10 @@ def inventory_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
     store = staged_store(spark, data_dir, *SOURCES)
     rebuild_consolidated(store)
     return store.read(CONSOLIDATED)
+
+
+def kpi_from_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily KPIs per customer with site totals, all the way from the landed XML files."""
+    counted = counted_movements(inventory_consolidation(spark, data_dir))
+    amounts = [f"{flow}_{name}" for flow in ("current", "out", "in") for name in ("units", "pallets")]
+    return customer_and_total_rows(daily_measures(counted, [*amounts, *DISTINCT_COUNTS]))

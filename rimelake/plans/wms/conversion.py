@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rimelake.functions.dates import day_folders
 from rimelake.operators.chunking import pack_runs
-from rimelake.plans.job_log import INSERT, Job, logged_job
+from rimelake.plans.job_log import Job, logged_job
 from rimelake.plans.progress import DAY_FOLDERS, not_yet_in
 from rimelake.plans.wms.interfaces import INTERFACES, files_of, landed_xml, main_list_path
 from rimelake.plans.wms.parsing import PARSED, PARSING_ERROR, UNKNOWN_FILETYPE, RecordSizes, parse_files
@@ -96,26 +96,22 @@ def chunk_records(parsed: DataFrame, sizes: RecordSizes) -> DataFrame:
 
 def convert_new_files(job: Job, files: DataFrame, sizes: RecordSizes = RecordSizes()) -> None:
     """Convert the files that have not been handled yet, and set aside the unknown and broken ones."""
-    transaction = job.transaction
-    files = not_yet_in(transaction, HANDLED_FILES, files, "path")
+    files = not_yet_in(job.transaction, HANDLED_FILES, files, "path")
     with cached(parse_files(files.withColumn("raw_bytes", F.length("content")), sizes)) as parsed:
-        handled = transaction.append(HANDLED_FILES, parsed.withColumn("was_split", F.col("tree_bytes") >= sizes.limit))
-        records = whole_records(parsed).unionByName(chunk_records(parsed, sizes))
-        written_form = {
-            "process_status": F.when(F.col("interface") == "DOCUMENT", NEW_DOCUMENT_STATUS),
-            **day_folders(F.col("parsing_day")),
-        }
-        by_folder = records.withColumns(written_form).hint("rebalance", *SILVER.partition_by)
-        transaction.append(_SILVER_AS_WRITTEN, by_folder.withColumn("xml_data", F.parse_json("xml_data")), rebalance=False)
-
-    statuses = [PARSED, UNKNOWN_FILETYPE, PARSING_ERROR]
-    outcomes = transaction.read(HANDLED_FILES, handled)
-    counts = outcomes.select(*(F.count_if(F.col("status") == status) for status in statuses)).first()
+        outcomes = parsed.withColumn("was_split", F.col("tree_bytes") >= sizes.limit)
+        counts = job.record_outcomes(HANDLED_FILES, outcomes, "status", [PARSED, UNKNOWN_FILETYPE, PARSING_ERROR])
+        _write_records(job, whole_records(parsed).unionByName(chunk_records(parsed, sizes)))
     waiting = files.count()
-    if sum(counts) != waiting:
-        raise RuntimeError(f"{waiting} files were waiting, but {sum(counts)} were handled.")
-    for status, count in zip(statuses, counts):
-        job.log(f"Files with status {status}", INSERT, HANDLED_FILES, count, status)
+    if sum(counts.values()) != waiting:
+        raise RuntimeError(f"{waiting} files were waiting, but the outcomes are {counts}.")
+
+
+def _write_records(job: Job, records: DataFrame) -> None:
+    status = F.when(F.col("interface") == "DOCUMENT", NEW_DOCUMENT_STATUS)
+    placed = records.withColumns({"process_status": status, **day_folders(F.col("parsing_day"))})
+    # The trees are shuffled as text, and only become nested values in the tasks that write them.
+    nested = placed.hint("rebalance", *SILVER.partition_by).withColumn("xml_data", F.parse_json("xml_data"))
+    job.transaction.append(_SILVER_AS_WRITTEN, nested, rebalance=False)
 
 
 def convert_files(

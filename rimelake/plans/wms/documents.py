@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rimelake.functions.xml_nodes import nodes_at, text_at
-from rimelake.plans.job_log import INSERT, logged_job
+from rimelake.plans.job_log import logged_job
 from rimelake.plans.wms.conversion import converted_records
 from rimelake.plans.wms.flatten import children, entries, first_position, with_fields
 from rimelake.plans.wms.interfaces import FILLED, INTERFACES
@@ -41,7 +41,8 @@ DOCUMENT_DETAILS = Table(
 def header_rows(records: DataFrame) -> DataFrame:
     """One row per document. One that is spread over chunks has as many lines as its last position."""
     document = F.col("node")
-    notes = F.filter(nodes_at(document, "document_notes.document_note"), lambda note: text_at(note, "note_text").isNotNull())
+    all_notes = nodes_at(document, "document_notes.document_note")
+    notes = F.filter(all_notes, lambda note: text_at(note, "note_text").isNotNull())
     has_no_lines = F.try_variant_get(document, f'$.{LINES}[0]["{FILLED}"]', "boolean")
     last_line = first_position(level=1) - 1 + _count(nodes_at(document, LINES))
     documents = with_fields(entries(records, DOCUMENT, "doc_pos"), *HEADER_FIELDS).groupBy(
@@ -93,9 +94,8 @@ def _refresh(store: Store, table: Table, flatten: Callable[[DataFrame], DataFram
     with store.transaction() as transaction:
         transaction.set_mark(_built_from(table), IN_PROGRESS)
     with logged_job(store, table.name.upper(), run_id) as job:
-        job.transaction.replace(table, flatten(snapshot.read(staging)))
+        job.rebuild(table, flatten(snapshot.read(staging)), "Rebuilt the table from the staged documents")
         job.transaction.set_mark(_built_from(table), fingerprint)
-        job.log("Rebuilt the table from the staged documents", INSERT, table, job.transaction.read(table).count())
 
 
 def document_header_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

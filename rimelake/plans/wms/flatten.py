@@ -72,7 +72,8 @@ def children(rows: DataFrame, path: str, position: str, level: int, keep_childle
     """Step down to the members of the list at `path`, which lies `level` lists below the main list."""
     explode = F.posexplode_outer if keep_childless else F.posexplode
     others = [name for name in rows.columns if name != "node"]
-    return _numbered(rows.select(*others, explode(nodes_at(F.col("node"), path)).alias(position, "node")), position, level)
+    members = explode(nodes_at(F.col("node"), path)).alias(position, "node")
+    return _numbered(rows.select(*others, members), position, level)
 
 
 def first_position(level: int) -> Column:
@@ -133,50 +134,51 @@ def location_rows(records: DataFrame) -> DataFrame:
     return with_fields(locations, *LOCATION_FIELDS)
 
 
-def _landed_records(spark: SparkSession, data_dir: str, *interfaces: str) -> DataFrame:
+def landed_records(spark: SparkSession, data_dir: str, *interfaces: str) -> DataFrame:
+    """One record per parsed file of some interfaces, straight from the landed files."""
     return whole_records(parse_files(files_of(landed_xml(spark, data_dir), *interfaces)))
 
 
 def snapshot_inventory_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per stock entry of the snapshot files."""
-    rows = snapshot_rows(_landed_records(spark, data_dir, "SNAPSHOT"))
+    rows = snapshot_rows(landed_records(spark, data_dir, "SNAPSHOT"))
     return rows.select("path", "entry_pos", *SITE, "snapshot_date", *STOCK_FIELDS)
 
 
 def adjustment_inventory_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock added and removed by the adjustment files, in one table."""
-    rows = adjustment_rows(_landed_records(spark, data_dir, "ADJUSTMENT"))
+    rows = adjustment_rows(landed_records(spark, data_dir, "ADJUSTMENT"))
     header = ["hdr_internal_id", "reason_code", "transaction_date"]
     return rows.select("path", "ref_type", "entry_pos", *SITE, *header, *STOCK_FIELDS)
 
 
 def appointment_note_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per note of each dock appointment, and one for an appointment without notes."""
-    rows = appointment_rows(_landed_records(spark, data_dir, "APPOINTMENT", "APAPPOINTMENT"))
+    rows = appointment_rows(landed_records(spark, data_dir, "APPOINTMENT", "APAPPOINTMENT"))
     return rows.select("path", "appointment_pos", "note_pos", "interface", *APPOINTMENT_FIELDS, "note_text")
 
 
 def trading_partner_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carriers, consignees, customers and vendors from all their folders, in one table."""
-    rows = partner_rows(_landed_records(spark, data_dir, "TRADING_PARTNERS"))
+    rows = partner_rows(landed_records(spark, data_dir, "TRADING_PARTNERS"))
     partner = ["partner_type", "partner_id", "name", "city", "postal_code"]
     return rows.select("path", "entry_pos", *SITE, "folder", *partner)
 
 
 def iteminfo_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per item of the item master files, with the unit in which its weight is given."""
-    rows = item_rows(_landed_records(spark, data_dir, "ITEMINFO"))
+    rows = item_rows(landed_records(spark, data_dir, "ITEMINFO"))
     return rows.select("path", "entry_pos", *SITE, *ITEM_FIELDS, "weight_uom")
 
 
 def manual_kpi_occupancy_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per occupancy detail of the hand-entered KPI files, and one for a customer without any."""
-    rows = occupancy_rows(_landed_records(spark, data_dir, "MANUAL_KPI"))
+    rows = occupancy_rows(landed_records(spark, data_dir, "MANUAL_KPI"))
     values = ["report_date", "customer_id", "current_units", "storage_type", "occupancy"]
     return rows.select("path", "kpi_pos", "customer_pos", "detail_pos", *SITE, *values)
 
 
 def location_rows_default_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per location of the location files, with default units where a file names none."""
-    rows = location_rows(_landed_records(spark, data_dir, "LOCATION_MASTER"))
+    rows = location_rows(landed_records(spark, data_dir, "LOCATION_MASTER"))
     return rows.select("path", "entry_pos", *SITE, "create_date", *LOCATION_FIELDS, *DEFAULT_UNITS)

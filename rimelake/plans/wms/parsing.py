@@ -18,6 +18,7 @@ from rimelake.plans.wms.interfaces import (
     landed_xml,
 )
 from rimelake.sources.files import read_each
+from rimelake.sources.schemas import SITE
 from rimelake.sources.xml_tree import (
     READ_ERRORS,
     UNZIP_ERRORS,
@@ -157,3 +158,9 @@ def xml_tree_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON tree of every parsed file, leaf by leaf."""
     trees = json_trees(files_of(landed_xml(spark, data_dir), *INTERFACES))
     return trees.select("path", F.inline("leaves"))
+
+
+def xml_unusable_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed files that the conversion sets aside, each with the reason to pass on to its site."""
+    files = parse_files(landed_xml(spark, data_dir)).where(F.col("status") != PARSED)
+    return files.select("path", *SITE, "parsing_day", "interface", "status", "reason")

@@ -62,7 +62,8 @@ def load_interface(
     with logged_job(store, f"STAGING_{interface}", run_id) as job:
         transaction = job.transaction
         folders = transaction.mark(_claim(table))
-        records = transaction.read(SILVER, folders).withColumns({"load_date": silver_day(), "run_id": F.lit(job.run_id)})
+        origin = {"load_date": silver_day(), "run_id": F.lit(job.run_id)}
+        records = transaction.read(SILVER, folders).withColumns(origin)
         staged = transaction.read(table, transaction.append(table, records, rebalance=False))
         # The counts come back as one row per loaded day.
         loaded_days = staged.groupBy("load_date").agg(F.count_if(F.col("chunk_no") == 1), F.count("*")).collect()
@@ -101,7 +102,7 @@ def file_states(store: Store) -> DataFrame:
     folders = {PENDING: [], IN_PROGRESS: [], LOADED: []}
     for folder in snapshot.folders(SILVER):
         folders[state_of.get(folder, PENDING)].append(folder)
-    records = union_all(snapshot.read(SILVER, some).withColumn("state", F.lit(state)) for state, some in folders.items())
+    records = union_all(snapshot.read(SILVER, folders[state]).withColumn("state", F.lit(state)) for state in folders)
     files = records.where((F.col("chunk_no") == 1) & F.col("interface").isin(STAGED_INTERFACES))
     return files.select("path", "interface", silver_day().alias("folder_day"), "state")
 

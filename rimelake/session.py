@@ -9,6 +9,7 @@ import threading
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -64,10 +65,13 @@ def shared_dir(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_DIR, None)
     with _checkpoint_lock:
-        if context.getCheckpointDir() is None:
-            if not configured and not is_single_machine(spark):
+        in_use = context.getCheckpointDir() or ""
+        if configured and not in_use.rpartition("/")[0].endswith(urlparse(configured).path.rstrip("/") or configured):
+            context.setCheckpointDir(configured)
+        elif not in_use:
+            if not is_single_machine(spark):
                 raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share.")
-            context.setCheckpointDir(configured or _temporary_dir())
+            context.setCheckpointDir(_temporary_dir())
     return (configured or context.getCheckpointDir()).rstrip("/")
 
 

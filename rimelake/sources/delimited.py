@@ -37,12 +37,12 @@ def split_fields(line: Column) -> Column:
 def split_csv(files: DataFrame, encoding: str) -> DataFrame:
     """Replace each file's `content` by its lower-case `header` and its `records`, one per non-empty line.
 
-    Spark's CSV reader wants one column order for all files and judges line by line. Here every file
-    has its own header and stays one row, so it can be judged as a whole without a shuffle.
+    Spark's CSV reader wants one column order for all files and refuses single lines. Here every file
+    has its own header and stays one row, so it can be refused as a whole without a shuffle.
     """
     table = F.transform(non_empty_lines(F.decode("content", encoding)), split_fields)
     parts = {
-        "header": F.transform(F.get("table", 0), lambda name: F.lower(name)),
+        "header": F.transform(F.get("table", 0), F.lower),
         "records": F.slice("table", 2, F.size("table")),
     }
     return with_computed(files, table=table).withColumns(parts).drop("content", "table")

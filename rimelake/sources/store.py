@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import threading
 import uuid
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -92,12 +93,17 @@ class Store:
                 if self.files.publish_text(self._manifest_path(version + 1), manifest):
                     return
 
-    def compact(self, table: Table) -> None:
-        """Rewrite a table that has grown by many small appends into few, well-sized files."""
+    def compact(self, table: Table, min_folders: int = 2) -> None:
+        """Rewrite each partition that has grown to `min_folders` folders into one with well-sized files."""
         if table.is_loaded_by_folder:
             raise ValueError(f"{table.name} is loaded folder by folder; new folders would load again.")
         with self.transaction() as transaction:
-            transaction.replace(table, transaction.read(table))
+            partitions = defaultdict(list)
+            for folder in transaction.folders(table):
+                partitions[folder.partition("/")[2]].append(folder)
+            scattered = [folder for same in partitions.values() if len(same) >= min_folders for folder in same]
+            if scattered:
+                transaction.replace(table, transaction.read(table, scattered), scattered)
 
     def unused_folders(self, table: Table) -> list[str]:
         """Paths that were replaced or are not published, for a retention policy to deal with."""
@@ -176,11 +182,14 @@ class Transaction(Snapshot):
 
     def replace(self, table: Table, rows: DataFrame, folders: Iterable[str] | None = None) -> list[str]:
         """Put `rows` in place of the whole table, or of some of its folders."""
-        current = self.folders(table)
-        replaced = set(current if folders is None else folders)
-        self._set(f"tables/{table.name}", [folder for folder in current if folder not in replaced])
+        self.retire(table, self.folders(table) if folders is None else folders)
         return self.append(table, rows)
 
+    def retire(self, table: Table, folders: Iterable[str]) -> None:
+        """Take folders out of a table. Their files stay where they are."""
+        retired = set(folders)
+        self._set(f"tables/{table.name}", [folder for folder in self.folders(table) if folder not in retired])
+
     def set_mark(self, name: str, value: Any) -> None:
         if self.mark(name) != value:
             self._set(f"marks/{name}", value)

@@ -20,7 +20,16 @@ from rimelake.sources.files import read_each
 _SHEET = """reason string, header array<string>,
     rows array<struct<sheet_row: int, texts: array<string>, numbers: array<double>>>"""
 
-_BROKEN = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, OSError, RuntimeError, ValueError)
+_BROKEN = (
+    zipfile.BadZipFile,
+    zlib.error,
+    ElementTree.ParseError,
+    EOFError,
+    LookupError,
+    OSError,
+    RuntimeError,
+    ValueError,
+)
 
 Cell = tuple[str | None, float | None]
 _BLANK: Cell = (None, None)

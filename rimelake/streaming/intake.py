@@ -1,4 +1,7 @@
-"""Continuous intake of landed files: XML into silver records, flash reports into the flash table."""
+"""Continuous intake of landed files: XML into silver records, flash reports into the flash table.
+
+A batch is cached while it is handled, since every look at it would otherwise read its files again.
+"""
 
 from __future__ import annotations
 
@@ -8,19 +11,25 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rimelake.functions.dates import head_office_today
 from rimelake.operators.frames import union_all
-from rimelake.plans.job_log import INSERT, Job
+from rimelake.plans.job_log import Job
 from rimelake.plans.uploads.flash import FLASH_TABLE, new_records, with_site_and_kind
 from rimelake.plans.uploads.routing import FLASH_AREA, route_new_uploads
 from rimelake.plans.wms.conversion import HANDLED_FILES, SILVER, convert_new_files, new_entries, silver_day
 from rimelake.plans.wms.parsing import PARSED
+from rimelake.session import cached
 from rimelake.sources.store import Store
 from rimelake.sources.tables import Inputs
 from rimelake.streaming.runner import run_stream
 
 
+def take_xml_files(job: Job, files: DataFrame) -> None:
+    with cached(files):
+        convert_new_files(job, files)
+
+
 def stream_xml_files(store: Store, files: DataFrame, poll_seconds: int | None = None) -> StreamingQuery:
     """Convert XML files as they land, in the bounded batches of their source."""
-    return run_stream(store, "xml_intake", files, convert_new_files, poll_seconds)
+    return run_stream(store, "xml_intake", files, take_xml_files, poll_seconds)
 
 
 def describe_xml_intake(store: Store) -> DataFrame:
@@ -37,11 +46,11 @@ def describe_xml_intake(store: Store) -> DataFrame:
 
 def take_flash_uploads(job: Job, uploads: DataFrame) -> None:
     """Route new uploads, and append the clean records of the new reports to the flash table."""
-    route_new_uploads(job, uploads, FLASH_AREA)
-    with new_records(job, uploads) as records:
-        rows = records.withColumn("load_day", F.lit(head_office_today()))
-        written = job.transaction.append(FLASH_TABLE, rows, rebalance=False)
-    job.log("Loaded the records", INSERT, FLASH_TABLE, job.transaction.read(FLASH_TABLE, written).count())
+    with cached(uploads):
+        route_new_uploads(job, uploads, FLASH_AREA)
+        with new_records(job, uploads) as records:
+            rows = records.withColumn("load_day", F.lit(head_office_today()))
+            job.insert(FLASH_TABLE, rows, "Loaded the records", rebalance=False)
 
 
 def stream_flash_uploads(store: Store, uploads: DataFrame, poll_seconds: int | None = None) -> StreamingQuery:

@@ -48,18 +48,29 @@ def documents(*members: str) -> str:
 
 
 def odd_xml_files() -> list[dict]:
-    partner = element("trading_partner_list", '<trading_partner partner_type="X"><name>{}</name></trading_partner>')
-    notes = "<document_notes><document_note/><document_note><note_text>n</note_text></document_note></document_notes>"
-    padded = {"whse_lot_number": "é" * 3000}
+    return [*_odd_snapshots(), *_unusable_files(), *_odd_partners(), *_odd_documents(), *_other_odd_feeds()]
+
+
+# A long value, so that a few hundred entries make a file oversize.
+_PADDING = {"whse_lot_number": "é" * 3000}
+
+
+def _odd_snapshots() -> list[dict]:
+    hollow = '<inventory/><inventory>x</inventory><inventory xsi:nil="true"/>'
     return [
         xml_file("SNAPSHOT", "one.xml", snapshot(stock(1)), datetime(2023, 11, 5, 3, 59, 59)),
         xml_file("SNAPSHOT", "none.xml", snapshot("", "2023-02-30"), datetime(2023, 11, 5, 4)),
         xml_file("SNAPSHOT", "zipped.v2.xml.gz", gzip.compress(snapshot(stock(3, units="n/a")).encode())),
-        xml_file("SNAPSHOT", "members.xml", snapshot('<inventory/><inventory>x</inventory><inventory xsi:nil="true"/>')),
+        xml_file("SNAPSHOT", "members.xml", snapshot(hollow)),
         xml_file("SNAPSHOT", "units.xml", snapshot("".join(stock(units=u) for u in ("1e2", " .5 ", "NaN", "9" * 20)))),
         xml_file("SNAPSHOT", "other_root.xml", "<A b=' c ' d=''>text<x>1</x>tail<X>2</X><!-- c --><y><z/></y></A>"),
         xml_file("SNAPSHOT", "text_root.xml", "<snapshot>just text</snapshot>"),
-        xml_file("SNAPSHOT", "large.xml", snapshot(stock(200, **padded)), datetime(2023, 11, 6, 17)),
+        xml_file("SNAPSHOT", "large.xml", snapshot(stock(200, **_PADDING)), datetime(2023, 11, 6, 17)),
+    ]
+
+
+def _unusable_files() -> list[dict]:
+    return [
         xml_file("SNAPSHOT", "cut_off.xml", snapshot(stock(2))[:-9]),
         xml_file("SNAPSHOT", "empty.xml", b"", datetime(2023, 11, 1, 12)),
         xml_file("SNAPSHOT", "two_roots.xml", "<a/><b/>"),
@@ -68,69 +79,78 @@ def odd_xml_files() -> list[dict]:
         xml_file("snapshot", "lower_case.xml", snapshot(stock(1))),
         landed("Processed/PWR/F1/short.xml", snapshot(stock(1))),
         landed("LOCATION.xml", "<a/>", datetime(2023, 11, 5, 6, 30)),
+    ]
+
+
+def _odd_partners() -> list[dict]:
+    partner = element("trading_partner_list", '<trading_partner partner_type="X"><name>{}</name></trading_partner>')
+    misdeclared = "<?xml version='1.0' encoding='UTF-16'?>" + partner.format("€é")
+    shapes = element(
+        "urn:wms:Trading_Partner_List",
+        element("URN:WMS:TRADING_PARTNER", name='{"#text": "json"}', address="text", partner_id="007"),
+        element("trading_partner", '<name lang="en"> [x] </name>', address="<city>Q</city><postal_code/>"),
+    )
+    return [
         xml_file("CARRIER", "utf8.xml", "\N{BYTE ORDER MARK}" + partner.format("Ünï 😀 &amp; <![CDATA[<b>]]>")),
-        xml_file("VENDOR", "cp1252.xml", ("<?xml version='1.0' encoding='UTF-16'?>" + partner.format("€é")).encode("cp1252")),
+        xml_file("VENDOR", "cp1252.xml", misdeclared.encode("cp1252")),
         xml_file("CUSTOMERS", "latin1.xml", partner.format("a\x81é").encode("latin1"), datetime(2023, 11, 6, 17, 0, 1)),
-        xml_file(
-            "TRADING_PARTNERS",
-            "shapes.xml",
-            element(
-                "urn:wms:Trading_Partner_List",
-                element("URN:WMS:TRADING_PARTNER", name='{"#text": "json"}', address="text", partner_id="007"),
-                element("trading_partner", '<name lang="en"> [x] </name>', address="<city>Q</city><postal_code/>"),
-            ),
-        ),
-        xml_file(
-            "DOCUMENTS",
-            "gaps.xml",
-            documents(
-                document(1, line(1, stock(2)) + line(2, "") + "<document_line/>", extra=notes + "<pallet/><pallet/>"),
-                document("x1", ""),
-                "<document/>",
-                document(3, "<document_line><line_dtls/></document_line>"),
-            ),
-        ),
-        xml_file(
-            "TRANSACTION",
-            "large.xml",
-            documents(
-                document(1, line(1, stock(1))),
-                document(2, line(1, stock(3)) + line(2, stock(200, **padded)) + line(3, ""), extra=notes),
-                document(3, ""),
-            ),
-            datetime(2023, 11, 7, 17, 0, 1),
-            "KTX/F9",
-        ),
-        xml_file("ADJUSTMENT", "both.xml", element("inventory_adjustment", internal_id=5, **{"in": stock(2), "out": stock()})),
-        xml_file("INVENTORY_ADJUSTMENT", "out.xml", element("inventory_adjustment", **{"in": "x", "out": stock(2)}, reason_code="R")),
-        xml_file("APPOINTMENT", "notes.xml", element(
-            "appointment_list",
-            element("appointment", appointment_notes="<note/><note><note_text>a\nb</note_text></note>"),
-            element("appointment", scheduled_date="2023-03-12T02:30:00", arrival_date="2023-11-05 01:30:00"),
-        )),
+        xml_file("TRADING_PARTNERS", "shapes.xml", shapes),
+    ]
+
+
+def _odd_documents() -> list[dict]:
+    notes = "<document_notes><document_note/><document_note><note_text>n</note_text></document_note></document_notes>"
+    gaps = documents(
+        document(1, line(1, stock(2)) + line(2, "") + "<document_line/>", extra=notes + "<pallet/><pallet/>"),
+        document("x1", ""),
+        "<document/>",
+        document(3, "<document_line><line_dtls/></document_line>"),
+    )
+    large = documents(
+        document(1, line(1, stock(1))),
+        document(2, line(1, stock(3)) + line(2, stock(200, **_PADDING)) + line(3, ""), extra=notes),
+        document(3, ""),
+    )
+    return [
+        xml_file("DOCUMENTS", "gaps.xml", gaps),
+        xml_file("TRANSACTION", "large.xml", large, datetime(2023, 11, 7, 17, 0, 1), "KTX/F9"),
+    ]
+
+
+def _other_odd_feeds() -> list[dict]:
+    both_ways = element("inventory_adjustment", element("in", stock(2)), internal_id=5, out=stock())
+    only_out = element("inventory_adjustment", element("in", "x"), out=stock(2), reason_code="R")
+    appointments = element(
+        "appointment_list",
+        element("appointment", appointment_notes="<note/><note><note_text>a\nb</note_text></note>"),
+        element("appointment", scheduled_date="2023-03-12T02:30:00", arrival_date="2023-11-05 01:30:00"),
+    )
+    items = element(
+        "iteminfo_list",
+        element("iteminfo", '<gross_weight UOM="KG">2.50</gross_weight>', customer_id="C1", item_id="I1"),
+        element("iteminfo", '<gross_weight uom="LB"/>'),
+        element("iteminfo", gross_weight=7),
+    )
+    customers = [
+        "<customer_details/>",
+        element("customer_details", customer_id="C1", current="<units>4</units>"),
+        element("customer_details", current=element("pallet_occupancy_details", occupancy=3) * 2),
+    ]
+    kpis = element("kpi", report_date="2023-11-05") + element("kpi", *customers, report_date="11/05/2023")
+    some_units = element(
+        "location_master",
+        element("location_info", location_id="01", total_pp=4) * 2,
+        uoms='<weight_uom>KG</weight_uom><volume_uom/><dimension_uom xsi:nil="true"/>',
+    )
+    return [
+        xml_file("ADJUSTMENT", "both.xml", both_ways),
+        xml_file("INVENTORY_ADJUSTMENT", "out.xml", only_out),
+        xml_file("APPOINTMENT", "notes.xml", appointments),
         xml_file("APAPPOINTMENT", "one.xml", '<appointment_list><appointment Direction="IN"/></appointment_list>'),
-        xml_file("ITEMINFO", "weights.xml", element(
-            "iteminfo_list",
-            element("iteminfo", '<gross_weight UOM="KG">2.50</gross_weight>', customer_id="C1", item_id="I1"),
-            element("iteminfo", '<gross_weight uom="LB"/>'),
-            element("iteminfo", gross_weight=7),
-        )),
-        xml_file("MANUALKPI", "kpis.xml", element("manual_kpi", kpi_list=(
-            element("kpi", report_date="2023-11-05")
-            + element(
-                "kpi",
-                "<customer_details/>",
-                element("customer_details", customer_id="C1", current="<units>4</units>"),
-                element("customer_details", current=element("pallet_occupancy_details", occupancy=3) * 2),
-                report_date="11/05/2023",
-            )
-        ))),
+        xml_file("ITEMINFO", "weights.xml", items),
+        xml_file("MANUALKPI", "kpis.xml", element("manual_kpi", kpi_list=kpis)),
         xml_file("LOCATIONINFO", "no_units.xml", element("location_master", location_info="<total_pp>1.5</total_pp>")),
-        xml_file("LOCATION_MASTER", "some_units.xml", element(
-            "location_master",
-            element("location_info", location_id="01", total_pp=4) * 2,
-            uoms='<weight_uom>KG</weight_uom><volume_uom/><dimension_uom xsi:nil="true"/>',
-        ), NOON + timedelta(seconds=1)),
+        xml_file("LOCATION_MASTER", "some_units.xml", some_units, NOON + timedelta(seconds=1)),
     ]
 
 
@@ -174,7 +194,7 @@ def odd_uploads() -> list[dict]:
         "short\r\n"
         ",,,,,,,,\r\n"
     ).encode("latin1")
-    inbound = 'report_date,facility_id,inbound_pallets,uoms_weight_uom,document_no\n' + '20231105,F1,"-2,9",KG,1\n' * 2
+    inbound = "report_date,facility_id,inbound_pallets,uoms_weight_uom,document_no\n" + '20231105,F1,"-2,9",KG,1\n' * 2
     header = ["CUSTOMER", None, "Site", "Commitment Type", "Contract Start", "Contract End", 1, "Jan 2022"]
     header += ["Average 2023", "Summary Year", "Hierarchy", "ParentH1", "Contract", "Reference-Tab Name", "Remark"]
     sheet = {
@@ -230,20 +250,22 @@ def events(*bodies: str, first_id: int = 1) -> list[dict]:
 
 def odd_events() -> list[dict]:
     active = {"Program_Status__c": "Active", "Committed_Unit_of_Measure__c": "Pallet"}
-    rates = '[{"RATE_CODE": "A", "Amount": 1.50, "Tiers": [{"From_Qty": 5, "DISCOUNT_PCT": 2.5}, null]}, {"UOM": "X"}, 3]'
+    rates = '[{"RATE_CODE": "A", "Amount": 1.50, "Tiers": [{"From_Qty": 5, "DISCOUNT_PCT": 2.5}, null]}, '
+    rates += '{"UOM": "X"}, 3]'
     keys = '"Agreement_Program_ID__c": "P7", "Facility_ID__c": 12, "WMS_Number__c": null'
+    numbers = ', "Commitment__c": 1.50, "A": 1e3, "B": -0, "A": 10000000000000000000001'
     messages = events(
         body(**active, Commitment__c=3, Rates_Payload__c=rates, Layer_Pick__c=True, Payment_Terms__c="Net 30"),
         body(Payment_Terms__c=None, Layer_Pick__c="true", Site_Center__c='O\'Neil "|" \\ é\n😀' + "x" * 300),
         body("P2", **active, Commitment__c=1, Item_Family_Payload__c="", Remit_City__c="Q", Rates_Payload__c=rates),
-        body("P2", Rates_Payload__c=None, Extra={"Deep": {"Er": {"Still": {"More": 1}}}, "None": {}}, List=[1, "a"]),
+        body("P2", Rates_Payload__c=None, Extra={"D": {"Ee": {"P": {"A": {"B": 1}}}}, "None": {}}, List=[1, "a"]),
         body("P3", Rates_Payload__c='{"Not": ["A", "List"]}', Item_Family_Payload__c='"Text"', WMS_Number__c="C2"),
         body("P3", **active, Commitment__c=2.5, Facility_ID__c="F2", Site_Center__c="null", Payment_Terms__c="{}"),
         body("p3", Rates_Payload__c="7", Facility_ID__c="", Site_Center__c="1.0|"),
         body("P4", Facility_ID__c="a/b=c %" + "é" * 300),
         body("P5").replace("Facility_ID__c", "FACILITY_ID__C").replace("Agreement", "agreement"),
         body("P6", payment_terms__c="first", PAYMENT_TERMS__C="last"),
-        '{"detail": {"payload": {' + keys + ', "Commitment__c": 1.50, "A": 1e3, "B": -0, "A": 10000000000000000000001}}}',
+        '{"detail": {"payload": {' + keys + numbers + "}}}",
         json.dumps(json.loads(body("P8")), indent=2) + "\n",
         body(None),
         body("P9", Rates_Payload__c='[{"cut": "of'),
@@ -260,7 +282,7 @@ def odd_events() -> list[dict]:
         body()[:-1],
         body().replace('"', "'"),
         '{"a": 01}',
-        '{1: 2}',
+        "{1: 2}",
         '{"a": NaN}',
         "null",
         "",

@@ -60,7 +60,7 @@ def messages(folder):
         problems += [("missing_key", key) for key in (FACILITY, CUSTOMER) if key not in fields]
         problems += [("missing_key", ID)] * (fields.get(ID) is None)
         reason, field = [*problems, (None, None)][0]
-        yield {**row, "document": document, "payload": payload or {}, "fields": fields, "reason": reason, "field": field}
+        yield dict(row, document=document, payload=payload or {}, fields=fields, reason=reason, field=field)
 
 
 def _well_formed(folder):

@@ -54,7 +54,8 @@ def test_fields_are_split_as_pythons_csv_module_splits_them(spark):
 def test_dates_must_match_their_layout_and_exist(spark):
     bad = ["2023-02-29", "2023-1-05", "0000-01-01", "2023-11-05\n", "2023-11-05 00:00:00", "", None]
     assert evaluate(spark, dates.parse_date, ["2024-02-29", *bad]) == [date(2024, 2, 29)] + [None] * len(bad)
-    assert evaluate(spark, dates.parse_compact_date, ["20231105", "2023115", "20231305"]) == [date(2023, 11, 5), None, None]
+    compact = ["20231105", "2023115", "20231305"]
+    assert evaluate(spark, dates.parse_compact_date, compact) == [date(2023, 11, 5), None, None]
     assert evaluate(spark, dates.parse_us_date, ["1/5/2023", "13/1/2023", "1/5/23"]) == [date(2023, 1, 5), None, None]
 
 
@@ -68,3 +69,10 @@ def test_slices_from_the_end_behave_like_pythons(spark):
     lists = [list(range(length)) for length in range(6)]
     sliced = evaluate(spark, lambda members: slice_from_end(members, -3, -1), lists, "array<int>")
     assert sliced == [members[-3:-1] for members in lists]
+
+
+def test_very_long_values_are_read_whole(spark):
+    text = 'a"\\' * 500_000
+    assert evaluate(spark, lambda value: json_text.as_text(json_text.json_node(value)), [json.dumps(text)]) == [text]
+    assert evaluate(spark, json_text.json_node, [json.dumps([text])[:-2]]) == [None]
+    assert evaluate(spark, split_fields, ['x,"' + text.replace('"', '""') + '"']) == [["x", text]]

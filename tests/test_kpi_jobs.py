@@ -87,8 +87,8 @@ def test_a_nightly_run_that_stopped_can_be_started_again(spark, store, odd_dir):
     days = Scope.between(SUNDAY, MONDAY)
     with pytest.raises(StepsFailed, match="absent"):
         run_nightly(store, WithoutPostings(spark, odd_dir), days, "night")
-    errors = store.read(JOB_LOG).where("result = 'ERROR'")
-    assert values_of(errors, "run_id", "proc_name") == [("night", "NIGHTLY_KPIS"), ("night", "PROC_CUSTKPI_SYS_MERGE_STG")]
+    errors = store.read(JOB_LOG).where("result = 'ERROR' AND run_id = 'night'")
+    assert values_of(errors, "proc_name") == ["NIGHTLY_KPIS", "PROC_CUSTKPI_SYS_MERGE_STG"]
 
     described = describe_run(store, run_nightly(store, Inputs(spark, odd_dir), days, "night"))
     everything = run_sql(odd_dir, plain_sql("kpi_nightly_run"))
@@ -126,8 +126,8 @@ def test_the_report_takes_each_figure_from_the_most_trusted_source(spark):
             "lease": source("current_pallets int", ("C1", 7), ("C3", 5), (None, 4)),
         }
     )
-    columns = ["customer_id", "sources", "out_units", "out_cut_units", "current_pallets", "disputed_figures", "fill_rate"]
-    assert values_of(report, *columns) == [
+    figures = ["out_units", "out_cut_units", "current_pallets", "disputed_figures", "fill_rate"]
+    assert values_of(report, "customer_id", "sources", *figures) == [
         ("C1", "system, manual, lease", 90, 10, 7, 1, 0.9),
         ("C2", "manual", 3, 0, None, 0, 1.0),
         ("C3", "lease", None, None, 5, 0, None),

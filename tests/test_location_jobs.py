@@ -16,9 +16,8 @@ def test_only_a_newer_export_replaces_a_site_and_a_repeat_changes_nothing(spark,
     # The codes of the first two sites would be equal if they were joined into one text.
     newer, stale, equal, silent = ("A-B", "C"), ("A", "B-C"), ("A", "E"), ("A", "S")
     refresh_master(store, deliveries(spark, *((site, "1", 5, "first") for site in (newer, stale, equal, silent))))
-    second = deliveries(
-        spark, (newer, "2", 7, "second"), (newer, "2", 6, "day before"), (stale, "2", 4, "second"), (equal, "2", 5, "second")
-    )
+    exports = [(newer, "2", 7, "second"), (stale, "2", 4, "second"), (equal, "2", 5, "second")]
+    second = deliveries(spark, *exports, (newer, "2", 6, "day before"))
     refresh_master(store, second, "second")
     folders = store.snapshot().folders(LOCATION_MASTER)
     refresh_master(store, second)

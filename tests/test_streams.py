@@ -27,7 +27,8 @@ def in_pieces(spark, store, odd_dir, tmp_path, monkeypatch):
         random.Random(1).shuffle(rows)
         for part in range(3):
             write_table(tmp_path, table, rows[part::3], part=f"part{part}")
-        source, seen, apply_batch = Inputs(spark, str(tmp_path)).stream(table, files_per_batch=1), [], runner.apply_batch
+        source = Inputs(spark, str(tmp_path)).stream(table, files_per_batch=1)
+        seen, apply_batch = [], runner.apply_batch
 
         def apply_then_stop(*batch):
             apply_batch(*batch)

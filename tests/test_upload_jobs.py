@@ -23,7 +23,8 @@ def uploads(spark, *files):
 
 
 def report(site, records=1):
-    return landed(f"Flash_EU/20231105_F_IN_{site}.csv", "report_date,receipt_date\n" + "20231105,2023-11-04\n" * records)
+    text = "report_date,receipt_date\n" + "20231105,2023-11-04\n" * records
+    return landed(f"Flash_EU/20231105_F_IN_{site}.csv", text)
 
 
 def test_routed_content_is_found_by_its_new_path_and_routed_once(spark, store):

@@ -8,6 +8,7 @@ from decimal import Decimal
 
 import pytest
 
+from rimelake.plans.housekeeping import tidy_store
 from rimelake.plans.job_log import JOB_LOG
 from rimelake.plans.kpi.occupancy import pallet_occupancy
 from rimelake.plans.parallel import StepsFailed
@@ -15,7 +16,7 @@ from rimelake.plans.wms import documents as document_jobs
 from rimelake.plans.wms import flatten, staging
 from rimelake.plans.wms.backlog import convert_next_batch
 from rimelake.plans.wms.completeness import COMPLETENESS_REPORT
-from rimelake.plans.wms.consolidation import inventory_consolidation
+from rimelake.plans.wms.consolidation import inventory_consolidation, kpi_from_landed_files
 from rimelake.plans.wms.conversion import (
     HANDLED_FILES,
     SILVER,
@@ -24,8 +25,9 @@ from rimelake.plans.wms.conversion import (
     xml_oversize_split,
 )
 from rimelake.plans.wms.daily import run_daily_load
+from rimelake.plans.wms.docks import kpi_dock_appointments
 from rimelake.plans.wms.interfaces import INTERFACES
-from rimelake.plans.wms.parsing import RecordSizes
+from rimelake.plans.wms.parsing import RecordSizes, xml_unusable_files
 from rimelake.sources.files import read_folder
 from rimelake.sources.schemas import LANDED_FILES, SITE
 from rimelake.sources.store import Store
@@ -36,7 +38,7 @@ from tests.support.plain_values import groups, pick
 from tests.support.tables import assert_same_rows, rows_of, values_of, write_table
 
 MEBIBYTE = 1024 * 1024
-MONDAY = NOON.date()
+MONDAY, TUESDAY = date(2023, 11, 6), date(2023, 11, 7)
 
 
 def convert(store, *files):
@@ -58,7 +60,8 @@ def test_every_file_gets_its_status_and_entries(spark, data_dir):
 
 
 def test_oversize_files_are_cut_into_ordered_chunks_of_the_right_size(spark, data_dir):
-    rows = {key["path"]: group for key, group in groups(rows_of(xml_oversize_split(spark, data_dir).orderBy("entry_pos")), "path")}
+    ordered = rows_of(xml_oversize_split(spark, data_dir).orderBy("entry_pos"))
+    rows = {key["path"]: group for key, group in groups(ordered, "path")}
     files = [file for file in plain_xml.parsed(data_dir, *INTERFACES.keys() - {"DOCUMENT"}) if file["members"]]
     assert rows.keys() == {file["path"] for file in files} and any(map(is_large, files))
     for file in files:
@@ -116,7 +119,8 @@ def test_chunks_flatten_to_the_same_rows_as_whole_files(tiny_chunks, odd_dir, in
 def test_records_are_gzip_json_in_dated_folders_and_a_rerun_adds_only_new_files(store, tmp_path):
     first = [xml_file("DOCUMENTS", "a.b.xml", documents(document(7, ""))), xml_file("SNAPSHOT", "bad.xml", "<a>")]
     convert(store, *first)
-    convert(store, *first, xml_file("YARD", "new.xml", "<a/>"), xml_file("SNAPSHOT", "deep.xml", "<a>" * 999 + "</a>" * 999))
+    too_deep = xml_file("SNAPSHOT", "deep.xml", "<a>" * 999 + "</a>" * 999)
+    convert(store, *first, xml_file("YARD", "new.xml", "<a/>"), too_deep)
 
     (written,) = tmp_path.glob("store/silver/*/*/*/*/*/part-*")
     assert written.match("interface=DOCUMENT/year=2023/month=11/day=06/*.json.gz")
@@ -135,7 +139,8 @@ def test_records_are_gzip_json_in_dated_folders_and_a_rerun_adds_only_new_files(
 
 
 def test_a_landing_folder_drains_oldest_first_in_bounded_batches(spark, store, tmp_path):
-    for age, (folder, name) in enumerate([("ITEMINFO", "new é+%20"), ("SNAPSHOT", "s2"), ("SNAPSHOT", "s1"), ("VENDOR", "old")]):
+    newest_first = [("ITEMINFO", "new é+%20"), ("SNAPSHOT", "s2"), ("SNAPSHOT", "s1"), ("VENDOR", "old")]
+    for age, (folder, name) in enumerate(newest_first):
         path = tmp_path / "landing zone" / xml_file(folder, f"{name}.xml", "")["path"]
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_text("<a/>")
@@ -157,7 +162,8 @@ def test_staging_holds_every_file_once(spark, data_dir):
 
 
 def test_a_load_that_stopped_is_taken_up_again_and_stages_nothing_twice(store, tmp_path, monkeypatch):
-    convert(store, xml_file("SNAPSHOT", "a.xml", snapshot(stock())), xml_file("SNAPSHOT", "b.xml", "<a/>", NOON + timedelta(5)))
+    days_later = xml_file("SNAPSHOT", "b.xml", "<a/>", NOON + timedelta(5))
+    convert(store, xml_file("SNAPSHOT", "a.xml", snapshot(stock())), days_later)
     (day_folder,) = tmp_path.glob("store/silver/*/*/*/*/day=06")
     (day_folder / "notes.txt").write_text("not a record")
 
@@ -201,31 +207,99 @@ def test_a_failure_in_the_daily_load_stops_nothing_else_and_a_restart_does_only_
     assert values_of(store.read(COMPLETENESS_REPORT), "report_day", "file_counts", "status") == report
 
 
-def test_consolidation_keeps_the_latest_version_of_everything(spark, tmp_path):
+@pytest.fixture
+def resent_files(tmp_path):
     later = NOON + timedelta(days=1)
-    item = element("iteminfo", '<gross_weight uom="KG">{}</gross_weight>', customer_id="C1", item_id="I1", storage_type="F")
+    weight = '<gross_weight uom="KG">{}</gross_weight>'
+    item = element("iteminfo", weight, customer_id="C1", item_id="I1", storage_type="F")
     in_stock = snapshot(stock(lpn="A", units=10) + stock(lpn="A", units=30) + stock(lpn="B", units="n/a", item_id="I2"))
     orders = [document(number, line(1, stock(lpn=f"O{number}", units=number))) for number in (1, 2)]
+    loss = element("inventory_adjustment", internal_id=9, out=stock(lpn="X", units=-1))
     files = [
         xml_file("ITEMINFO", "old.xml", element("iteminfo_list", item.format(9))),
         xml_file("ITEMINFO", "new.xml", element("iteminfo_list", item.format(0.5)), later),
         xml_file("SNAPSHOT", "stock.xml", in_stock),
         xml_file("SNAPSHOT", "stock_again.xml", in_stock, later),
+        xml_file("SNAPSHOT", "more_stock.xml", snapshot(stock(lpn="C", units=2))),
         xml_file("DOCUMENT", "orders.xml", documents(*orders, document(3, ""), document(4, line(1, stock()), "OPEN"))),
         xml_file("DOCUMENT", "cancellation.xml", documents(document(2, "", "CANCELLED")), later),
-        xml_file("ADJUSTMENT", "loss.xml", element("inventory_adjustment", internal_id=9, out=stock(lpn="X", units=-1))),
+        xml_file("ADJUSTMENT", "loss.xml", loss),
     ]
     write_table(tmp_path, "xml_files", files)
-    movements = inventory_consolidation(spark, str(tmp_path))
+    return str(tmp_path)
 
+
+def test_consolidation_keeps_the_latest_version_of_everything(spark, resent_files):
+    movements = inventory_consolidation(spark, resent_files)
     columns = ["ref_type", "lpn", "units", "gross_weight", "lpn_count_calc", "kpi_exclude_flag", "report_date"]
     assert values_of(movements, *columns) == [
-        ("ADJUSTMENT OUT", "X", -1, Decimal("-1.1023"), 1, "Y", MONDAY),
+        ("ADJUSTMENT OUT", "X", -1, Decimal("-1.1023"), 1, "NO_TIME", MONDAY),
+        ("ORDER", "0000", 0, 0, 1, "NOT_COMPLETED", MONDAY),
         ("ORDER", "O1", 1, Decimal("1.1023"), 1, None, MONDAY),
-        ("STORAGE", "A", 10, Decimal("11.0231"), 0.5, None, later.date()),
-        ("STORAGE", "A", 30, Decimal("33.0693"), 0.5, None, later.date()),
-        ("STORAGE", "B", None, None, 1, "Y", later.date()),
+        ("STORAGE", "A", 10, Decimal("11.0231"), 0.5, None, TUESDAY),
+        ("STORAGE", "A", 30, Decimal("33.0693"), 0.5, None, TUESDAY),
+        ("STORAGE", "B", None, None, 1, "NO_UNITS", TUESDAY),
+        ("STORAGE", "C", 2, Decimal("2.2046"), 1, None, MONDAY),
     ]
-    assert values_of(movements.where("ref_type = 'ORDER'"), "actual_rcpt_ship_date") == [datetime(2023, 11, 5, 1, 30)]
+    assert values_of(movements.where("lpn = 'O1'"), "actual_rcpt_ship_date") == [datetime(2023, 11, 5, 1, 30)]
     occupancy = values_of(pallet_occupancy(movements), "report_date", "storage_type", "lpn_occupancy_total")
-    assert occupancy == [(date(2023, 11, 6), "FREEZER", 1), (date(2023, 11, 6), "N/A", 1)]
+    assert occupancy == [(date(2023, 11, 6), "FREEZER", 2), (date(2023, 11, 6), "N/A", 1)]
+
+
+def test_kpis_come_all_the_way_from_landed_files(spark, resent_files):
+    columns = ["report_date", "customer_id", "current_units", "current_pallets", "out_units", "out_total_orders"]
+    assert values_of(kpi_from_landed_files(spark, resent_files), *columns) == [
+        (date(2023, 11, 5), "-", 0, 0, 1, 1),
+        (date(2023, 11, 5), "C1", 0, 0, 1, 1),
+        (MONDAY, "-", 42, 2, 0, 0),
+        (MONDAY, "C1", 42, 2, 0, 0),
+    ]
+
+
+def test_every_unusable_file_has_a_reason(spark, data_dir):
+    rows = rows_of(xml_unusable_files(spark, data_dir).select("path", "status", "reason"))
+    assert all(row.pop("reason") for row in rows)
+    unusable = [file for file in plain_xml.files(data_dir) if file["status"] != "Parsed"]
+    assert_same_rows(rows, [pick(file, "path", "status") for file in unusable])
+
+
+def test_dock_kpis_count_each_appointment_once_in_its_latest_version(spark, tmp_path):
+    def booked(number, load_type, arrival="", direction="IN", scheduled="2023-11-06T08:00:00"):
+        fields = {"appointment_id": number, "direction": direction, "load_type": load_type}
+        return element("appointment", **fields, scheduled_date=scheduled, arrival_date=f"2023-11-06T{arrival}")
+
+    first = [booked(1, "LIVE"), booked(2, "LIVE", "08:30:00"), booked(3, "RAIL"), booked(4, "DROP", scheduled="")]
+    without_id = [booked("", "FLOOR", "07:00:00", "OUT")] * 2
+    update = booked(1, "LIVE", "08:30:01")
+    files = [
+        xml_file("APPOINTMENT", "first.xml", element("appointment_list", *first, *without_id)),
+        xml_file("APPOINTMENT", "arrival.xml", element("appointment_list", update), NOON + timedelta(hours=1)),
+    ]
+    write_table(tmp_path, "xml_files", files)
+    (row,) = rows_of(kpi_dock_appointments(spark, str(tmp_path)).drop(*SITE))
+    assert {name: value for name, value in row.items() if value} == {
+        "report_date": MONDAY,
+        "customer_id": "-",
+        "in_loads_total": 2,
+        "in_no_show_appointments": 1,
+        "in_late_appointments": 1,
+        "in_loads_live": 2,
+        "in_loads_live_late": 1,
+        "out_loads_total": 2,
+        "out_loads_floor_loaded": 2,
+    }
+
+
+def test_housekeeping_retires_only_loaded_folders_and_makes_nothing_load_again(store):
+    files = [xml_file("SNAPSHOT", "loaded.xml", "<a/>"), xml_file("ITEMINFO", "pending.xml", "<a/>")]
+    for file in files:
+        convert(store, file)
+    staging.load_interface(store, "SNAPSHOT")
+
+    tidy_store(store, MONDAY + timedelta(1), min_folders=2)
+    assert values_of(store.read(SILVER), "filename") == ["pending"]
+    assert len(store.unused_folders(SILVER)) == len(store.snapshot().folders(HANDLED_FILES)) == 1
+
+    convert(store, *files)
+    staging.load_interfaces(store)
+    assert values_of(staging.staged_records(store), "filename") == ["loaded", "pending"]
