@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from rimelake.operators.joins import Lookup
 from rimelake.session import materialize
 
 _SLICE = "_slice"
@@ -25,6 +26,24 @@ def top_rows(
     return rows.withColumn(name, place).where(F.col(name) <= count)
 
 
+def near_either_end(rows: DataFrame, keys: Sequence[str], value: str, count: int) -> DataFrame:
+    """A small superset of each group's rows with the `count` greatest and the `count` least values.
+
+    Values are hashed into buckets. Since `count` different values reach the `count`-th greatest of
+    the buckets' maxima, no row below that can be among the greatest, and likewise at the low end.
+    This costs one narrow scan, and saves `top_rows` from sorting all rows.
+    """
+    grouped = rows.where(F.isnotnull(value)).withColumn(_GROUP, F.struct(*keys))
+    bucket = F.pmod(F.hash(value), F.lit(16 * count))
+    extremes = grouped.groupBy(_GROUP, bucket).agg(F.min(value).alias("_low"), F.max(value).alias("_high"))
+    bounds = extremes.groupBy(_GROUP).agg(
+        F.get(F.sort_array(F.collect_list("_low")), count - 1).alias("_low"),
+        F.get(F.sort_array(F.collect_list("_high"), asc=False), count - 1).alias("_high"),
+    )
+    is_near = F.isnull("_low") | (F.col(value) <= F.col("_low")) | (F.col(value) >= F.col("_high"))
+    return Lookup(bounds, [_GROUP]).join_onto(grouped).where(is_near).select(*rows.columns)
+
+
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
     """Number the rows of each group from 1 in `order`.
 

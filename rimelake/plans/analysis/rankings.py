@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rimelake.functions.numbers import total
 from rimelake.operators.frames import union_all
-from rimelake.operators.ranking import number_rows, rank_rows, top_rows
+from rimelake.operators.ranking import near_either_end, number_rows, rank_rows, top_rows
 from rimelake.plans.kpi.movements import ORDER, STORAGE, customer_or_dash, dated_movements
 from rimelake.plans.kpi.orders import ORDER_KEY
 from rimelake.sources.schemas import ACCOUNT, SITE, TOTAL, typed
@@ -53,7 +53,7 @@ def order_size_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 def movement_top_bottom(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """The largest movements of each type as its 'head', and the smallest as its 'tail'."""
     tie_break = [*ACCOUNT, "item_id", "actual_rcpt_ship_date"]
-    movements = _movements(spark, data_dir).where(F.col("units").isNotNull())
+    movements = near_either_end(_movements(spark, data_dir), ["ref_type"], "units", count)
     orders = {
         "head": [F.desc("units"), *map(F.asc_nulls_last, tie_break)],
         "tail": [F.asc("units"), *map(F.desc_nulls_first, tie_break)],

@@ -86,6 +86,11 @@ def load_interfaces(
     side_by_side(store.spark, {name: partial(load_interface, store, name, days, run_id) for name in interfaces})
 
 
+def run_scheduled_loads(store: Store, run_date: date, run_id: str | None = None) -> None:
+    """Load every interface's pending files from the folders of `run_date` and the day before."""
+    load_interfaces(store, days=lookback_days(run_date), run_id=run_id)
+
+
 def staged_records(store: Store) -> DataFrame:
     """The rows of all staging tables."""
     snapshot = store.snapshot()
@@ -142,7 +147,7 @@ def staging_two_day_lookback(
     for run_no, run_time in enumerate(sorted(run_times), start=1):
         has_landed = F.col("modified_at") <= timestamp_literal(run_time)
         convert_files(store, files.where(has_landed))
-        load_interfaces(store, days=lookback_days(run_time.date()), run_id=str(run_no))
+        run_scheduled_loads(store, run_time.date(), run_id=str(run_no))
         files = files.where(~has_landed)
 
     first_chunks = staged_records(store).where(F.col("chunk_no") == 1)

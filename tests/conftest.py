@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -47,6 +48,19 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="session")
+def result_of(request, spark, data_dir):
+    """The result of a test's `query` on `data_dir`, as an Arrow table.
+
+    Queries this small mostly wait for planning, so those of all selected tests run a few at a time.
+    """
+    cases = [item.callspec.params for item in request.session.items if "result_of" in item.fixturenames]
+    queries = [case["query"] for case in cases if request.getfixturevalue(case["data_dir"]) == data_dir]
+    with ThreadPoolExecutor(4) as pool:
+        results = {query: pool.submit(lambda run: run(spark, data_dir).toArrow(), query) for query in queries}
+    return lambda query: results[query].result()
+
+
 @pytest.fixture
 def many_partitions(spark):
     """A session that keeps small shuffles in many partitions, as a cluster does with large ones."""

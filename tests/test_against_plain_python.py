@@ -66,7 +66,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("query, plain_version", CASES)
-def test_query_equals_its_plain_version(spark, data_dir, query, plain_version):
+def test_query_equals_its_plain_version(result_of, data_dir, query, plain_version):
     expected = list(plain_version(data_dir))
     assert expected, "the input should exercise the query"
-    assert_same_rows(query(spark, data_dir), expected)
+    assert_same_rows(result_of(query).to_pylist(), expected)

@@ -70,9 +70,8 @@ QUERIES = [
 
 
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
-def test_query_equals_its_plain_sql(spark, data_dir, query):
-    expected = run_sql(data_dir, plain_sql(query.__name__))
-    result = query(spark, data_dir)
+def test_query_equals_its_plain_sql(result_of, data_dir, query):
+    result, expected = result_of(query), run_sql(data_dir, plain_sql(query.__name__))
     assert expected, "the input should exercise the query"
-    assert result.columns == list(expected[0])
-    assert_same_rows(result, expected)
+    assert result.column_names == list(expected[0])
+    assert_same_rows(result.to_pylist(), expected)

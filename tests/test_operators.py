@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rimelake.operators.chunking import pack_runs
 from rimelake.operators.joins import Lookup, rows_at_max, salted_join
 from rimelake.operators.merge import upsert
-from rimelake.operators.ranking import number_rows, rank_rows, top_rows
+from rimelake.operators.ranking import near_either_end, number_rows, rank_rows, top_rows
 from tests.support.plain_values import groups
 from tests.support.tables import assert_same_rows, rows_of, values_of
 
@@ -54,6 +54,15 @@ def test_top_rows_are_cut_before_the_shuffle(skewed, capsys):
     assert "Partial" in capsys.readouterr().out.split("Exchange")[1]
 
 
+@pytest.mark.parametrize("value", ["id", "value"])
+def test_the_rows_near_either_end_include_the_ends(skewed, value):
+    near = near_either_end(skewed, ["key"], value, 3)
+    assert near.where("key = 'hot'").count() < 300
+    for order in ([F.asc(value), "id"], [F.desc(value), "id"]):
+        expected = top_rows(skewed.dropna(subset=value), ["key"], order, 3, "place")
+        assert_same_rows(top_rows(near, ["key"], order, 3, "place"), rows_of(expected))
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("max_broadcast_bytes", [0, 10**6])
 def test_a_lookup_joins_alike_whether_broadcast_or_salted(skewed, how, max_broadcast_bytes):
