@@ -142,7 +142,8 @@ def system_kpis(run: Run) -> None:
 @command(*SLICE)
 def restate_late(run: Run) -> None:
     """Recompute the system KPIs of the days for which late movements were reported."""
-    restate_late_days(run.store, *run.tables("inventory_consolidated", "customerinfo"), run.scope, run.id)
+    tables = run.tables("inventory_consolidated", "customerinfo", "facilityinfo")
+    restate_late_days(run.store, *tables, run.scope, run.id)
 
 
 @command(*SLICE)

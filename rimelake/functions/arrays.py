@@ -16,15 +16,23 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def map_last_wins(keys: Column, values: Column) -> Column:
     """A map from two parallel arrays, in which a repeated key takes its last value."""
 
-    def build(known: Column) -> Column:
-        entries = F.zip_with(known, values, lambda key, value: F.struct(key.alias("key"), value.alias("value")))
-        last_entries = F.filter(
-            entries, lambda entry, place: ~F.array_contains(F.slice(known, place + 2, F.size(known)), entry["key"])
-        )
-        has_no_repeats = F.size(F.array_distinct(known)) == F.size(known)
-        return F.when(has_no_repeats, F.map_from_arrays(known, values)).otherwise(F.map_from_entries(last_entries))
-
-    return let(keys, build)
+    def build(pair: Column) -> Column:
+        names, members = pair["keys"], pair["values"]
+        last_entries = F.transform(_last_places(names), lambda place: F.struct(names[place], members[place]))
+        has_repeats = F.size(F.array_distinct(names)) < F.size(names)
+        return F.when(has_repeats, F.map_from_entries(last_entries)).otherwise(F.map_from_arrays(names, members))
+
+    return let(F.struct(keys.alias("keys"), values.alias("values")), build)
+
+
+def _last_places(members: Column) -> Column:
+    """The ascending indexes at which each distinct member occurs for the last time."""
+
+    def ends_of_runs(ordered: Column) -> Column:
+        return F.filter(ordered, lambda entry, rank: ~F.get(ordered, rank + 1)["member"].eqNullSafe(entry["member"]))
+
+    placed = F.transform(members, lambda member, place: F.struct(member.alias("member"), place.alias("place")))
+    return F.sort_array(let(F.sort_array(placed), ends_of_runs)["place"])
 
 
 def interleave(first: Column, second: Column) -> Column:

@@ -51,14 +51,16 @@ def merge_system_kpis(
 
 
 def restate_late_days(
-    store: Store, movements: DataFrame, customers: DataFrame, reported: Scope, run_id: str | None = None
+    store: Store,
+    movements: DataFrame,
+    customers: DataFrame,
+    facilities: DataFrame | None,
+    reported: Scope,
+    run_id: str | None = None,
 ) -> None:
-    """Recompute just the sites and days for which late movements came in on the `reported` days.
-
-    Restated rows keep the capacity that their site had when they were first stored.
-    """
+    """Recompute just the sites and days for which late movements came in on the `reported` days."""
     late = counted_movements(reported.restrict(movements).where(is_late()))
-    merge_system_kpis(store, movements, customers, None, Scope.of_site_days(late), run_id)
+    merge_system_kpis(store, movements, customers, facilities, Scope.of_site_days(late), run_id)
 
 
 def kpi_system_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +76,7 @@ def kpi_late_rows_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
     movements, customers = inputs.table("inventory_consolidated"), inputs.table("customerinfo")
     merge_system_kpis(store, movements.where(~is_late()), customers, None, Scope(), run_id="1")
-    restate_late_days(store, movements, customers, Scope(), run_id="2")
+    restate_late_days(store, movements, customers, None, Scope(), run_id="2")
     runs = [F.col(name).cast("int") for name in ("created_run", "updated_run")]
     measures = ["current_units", "in_units", "out_units", "out_total_orders"]
     return store.read(KPI_TABLE).select(*KPI_KEY, *measures, *runs)

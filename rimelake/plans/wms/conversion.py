@@ -57,6 +57,9 @@ HANDLED_FILES = Table(
 
 NEW_DOCUMENT_STATUS = "0"
 
+# A gzip file is read by one task, so the chunks of a huge file are dealt out this many at a time.
+_CHUNKS_PER_TASK = 32
+
 _FILE_FACTS = ["modified_at", *SITE, "filename", "interface", "parsing_date", "parsing_day"]
 
 
@@ -109,8 +112,9 @@ def convert_new_files(job: Job, files: DataFrame, sizes: RecordSizes = RecordSiz
 def _write_records(job: Job, records: DataFrame) -> None:
     status = F.when(F.col("interface") == "DOCUMENT", NEW_DOCUMENT_STATUS)
     placed = records.withColumns({"process_status": status, **day_folders(F.col("parsing_day"))})
+    batched = placed.withColumn("batch", F.floor(F.col("chunk_no") / _CHUNKS_PER_TASK))
     # The trees are shuffled as text, and only become nested values in the tasks that write them.
-    nested = placed.hint("rebalance", *SILVER.partition_by).withColumn("xml_data", F.parse_json("xml_data"))
+    nested = batched.hint("rebalance", *SILVER.partition_by, "batch").withColumn("xml_data", F.parse_json("xml_data"))
     job.transaction.append(_SILVER_AS_WRITTEN, nested, rebalance=False)
 
 

@@ -24,7 +24,10 @@ _FLUSH_BYTES = 2 * 1024 * 1024
 
 
 def read_folder(spark: SparkSession, root: str) -> DataFrame:
-    """All files below `root`, with paths relative to it and modification times in UTC."""
+    """The files below `root`, with paths relative to it and modification times in UTC.
+
+    Spark does not list empty files, nor those whose name starts with '.' or '_'.
+    """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
     return _as_landed(files, root)
 

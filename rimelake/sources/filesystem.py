@@ -51,4 +51,8 @@ class FileSystem:
             stream.write(text.encode())
         finally:
             stream.close()
-        return not self.exists(path) and self._fs.rename(draft, self._path(path))
+        if not self.exists(path) and self._fs.rename(draft, self._path(path)):
+            return True
+        if not self.exists(path):
+            raise OSError(f"Could not create {path}.")
+        return False

@@ -106,7 +106,10 @@ class Store:
                 transaction.replace(table, transaction.read(table, scattered), scattered)
 
     def unused_folders(self, table: Table) -> list[str]:
-        """Paths that were replaced or are not published, for a retention policy to deal with."""
+        """Paths that were replaced or never published, for a retention policy to deal with.
+
+        Such a policy must spare recent ones: a running job may still read them or be about to publish them.
+        """
         base = f"{self.root}/{table.name}"
         used = {f"{base}/{folder}" for folder in self.snapshot().folders(table)}
         return [path for path in self.files.glob(_leaf_pattern(f"{base}/*", table)) if path not in used]
