@@ -57,8 +57,9 @@ def adjustment_metrics(inputs: Inputs, scope: Scope = Scope(), **postings: DataF
     posted = lots.agg(*(F.sum(name).cast(TOTAL).alias(name) for name in postings))
 
     # A posting can follow its movement by days, so movements of all days take part.
-    movements = scope.restrict_site(inputs.table("inventory_consolidated"))
-    moved = dated_movements(movements, ADJUSTMENT_IN, ADJUSTMENT_OUT).groupBy(*ADJUSTED_LOT).count()
+    movements = dated_movements(inputs.table("inventory_consolidated"), ADJUSTMENT_IN, ADJUSTMENT_OUT)
+    of_these_postings = scope.partner_filter(adjustment_postings(inputs, scope), "hdr_internal_id")
+    moved = of_these_postings(movements).groupBy(*ADJUSTED_LOT).count()
 
     sums = [
         F.sum(F.col(name) * F.when(F.col("ref_type") == ref_type, F.col("count")).otherwise(0)).cast(TOTAL).alias(part)

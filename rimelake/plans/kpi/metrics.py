@@ -18,7 +18,7 @@ from rimelake.plans.kpi.adjustments import (
 )
 from rimelake.plans.kpi.kpi_table import KPI_KEY, KPI_TABLE, METRIC_TYPES, merge_kpis, with_billing_ids
 from rimelake.plans.kpi.movements import NO_CUSTOMER
-from rimelake.plans.kpi.orders import amc_cut_lines, cut_lines, order_metrics
+from rimelake.plans.kpi.orders import amc_cut_details, cut_details, order_metrics
 from rimelake.plans.kpi.system import merge_system_kpis
 from rimelake.plans.parallel import side_by_side
 from rimelake.plans.scope import Scope
@@ -70,7 +70,7 @@ METRIC_STAGING = Table(
 
 def compute_metrics(inputs: Inputs, scope: Scope) -> DataFrame:
     """One row per day, account and metric. The order metrics share one join, and so do the other two."""
-    cuts = {"out_cut_units": cut_lines(inputs, scope), "total_amc_out_cut_units": amc_cut_lines(inputs, scope)}
+    cuts = {"out_cut_units": cut_details(inputs), "total_amc_out_cut_units": amc_cut_details(inputs)}
     postings = {
         "total_adjusted_units": adjustment_postings(inputs, scope),
         "total_amc_adjusted_units": amc_postings(inputs, scope),

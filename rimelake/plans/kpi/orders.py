@@ -38,41 +38,46 @@ def in_days(hours: Column) -> Column:
     return hours.cast("double") / 24
 
 
-def cut_lines(inputs: Inputs, scope: Scope = Scope()) -> DataFrame:
-    """The cut order lines. A line that was sent several times has the mean `cut` of its versions."""
-    return _cut_details(inputs, scope).groupBy(*LINE_KEY).agg(exact_mean("cut_units").alias("cut"))
+def cut_details(inputs: Inputs) -> DataFrame:
+    """The versions of order lines that report a cut, all of `weight` 1."""
+    details = inputs.table("document_dtl")
+    return details.where((F.col("document_type") == ORDER) & (F.col("cut_units") > 0)).withColumn("weight", F.lit(1))
 
 
-def amc_cut_lines(inputs: Inputs, scope: Scope = Scope()) -> DataFrame:
-    """Like `cut_lines` for AMC reasons. In a line's mean, a version weighs as much as it has settings."""
-    details = _cut_details(inputs, scope).withColumnRenamed("cut_reason_code", "reason_code")
+def amc_cut_details(inputs: Inputs) -> DataFrame:
+    """The `cut_details` with an AMC reason, each weighing as much as it matches settings."""
+    details = cut_details(inputs).withColumnRenamed("cut_reason_code", "reason_code")
     matched = match_rules(details, inputs.table("cfg_customer_settings"), CUT_CODES)
-    return matched.groupBy(*LINE_KEY).agg(exact_mean("cut_units", weight=F.col("settings")).alias("cut"))
+    return matched.withColumn("weight", F.col("settings"))
 
 
 def shipped_orders(inputs: Inputs, scope: Scope = Scope(), **cuts: DataFrame) -> DataFrame:
     """`order_days` of the orders that have a shipped header, with what headers and lines say.
 
     That is whether the order `is_dispatched`, the mean lead time of its dispatched headers in
-    `hours`, and under each name of `cuts` the sum of those cut lines, if it has any.
+    `hours`, and under each name of `cuts` the units that those details cut, if it has any. A line
+    that was sent several times counts with the weighted mean of its versions.
     """
-    headers = scope.restrict_site(inputs.table("document_hdr"))
+    days = order_days(inputs, scope)
+    of_these_orders = scope.partner_filter(days, "hdr_internal_id")
+
+    headers = inputs.table("document_hdr").withColumnRenamed("internal_id", "hdr_internal_id")
     shipped = headers.where((F.col("document_type") == ORDER) & F.col("day_of_ship_rcv").isNotNull())
     is_dispatched = F.col("status").eqNullSafe(DISPATCHED)
-    header_facts = shipped.select(
-        *SITE,
-        F.col("internal_id").alias("hdr_internal_id"),
-        is_dispatched.alias("is_dispatched"),
-        F.when(is_dispatched, lead_hours()).alias("hours"),
+    header_facts = of_these_orders(shipped).select(
+        *ORDER_KEY, is_dispatched.alias("is_dispatched"), F.when(is_dispatched, lead_hours()).alias("hours")
     )
-    line_facts = [lines.select(*ORDER_KEY, F.col("cut").alias(name)) for name, lines in cuts.items()]
+    line_facts = [
+        of_these_orders(details).groupBy(*LINE_KEY).agg(exact_mean("cut_units", F.col("weight")).alias(name))
+        for name, details in cuts.items()
+    ]
     facts = union_all([header_facts, *line_facts]).groupBy(*ORDER_KEY)
     orders = facts.agg(
         F.bool_or("is_dispatched").alias("is_dispatched"),
         exact_mean("hours").alias("hours"),
         *(F.sum(name).alias(name) for name in cuts),
     )
-    return order_days(inputs, scope).join(orders.where(F.col("is_dispatched").isNotNull()), ORDER_KEY)
+    return days.join(orders.where(F.col("is_dispatched").isNotNull()), ORDER_KEY)
 
 
 def order_metrics(inputs: Inputs, scope: Scope = Scope(), **cuts: DataFrame) -> DataFrame:
@@ -85,21 +90,16 @@ def order_metrics(inputs: Inputs, scope: Scope = Scope(), **cuts: DataFrame) ->
     )
 
 
-def _cut_details(inputs: Inputs, scope: Scope) -> DataFrame:
-    details = scope.restrict_site(inputs.table("document_dtl"))
-    return details.where((F.col("document_type") == ORDER) & (F.col("cut_units") > 0))
-
-
 def kpi_out_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units cut from shipped orders, per day, site and customer."""
     inputs = Inputs(spark, data_dir)
-    return order_metrics(inputs, out_cut_units=cut_lines(inputs)).select(*ACCOUNT_DAY, "out_cut_units").dropna()
+    return order_metrics(inputs, out_cut_units=cut_details(inputs)).select(*ACCOUNT_DAY, "out_cut_units").dropna()
 
 
 def kpi_amc_out_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order cuts whose reason counts against the warehouse, per day, site and customer."""
     inputs = Inputs(spark, data_dir)
-    metrics = order_metrics(inputs, total_amc_out_cut_units=amc_cut_lines(inputs))
+    metrics = order_metrics(inputs, total_amc_out_cut_units=amc_cut_details(inputs))
     return metrics.select(*ACCOUNT_DAY, "total_amc_out_cut_units").dropna()
 
 

@@ -90,7 +90,9 @@ def program_staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def program_key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The program ids that staging would hold more than once, and how much their rows differ."""
-    rows = with_staging_columns(open_events(program_events(spark, data_dir)))
+    keys = [key for key in TEXT_KEYS if key.lower() in (PROGRAM_ID, FACILITY, CUSTOMER)]
+    events = with_computed(open_events(program_events(spark, data_dir)), nodes=json_text.members(F.col("payload")))
+    rows = events.withColumns({key.lower(): json_text.as_text(F.col("nodes")[key]) for key in keys})
     # Equal bodies have equal secondary keys, so one level of grouping counts both. A digest keeps
     # the bodies themselves out of the shuffle.
     bodies = rows.where(F.col(PROGRAM_ID).isNotNull()).groupBy(PROGRAM_ID, FACILITY, CUSTOMER, F.sha2("body", 256))

@@ -33,8 +33,12 @@ def folder_day(folder: str) -> date:
 
 
 def loaded_folders(snapshot: Snapshot, target: Table) -> list[str]:
-    """The folders of JSON files that have been loaded into `target`."""
-    return snapshot.mark(_loaded_mark(target), [])
+    """The folders of its source table that `target` has taken in."""
+    return snapshot.mark(f"loaded/{target.name}", [])
+
+
+def set_loaded(transaction: Transaction, target: Table, folders: Sequence[str]) -> None:
+    transaction.set_mark(f"loaded/{target.name}", list(folders))
 
 
 def pending_folders(
@@ -50,15 +54,11 @@ def pending_folders(
 
 
 def mark_loaded(transaction: Transaction, target: Table, folders: Sequence[str]) -> None:
-    transaction.set_mark(_loaded_mark(target), [*loaded_folders(transaction, target), *folders])
+    set_loaded(transaction, target, [*loaded_folders(transaction, target), *folders])
 
 
 def retire_loaded_folders(transaction: Transaction, source: Table, target: Table, before: date) -> None:
     """Forget the folders of `source` from before a day that `target` has loaded."""
     loaded = loaded_folders(transaction, target)
     transaction.retire(source, [folder for folder in loaded if folder_day(folder) < before])
-    transaction.set_mark(_loaded_mark(target), [folder for folder in loaded if folder_day(folder) >= before])
-
-
-def _loaded_mark(target: Table) -> str:
-    return f"loaded/{target.name}"
+    set_loaded(transaction, target, [folder for folder in loaded if folder_day(folder) >= before])

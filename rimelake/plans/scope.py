@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rimelake.functions.dates import head_office_yesterday
 from rimelake.operators.joins import Lookup
 from rimelake.plans.job_log import DELETE, Job
-from rimelake.sources.schemas import SITE_DAY
+from rimelake.sources.schemas import SITE, SITE_DAY
 from rimelake.sources.store import Table, partition_of
 
 Site = tuple[str, str]
@@ -50,14 +50,23 @@ class Scope:
 
     def restrict(self, rows: DataFrame) -> DataFrame:
         """The rows whose `report_date` and site lie in the scope."""
-        rows = self.restrict_site(rows)
+        rows = self._restrict_site(rows)
         if self.days is not None:
             rows = rows.where(self._on_days(F.col("report_date")))
         return self.site_days.join_onto(rows, "left_semi") if self.site_days else rows
 
-    def restrict_site(self, rows: DataFrame) -> DataFrame:
-        """The rows of the scope's single site, for tables whose own dates play no role."""
-        return rows.where(self._at_site()) if self.site else rows
+    def partner_filter(self, restricted: DataFrame, id_column: str) -> Callable[[DataFrame], DataFrame]:
+        """A filter for tables that `restricted` rows join by site and id, whatever their own dates.
+
+        It keeps the ids between each site's least and greatest wanted one. That never loses a partner,
+        and where ids grow over time, it spares a run for a few days from shuffling all of history.
+        """
+        if self.days is None:
+            return self._restrict_site
+        bounds = [F.min(id_column).alias("_least"), F.max(id_column).alias("_greatest")]
+        ranges = Lookup(restricted.groupBy(*SITE).agg(*bounds), SITE)
+        in_range = F.col(id_column).between(F.col("_least"), F.col("_greatest"))
+        return lambda rows: ranges.join_onto(self._restrict_site(rows)).where(in_range).select(*rows.columns)
 
     def replace_slice(self, job: Job, table: Table, rows: DataFrame) -> DataFrame:
         """Delete the scope from a table partitioned by `report_date`, and insert `rows` for it.
@@ -78,6 +87,9 @@ class Scope:
         job.log("Deleted the earlier rows of these days and sites", DELETE, table, deleted)
         return self.restrict(transaction.read(table, written))
 
+    def _restrict_site(self, rows: DataFrame) -> DataFrame:
+        return rows.where(self._at_site()) if self.site else rows
+
     def _other_sites(self, rows: DataFrame) -> DataFrame:
         if self.site_days:
             return self.site_days.join_onto(rows, "left_anti")

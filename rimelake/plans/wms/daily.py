@@ -34,7 +34,13 @@ def prune_location_files(store: Store, run_id: str | None = None) -> None:
         job.log("Deleted superseded files", DELETE, table, staged.count() - job.transaction.read(table).count())
 
 
-FOLLOW_UPS = {"DOCUMENT": [refresh_headers, refresh_details], "LOCATION_MASTER": [prune_location_files]}
+FOLLOW_UPS = {
+    "DOCUMENT": {
+        "headers": partial(refresh_headers, only_new=True),
+        "details": partial(refresh_details, only_new=True),
+    },
+    "LOCATION_MASTER": {"pruning": prune_location_files},
+}
 
 
 def run_daily_load(
@@ -52,8 +58,8 @@ def run_daily_load(
 
     def load_and_follow_up(interface: str) -> None:
         load_interface(store, interface, load_days, run_id)
-        follow_ups = FOLLOW_UPS.get(interface, [])
-        side_by_side(store.spark, {step.__name__: partial(step, store, run_id) for step in follow_ups})
+        follow_ups = FOLLOW_UPS.get(interface, {})
+        side_by_side(store.spark, {name: partial(step, store, run_id) for name, step in follow_ups.items()})
 
     try:
         side_by_side(store.spark, {name: partial(load_and_follow_up, name) for name in STAGED_INTERFACES})

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,10 +9,11 @@ from pyspark.sql import functions as F
 
 from rimelake.functions.xml_nodes import nodes_at, text_at
 from rimelake.plans.job_log import logged_job
+from rimelake.plans.progress import loaded_folders, set_loaded
 from rimelake.plans.wms.conversion import converted_records
 from rimelake.plans.wms.flatten import children, entries, first_position, with_fields
 from rimelake.plans.wms.interfaces import FILLED, INTERFACES
-from rimelake.plans.wms.staging import IN_PROGRESS, staged_store, staging_table
+from rimelake.plans.wms.staging import staged_store, staging_table
 from rimelake.sources.schemas import QUANTITY, SITE, typed
 from rimelake.sources.store import Store, Table
 
@@ -68,34 +68,47 @@ def _count(nodes: Column) -> Column:
     return F.zeroifnull(F.array_size(nodes))
 
 
-def refresh_headers(store: Store, run_id: str | None = None) -> None:
-    _refresh(store, DOCUMENT_HEADERS, header_rows, run_id)
+def refresh_headers(store: Store, run_id: str | None = None, only_new: bool = False) -> None:
+    """Replace the header table by the staged documents, or add `only_new` ones to it."""
+    _refresh(store, DOCUMENT_HEADERS, header_rows, run_id, only_new)
 
 
-def refresh_details(store: Store, run_id: str | None = None) -> None:
-    _refresh(store, DOCUMENT_DETAILS, detail_rows, run_id)
+def refresh_details(store: Store, run_id: str | None = None, only_new: bool = False) -> None:
+    """Replace the detail table by the staged documents, or add `only_new` ones to it."""
+    _refresh(store, DOCUMENT_DETAILS, detail_rows, run_id, only_new)
 
 
 def is_refreshing(store: Store, table: Table) -> bool:
     """Whether a refresh has begun and not ended. Until it does, readers see the earlier rows."""
-    return store.snapshot().mark(_built_from(table)) == IN_PROGRESS
+    return store.snapshot().mark(_refresh_flag(table), False)
 
 
-def _built_from(table: Table) -> str:
-    return f"built_from/{table.name}"
+def _refresh_flag(table: Table) -> str:
+    return f"refreshing/{table.name}"
 
 
-def _refresh(store: Store, table: Table, flatten: Callable[[DataFrame], DataFrame], run_id: str | None) -> None:
-    """Rebuild `table`, unless it was last built from just the documents that are staged now."""
+def _refresh(
+    store: Store, table: Table, flatten: Callable[[DataFrame], DataFrame], run_id: str | None, only_new: bool
+) -> None:
+    """All chunks of a file are staged in one folder, so adding the new folders equals a full rebuild.
+
+    That holds as long as no folder has left the staging table; if one has, all are flattened again.
+    """
     snapshot, staging = store.snapshot(), staging_table(DOCUMENT)
-    fingerprint = hashlib.sha256("\n".join(snapshot.folders(staging)).encode()).hexdigest()
-    if snapshot.mark(_built_from(table)) == fingerprint:
+    staged = snapshot.folders(staging)
+    if only_new and staged == loaded_folders(snapshot, table):
         return
     with store.transaction() as transaction:
-        transaction.set_mark(_built_from(table), IN_PROGRESS)
+        transaction.set_mark(_refresh_flag(table), True)
     with logged_job(store, table.name.upper(), run_id) as job:
-        job.rebuild(table, flatten(snapshot.read(staging)), "Rebuilt the table from the staged documents")
-        job.transaction.set_mark(_built_from(table), fingerprint)
+        done = set(loaded_folders(job.transaction, table))
+        if only_new and done.issubset(staged):
+            new = [folder for folder in staged if folder not in done]
+            job.insert(table, flatten(snapshot.read(staging, new)), "Added the newly staged documents")
+        else:
+            job.rebuild(table, flatten(snapshot.read(staging)), "Rebuilt the table from the staged documents")
+        set_loaded(job.transaction, table, staged)
+        job.transaction.set_mark(_refresh_flag(table), False)
 
 
 def document_header_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

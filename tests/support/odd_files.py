@@ -267,6 +267,7 @@ def odd_events() -> list[dict]:
         body("P6", payment_terms__c="first", PAYMENT_TERMS__C="last"),
         '{"detail": {"payload": {' + keys + numbers + "}}}",
         json.dumps(json.loads(body("P8")), indent=2) + "\n",
+        body("P10", **active, Commitment__c=4, Facility_ID__c=None),
         body(None),
         body("P9", Rates_Payload__c='[{"cut": "of'),
         body("P9", Rates_Payload__c="[] trailing", Item_Family_Payload__c="{"),

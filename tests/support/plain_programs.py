@@ -210,7 +210,7 @@ def program_commitment_vs_occupancy(folder):
         program
         for program in _current(folder)
         if (program.get("program_status__c"), program.get("committed_unit_of_measure__c")) == ("Active", "Pallet")
-        and integer(program.get("commitment__c")) is not None
+        and None not in (integer(program.get("commitment__c")), program[FACILITY], program[CUSTOMER])
     ]
     used = Counter()
     for row in read_table(folder, "inventory_consolidated"):

@@ -207,6 +207,22 @@ def test_a_failure_in_the_daily_load_stops_nothing_else_and_a_restart_does_only_
     assert values_of(store.read(COMPLETENESS_REPORT), "report_day", "file_counts", "status") == report
 
 
+def test_refreshing_only_new_documents_equals_a_rebuild(store):
+    details = document_jobs.DOCUMENT_DETAILS
+    for number in (1, 2):
+        convert(store, xml_file("DOCUMENT", f"{number}.xml", documents(document(number, line(1, stock(number))))))
+        staging.load_interface(store, "DOCUMENT")
+        document_jobs.refresh_details(store, str(number), only_new=True)
+    added_up = rows_of(store.read(details))
+
+    store.compact(staging.staging_table("DOCUMENT"))
+    document_jobs.refresh_details(store, "3", only_new=True)
+
+    assert_same_rows(store.read(details), added_up)
+    inserts = store.read(JOB_LOG).where("db_object_affected = 'document_details'")
+    assert values_of(inserts, "run_id", "rows_affected") == [("1", 1), ("2", 2), ("3", 3)]
+
+
 @pytest.fixture
 def resent_files(tmp_path):
     later = NOON + timedelta(days=1)
