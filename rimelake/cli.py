@@ -7,6 +7,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,7 +41,7 @@ from rimelake.session import build_session
 from rimelake.sources.files import read_folder, stream_folder
 from rimelake.sources.store import Store
 from rimelake.sources.tables import Inputs
-from rimelake.streaming.intake import stream_flash_uploads, stream_xml_files
+from rimelake.streaming.intake import stream_flash_uploads, stream_xml_files, xml_landing_stream
 from rimelake.streaming.locations import stream_locations
 from rimelake.streaming.movements import stream_movements
 from rimelake.streaming.programs import CONSUMERS, stream_program_events
@@ -109,9 +110,9 @@ class Run:
             return read_folder(self.store.spark, self.args.landing)
         return self.inputs.table(table, spread_by="path")
 
-    def file_stream(self, table: str) -> DataFrame:
+    def file_stream(self, table: str, open_folder: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
         if self.args.landing:
-            return stream_folder(self.store.spark, self.args.landing, BATCH_LIMITS[REGULAR])
+            return open_folder(self.store.spark, self.args.landing)
         return self.inputs.stream(table, spread_by="path")
 
 
@@ -274,13 +275,14 @@ def housekeeping(run: Run) -> None:
 @command(*FILES, "--poll")
 def xml_stream(run: Run) -> None:
     """Convert XML files as they land."""
-    stream_xml_files(run.store, run.file_stream("xml_files"), run.args.poll).awaitTermination()
+    stream_xml_files(run.store, run.file_stream("xml_files", xml_landing_stream), run.args.poll).awaitTermination()
 
 
 @command(*FILES, "--poll")
 def flash_stream(run: Run) -> None:
     """Route and load flash reports as they are uploaded."""
-    stream_flash_uploads(run.store, run.file_stream("upload_files"), run.args.poll).awaitTermination()
+    uploads = run.file_stream("upload_files", partial(stream_folder, files_per_batch=BATCH_LIMITS[REGULAR]))
+    stream_flash_uploads(run.store, uploads, run.args.poll).awaitTermination()
 
 
 @command("--input", "--poll")

@@ -46,8 +46,9 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     """
     keys = list(keys)
     partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    share = facts.count() // partitions + 1
-    spreads = facts.groupBy(*keys).agg(F.ceil(F.count("*") / share).cast("int").alias(_SPREAD))
+    counts = facts.groupBy(*keys).agg(F.count("*").alias(_SPREAD))
+    share = counts.select(F.ceil(F.sum(_SPREAD) / partitions)).scalar()
+    spreads = counts.withColumn(_SPREAD, F.ceil(F.col(_SPREAD) / share).cast("int"))
     hot_keys = F.broadcast(materialize(spreads.where(F.col(_SPREAD) > 1)))
     spread = F.coalesce(F.col(_SPREAD), F.lit(1))
 

@@ -30,6 +30,8 @@ from rimelake.sources.tables import Inputs
 SECONDARY_KEY = {FACILITY: "facility_id", CUSTOMER: "customer_id"}
 CUSTOMER_KEY = list(SECONDARY_KEY.values())
 
+COMMITMENT_FIELDS = ["program_status__c", "committed_unit_of_measure__c", "commitment__c"]
+
 
 def current_programs(events: DataFrame, fields: Sequence[str]) -> DataFrame:
     """One row per program with its customer and, as text, the current value of some patched fields."""
@@ -40,6 +42,39 @@ def current_programs(events: DataFrame, fields: Sequence[str]) -> DataFrame:
     return sent.groupBy(PROGRAM_ID).agg(*last_set).withColumns(texts).withColumnsRenamed(SECONDARY_KEY)
 
 
+def stored_programs(documents: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The same as `current_programs`, from the documents that the patch stream keeps."""
+    texts = [F.col("fields")[name]["text"].alias(name) for name in (*SECONDARY_KEY, *fields)]
+    return documents.select(PROGRAM_ID, *texts).withColumnsRenamed(SECONDARY_KEY)
+
+
+def programs_of_customers(programs: DataFrame, customers: DataFrame) -> DataFrame:
+    """The programs of every listed customer; a customer without any has one row of nulls."""
+    listed = Lookup(customers.where(F.col("customer_id") != NO_CUSTOMER).select(*CUSTOMER_KEY).distinct(), CUSTOMER_KEY)
+    programs = materialize(programs)
+    # An outer join would bring all programs of a large customer into one task; its two halves do not.
+    without_program = listed.rows.join(programs.select(*CUSTOMER_KEY).distinct(), CUSTOMER_KEY, "left_anti")
+    return union_all([without_program, listed.join_onto(programs, "left_semi")])
+
+
+def commitment_vs_occupancy(programs: DataFrame, movements: DataFrame) -> DataFrame:
+    """Per customer, the pallets committed in active programs beside the daily billed occupancy."""
+    is_active = (F.col("program_status__c") == "Active") & (F.col("committed_unit_of_measure__c") == "Pallet")
+    active = programs.where(is_active).withColumn("pallets", parse_integer(F.col("commitment__c")))
+    by_customer = active.dropna(subset=[*CUSTOMER_KEY, "pallets"]).groupBy(*CUSTOMER_KEY)
+    committed = by_customer.agg(F.count("*").alias("programs"), F.sum("pallets").alias("committed"))
+
+    stock_days = dated_movements(movements, STORAGE).groupBy(*CUSTOMER_KEY, "report_date")
+    daily = stock_days.agg(total("billing_occupancy_count_calc").alias("used"))
+    days_of_customer = committed.join(daily, CUSTOMER_KEY, "left").groupBy(*committed.columns)
+    return days_of_customer.agg(
+        F.count("used").alias("stock_days"),
+        F.count_if(F.col("used") > F.col("committed")).alias("days_over"),
+        F.max("used").alias("peak_occupancy"),
+        exact_mean("used").cast("double").alias("avg_occupancy"),
+    )
+
+
 def program_rates_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each program's current rates, one row per tier; a rate without tiers has `tier_pos` 0."""
 
@@ -66,30 +101,12 @@ def program_rates_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def program_account_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current programs of every listed customer; a customer without any has one row of nulls."""
-    listed = Inputs(spark, data_dir).table("customerinfo").where(F.col("customer_id") != NO_CUSTOMER)
-    customers = Lookup(listed.select(*CUSTOMER_KEY).distinct(), CUSTOMER_KEY)
-    programs = materialize(current_programs(program_events(spark, data_dir), ["program_status__c", "payment_terms__c"]))
-    # An outer join would bring all programs of a large customer into one task; its two halves do not.
-    without_program = customers.rows.join(programs.select(*CUSTOMER_KEY).distinct(), CUSTOMER_KEY, "left_anti")
-    return union_all([without_program, customers.join_onto(programs, "left_semi")])
+    """The current programs of every listed customer, with their status and payment terms."""
+    programs = current_programs(program_events(spark, data_dir), ["program_status__c", "payment_terms__c"])
+    return programs_of_customers(programs, Inputs(spark, data_dir).table("customerinfo"))
 
 
 def program_commitment_vs_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pallet space that customers committed to in active programs, beside the space they used."""
-    fields = ["program_status__c", "committed_unit_of_measure__c", "commitment__c"]
-    programs = current_programs(program_events(spark, data_dir), fields)
-    is_active = (F.col("program_status__c") == "Active") & (F.col("committed_unit_of_measure__c") == "Pallet")
-    active = programs.where(is_active).withColumn("pallets", parse_integer(F.col("commitment__c")))
-    committed = active.dropna(subset=[*CUSTOMER_KEY, "pallets"]).groupBy(*CUSTOMER_KEY).agg(
-        F.count("*").alias("programs"), F.sum("pallets").alias("committed")
-    )
-
-    stock = dated_movements(Inputs(spark, data_dir).table("inventory_consolidated"), STORAGE)
-    daily = stock.groupBy(*CUSTOMER_KEY, "report_date").agg(total("billing_occupancy_count_calc").alias("used"))
-    return committed.join(daily, CUSTOMER_KEY, "left").groupBy(*committed.columns).agg(
-        F.count("used").alias("stock_days"),
-        F.count_if(F.col("used") > F.col("committed")).alias("days_over"),
-        F.max("used").alias("peak_occupancy"),
-        exact_mean("used").cast("double").alias("avg_occupancy"),
-    )
+    """The pallet space that customers committed to, beside the space that they really used."""
+    programs = current_programs(program_events(spark, data_dir), COMMITMENT_FIELDS)
+    return commitment_vs_occupancy(programs, Inputs(spark, data_dir).table("inventory_consolidated"))

@@ -22,6 +22,8 @@ cloudpickle.register_pickle_by_value(rimelake)
 # Results go back to the JVM after this much input, which bounds a Python worker's memory.
 _FLUSH_BYTES = 2 * 1024 * 1024
 
+_SCHEME_AND_HOST = "^[^/]*(//[^/]*)?+"
+
 
 def read_folder(spark: SparkSession, root: str) -> DataFrame:
     """The files below `root`, with paths relative to it and modification times in UTC.
@@ -32,19 +34,31 @@ def read_folder(spark: SparkSession, root: str) -> DataFrame:
     return _as_landed(files, root)
 
 
-def stream_folder(spark: SparkSession, root: str, files_per_batch: int) -> DataFrame:
-    """Like `read_folder` as a stream, oldest files first. No file is too old to be taken."""
-    reader = spark.readStream.format("binaryFile").options(
-        recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, **ANY_FILE_AGE
-    )
+def stream_folder(
+    spark: SparkSession, root: str, files_per_batch: int, below: str = "", skip: str | None = None
+) -> DataFrame:
+    """Like `read_folder` as a stream, oldest files first. No file is too old to be taken.
+
+    `below` narrows it to some sub-folders, and `skip` passes over some unread. Both are paths
+    relative to `root`, in which * stands for any one name.
+    """
+    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch, **ANY_FILE_AGE}
     schema = "path string, modificationTime timestamp, length bigint, content binary"
-    return _as_landed(reader.schema(schema).load(root), root)
+    files = spark.readStream.load(f"{root}/{below}", "binaryFile", schema, **options)
+    if skip:
+        depth = _plain_path(spark, root).count("/")
+        skipped = rf"{_SCHEME_AND_HOST}(/[^/]+){{{depth}}}/{skip.replace('*', '[^/]+')}/"
+        files = files.where(~F.col("_metadata.file_path").rlike(skipped))
+    return _as_landed(files, root)
+
+
+def _plain_path(spark: SparkSession, root: str) -> str:
+    return urlparse(FileSystem(spark, root).qualify(root)).path.rstrip("/")
 
 
 def _as_landed(files: DataFrame, root: str) -> DataFrame:
-    prefix = urlparse(FileSystem(files.sparkSession, root).qualify(root)).path.rstrip("/")
     utc_time = "TIMESTAMP_NTZ '1970-01-01 00:00:00' + INTERVAL '0.001' SECOND * unix_millis(modificationTime)"
-    path = F.regexp_replace("path", rf"^[^/]*(//[^/]*)?\Q{prefix}\E/", "")
+    path = F.regexp_replace("path", rf"{_SCHEME_AND_HOST}\Q{_plain_path(files.sparkSession, root)}\E/", "")
     return files.select(path.alias("path"), F.expr(utc_time).alias("modified_at"), "content")
 
 

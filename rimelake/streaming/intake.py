@@ -5,6 +5,8 @@ A batch is cached while it is handled, since every look at it would otherwise re
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,13 +16,24 @@ from rimelake.operators.frames import union_all
 from rimelake.plans.job_log import Job
 from rimelake.plans.uploads.flash import FLASH_TABLE, new_records, with_site_and_kind
 from rimelake.plans.uploads.routing import FLASH_AREA, route_new_uploads
+from rimelake.plans.wms.backlog import BATCH_LIMITS, REGULAR, SNAPSHOT
 from rimelake.plans.wms.conversion import HANDLED_FILES, SILVER, convert_new_files, new_entries, silver_day
 from rimelake.plans.wms.parsing import PARSED
 from rimelake.session import cached
+from rimelake.sources.files import stream_folder
 from rimelake.sources.store import Store
 from rimelake.sources.tables import Inputs
 from rimelake.streaming.runner import run_stream
 
+SNAPSHOT_FOLDERS = "Processed/*/*/*/*/SNAPSHOT"
+
+
+def xml_landing_stream(spark: SparkSession, root: str, limits: Mapping[str, int] = BATCH_LIMITS) -> DataFrame:
+    """The XML files below `root` as a stream whose batches take only a few of the large snapshots."""
+    snapshots = stream_folder(spark, root, limits[SNAPSHOT], below=SNAPSHOT_FOLDERS)
+    others = stream_folder(spark, root, limits[REGULAR], skip=SNAPSHOT_FOLDERS)
+    return others.unionByName(snapshots)
+
 
 def take_xml_files(job: Job, files: DataFrame) -> None:
     with cached(files):

@@ -6,16 +6,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rimelake.plain_sql import plain_sql
+from rimelake.plans.job_log import JOB_LOG
+from rimelake.plans.programs.accounts import COMMITMENT_FIELDS, current_programs, stored_programs
 from rimelake.plans.programs.events import QUARANTINE
 from rimelake.plans.programs.landing import FORWARDED_MESSAGES, LANDED_PAYLOADS
 from rimelake.plans.programs.upserts import PROGRAM_DOCUMENTS, PROGRAM_ROWS
 from rimelake.plans.wms.conversion import SILVER
-from rimelake.sources.files import stream_folder
 from rimelake.sources.tables import Inputs
 from rimelake.streaming import intake, locations, movements, programs, runner
 from tests.support import plain_programs, plain_uploads, plain_xml
 from tests.support.odd_files import xml_file
-from tests.support.tables import assert_same_rows, read_table, run_sql, values_of, write_table
+from tests.support.tables import assert_same_rows, read_table, rows_of, run_sql, values_of, write_table
 
 
 @pytest.fixture
@@ -81,32 +82,48 @@ def test_program_consumers(in_pieces, store, odd_dir, consumer, table, plain_ver
     assert_same_rows(stored.select(*expected[0]), expected)
 
 
-def test_program_patches(in_pieces, store, odd_dir):
+def test_program_patches(in_pieces, spark, store, odd_dir):
     in_pieces("program_events", programs.stream_program_events, "patch")
     assert_same_rows(programs.describe_documents(store), plain_programs.program_patch_upsert(odd_dir))
     assert_same_rows(store.read(QUARANTINE).drop("rejected_by"), plain_programs.program_event_quarantine(odd_dir))
     third = store.read(PROGRAM_DOCUMENTS).where("agreement_program_id__c = 'P3'")
     assert values_of(third, "fields.rates_payload__c.text") == ['{"not":["A","List"]}']
+    from_events = current_programs(Inputs(spark, odd_dir).table("program_events"), COMMITMENT_FIELDS)
+    assert_same_rows(stored_programs(store.read(PROGRAM_DOCUMENTS), COMMITMENT_FIELDS), rows_of(from_events))
+
+
+def land(root, folder, name):
+    path = root / "landing" / xml_file(folder, name, "")["path"]
+    path.parent.mkdir(parents=True, exist_ok=True)
+    (root / name).write_text("<empty/>")
+    (root / name).rename(path)
 
 
 def test_a_polling_stream_picks_up_files_that_land_later(spark, store, tmp_path):
-    def land(name):
-        path = tmp_path / "landing" / xml_file("SNAPSHOT", name, "")["path"]
-        path.parent.mkdir(parents=True, exist_ok=True)
-        (tmp_path / name).write_text("<snapshot/>")
-        (tmp_path / name).rename(path)
-
-    land("first.xml")
-    query = intake.stream_xml_files(store, stream_folder(spark, str(tmp_path / "landing"), 10), poll_seconds=1)
+    land(tmp_path, "ITEMINFO", "first.xml")
+    query = intake.stream_xml_files(store, intake.xml_landing_stream(spark, f"{tmp_path}/landing"), poll_seconds=1)
     try:
         query.processAllAvailable()
-        land("second.xml")
+        land(tmp_path, "SNAPSHOT", "second.xml")
         query.processAllAvailable()
     finally:
         query.stop()
     assert values_of(store.read(SILVER), "filename") == ["first", "second"]
 
 
+def test_a_batch_takes_only_a_few_snapshots(spark, store, tmp_path):
+    for number in range(3):
+        land(tmp_path, "SNAPSHOT", f"s{number}.xml")
+        land(tmp_path, "VENDOR", f"v{number}.xml")
+    land(tmp_path, "VENDOR/Processed/a/b/c/d/SNAPSHOT", "only looks like one.xml")
+    files = intake.xml_landing_stream(spark, f"{tmp_path}/landing", {"regular": 100, "snapshot": 2})
+    intake.stream_xml_files(store, files)
+
+    batches = values_of(store.read(JOB_LOG).where("metric = 'Parsed'"), "run_id", "rows_affected")
+    assert [parsed for _, parsed in batches] == [6, 1]
+    assert len(set(values_of(store.read(SILVER), "path"))) == 7
+
+
 def test_a_foreign_checkpoint_is_refused(spark, store):
     runner.apply_batch(store, "feed", lambda job, batch: None, spark.range(1), 0, "first query")
     with pytest.raises(RuntimeError, match="checkpoint"):
