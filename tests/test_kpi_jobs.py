@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 from rimelake.functions.dates import head_office_yesterday
 from rimelake.plain_sql import plain_sql
 from rimelake.plans.job_log import JOB_LOG
-from rimelake.plans.kpi.estimates import QUANTILES, approx_distinct_counts, lead_time_approx_quantiles
+from rimelake.plans.kpi.estimates import (
+    QUANTILES,
+    approx_distinct_counts,
+    kpi_approx_distinct_counts,
+    lead_time_approx_quantiles,
+)
 from rimelake.plans.kpi.kpi_table import KPI_TABLE
 from rimelake.plans.kpi.manual import FIGURES, MANUAL_KPIS, PLACEHOLDERS, load_manual_kpis
 from rimelake.plans.kpi.measures import PICK_MEASURES
@@ -162,6 +167,11 @@ def test_distinct_estimates_are_close_and_ignore_repeats_and_order(spark):
     assert_same_rows(repeated, [row | {"movements": 2 * row["movements"]} for row in estimates])
 
 
+def test_distinct_estimates_are_exact_for_small_sites(spark, data_dir):
+    exact = plain_sql("exact_distinct_counts")
+    assert_same_rows(kpi_approx_distinct_counts(spark, data_dir), run_sql(data_dir, exact))
+
+
 def test_lead_time_quantiles_lie_within_half_a_percent_in_rank(spark, tmp_path):
     hours, created = sorted((n * n) % 9973 - 50 for n in range(60_000)), datetime(2023, 3, 1)
     order = {**SITE, "document_type": "ORDER", "status": "DISPATCHED", "create_date": created}
