@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rimelake.operators.frames import union_all
 from rimelake.operators.joins import Lookup
 from rimelake.operators.ranking import number_rows
 from rimelake.plans.wms.conversion import HANDLED_FILES, convert_files
@@ -22,28 +21,29 @@ BATCH_LIMITS = {REGULAR: 10_000, SNAPSHOT: 5}
 OLDEST_FIRST = ["modified_at", "path"]
 
 
-def file_class() -> Column:
-    return F.when(F.col("path").rlike("(?i)snapshot"), SNAPSHOT).otherwise(REGULAR).alias("file_class")
+def queue_files(files: DataFrame, limits: Mapping[str, int] = BATCH_LIMITS) -> DataFrame:
+    """Add each file's class, its place in that class's queue, and the `round_no` of its batch.
+
+    A plain sort with a limit would send every task's 10,000 oldest files to one task, which for a
+    large backlog is most of it. Numbering the queues keeps the work spread out.
+    """
+    file_class = F.when(F.col("path").rlike("(?i)snapshot"), SNAPSHOT).otherwise(REGULAR)
+    queued = number_rows(files.withColumn("file_class", file_class), ["file_class"], OLDEST_FIRST, "queue_pos")
+    limit = F.when(F.col("file_class") == SNAPSHOT, limits[SNAPSHOT]).otherwise(limits[REGULAR])
+    return queued.withColumn("round_no", F.ceil(F.col("queue_pos") / limit))
 
 
 def next_batch(files: DataFrame, limits: Mapping[str, int] = BATCH_LIMITS) -> DataFrame:
-    """The oldest files of each class, up to its limit, with their place in its queue."""
-    waiting = files.select("path", file_class(), "modified_at")
-    oldest = union_all(
-        waiting.where(F.col("file_class") == name).orderBy(*OLDEST_FIRST).limit(limit)
-        for name, limit in limits.items()
-    )
-    place = F.row_number().over(Window.partitionBy("file_class").orderBy(*OLDEST_FIRST))
-    return oldest.withColumn("queue_pos", place.cast("bigint"))
+    """The oldest files of each class, up to its limit."""
+    first = queue_files(files.select(*OLDEST_FIRST), limits).where(F.col("round_no") == 1)
+    return first.select("path", "file_class", "modified_at", "queue_pos")
 
 
 def plan_backlog(files: DataFrame, limits: Mapping[str, int] = BATCH_LIMITS) -> DataFrame:
-    """The batches that would drain all waiting files, numbered in `round_no`."""
-    waiting = files.select(*OLDEST_FIRST, file_class(), F.length("content").alias("bytes"))
-    queued = number_rows(waiting, ["file_class"], OLDEST_FIRST, "queue_pos")
+    """The batches that would drain all waiting files."""
+    queued = queue_files(files.select(*OLDEST_FIRST, F.length("content").alias("bytes")), limits)
     is_snapshot = F.col("file_class") == SNAPSHOT
-    limit = F.when(is_snapshot, limits[SNAPSHOT]).otherwise(limits[REGULAR])
-    return queued.groupBy(F.ceil(F.col("queue_pos") / limit).alias("round_no")).agg(
+    return queued.groupBy("round_no").agg(
         F.count_if(~is_snapshot).alias("regular_files"),
         F.count_if(is_snapshot).alias("snapshot_files"),
         F.sum("bytes").alias("raw_bytes"),

@@ -4,6 +4,7 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from rimelake.plans.kpi.measures import HEADLINE_MEASURES, daily_measures
 from rimelake.plans.kpi.metrics import compute_metrics
@@ -56,8 +57,9 @@ def test_the_metrics_use_only_equi_joins(inputs, plan_of):
     assert not re.search("Cartesian|NestedLoop|SinglePartition", plan)
 
 
-def test_choosing_files_reads_no_content(inputs, plan_of):
-    assert "content" not in plan_of(next_batch(inputs.table("xml_files")))
+def test_choosing_files_reads_no_content(inputs):
+    unreadable = inputs.table("xml_files").withColumn("content", F.raise_error("the content was read"))
+    assert next_batch(unreadable, {"regular": 100, "snapshot": 5}).count() == 105
 
 
 def test_documents_are_parsed_once_and_flattened_without_a_shuffle(inputs, plan_of):
