@@ -16,13 +16,15 @@ from rimelake.sources.xml_tree import TEXT_KEY
 NODE = "variant"
 NODE_LIST = "array<variant>"
 
+_ANY_TEXT_LENGTH = {"maxStringLen": str(2**31 - 1)}
+
 
 def parse_branches(json_text: Column, branches: Mapping[str, str]) -> Column:
     """Parse only some branches of a tree, given as path and type, into nested structs.
 
     Making each list member a node of its own keeps trees of any size below the limit of a VARIANT.
     """
-    return F.from_json(json_text, _struct_of(branches))
+    return F.from_json(json_text, _struct_of(branches), _ANY_TEXT_LENGTH)
 
 
 def _struct_of(branches: Mapping[str, str]) -> str:

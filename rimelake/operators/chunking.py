@@ -1,67 +1,45 @@
-"""Packing the members of long JSON lists into size-bounded chunks, in order."""
+"""Cutting a JSON tree along its long lists into size-bounded trees, in order. Runs inside the tasks."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
-# Every chunk repeats the JSON around its list. If that is itself huge, chunks take more members
-# and exceed the limit rather than repeat more than this many bytes for one list.
-MAX_REPEATED_BYTES = 256 * 1024 * 1024
+from rimelake.sources.xml_tree import json_bytes, replaced_at, value_at
 
 
-def pack_runs(runs: DataFrame, key: str, target_bytes: int, limit_bytes: int) -> DataFrame:
-    """Cut runs of list members into chunks of about `target_bytes`, numbered from 1 per `key`.
+@dataclass(frozen=True)
+class RecordSizes:
+    """A tree of `limit` bytes or more, as compact JSON, is split into chunks of about `target` bytes."""
 
-    `runs` has a row per `key` and `run_no` with the JSON `head`, `members` and `tail`. The result has
-    `chunk_no`, the `chunk` as JSON, `skipped` (the run's members before the chunk) and the run's
-    other columns. A chunk stays under `limit_bytes` unless a single member is too large.
+    limit: int = 1024 * 1024
+    target: int = 500 * 1024
 
-    A running sum gives each member its byte offset, and members that start in the same stretch of
-    bytes form a chunk. One that would carry the chunk over the limit goes into its own.
-    """
-    others = [name for name in runs.columns if name not in (key, "run_no", "members")]
-    frame = F.octet_length("head") + F.octet_length("tail")
-    run_bytes = F.aggregate("members", F.lit(0.0), lambda so_far, member: so_far + F.octet_length(member))
-    stretch = F.least(F.lit(target_bytes), (limit_bytes - frame) / 2)
-    sized = runs.withColumns(
-        {
-            "room": limit_bytes - frame,
-            "stretch": F.floor(F.greatest(stretch, frame * run_bytes / MAX_REPEATED_BYTES, F.lit(1))),
-        }
-    )
-    exploded = sized.select("*", F.posexplode("members").alias("place", "member"))
-    # The run's own columns, which include the frame, travel on its first member only.
-    members = exploded.select(
-        key,
-        "run_no",
-        "room",
-        "stretch",
-        "place",
-        "member",
-        F.when(F.col("place") == 0, F.struct(*others)).alias("run"),
-    ).repartition(key)
 
-    in_run = Window.partitionBy(key, "run_no")
-    size = F.octet_length("member")
-    end = F.sum(size + 1).over(in_run.orderBy("place").rowsBetween(Window.unboundedPreceding, 0)) - 1
-    start = F.col("end") - size
-    groups = members.withColumn("end", end).groupBy(
-        key,
-        "run_no",
-        F.floor(start / F.col("stretch")).alias("stretch_no"),
-        (start % F.col("stretch") + size >= F.col("room")).alias("overflows"),
-    )
-    chunks = groups.agg(
-        F.min("place").alias("skipped"),
-        F.array_join(F.sort_array(F.collect_list(F.struct("place", "member")))["member"], ",").alias("body"),
-        F.first("run", ignorenulls=True).alias("run"),
-    )
-    numbered = chunks.withColumns(
-        {
-            "run": F.first("run").over(in_run.orderBy("skipped")),
-            "chunk_no": F.row_number().over(Window.partitionBy(key).orderBy("run_no", "skipped")),
-        }
-    )
-    chunk = F.concat("run.head", "body", "run.tail").alias("chunk")
-    return numbered.select(key, "chunk_no", chunk, "skipped", "run.*").drop("head", "tail")
+def cut_tree(
+    node: dict, levels: Sequence[Sequence[str]], sizes: RecordSizes, outer_bytes: int = 0
+) -> Iterator[tuple[dict, list[int]]]:
+    """Copies of `node` that each hold a stretch of the list at `levels[0]`, one at a time.
+
+    Each comes with the position of its first member at every level that was cut. A member that alone
+    would reach the limit is cut along the next level, so only a chunk with a single member that
+    cannot be cut is ever too large. Every chunk repeats what lies outside the list; the larger that
+    is, the more members a chunk takes to make up for it.
+    """
+    path, members = levels[0], value_at(node, levels[0])
+    frame = outer_bytes + json_bytes(replaced_at(node, path, []))
+    enough = max(sizes.target - frame, frame)
+    first = taken = 0
+    for place, member in enumerate(members):
+        size = json_bytes(member)
+        if taken and (taken >= enough or frame + taken + size >= sizes.limit):
+            yield replaced_at(node, path, members[first:place]), [first + 1]
+            first, taken = place, 0
+        if frame + size >= sizes.limit and len(levels) > 1 and value_at(member, levels[1]):
+            for part, positions in cut_tree(member, levels[1:], sizes, frame):
+                yield replaced_at(node, path, [part]), [place + 1, *positions]
+            first = place + 1
+        else:
+            taken += size + len(",")
+    if taken:
+        yield replaced_at(node, path, members[first:]), [first + 1]

@@ -1,23 +1,22 @@
 """Bronze to silver: landed XML files become normalised, size-bounded JSON records.
 
-Besides its envelope and tree, a record says where it comes from: the source `path`, its `chunk_no`,
-the list that was cut (`cut_list`) and the source `positions` of its first member at each level of
-the cut. So readers can number members as in the source file without seeing the other chunks.
+Besides its envelope and tree, a record says where it comes from: the source `path`, its `chunk_no`
+and the source `positions` of its first member at each level of the cut. So readers can number
+members as in the source file without seeing the other chunks.
 """
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rimelake.functions.dates import day_folders
-from rimelake.operators.chunking import pack_runs
+from rimelake.functions.xml_nodes import parse_branches
+from rimelake.operators.chunking import RecordSizes
 from rimelake.plans.job_log import Job, logged_job
 from rimelake.plans.progress import DAY_FOLDERS, not_yet_in
-from rimelake.plans.wms.interfaces import INTERFACES, files_of, landed_xml, main_list_path
-from rimelake.plans.wms.parsing import PARSED, PARSING_ERROR, UNKNOWN_FILETYPE, RecordSizes, parse_files
+from rimelake.plans.wms.interfaces import INTERFACES, files_of, landed_xml
+from rimelake.plans.wms.parsing import PARSED, PARSING_ERROR, UNKNOWN_FILETYPE, parse_files
 from rimelake.session import cached
 from rimelake.sources.schemas import SITE, typed
 from rimelake.sources.store import LARGE_CELLS, Store, Table
@@ -25,25 +24,16 @@ from rimelake.sources.store import LARGE_CELLS, Store, Table
 RECORD = """
     facility_id string, source_system_code string, filename string, filename_chunk string,
     process_status string, parsing_date string, path string, modified_at timestamp_ntz, chunk_no int,
-    cut_list string, positions array<int>, tree_bytes bigint, xml_data string"""
+    positions array<int>, tree_bytes bigint, xml_top string, xml_data string"""
 
-# Readers take the tree as JSON text; in the files it is a nested object.
 SILVER = Table(
     "silver",
     f"{RECORD}, {typed(['interface', *DAY_FOLDERS], 'string')}",
     partition_by=("interface", *DAY_FOLDERS),
     format="json",
-    options={"pathGlobFilter": "*.json.gz", "mode": "FAILFAST"},
+    options={"compression": "gzip", "mode": "FAILFAST", "pathGlobFilter": "*.json.gz"},
     is_loaded_by_folder=True,
-)
-_SILVER_AS_WRITTEN = replace(
-    SILVER,
-    schema=SILVER.schema.replace("xml_data string", "xml_data variant"),
-    options={
-        "compression": "gzip",
-        "ignoreNullFields": "false",
-        "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    },
+    nested="xml_data",
 )
 
 # One row per handled file, in a folder per status. Files that were set aside keep their content.
@@ -60,50 +50,21 @@ NEW_DOCUMENT_STATUS = "0"
 # A gzip file is read by one task, so the chunks of a huge file are dealt out this many at a time.
 _CHUNKS_PER_TASK = 32
 
-_FILE_FACTS = ["modified_at", *SITE, "filename", "interface", "parsing_date", "parsing_day"]
-
-
-def whole_records(parsed: DataFrame) -> DataFrame:
-    """One record for each parsed file that was not split."""
-    return parsed.where(F.col("xml_data").isNotNull()).selectExpr(
-        "path",
-        *_FILE_FACTS,
-        "CAST(NULL AS string) AS filename_chunk",
-        "1 AS chunk_no",
-        "CAST(NULL AS string) AS cut_list",
-        "CAST(NULL AS array<int>) AS positions",
-        "tree_bytes",
-        "xml_data",
-    )
 
-
-def chunk_records(parsed: DataFrame, sizes: RecordSizes) -> DataFrame:
-    """The records of the oversize files. Only these files' members are shuffled."""
-    runs = parsed.select("path", *_FILE_FACTS, F.posexplode("runs").alias("run_no", "run"))
-    chunks = pack_runs(runs.select("path", *_FILE_FACTS, "run_no", "run.*"), "path", sizes.target, sizes.limit)
-    innermost = F.size("positions") - 1
-    positions = F.transform(
-        "positions", lambda first, level: F.when(level == innermost, first + F.col("skipped")).otherwise(first)
-    )
-    return chunks.select(
-        "path",
-        *_FILE_FACTS,
-        F.format_string("%s_%d_", "filename", "chunk_no").alias("filename_chunk"),
-        "chunk_no",
-        "cut_list",
-        positions.alias("positions"),
-        F.octet_length("chunk").alias("tree_bytes"),
-        F.col("chunk").alias("xml_data"),
-    )
+def records_of(parsed: DataFrame) -> DataFrame:
+    """The records among the rows of `parse_files`."""
+    chunk_name = F.when(F.col("was_split"), F.format_string("%s_%d_", "filename", "chunk_no"))
+    records = parsed.where(F.col("status") == PARSED).withColumn("filename_chunk", chunk_name)
+    return records.drop("status", "reason", "content", "was_split")
 
 
 def convert_new_files(job: Job, files: DataFrame, sizes: RecordSizes = RecordSizes()) -> None:
     """Convert the files that have not been handled yet, and set aside the unknown and broken ones."""
     files = not_yet_in(job.transaction, HANDLED_FILES, files, "path")
     with cached(parse_files(files.withColumn("raw_bytes", F.length("content")), sizes)) as parsed:
-        outcomes = parsed.withColumn("was_split", F.col("tree_bytes") >= sizes.limit)
+        outcomes = parsed.where(F.isnull("chunk_no") | (F.col("chunk_no") == 1))
         counts = job.record_outcomes(HANDLED_FILES, outcomes, "status", [PARSED, UNKNOWN_FILETYPE, PARSING_ERROR])
-        _write_records(job, whole_records(parsed).unionByName(chunk_records(parsed, sizes)))
+        _write_records(job, records_of(parsed))
     waiting = files.count()
     if sum(counts.values()) != waiting:
         raise RuntimeError(f"{waiting} files were waiting, but the outcomes are {counts}.")
@@ -113,9 +74,7 @@ def _write_records(job: Job, records: DataFrame) -> None:
     status = F.when(F.col("interface") == "DOCUMENT", NEW_DOCUMENT_STATUS)
     placed = records.withColumns({"process_status": status, **day_folders(F.col("parsing_day"))})
     batched = placed.withColumn("batch", F.floor(F.col("chunk_no") / _CHUNKS_PER_TASK))
-    # The trees are shuffled as text, and only become nested values in the tasks that write them.
-    nested = batched.hint("rebalance", *SILVER.partition_by, "batch").withColumn("xml_data", F.parse_json("xml_data"))
-    job.transaction.append(_SILVER_AS_WRITTEN, nested, rebalance=False)
+    job.transaction.append(SILVER, batched.hint("rebalance", *SILVER.partition_by, "batch"), rebalance=False)
 
 
 def convert_files(
@@ -131,10 +90,22 @@ def silver_day() -> Column:
     return F.concat_ws("-", *DAY_FOLDERS).cast("date")
 
 
+def readable_tree() -> Column:
+    """A record's tree as JSON text, down to the depth that readers need."""
+    return F.coalesce("xml_top", "xml_data")
+
+
 def main_list_size() -> Column:
     """How many members of its interface's main list a record holds."""
-    main_list = F.call_function("get_json_object", F.col("xml_data"), F.concat(F.lit("$."), main_list_path()))
-    return F.zeroifnull(F.json_array_length(main_list))
+
+    def size_of(path: str) -> Column:
+        found = parse_branches(readable_tree(), {path: "array<string>"})
+        for key in path.split("."):
+            found = found[key]
+        return F.array_size(found)
+
+    sizes = (F.when(F.col("interface") == name, size_of(kind.main_list)) for name, kind in INTERFACES.items())
+    return F.coalesce(*sizes, F.lit(0))
 
 
 def new_entries() -> Column:
@@ -172,3 +143,11 @@ def xml_oversize_split(spark: SparkSession, data_dir: str) -> DataFrame:
         "filename_chunk",
         F.col("tree_bytes").alias("chunk_bytes"),
     )
+
+
+def xml_unusable_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed files that the conversion sets aside, each with the reason to pass on to its site."""
+    store = Store.scratch(spark)
+    convert_files(store, landed_xml(spark, data_dir))
+    files = store.read(HANDLED_FILES).where(F.col("status") != PARSED)
+    return files.select("path", *SITE, "parsing_day", "interface", "status", "reason")

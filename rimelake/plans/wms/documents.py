@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rimelake.functions.xml_nodes import nodes_at, text_at
+from rimelake.functions.xml_nodes import NODE, nodes_at, text_at
 from rimelake.plans.job_log import logged_job
 from rimelake.plans.progress import loaded_folders, set_loaded
 from rimelake.plans.wms.conversion import converted_records
@@ -43,7 +43,7 @@ def header_rows(records: DataFrame) -> DataFrame:
     document = F.col("node")
     all_notes = nodes_at(document, "document_notes.document_note")
     notes = F.filter(all_notes, lambda note: text_at(note, "note_text").isNotNull())
-    has_no_lines = F.try_variant_get(document, f'$.{LINES}[0]["{FILLED}"]', "boolean")
+    has_no_lines = F.to_json(F.try_variant_get(document, f"$.{LINES}[0]", NODE)) == FILLED
     last_line = first_position(level=1) - 1 + _count(nodes_at(document, LINES))
     documents = with_fields(entries(records, DOCUMENT, "doc_pos"), *HEADER_FIELDS).groupBy(
         "path",

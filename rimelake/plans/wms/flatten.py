@@ -15,7 +15,7 @@ from rimelake.functions.dates import parse_date, parse_timestamp
 from rimelake.functions.numbers import parse_integer, parse_number
 from rimelake.functions.xml_nodes import NODE, NODE_LIST, nodes_at, parse_branches, text_at
 from rimelake.plans.kpi.movements import ADJUSTMENT_IN, ADJUSTMENT_OUT
-from rimelake.plans.wms.conversion import whole_records
+from rimelake.plans.wms.conversion import readable_tree, records_of
 from rimelake.plans.wms.interfaces import DEFAULT_UNITS, INTERFACES, files_of, landed_xml, type_folder
 from rimelake.plans.wms.parsing import parse_files
 from rimelake.sources.schemas import SITE
@@ -54,18 +54,18 @@ def entries(records: DataFrame, interface: str, position: str, **file_fields: st
     root = kind.main_list.partition(".")[0]
     lists = [path for path in (kind.main_list, kind.side_list) if path]
     branches = dict.fromkeys(lists, NODE_LIST) | {f"{root}.{path}": NODE for path in file_fields.values()}
-    rows = records.withColumn("tree", parse_branches(F.col("xml_data"), branches))
+    rows = records.withColumn("tree", parse_branches(readable_tree(), branches))
     rows = _typed(rows, {name: text_at(F.col(f"tree.{root}.{path}")) for name, path in file_fields.items()})
 
-    # Chunks repeat the lists along which they were not cut; those are taken from the first chunk.
+    # Every chunk repeats the side list, so that is taken from the first one.
     def own_members(path: str) -> Column:
-        members = F.when((F.col("cut_list") == path) | (F.col("chunk_no") == 1), F.col(f"tree.{path}"))
+        members = F.when(F.lit(path == kind.main_list) | (F.col("chunk_no") == 1), F.col(f"tree.{path}"))
         return F.struct(F.lit(path).alias("list_path"), members.alias("members"))
 
     rows = rows.select("*", F.inline(F.array(*map(own_members, lists))))
-    rows = rows.withColumn("positions", F.when(F.col("cut_list") == F.col("list_path"), F.col("positions")))
-    rows = rows.select("*", F.posexplode("members").alias(position, "node")).drop("xml_data", "tree", "members")
-    return _numbered(rows, position, level=0)
+    rows = rows.withColumn("positions", F.when(F.col("list_path") == kind.main_list, F.col("positions")))
+    rows = rows.select("*", F.posexplode("members").alias(position, "node"))
+    return _numbered(rows.drop("xml_top", "xml_data", "tree", "members"), position, level=0)
 
 
 def children(rows: DataFrame, path: str, position: str, level: int, keep_childless: bool = True) -> DataFrame:
@@ -136,7 +136,7 @@ def location_rows(records: DataFrame) -> DataFrame:
 
 def landed_records(spark: SparkSession, data_dir: str, *interfaces: str) -> DataFrame:
     """One record per parsed file of some interfaces, straight from the landed files."""
-    return whole_records(parse_files(files_of(landed_xml(spark, data_dir), *interfaces)))
+    return records_of(parse_files(files_of(landed_xml(spark, data_dir), *interfaces)))
 
 
 def snapshot_inventory_rows(spark: SparkSession, data_dir: str) -> DataFrame:

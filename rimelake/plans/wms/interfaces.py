@@ -43,9 +43,9 @@ DEFAULT_UNITS = {
     "temperature_uom": "F",
 }
 
-# A missing list gets one marked member, so that readers who unnest it keep the parent.
-FILLED = "#filled"
-_FILLED_LIST = json.dumps([{FILLED: True}])
+# A missing list gets this one member, so that readers who unnest it keep the parent. No element of a
+# file becomes an empty object.
+FILLED = "{}"
 
 
 @dataclass(frozen=True)
@@ -54,7 +54,7 @@ class Default:
 
     parent: str
     branch: str
-    value: str = _FILLED_LIST
+    value: str = f"[{FILLED}]"
 
 
 @dataclass(frozen=True)
@@ -62,7 +62,7 @@ class Interface:
     """One kind of file.
 
     An oversize file is cut along `main_list`, and an oversize member of it along `inner_lists` in
-    turn. Every chunk repeats `side_list`, unless that is so long that it needs chunks of its own.
+    turn. Every chunk repeats `side_list`, like all else that lies outside the main list.
     """
 
     main_list: str
@@ -89,8 +89,8 @@ INTERFACES = {
         inner_lists=("document_lines.document_line", "line_dtls.inventory"),
         defaults=(
             Default("document_list.document", "document_notes.document_note"),
-            Default("document_list.document", "document_lines.document_line"),
             Default("document_list.document.document_lines.document_line", "line_dtls.inventory"),
+            Default("document_list.document", "document_lines.document_line"),
         ),
     ),
     "ITEMINFO": Interface("iteminfo_list.iteminfo"),
@@ -145,11 +145,6 @@ def files_of(files: DataFrame, *interfaces: str) -> DataFrame:
     return files.where(interface_of_path().isin(*interfaces))
 
 
-def main_list_path() -> Column:
-    """The dotted path of the main list of a row's `interface`."""
-    return translate_values(F.col("interface"), {name: kind.main_list for name, kind in INTERFACES.items()})
-
-
 def classify(files: DataFrame) -> DataFrame:
     """Add site, file name and interface from the path, and the head office's day and time of arrival.
 

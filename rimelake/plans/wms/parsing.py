@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rimelake.operators.chunking import RecordSizes, cut_tree
 from rimelake.plans.wms.interfaces import (
     INTERFACES,
     LIST_KEYS,
@@ -17,48 +18,40 @@ from rimelake.plans.wms.interfaces import (
     files_of,
     landed_xml,
 )
-from rimelake.sources.files import read_each
-from rimelake.sources.schemas import SITE
+from rimelake.sources.files import read_each, read_into_rows
 from rimelake.sources.xml_tree import (
+    BYTE_ORDER_MARK,
     READ_ERRORS,
     UNZIP_ERRORS,
     check_well_formed,
     decode,
     leaves,
-    list_runs,
     parse_tree,
-    replaced_at,
     to_json,
+    top_of,
     value_at,
     with_default,
 )
 
 PARSED, UNKNOWN_FILETYPE, PARSING_ERROR = "Parsed", "Unknown_filetype", "Parsing_error"
 
-# Spark cannot write a record of any size, so a file with a larger piece that cannot be cut fails.
-MAX_PIECE_CHARACTERS = 16_000_000
+# No reader looks this deep into a tree, while Spark's JSON parser gives up on one that is far deeper.
+_READ_LEVELS = 64
 
-_PARSE_RESULT = """reason string, content binary, tree_bytes bigint, xml_data string, runs array<struct<
-    head: string, members: array<string>, tail: string, positions: array<int>, cut_list: string>>"""
-
-
-@dataclass(frozen=True)
-class RecordSizes:
-    """A tree of `limit` bytes or more, as compact JSON, is split into chunks of about `target` bytes."""
-
-    limit: int = 1024 * 1024
-    target: int = 500 * 1024
+_RECORD_OR_REASON = """reason string, content binary, was_split boolean, chunk_no int, positions array<int>,
+    tree_bytes bigint, xml_top string, xml_data string"""
 
 
 def parse_files(files: DataFrame, sizes: RecordSizes | None = None) -> DataFrame:
-    """One classified row per file, with its `status`.
+    """Classified rows with the `status` of their file. Every well-formed file of an interface is parsed.
 
-    A parsed file has its tree in `xml_data`, missing branches filled in, and the size of the tree
-    before that in `tree_bytes`. With `sizes`, an oversize file has `runs` of list members instead.
-    Any other file has a `reason` and keeps its `content`.
+    A parsed file gives one record, or with `sizes` one per chunk if it is oversize as sent. A record
+    has its tree in `xml_data`, missing branches filled in, and for a very deep tree also the part
+    that readers need in `xml_top`. `tree_bytes` is the size of a chunk as written, or of an unsplit
+    tree as sent. Any other file gives one row with a `reason`, which keeps its `content`.
     """
     reader = partial(_parse_file, sizes=sizes)
-    parsed = read_each(classify(files), reader, _PARSE_RESULT, [_is_gzipped(), F.col("interface")])
+    parsed = read_into_rows(classify(files), reader, _RECORD_OR_REASON, [_is_gzipped(), F.col("interface")])
     failure = F.when(F.col("interface") == UNKNOWN, UNKNOWN_FILETYPE).otherwise(PARSING_ERROR)
     return parsed.withColumn("status", F.when(F.col("reason").isNull(), PARSED).otherwise(failure))
 
@@ -73,38 +66,34 @@ def _is_gzipped() -> Column:
     return F.col("path").contains(".gz")
 
 
-def _parse_file(content: bytes, gzipped: bool, name: str | None, sizes: RecordSizes | None) -> dict:
+def _parse_file(content: bytes, gzipped: bool, name: str | None, sizes: RecordSizes | None) -> Iterable[dict]:
     if name not in INTERFACES:
         reason = "the folder names no interface" if name else "the path has fewer than six segments"
-        return {"reason": reason, "content": content}
-    interface = INTERFACES[name]
+        return [{"reason": reason, "content": content}]
     try:
-        tree = parse_tree(decode(content, gzipped)[0], LIST_KEYS)
-        as_sent = to_json(tree)
-        tree_bytes = len(as_sent.encode())
-        for default in interface.defaults:
-            with_default(tree, default.parent.split("."), default.branch.split("."), default.value)
-        if sizes and tree_bytes >= sizes.limit:
-            return {"tree_bytes": tree_bytes, "runs": _runs(tree, interface, sizes)}
-        return {"tree_bytes": tree_bytes, "xml_data": to_json(tree) if interface.defaults else as_sent}
+        tree, depth = parse_tree(decode(content, gzipped)[0], LIST_KEYS)
     except READ_ERRORS as error:
-        return {"reason": f"{type(error).__name__}: {error}", "content": content}
-
-
-def _runs(tree: dict, interface: Interface, sizes: RecordSizes) -> list[dict]:
-    main, side = interface.main_list.split("."), (interface.side_list or "").split(".")
-    cuts = {interface.main_list: tree} if value_at(tree, main) else {}
-    if len(to_json(value_at(tree, side)).encode()) >= sizes.target:
-        cuts = {path: replaced_at(tree, side, []) for path in cuts}
-        cuts[interface.side_list] = replaced_at(tree, main, []) if cuts else tree
-    runs = [
-        {**run, "cut_list": path}
-        for path, part in cuts.items()
-        for run in list_runs(part, [level.split(".") for level in (path, *interface.inner_lists)], sizes.limit)
-    ] or [{"head": "", "members": [to_json(tree)], "tail": "", "positions": []}]
-    if any(len(run["head"] + run["tail"]) + max(map(len, run["members"])) > MAX_PIECE_CHARACTERS for run in runs):
-        raise ValueError("a part that cannot be cut is too large for one record")
-    return runs
+        return [{"reason": f"{type(error).__name__}: {error}", "content": content}]
+    return _records(tree, depth, INTERFACES[name], sizes)
+
+
+def _records(tree: dict, depth: int, interface: Interface, sizes: RecordSizes | None) -> Iterator[dict]:
+    as_sent = to_json(tree)
+    was_split = sizes is not None and len(as_sent.encode()) >= sizes.limit
+    for default in interface.defaults:
+        with_default(tree, default.parent.split("."), default.branch.split("."), default.value)
+    levels = [path.split(".") for path in (interface.main_list, *interface.inner_lists)]
+    chunks = cut_tree(tree, levels, sizes) if was_split and value_at(tree, levels[0]) else [(tree, None)]
+    for chunk_no, (chunk, positions) in enumerate(chunks, start=1):
+        text = to_json(chunk) if was_split or interface.defaults else as_sent
+        yield {
+            "was_split": was_split,
+            "chunk_no": chunk_no,
+            "positions": positions,
+            "tree_bytes": len((text if was_split else as_sent).encode()),
+            "xml_top": to_json(top_of(chunk, _READ_LEVELS)) if depth > _READ_LEVELS else None,
+            "xml_data": text,
+        }
 
 
 def _check_file(content: bytes, gzipped: bool) -> dict:
@@ -125,7 +114,7 @@ def _decode_file(content: bytes, gzipped: bool) -> dict:
 
 def _list_leaves(content: bytes, gzipped: bool) -> dict:
     try:
-        tree = parse_tree(decode(content, gzipped)[0], LIST_KEYS)
+        tree, _ = parse_tree(decode(content, gzipped)[0], LIST_KEYS)
     except READ_ERRORS:
         return {}
     return {"json": to_json(tree), "leaves": list(leaves(tree))}
@@ -133,7 +122,11 @@ def _list_leaves(content: bytes, gzipped: bool) -> dict:
 
 def decode_files(files: DataFrame) -> DataFrame:
     """Each file's `text` and the `encoding` that read it; both are null if it cannot be unzipped."""
-    return read_each(files, _decode_file, "encoding string, text string", [_is_gzipped()])
+    as_utf8 = F.col("content").cast("string")
+    is_plain = ~_is_gzipped() & F.is_valid_utf8(as_utf8)
+    decoded = {"encoding": F.lit("utf-8"), "text": F.regexp_replace(as_utf8, f"^{BYTE_ORDER_MARK}", "")}
+    others = read_each(files.where(~is_plain), _decode_file, "encoding string, text string", [_is_gzipped()])
+    return files.where(is_plain).withColumns(decoded).drop("content").unionByName(others)
 
 
 def json_trees(files: DataFrame) -> DataFrame:
@@ -158,9 +151,3 @@ def xml_tree_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON tree of every parsed file, leaf by leaf."""
     trees = json_trees(files_of(landed_xml(spark, data_dir), *INTERFACES))
     return trees.select("path", F.inline("leaves"))
-
-
-def xml_unusable_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed files that the conversion sets aside, each with the reason to pass on to its site."""
-    files = parse_files(landed_xml(spark, data_dir)).where(F.col("status") != PARSED)
-    return files.select("path", *SITE, "parsing_day", "interface", "status", "reason")

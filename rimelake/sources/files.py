@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from urllib.parse import urlparse
 
 import pyarrow as pa
@@ -19,8 +19,8 @@ from rimelake.sources.tables import ANY_FILE_AGE
 # Readers travel inside the tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(rimelake)
 
-# Results go back to the JVM after this much input, which bounds a Python worker's memory.
-_FLUSH_BYTES = 2 * 1024 * 1024
+# Results go back to the JVM after this much input and output, which bounds a Python worker's memory.
+_FLUSH_BYTES = 4 * 1024 * 1024
 
 _SCHEME_AND_HOST = "^[^/]*(//[^/]*)?+"
 
@@ -65,25 +65,40 @@ def _as_landed(files: DataFrame, root: str) -> DataFrame:
 def read_each(
     files: DataFrame, reader: Callable[..., dict], result_schema: str, arguments: Sequence[Column] = ()
 ) -> DataFrame:
-    """Replace each file's `content` by the fields that `reader(content, *arguments)` returns.
+    """Replace each file's `content` by the fields that `reader(content, *arguments)` returns."""
+    return read_into_rows(files, lambda *values: [reader(*values)], result_schema, arguments)
 
-    This is the library's only way into Python, for formats that Spark cannot open itself.
+
+def read_into_rows(
+    files: DataFrame, reader: Callable[..., Iterable[dict]], result_schema: str, arguments: Sequence[Column] = ()
+) -> DataFrame:
+    """Like `read_each` for a reader that yields any number of rows, which are passed on as they come.
+
+    This is the warehouse jobs' only way into Python, for formats that Spark cannot open itself.
     """
     kept = files.drop("content").schema
     results = StructType.fromDDL(result_schema)
     result_type, width = to_arrow_type(results), len(kept)
     names = [*kept.names, *results.names]
 
+    def joined(batch: pa.RecordBatch, origins: list[int], read: list[dict]) -> pa.RecordBatch:
+        carried = [column.take(origins) for column in batch.columns[:width]]
+        return pa.RecordBatch.from_arrays(carried + pa.array(read, result_type).flatten(), names)
+
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            read, waiting_bytes = [], 0
-            for end, values in enumerate(zip(*(column.to_pylist() for column in batch.columns[width:])), 1):
-                read.append(reader(*values))
+            origins, read, waiting_bytes = [], [], 0
+            for origin, values in enumerate(zip(*(column.to_pylist() for column in batch.columns[width:]))):
                 waiting_bytes += len(values[0])
-                if waiting_bytes >= _FLUSH_BYTES or end == batch.num_rows:
-                    carried = batch.slice(end - len(read), len(read)).columns[:width]
-                    yield pa.RecordBatch.from_arrays(carried + pa.array(read, result_type).flatten(), names)
-                    read, waiting_bytes = [], 0
+                for row in reader(*values):
+                    origins.append(origin)
+                    read.append(row)
+                    waiting_bytes += sum(len(value) for value in row.values() if isinstance(value, str))
+                    if waiting_bytes >= _FLUSH_BYTES:
+                        yield joined(batch, origins, read)
+                        origins, read, waiting_bytes = [], [], 0
+            if read:
+                yield joined(batch, origins, read)
 
     passed = [argument.alias(f"_argument_{place}") for place, argument in enumerate(arguments)]
     return files.select(*kept.names, "content", *passed).mapInArrow(read_batches, StructType([*kept, *results]))

@@ -36,6 +36,12 @@ class FileSystem:
         matches = self._fs.globStatus(self._path(pattern))
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def change_suffix(self, pattern: str, old: str, new: str) -> None:
+        """Rename the files that match `pattern`, replacing the last `old` in each name."""
+        for path in self.glob(pattern):
+            if not self._fs.rename(self._path(path), self._path(new.join(path.rsplit(old, 1)))):
+                raise OSError(f"Could not rename {path}.")
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:

@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from rimelake.session import scratch_dir, tune_for_single_machine
 from rimelake.sources.filesystem import FileSystem
+from rimelake.sources.json_lines import LINE, from_lines, to_lines
 
 WRITE_ID = "write_id"
 
@@ -38,7 +39,12 @@ class ConcurrentChange(RuntimeError):
 
 @dataclass(frozen=True)
 class Table:
-    """Name, columns (as DDL, partition columns included) and file layout of a stored table."""
+    """Name, columns (as DDL, partition columns included) and file layout of a stored table.
+
+    The manifest lists the folders of `partition_by`. `subfolders` divide those further and are not
+    listed, so there may be any number of them. In a JSON table, the column `nested` holds JSON text
+    that stands in the files as a nested value.
+    """
 
     name: str
     schema: str
@@ -46,6 +52,12 @@ class Table:
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
     is_loaded_by_folder: bool = False
+    subfolders: tuple[str, ...] = ()
+    nested: str | None = None
+
+    @property
+    def folder_columns(self) -> tuple[str, ...]:
+        return self.partition_by + self.subfolders
 
 
 def partition_of(folder: str) -> dict[str, str]:
@@ -147,8 +159,11 @@ class Snapshot:
         paths = [f"{base}/{folder}" for folder in (self.folders(table) if folders is None else folders)]
         if not paths:
             return self.spark.createDataFrame([], table.schema).limit(0)
-        reader = self.spark.read.schema(table.schema).options(basePath=base, **table.options)
-        return reader.load(paths, format=table.format).drop(WRITE_ID).to(StructType.fromDDL(table.schema))
+        reader, schema = self.spark.read.options(basePath=base, **table.options), StructType.fromDDL(table.schema)
+        if not table.nested:
+            return reader.load(paths, table.format, schema).drop(WRITE_ID).to(schema)
+        line_schema = StructType([schema[name] for name in table.folder_columns]).add(LINE, "string")
+        return from_lines(reader.load(paths, "text", line_schema), schema, table.nested, table.options).to(schema)
 
     def _get(self, key: str, default: Any) -> Any:
         return self._entries.get(key, default)
@@ -171,8 +186,13 @@ class Transaction(Snapshot):
         base, write = f"{self.store.root}/{table.name}", _new_write()
         rows = rows.to(StructType.fromDDL(table.schema))
         if table.partition_by and rebalance:
-            rows = rows.hint("rebalance", *table.partition_by)
-        rows.write.partitionBy(*table.partition_by).options(**table.options).save(f"{base}/{write}", table.format)
+            rows = rows.hint("rebalance", *table.folder_columns)
+        if table.nested:
+            rows = to_lines(rows, table.nested, table.folder_columns)
+        writer = rows.write.partitionBy(*table.folder_columns).options(**table.options)
+        writer.save(f"{base}/{write}", "text" if table.nested else table.format)
+        if table.nested:
+            self.store.files.change_suffix(f"{base}/{write}/{'*/' * len(table.folder_columns)}part-*", ".txt", ".json")
         paths = self.store.files.glob(_leaf_pattern(f"{base}/{write}", table))
         return self._add(table, [path.removeprefix(f"{base}/") for path in paths])
 

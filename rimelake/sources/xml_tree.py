@@ -10,40 +10,41 @@ import gzip
 import json
 import zlib
 from collections.abc import Container, Iterator, Sequence
+from itertools import repeat
 from typing import Any
 from xml.etree.ElementTree import Element, TreeBuilder
 from xml.parsers import expat
 
 TEXT_KEY = "#text"
 NAME_PREFIX = "urn:wms:"
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 UNZIP_ERRORS = (OSError, EOFError, zlib.error)
 READ_ERRORS = (*UNZIP_ERRORS, expat.ExpatError, ValueError)
 
-# Spark's JSON parser follows 1,000 levels, and a listed element takes two.
-MAX_DEPTH = 450
-
 
 def decode(content: bytes, gzipped: bool) -> tuple[str, str]:
     """The text of a file, less its byte order mark, and the first encoding that could read it."""
     data = gzip.decompress(content) if gzipped else content
     for encoding in ("utf-8", "windows-1252"):
         try:
-            return data.decode(encoding).removeprefix(_BYTE_ORDER_MARK), encoding
+            return data.decode(encoding).removeprefix(BYTE_ORDER_MARK), encoding
         except UnicodeDecodeError:
             continue
     return data.decode("latin1"), "latin1"
 
 
 def check_well_formed(text: str) -> None:
+    """Raise exactly if `parse_tree` would. Building the tree of a well-formed text cannot fail."""
     expat.ParserCreate().Parse(text, True)
 
 
-def parse_tree(text: str, list_keys: Container[str]) -> dict[str, Any]:
-    """Elements and attributes under lower-case keys, with trimmed text; empty and nil are None.
+def parse_tree(text: str, list_keys: Container[str]) -> tuple[dict[str, Any], int]:
+    """Elements and attributes under lower-case keys, with trimmed text; and how deep they nest.
 
-    Repeated siblings form a list, and so does even a single one under one of `list_keys`.
+    Empty and nil elements are None, unless they have other attributes. Repeated siblings form a
+    list, and so does even a single one under one of `list_keys`. The tree is built a level at a
+    time from the bottom, so it may be of any depth.
     """
     builder, parser = TreeBuilder(), expat.ParserCreate()
     parser.buffer_text = True
@@ -51,20 +52,21 @@ def parse_tree(text: str, list_keys: Container[str]) -> dict[str, Any]:
     parser.CharacterDataHandler = builder.data
     parser.Parse(text, True)
     keys = {name: name.lower().replace(NAME_PREFIX, "") for name in parser.intern}
+    branches: dict[Element, Any] = {}
 
-    def convert(element: Element, depth: int) -> Any:
-        if depth > MAX_DEPTH:
-            raise ValueError(f"elements are nested more than {MAX_DEPTH} deep")
-        node, own_text = {}, element.text or ""
+    def convert(element: Element) -> Any:
+        node, own_text, is_nil = {}, element.text or "", False
         for name, value in element.items():
             key, value = keys[name], value.strip() or None
-            if key == "xsi:nil" and value in ("true", "1"):
-                return None
-            if key != "xsi:nil" and key.partition(":")[0] != "xmlns":
+            if key == "xsi:nil":
+                is_nil = value in ("true", "1")
+            elif key.partition(":")[0] != "xmlns":
                 node[key] = [value] if key in list_keys else value
+        if is_nil:
+            return node or None
         for child in element:
             key = keys[child.tag]
-            value = convert(child, depth + 1) if len(child) or child.keys() else (child.text or "").strip() or None
+            value = branches.pop(child) if child in branches else (child.text or "").strip() or None
             if key not in node:
                 node[key] = [value] if key in list_keys else value
             elif isinstance(node[key], list):
@@ -79,23 +81,67 @@ def parse_tree(text: str, list_keys: Container[str]) -> dict[str, Any]:
 
     document = Element("")
     document.append(builder.close())
-    return convert(document, 0)
+    levels = [[document]]
+    while below := [child for element in levels[-1] for child in element if len(child) or child.keys()]:
+        levels.append(below)
+    for level in reversed(levels):
+        for element in level:
+            branches[element] = convert(element)
+    return branches[document], len(levels)
 
 
 def to_json(node: Any) -> str:
-    return json.dumps(node, ensure_ascii=False, separators=(",", ":"), check_circular=False)
+    """Compact JSON. A tree that is too deep for the standard encoder gives the same text, only more slowly."""
+    try:
+        return json.dumps(node, ensure_ascii=False, separators=(",", ":"), check_circular=False)
+    except RecursionError:
+        return "".join(_json_pieces(node))
+
+
+def _json_pieces(tree: Any) -> Iterator[str]:
+    unfinished = [(enumerate([(None, tree)]), "")]
+    while unfinished:
+        for place, (key, node) in unfinished[-1][0]:
+            yield "," * bool(place) + ("" if key is None else f"{to_json(key)}:")
+            if isinstance(node, (dict, list)):
+                members, brackets = (node.items(), "{}") if isinstance(node, dict) else (zip(repeat(None), node), "[]")
+                yield brackets[0]
+                unfinished.append((enumerate(members), brackets[1]))
+                break
+            yield to_json(node)
+        else:
+            yield unfinished.pop()[1]
+
+
+def json_bytes(node: Any) -> int:
+    return len(to_json(node).encode())
 
 
-def leaves(node: Any, path: str = "") -> Iterator[tuple[str, str]]:
+def leaves(tree: dict) -> Iterator[tuple[str, str]]:
     """Every text of a tree with its path, as in `snapshot.inventory_list.inventory[0].units`."""
-    if isinstance(node, str):
-        yield path, node
-    elif isinstance(node, dict):
-        for key, value in node.items():
-            yield from leaves(value, f"{path}.{key}" if path else key)
-    elif node:
-        for place, member in enumerate(node):
-            yield from leaves(member, f"{path}[{place}]")
+    steps, unfinished = [""], [iter(tree.items())]
+    while unfinished:
+        for step, node in unfinished[-1]:
+            if isinstance(node, str):
+                yield "".join(steps) + step, node
+            elif node:
+                steps.append(step)
+                if isinstance(node, dict):
+                    unfinished.append((f".{key}", value) for key, value in node.items())
+                else:
+                    unfinished.append((f"[{place}]", member) for place, member in enumerate(node))
+                break
+        else:
+            del steps[-1], unfinished[-1]
+
+
+def top_of(node: Any, levels: int) -> Any:
+    """A copy of the first `levels` of a tree. The branches below them are None."""
+    if isinstance(node, list):
+        return [top_of(member, levels) for member in node]
+    if isinstance(node, dict):
+        return {key: top_of(value, levels - 1) for key, value in node.items()} if levels else None
+    return node
 
 
 def with_default(node: Any, parent: Sequence[str], branch: Sequence[str], default_json: str) -> Any:
@@ -123,29 +169,3 @@ def value_at(node: Any, path: Sequence[str]) -> Any:
 def replaced_at(node: dict, path: Sequence[str], value: Any) -> dict:
     """A copy of `node` with `value` at an existing `path`."""
     return {**node, path[0]: replaced_at(node[path[0]], path[1:], value) if len(path) > 1 else value}
-
-
-def list_runs(
-    node: dict, levels: Sequence[Sequence[str]], limit: int, head: str = "", tail: str = "", places: tuple = ()
-) -> list[dict]:
-    """The members of the list at `levels[0]` as JSON, in runs that share the JSON around them.
-
-    `head`, some members joined by commas, and `tail` make a whole tree again. A member that alone
-    would reach `limit` bytes is opened along the next level, and gives runs of its own.
-    """
-    hole = "\0"
-    before, after = to_json(replaced_at(node, levels[0], [hole])).split(to_json(hole))
-    head, tail = head + before, after + tail
-    room = limit - len((head + tail).encode())
-    runs, current = [], None
-    for place, member in enumerate(value_at(node, levels[0]), start=1):
-        text = to_json(member)
-        if len(levels) > 1 and len(text.encode()) >= room and value_at(member, levels[1]):
-            runs += list_runs(member, levels[1:], limit, head, tail, (*places, place))
-            current = None
-        elif current is None:
-            current = [text]
-            runs.append({"head": head, "members": current, "tail": tail, "positions": [*places, place]})
-        else:
-            current.append(text)
-    return runs

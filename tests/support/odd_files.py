@@ -129,6 +129,7 @@ def _other_odd_feeds() -> list[dict]:
         "iteminfo_list",
         element("iteminfo", '<gross_weight UOM="KG">2.50</gross_weight>', customer_id="C1", item_id="I1"),
         element("iteminfo", '<gross_weight uom="LB"/>'),
+        element("iteminfo", '<gross_weight xsi:nil="true" uom="KG">9</gross_weight>'),
         element("iteminfo", gross_weight=7),
     )
     customers = [

@@ -36,8 +36,8 @@ def _elements(text: str | None) -> ElementTree.Element | None:
         return None
     for node in root.iter():
         node.tag, node.attrib = node.tag.lower(), {name.lower(): value for name, value in node.items()}
-        if node.get("nil") == "true":
-            node.clear()
+        if node.attrib.pop("nil", None) == "true":
+            node.text, node[:] = None, []
     holder = ElementTree.Element("holder")
     holder.append(root)
     return holder

@@ -6,11 +6,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from rimelake.operators.chunking import pack_runs
+from rimelake.operators.chunking import RecordSizes, cut_tree
 from rimelake.operators.joins import Lookup, rows_at_max, salted_join
 from rimelake.operators.merge import upsert
 from rimelake.operators.ranking import near_either_end, number_rows, rank_rows, top_rows
-from tests.support.plain_values import groups
 from tests.support.tables import assert_same_rows, rows_of, values_of
 
 
@@ -101,21 +100,15 @@ def test_upsert_sets_only_what_a_change_offers(spark):
     ]
 
 
-def test_chunks_keep_order_and_respect_their_sizes(many_partitions):
-    chance, target, limit = random.Random(3), 500, 1024
-    mixes = [[5], [1, 40, 300], [3, 520, 700], [2, 990, 3000]]
-    lists = {n: ["é" * (chance.choice(mixes[n % 4]) // 2) for _ in range(chance.randint(200, 400))] for n in range(24)}
-    runs = many_partitions.createDataFrame(
-        [(n, 0, '{"list":[', [f'"{member}"' for member in members], "]}") for n, members in lists.items()],
-        "file int, run_no int, head string, members array<string>, tail string",
-    )
-    files = groups(rows_of(pack_runs(runs, "file", target, limit).orderBy("chunk_no")), "file")
-    assert len(files) == len(lists)
-    for key, chunks in files:
-        parts = [json.loads(chunk["chunk"])["list"] for chunk in chunks]
-        sizes = [len(chunk["chunk"].encode()) for chunk in chunks]
-        assert sum(parts, []) == lists[key["file"]]
-        assert [chunk["chunk_no"] for chunk in chunks] == list(range(1, len(chunks) + 1))
-        assert [chunk["skipped"] for chunk in chunks] == [0, *accumulate(map(len, parts[:-1]))]
-        assert all(size < limit or len(part) == 1 for size, part in zip(sizes, parts))
-        assert sum(sizes) / len(sizes) >= target / 2
+@pytest.mark.parametrize("mix", [[5], [1, 40, 300], [3, 520, 700], [2, 990, 3000]])
+@pytest.mark.parametrize("note", ["", "n" * 700, "n" * 2000], ids=len)
+def test_chunks_keep_order_and_respect_their_sizes(mix, note):
+    chance, limits = random.Random(3), RecordSizes(limit=1024, target=500)
+    members = ["é" * (chance.choice(mix) // 2) for _ in range(300)]
+    chunks, positions = zip(*cut_tree({"note": note, "list": members}, [["list"]], limits))
+    parts = [chunk["list"] for chunk in chunks]
+    sizes = [len(json.dumps(chunk, ensure_ascii=False, separators=(",", ":")).encode()) for chunk in chunks]
+    assert sum(parts, []) == members and {chunk["note"] for chunk in chunks} == {note}
+    assert [first for (first,) in positions] == list(accumulate(map(len, parts[:-1]), initial=1))
+    assert all(size < limits.limit or len(part) == 1 for size, part in zip(sizes, parts))
+    assert sum(sizes) / len(sizes) >= limits.target / 2

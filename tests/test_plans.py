@@ -14,7 +14,7 @@ from rimelake.plans.programs.events import accepted, check_events
 from rimelake.plans.scope import Scope
 from rimelake.plans.uploads.flash import clean_records, flash_reports, open_reports
 from rimelake.plans.wms.backlog import next_batch
-from rimelake.plans.wms.conversion import whole_records
+from rimelake.plans.wms.conversion import records_of
 from rimelake.plans.wms.documents import detail_rows
 from rimelake.plans.wms.parsing import parse_files
 from rimelake.sources.tables import Inputs
@@ -63,7 +63,7 @@ def test_choosing_files_reads_no_content(inputs):
 
 
 def test_documents_are_parsed_once_and_flattened_without_a_shuffle(inputs, plan_of):
-    plan = plan_of(detail_rows(whole_records(parse_files(inputs.table("xml_files")))))
+    plan = plan_of(detail_rows(records_of(parse_files(inputs.table("xml_files")))))
     assert (operators(plan, "MapInArrow"), plan.count("from_json("), operators(plan, "Exchange")) == (1, 1, 0)
 
 

@@ -8,6 +8,7 @@ from decimal import Decimal
 
 import pytest
 
+from rimelake.operators.chunking import RecordSizes
 from rimelake.plans.housekeeping import tidy_store
 from rimelake.plans.job_log import JOB_LOG
 from rimelake.plans.kpi.occupancy import pallet_occupancy
@@ -15,7 +16,7 @@ from rimelake.plans.parallel import StepsFailed
 from rimelake.plans.wms import documents as document_jobs
 from rimelake.plans.wms import flatten, staging
 from rimelake.plans.wms.backlog import convert_next_batch
-from rimelake.plans.wms.completeness import COMPLETENESS_REPORT
+from rimelake.plans.wms.completeness import COMPLETENESS_REPORT, interface_completeness_report
 from rimelake.plans.wms.consolidation import inventory_consolidation, kpi_from_landed_files
 from rimelake.plans.wms.conversion import (
     HANDLED_FILES,
@@ -23,11 +24,12 @@ from rimelake.plans.wms.conversion import (
     convert_files,
     xml_bronze_to_silver,
     xml_oversize_split,
+    xml_unusable_files,
 )
 from rimelake.plans.wms.daily import run_daily_load
 from rimelake.plans.wms.docks import kpi_dock_appointments
 from rimelake.plans.wms.interfaces import INTERFACES
-from rimelake.plans.wms.parsing import RecordSizes, xml_unusable_files
+from rimelake.plans.wms.parsing import xml_tree_to_json
 from rimelake.sources.files import read_folder
 from rimelake.sources.schemas import LANDED_FILES, SITE
 from rimelake.sources.store import Store
@@ -119,8 +121,7 @@ def test_chunks_flatten_to_the_same_rows_as_whole_files(tiny_chunks, odd_dir, in
 def test_records_are_gzip_json_in_dated_folders_and_a_rerun_adds_only_new_files(store, tmp_path):
     first = [xml_file("DOCUMENTS", "a.b.xml", documents(document(7, ""))), xml_file("SNAPSHOT", "bad.xml", "<a>")]
     convert(store, *first)
-    too_deep = xml_file("SNAPSHOT", "deep.xml", "<a>" * 999 + "</a>" * 999)
-    convert(store, *first, xml_file("YARD", "new.xml", "<a/>"), too_deep)
+    convert(store, *first, xml_file("YARD", "new.xml", "<a/>"))
 
     (written,) = tmp_path.glob("store/silver/*/*/*/*/*/part-*")
     assert written.match("interface=DOCUMENT/year=2023/month=11/day=06/*.json.gz")
@@ -128,16 +129,88 @@ def test_records_are_gzip_json_in_dated_folders_and_a_rerun_adds_only_new_files(
     envelope = ["source_system_code", "facility_id", "filename", "filename_chunk", "parsing_date", "process_status"]
     assert [record[name] for name in envelope] == ["PWR", "F1", "a", None, "20231106", "0"]
     (filled,) = record["xml_data"]["document_list"]["document"]
-    assert filled["document_notes"] == {"document_note": [{"#filled": True}]}
-    assert filled["document_lines"]["document_line"][0]["line_dtls"] == {"inventory": [{"#filled": True}]}
+    assert filled["document_notes"] == {"document_note": [{}]}
+    assert filled["document_lines"] == {"document_line": [{}]}
 
     handled = {row["filename"]: row for row in rows_of(store.read(HANDLED_FILES))}
     statuses = {name: row["status"] for name, row in handled.items()}
-    assert statuses == {"a": "Parsed", "bad": "Parsing_error", "deep": "Parsing_error", "new": "Unknown_filetype"}
-    assert store.read(HANDLED_FILES).count() == 4
+    assert statuses == {"a": "Parsed", "bad": "Parsing_error", "new": "Unknown_filetype"}
+    assert store.read(HANDLED_FILES).count() == 3
     assert "no element found" in handled["bad"]["reason"] and handled["bad"]["content"] == b"<a>"
 
 
+def compact_size(tree):
+    return len(json.dumps(tree, ensure_ascii=False, separators=(",", ":")).encode())
+
+
+def written_trees(folder, filename):
+    """The trees of a file's records in order, read from the silver files without Spark."""
+    lines = (line for path in folder.glob("store/silver/**/part-*") for line in gzip.open(path))
+    records = sorted((r for r in map(json.loads, lines) if r["filename"] == filename), key=lambda r: r["chunk_no"])
+    names = [record["filename_chunk"] for record in records]
+    assert names in ([None], [f"{filename}_{number}_" for number in range(1, len(records) + 1)])
+    return [record["xml_data"] for record in records], names != [None]
+
+
+def test_files_one_byte_either_side_of_the_limit(store, tmp_path):
+    def with_tree_of(size):
+        labels = ["é" * 5000] * 100
+        frame = compact_size({"snapshot": {"inventory_list": {"inventory": [{"lpn": n} for n in [*labels, ""]]}}})
+        entries = (element("inventory", lpn=label) for label in [*labels, "x" * (size - frame)])
+        return xml_file("SNAPSHOT", f"{size}.xml", element("snapshot", inventory_list="".join(entries)))
+
+    convert(store, with_tree_of(MEBIBYTE - 1), with_tree_of(MEBIBYTE))
+    (whole,), was_split = written_trees(tmp_path, str(MEBIBYTE - 1))
+    assert compact_size(whole) == MEBIBYTE - 1 and not was_split
+    chunks, was_split = written_trees(tmp_path, str(MEBIBYTE))
+    assert was_split and [round(compact_size(chunk) / 512_000, 1) for chunk in chunks] == [1, 1]
+
+
+def test_every_chunk_repeats_all_that_lies_outside_its_list_however_large(store, tmp_path):
+    adjustment = element("inventory_adjustment", element("in", stock(4000)), internal_id=5, out=stock(13_000))
+    notes = element("document_notes", element("document_note", note_text="n" * MEBIBYTE))
+    wordy = documents(document(1, line(1, stock(2)) + line(2, stock(1)), extra=notes), document(2, line(1, stock(3))))
+    convert(store, xml_file("ADJUSTMENT", "adjustment.xml", adjustment), xml_file("DOCUMENT", "wordy.xml", wordy))
+
+    trees, _ = written_trees(tmp_path, "adjustment")
+    chunks = [tree["inventory_adjustment"] for tree in trees]
+    assert len(chunks) > 1 and all(256_000 <= compact_size(tree) < MEBIBYTE for tree in trees)
+    assert all(len(chunk["out"]["inventory"]) == 13_000 and chunk["internal_id"] == "5" for chunk in chunks)
+    assert [int(entry["units"]) for chunk in chunks for entry in chunk["in"]["inventory"]] == list(range(4000))
+
+    shapes = [
+        (part["internal_id"], each["line_number"], len(each["line_dtls"]["inventory"]), compact_size(tree) < MEBIBYTE)
+        for tree in written_trees(tmp_path, "wordy")[0]
+        for part in tree["document_list"]["document"]
+        for each in part["document_lines"]["document_line"]
+    ]
+    assert shapes == [("1", "1", 1, False), ("1", "1", 1, False), ("1", "2", 1, False), ("2", "1", 3, True)]
+
+
+def test_all_jobs_agree_that_very_deep_and_very_long_files_are_parsed(spark, tmp_path):
+    def nested(depth):
+        return "<note>" * depth + "leaf" + "</note>" * depth
+
+    def deep(depth):
+        entries = stock(2) + element("inventory", nested(depth), lpn="deep")
+        return xml_file("SNAPSHOT", f"{depth}.xml", element("snapshot", nested(depth), inventory_list=entries))
+
+    note = element("appointment", appointment_notes=element("note", note_text="n" * 21_000_000))
+    long = xml_file("APPOINTMENT", "long.xml", element("appointment_list", note, "<appointment/>"))
+    write_table(tmp_path, "xml_files", [deep(999), deep(50_000), long])
+    folder = str(tmp_path)
+
+    outcomes = values_of(xml_bronze_to_silver(spark, folder), "filename", "status", "entries", "was_split")
+    assert outcomes == [("50000", "Parsed", 3, True), ("999", "Parsed", 3, False), ("long", "Parsed", 2, True)]
+    assert values_of(flatten.snapshot_inventory_rows(spark, folder), "lpn") == sorted(["0000", "0001", "deep"] * 2)
+    notes = flatten.appointment_note_rows(spark, folder).selectExpr("length(note_text) AS length")
+    assert values_of(notes, "length") == [21_000_000, None]
+    assert values_of(interface_completeness_report(spark, folder), "n_files") == [3]
+    assert xml_unusable_files(spark, folder).isEmpty()
+    paths = values_of(xml_tree_to_json(spark, folder).where("value = 'leaf'"), "json_path")
+    assert len(paths) == 4 and "snapshot" + ".note[0]" * 50_000 in paths
+
+
 def test_a_landing_folder_drains_oldest_first_in_bounded_batches(spark, store, tmp_path):
     newest_first = [("ITEMINFO", "new é+%20"), ("SNAPSHOT", "s2"), ("SNAPSHOT", "s1"), ("VENDOR", "old")]
     for age, (folder, name) in enumerate(newest_first):
