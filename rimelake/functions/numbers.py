@@ -8,13 +8,20 @@ from pyspark.sql import functions as F
 from rimelake.sources.schemas import QUANTITY, TOTAL
 
 # A plain cast would also accept 'NaN', 'Infinity', '1d' and hexadecimal floats.
-_DECIMAL_NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d{1,2})?\s*\z"
+_MANTISSA = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)"
+_DECIMAL_NUMBER = _MANTISSA + r"([eE][+-]?\d{1,2})?\s*\z"
+_WITH_LONG_EXPONENT = _MANTISSA + r"[eE][+-]?\d+\s*\z"
 _WHOLE_NUMBER = r"^\s*[+-]?\d+\s*\z"
 
 
 def parse_number(text: Column, data_type: str = QUANTITY) -> Column:
-    """A decimal number that fits `data_type`, else null."""
-    return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast(data_type))
+    """A decimal number that fits `data_type`, else null.
+
+    One with a long exponent goes by way of a double, as rounding 1e-999999999 exactly takes hours.
+    """
+    as_double = text.try_cast("double")
+    is_finite = text.rlike(_WITH_LONG_EXPONENT) & (F.abs(as_double) < float("inf"))
+    return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast(data_type)).when(is_finite, as_double.try_cast(data_type))
 
 
 def parse_integer(text: Column) -> Column:

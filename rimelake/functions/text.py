@@ -48,3 +48,9 @@ def words(line: Column) -> Column:
 def non_empty_lines(text: Column) -> Column:
     """The lines of a text that hold anything, whether they end in LF, CR or both."""
     return F.array_remove(F.split(F.replace(text, F.lit("\r"), F.lit("\n")), "\n"), "")
+
+
+def folder_name(text: Column) -> Column:
+    """A name that any file system takes and that no other text gets. Awkward text is shown in part, with its digest."""
+    shown = F.left(F.regexp_replace(text, r"[^\w-]+", "_"), F.lit(32))
+    return F.when(text.rlike(r"^[A-Za-z0-9][\w-]{0,99}\z"), text).otherwise(F.concat_ws(".", shown, F.sha2(text, 256)))

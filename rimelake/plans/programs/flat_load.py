@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,16 +12,10 @@ from rimelake.operators.nesting import flatten_objects
 from rimelake.plans.job_log import logged_job
 from rimelake.plans.programs.events import open_events, program_events
 from rimelake.plans.progress import not_yet_in
-from rimelake.sources.store import Snapshot, Store, Table
+from rimelake.sources.store import WRITE_ID, Snapshot, Store, Table
 
 MAX_TEXT_LENGTH = 256
 
-# The table gets a column for the most common names, up to this many. Values under any other name,
-# or under one that is unfit for a column, are kept in the map `other_values`.
-MAX_COLUMNS = 1000
-OTHER_VALUES = "other_values"
-_COLUMN_NAME = rf"^(?!(message_id|write_id|{OTHER_VALUES})\z)[a-z0-9][a-z0-9_.]{{0,199}}\z"
-
 LOADED, SKIPPED = "loaded", "skipped"
 SEEN_BODIES = Table("program_flat_bodies", "message_id bigint, outcome string")
 _NAME, _COLUMNS_MARK = "program_flat", "columns/program_flat"
@@ -27,14 +23,11 @@ _NAME, _COLUMNS_MARK = "program_flat", "columns/program_flat"
 
 def flat_table(snapshot: Snapshot) -> Table:
     """The wide table with all columns found so far. Files from before a column was found read it as null."""
-    found = "".join(f", `{name}` string" for name in snapshot.mark(_COLUMNS_MARK, []))
-    schema = f"message_id bigint, {OTHER_VALUES} map<string,string>{found}"
-    return Table(_NAME, schema, options={"maxRecordsPerFile": "10000"})
+    found = "".join(f", {_quoted(column)} string" for column in snapshot.mark(_COLUMNS_MARK, {}).values())
+    return Table(_NAME, f"message_id bigint{found}", options={"maxRecordsPerFile": "10000"})
 
 
-def load_flat_events(
-    store: Store, events: DataFrame, max_columns: int = MAX_COLUMNS, run_id: str | None = None
-) -> None:
+def load_flat_events(store: Store, events: DataFrame, run_id: str | None = None) -> None:
     """Append a row for each body not seen before that is a JSON object with at least one key."""
     with logged_job(store, "PROGRAM_FLAT_LOAD", run_id) as job:
         transaction = job.transaction
@@ -44,30 +37,41 @@ def load_flat_events(
         job.record_outcomes(SEEN_BODIES, bodies, "outcome", [LOADED, SKIPPED])
         loaded = bodies.where(F.col("outcome") == LOADED)
 
-        known = transaction.mark(_COLUMNS_MARK, [])
-        names = known + _new_columns(loaded, known, max_columns - len(known))
-        transaction.set_mark(_COLUMNS_MARK, names)
-        transaction.append(flat_table(transaction), _wide_rows(loaded, names))
+        names = loaded.select(F.explode(F.map_keys("document"))).distinct().collect()
+        columns = _with_columns_for(transaction.mark(_COLUMNS_MARK, {}), [name for (name,) in names])
+        transaction.set_mark(_COLUMNS_MARK, columns)
+        transaction.append(flat_table(transaction), _wide_rows(loaded, columns))
 
 
-def _wide_rows(bodies: DataFrame, names: list[str]) -> DataFrame:
-    texts = F.transform_values("document", lambda _, node: F.substring(json_text.as_text(node), 1, MAX_TEXT_LENGTH))
-    others = F.map_filter("texts", lambda name, _: ~name.isin(names))
-    rows = bodies.withColumn("texts", texts).withColumn(OTHER_VALUES, others)
-    return rows.selectExpr("message_id", OTHER_VALUES, *(f"texts['{name}'] AS `{name}`" for name in names))
+def _with_columns_for(columns: Mapping[str, str], names: Iterable[str]) -> dict[str, str]:
+    """Give each new name the column of that name, with underscores in front if Spark would confuse it with another."""
+    columns = dict(columns)
+    taken = {column.upper() for column in ("", "message_id", WRITE_ID, *columns.values())}
+    for name in sorted(set(names) - set(columns)):
+        column = name
+        while column.upper() in taken:
+            column = f"_{column}"
+        columns[name] = column
+        taken.add(column.upper())
+    return columns
 
 
-def _new_columns(bodies: DataFrame, known: list[str], room: int) -> list[str]:
-    names = bodies.select(F.explode(F.map_keys("document")).alias("name")).groupBy("name").count()
-    fit = names.where(F.col("name").rlike(_COLUMN_NAME) & ~F.col("name").isin(known))
-    return sorted(row.name for row in fit.orderBy(F.desc("count"), "name").limit(max(room, 0)).collect())
+def _quoted(column: str) -> str:
+    return "`" + column.replace("`", "``") + "`"
+
+
+def _wide_rows(bodies: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    texts = F.transform_values("document", lambda _, node: F.substring(json_text.as_text(node), 1, MAX_TEXT_LENGTH))
+    cells = (F.col("texts")[name].alias(column) for name, column in columns.items())
+    return bodies.withColumn("texts", texts).select("message_id", *cells)
 
 
 def flat_cells(store: Store) -> DataFrame:
     """The wide table cell by cell: one row per message and column that has a value."""
     snapshot = store.snapshot()
-    pairs = ", ".join(f"'{name}', `{name}`" for name in snapshot.mark(_COLUMNS_MARK, []))
-    cells = F.explode(F.map_concat(F.expr(f"map({pairs})"), OTHER_VALUES)).alias("column_name", "value")
+    columns = snapshot.mark(_COLUMNS_MARK, {})
+    row = F.map_from_arrays(F.array(*map(F.lit, columns)), F.array(*map(_quoted, columns.values())))
+    cells = F.explode(row.cast("map<string,string>")).alias("column_name", "value")
     return snapshot.read(flat_table(snapshot)).select("message_id", cells).where(F.col("value").isNotNull())
 
 

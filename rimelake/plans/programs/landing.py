@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rimelake.functions import json_text
 from rimelake.functions.dates import day_folders, digits
+from rimelake.functions.text import folder_name
 from rimelake.plans.job_log import Job
 from rimelake.plans.programs.events import open_events, set_aside, without_sound_bodies
 from rimelake.plans.progress import DAY_FOLDERS
@@ -17,14 +18,16 @@ from rimelake.sources.store import Table
 # What stands in for a value that an event does not carry.
 UNKNOWN_FACILITY, UNKNOWN_EVENT, NOT_AVAILABLE = "unknown_FacilityID", "unknown_event_id", "N/A"
 
-# The payload is kept as JSON text, so that its numbers stay exactly as they were written.
+# The payload is an object in the files, with its numbers exactly as they were sent.
 LANDED_PAYLOADS = Table(
     "program_landing",
     f"""message_id bigint, event_id string, facility_id string, landing_day date, landing_key string,
     payload string, {typed([*DAY_FOLDERS, "facility"], "string")}""",
-    partition_by=(*DAY_FOLDERS, "facility"),
+    partition_by=DAY_FOLDERS,
     format="json",
     is_loaded_by_folder=True,
+    subfolders=("facility",),
+    nested="payload",
 )
 
 # The payload key behind each field of a forwarded message.
@@ -39,8 +42,6 @@ FORWARDED_MESSAGES = Table(
     options={"ignoreNullFields": "false"},
 )
 
-_MAX_FOLDER_NAME = 48
-
 
 def _payload() -> Column:
     return F.coalesce("payload", F.lit(json_text.EMPTY_OBJECT_NODE))
@@ -66,8 +67,7 @@ def land_events(job: Job, events: DataFrame) -> None:
             }
         )
         key_parts = [*DAY_FOLDERS, "facility_id", "facility_id", digits(F.col("received_at"))]
-        # A facility id is free text, which a file system may refuse as a name.
-        folder = F.substring(F.regexp_replace("facility_id", r"[^\w-]", "_"), 1, _MAX_FOLDER_NAME)
+        folder = folder_name(F.col("facility_id"))
         placed = {"landing_key": F.format_string("%s/%s/%s/%s/%s_%s.json", *key_parts), "facility": folder}
         job.transaction.append(LANDED_PAYLOADS, rows.withColumns(placed))
 

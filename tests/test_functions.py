@@ -76,3 +76,9 @@ def test_very_long_values_are_read_whole(spark):
     assert evaluate(spark, lambda value: json_text.as_text(json_text.json_node(value)), [json.dumps(text)]) == [text]
     assert evaluate(spark, json_text.json_node, [json.dumps([text])[:-2]]) == [None]
     assert evaluate(spark, split_fields, ['x,"' + text.replace('"', '""') + '"']) == [["x", text]]
+
+
+def test_an_exponent_may_have_any_length(spark):
+    texts = spark.createDataFrame([("1e100",), ("1e-999999999",), ("25e-001",), ("1e999",)], "text string")
+    parsed = texts.select(parse_number(texts.text, "double"), parse_number(texts.text)).collect()
+    assert list(map(tuple, parsed)) == [(1e100, None), (0, 0), (2.5, 2.5), (None, None)]

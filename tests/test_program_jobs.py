@@ -1,11 +1,12 @@
 """How the batch jobs on program events treat the store."""
 
+import json
 from datetime import timedelta
 
 from rimelake.plans.job_log import JOB_LOG, logged_job
 from rimelake.plans.programs.events import QUARANTINE, quarantine_events
 from rimelake.plans.programs.flat_load import flat_cells, flat_table, load_flat_events
-from rimelake.plans.programs.landing import land_events
+from rimelake.plans.programs.landing import LANDED_PAYLOADS, land_events
 from rimelake.plans.programs.staging import PROGRAM_STAGING, load_program_staging
 from rimelake.sources.schemas import INPUT_SCHEMAS
 from tests.support.odd_files import NOON, body, events
@@ -21,7 +22,7 @@ def test_landed_payloads_load_once_and_invalid_lines_are_set_aside(spark, store,
         land_events(job, messages(spark, body("P1"), body("P2")))
     (folder,) = tmp_path.glob("store/program_landing/*/year=2023/month=11/day=06/facility=F1")
     # Made-up damage: a line that is cut off, and one whose payload is.
-    (folder / "damaged.json").write_text('{"message_id": \n{"message_id": 8, "payload": "{"}\n')
+    (folder / "damaged.json").write_text('{"message_id": \n{"message_id":8,"payload":{}\n')
 
     assert load_program_staging(store, [NOON.date() + timedelta(1)]) == 0
     assert load_program_staging(store, [NOON.date()]) == 2
@@ -39,13 +40,28 @@ def test_a_message_is_quarantined_once(spark, store):
     assert values_of(store.read(QUARANTINE), "message_id", "reason") == [(2, "not_json"), (3, "no_payload")]
 
 
-def test_the_wide_table_grows_columns_and_loses_no_value_beyond_its_width(spark, store):
-    bodies = ['{"A": {"b": 1}}', "{}", '{"a": {"B": 2}, "c": "x", "d": true}', '{"c": ""}']
-    load_flat_events(store, messages(spark, *bodies[:2]), max_columns=2)
-    load_flat_events(store, messages(spark, *bodies), max_columns=2)
+def test_the_wide_table_grows_a_column_for_every_key(spark, store):
+    awkward = {"detail-type": "t", "Größe": 1.5, "a`b 'c'": True, "Message_ID": "m", "": "e", "µ": "micro", "μ": "mu"}
+    many = {f"k{number:04d}": number for number in range(1001)}
+    bodies = ['{"A": {"b": 1}}', "{}", '{"a": {"B": 2}, "c": ""}', json.dumps(awkward), json.dumps(many)]
+    load_flat_events(store, messages(spark, *bodies[:2]))
+    load_flat_events(store, messages(spark, *bodies))
 
     wide = store.read(flat_table(store.snapshot()))
-    assert wide.columns == ["message_id", "other_values", "a.b", "c"]
-    assert values_of(wide, "message_id") == [1, 3, 4]
-    cells = values_of(flat_cells(store), "message_id", "column_name", "value")
-    assert cells == [(1, "a.b", "1"), (3, "a.b", "2"), (3, "c", "x"), (3, "d", "true"), (4, "c", "")]
+    assert {"a.b", "detail-type", "größe", "a`b 'c'", "_message_id", "k1000"} < set(wide.columns)
+    assert values_of(wide, "message_id", "k1000") == [(1, None), (3, None), (4, None), (5, "1000")]
+    expected = [(1, "a.b", "1"), (3, "a.b", "2"), (3, "c", "")]
+    for message_id, sent in ((4, awkward), (5, many)):
+        expected += [(message_id, key.lower(), str(value).lower()) for key, value in sent.items()]
+    assert values_of(flat_cells(store), "message_id", "column_name", "value") == sorted(expected)
+
+
+def test_every_facility_lands_apart_and_a_payload_is_an_object(spark, store, tmp_path):
+    facilities = ["F.1", "F 1", "F_1", "", "é/..", "x" * 300, "x" * 301]
+    with logged_job(store, "LANDING") as job:
+        land_events(job, messages(spark, *(body(Facility_ID__c=facility) for facility in facilities)))
+
+    folders = tmp_path.glob("store/program_landing/*/*/*/*/facility=*")
+    landed = [json.loads(path.read_bytes()) for folder in folders for path in folder.glob("part-*.json")]
+    assert sorted(record["payload"]["Facility_ID__c"] for record in landed) == sorted(facilities)
+    assert len(store.snapshot().folders(LANDED_PAYLOADS)) == 1
