@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rimelake.functions.dates import timestamp_literal, utc_now
-from rimelake.operators.frames import count_where
 from rimelake.sources.store import Store, Table, Transaction
 
 logger = logging.getLogger(__name__)
@@ -76,25 +75,23 @@ class Job:
 
     def insert(self, table: Table, rows: DataFrame, message: str, rebalance: bool = True) -> int:
         """Append rows to a table, then log and return how many were written."""
-        return self._log_written(table, self.transaction.append(table, rows, rebalance), message)
+        written = self.transaction.append(table, rows, rebalance, {"row": F.lit(True)})
+        self.log(message, INSERT, table, written.counts["row"])
+        return written.counts["row"]
 
     def rebuild(self, table: Table, rows: DataFrame, message: str) -> int:
         """Replace all rows of a table, then log and return how many were written."""
-        return self._log_written(table, self.transaction.replace(table, rows), message)
+        self.transaction.retire(table, self.transaction.folders(table))
+        return self.insert(table, rows, message)
 
     def record_outcomes(self, ledger: Table, rows: DataFrame, column: str, outcomes: Sequence[str]) -> dict[str, int]:
         """Append one row per handled input to a ledger, and log a line for each outcome in `column`."""
-        written = self.transaction.read(ledger, self.transaction.append(ledger, rows, rebalance=False))
-        counts = count_where(written, {outcome: F.col(column) == outcome for outcome in outcomes})
-        for outcome, count in counts.items():
-            self.log(f"Inputs with {column} {outcome}", INSERT, ledger, count, outcome)
+        conditions = {outcome: F.col(column) == outcome for outcome in outcomes}
+        counts = self.transaction.append(ledger, rows, rebalance=False, count=conditions).counts
+        for outcome in outcomes:
+            self.log(f"Inputs with {column} {outcome}", INSERT, ledger, counts[outcome], outcome)
         return counts
 
-    def _log_written(self, table: Table, folders: list[str], message: str) -> int:
-        count = self.transaction.read(table, folders).count()
-        self.log(message, INSERT, table, count)
-        return count
-
     def fail(self, error: Exception) -> None:
         """Log the error in place of the steps so far, since none of them takes effect."""
         del self._lines[1:]

@@ -6,11 +6,12 @@ Those pairs are never built: each side is reduced to one row per lot, and the co
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rimelake.operators.frames import union_all
-from rimelake.plans.kpi.amc import ADJUSTMENT_CODES, match_rules
+from rimelake.plans.kpi.amc import ADJUSTMENT_CODES, with_weights
 from rimelake.plans.kpi.movements import ADJUSTMENT_IN, ADJUSTMENT_OUT, dated_movements
 from rimelake.plans.scope import Scope
 from rimelake.sources.schemas import ACCOUNT, ACCOUNT_DAY, TOTAL
@@ -18,10 +19,14 @@ from rimelake.sources.tables import Inputs
 
 ADJUSTED_LOT = [*ACCOUNT, "hdr_internal_id", "ref_type", "whse_lot_number"]
 
+# The two overall figures, and what a posting weighs in each.
+ALL_ADJUSTED, AMC_ADJUSTED = "total_adjusted_units", "total_amc_adjusted_units"
+_WEIGHTS = {ALL_ADJUSTED: "weight", AMC_ADJUSTED: "settings"}
+
 # Each overall figure, and the signed sums in and out whose sizes it adds.
 OVERALL_UNITS = {
-    "total_adjusted_units": ("total_adjusted_units_plus", "total_adjusted_units_minus"),
-    "total_amc_adjusted_units": ("amc_adjusted_units_plus", "amc_adjusted_units_minus"),
+    ALL_ADJUSTED: ("total_adjusted_units_plus", "total_adjusted_units_minus"),
+    AMC_ADJUSTED: ("amc_adjusted_units_plus", "amc_adjusted_units_minus"),
 }
 
 
@@ -39,22 +44,14 @@ def adjustment_postings(inputs: Inputs, scope: Scope = Scope()) -> DataFrame:
     return scope.restrict(postings.withColumn("report_date", F.col("transaction_date").cast("date")))
 
 
-def amc_postings(inputs: Inputs, scope: Scope = Scope()) -> DataFrame:
-    """The adjustment postings with an AMC reason, their units multiplied by the settings they match."""
-    matched = match_rules(adjustment_postings(inputs, scope), inputs.table("cfg_customer_settings"), ADJUSTMENT_CODES)
-    return matched.withColumn("units", F.col("units") * F.col("settings"))
-
-
-def adjustment_metrics(inputs: Inputs, scope: Scope = Scope(), **postings: DataFrame) -> DataFrame:
-    """Per day and account, the figures of OVERALL_UNITS named in `postings`, each from its own postings.
+def adjustment_metrics(inputs: Inputs, figures: Sequence[str], scope: Scope = Scope()) -> DataFrame:
+    """Per day and account, some `figures` of OVERALL_UNITS.
 
     A figure and its sums in and out are null where none of its postings matches a movement.
     """
-    stacked = union_all(
-        rows.select(*ADJUSTED_LOT, "report_date", F.zeroifnull("units").alias(name)) for name, rows in postings.items()
-    )
-    lots = stacked.groupBy(*ADJUSTED_LOT, "report_date")
-    posted = lots.agg(*(F.sum(name).cast(TOTAL).alias(name) for name in postings))
+    settings = inputs.table("cfg_customer_settings") if AMC_ADJUSTED in figures else None
+    lots = with_weights(adjustment_postings(inputs, scope), settings, ADJUSTMENT_CODES).groupBy(*ADJUSTED_LOT, "report_date")
+    posted = lots.agg(*(F.sum(F.zeroifnull("units") * F.col(_WEIGHTS[name])).cast(TOTAL).alias(name) for name in figures))
 
     # A posting can follow its movement by days, so movements of all days take part.
     movements = dated_movements(inputs.table("inventory_consolidated"), ADJUSTMENT_IN, ADJUSTMENT_OUT)
@@ -63,20 +60,18 @@ def adjustment_metrics(inputs: Inputs, scope: Scope = Scope(), **postings: DataF
 
     sums = [
         F.sum(F.col(name) * F.when(F.col("ref_type") == ref_type, F.col("count")).otherwise(0)).cast(TOTAL).alias(part)
-        for name in postings
+        for name in figures
         for ref_type, part in zip((ADJUSTMENT_IN, ADJUSTMENT_OUT), OVERALL_UNITS[name])
     ]
     by_day = posted.join(moved, ADJUSTED_LOT).groupBy(*ACCOUNT_DAY).agg(*sums)
-    return by_day.withColumns({name: overall_units(name) for name in postings})
+    return by_day.withColumns({name: overall_units(name) for name in figures})
 
 
 def kpi_total_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units adjusted in and out of stock, per day, site and customer."""
-    inputs = Inputs(spark, data_dir)
-    return adjustment_metrics(inputs, total_adjusted_units=adjustment_postings(inputs))
+    return adjustment_metrics(Inputs(spark, data_dir), [ALL_ADJUSTED])
 
 
 def kpi_amc_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adjustments whose reason counts against the warehouse, per day, site and customer."""
-    inputs = Inputs(spark, data_dir)
-    return adjustment_metrics(inputs, total_amc_adjusted_units=amc_postings(inputs))
+    return adjustment_metrics(Inputs(spark, data_dir), [AMC_ADJUSTED])

@@ -34,15 +34,23 @@ def amc_rules(settings: DataFrame, key_name: str) -> DataFrame:
     return rules.groupBy(*_RULE_KEY).agg(F.count("*").alias("settings"))
 
 
-def match_rules(rows: DataFrame, settings: DataFrame, key_name: str) -> DataFrame:
-    """Each row once per rule that covers its account and `reason_code`, with the rule's `settings`.
+def with_weights(rows: DataFrame, settings: DataFrame | None, key_name: str) -> DataFrame:
+    """Copies of each row whose `weight` adds up to 1, and whose `settings` add up to those that cover it.
 
-    A row looks up the at most four rules that can apply to it: its own facility or any, with its own
-    customer or any. That is a plain equi-join, whose cost does not grow with the number of rules.
+    Each is null where it has nothing to add, so one scan serves a figure and its AMC counterpart.
+    Without `settings`, rows are not copied and only have a weight.
+
+    A row looks up the at most four rules that can apply to its account and `reason_code`: its own
+    facility or any, with its own customer or any. That is a plain equi-join, whose cost does not grow
+    with the number of rules.
     """
+    if settings is None:
+        return rows.withColumn("weight", F.lit(1))
     probes = rows.withColumn("rule_facility", _own_and_any("facility_id"))
     probes = probes.withColumn("rule_customer", _own_and_any("customer_id"))
-    return Lookup(amc_rules(settings, key_name), _RULE_KEY).join_onto(probes).drop("rule_facility", "rule_customer")
+    weight = F.when((F.col("rule_facility") == "-") & (F.col("rule_customer") == "-"), 1)
+    matched = Lookup(amc_rules(settings, key_name), _RULE_KEY).join_onto(probes.withColumn("weight", weight), "left")
+    return matched.dropna(how="all", subset=["weight", "settings"]).drop("rule_facility", "rule_customer")
 
 
 def _plain_wildcard(name: str, wildcards: tuple[str, ...]) -> Column:

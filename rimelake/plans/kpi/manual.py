@@ -172,8 +172,8 @@ def load_manual_kpis(
     with logged_job(store, "MANUAL_KPIS", run_id) as job:
         rows = latest_submissions(staged, scope).selectExpr("*", *(f"0L AS {name}" for name in PLACEHOLDERS))
         rows = rows.withColumn("au_created_date", job.stamp)
-        inserted = scope.replace_slice(job, MANUAL_KPIS, rows)
-        job.log("Inserted the hand-entered KPIs", INSERT, MANUAL_KPIS, inserted.count())
+        counts = scope.replace_slice(job, MANUAL_KPIS, rows)
+        job.log("Inserted the hand-entered KPIs", INSERT, MANUAL_KPIS, counts["inserted"])
 
 
 def kpi_manual_load(spark: SparkSession, data_dir: str) -> DataFrame:

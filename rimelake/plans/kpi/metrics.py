@@ -9,16 +9,10 @@ from pyspark.sql import functions as F
 
 from rimelake.operators.frames import union_all
 from rimelake.plans.job_log import INSERT, JOB_LOG, MERGE, logged_job, new_run_id
-from rimelake.plans.kpi.adjustments import (
-    OVERALL_UNITS,
-    adjustment_metrics,
-    adjustment_postings,
-    amc_postings,
-    overall_units,
-)
+from rimelake.plans.kpi.adjustments import OVERALL_UNITS, adjustment_metrics, overall_units
 from rimelake.plans.kpi.kpi_table import KPI_KEY, KPI_TABLE, METRIC_TYPES, merge_kpis, with_billing_ids
 from rimelake.plans.kpi.movements import NO_CUSTOMER
-from rimelake.plans.kpi.orders import amc_cut_details, cut_details, order_metrics
+from rimelake.plans.kpi.orders import ALL_CUTS, AMC_CUTS, order_metrics
 from rimelake.plans.kpi.system import merge_system_kpis
 from rimelake.plans.parallel import side_by_side
 from rimelake.plans.scope import Scope
@@ -68,14 +62,14 @@ METRIC_STAGING = Table(
 )
 
 
-def compute_metrics(inputs: Inputs, scope: Scope) -> DataFrame:
-    """One row per day, account and metric. The order metrics share one join, and so do the other two."""
-    cuts = {"out_cut_units": cut_details(inputs), "total_amc_out_cut_units": amc_cut_details(inputs)}
-    postings = {
-        "total_adjusted_units": adjustment_postings(inputs, scope),
-        "total_amc_adjusted_units": amc_postings(inputs, scope),
-    }
-    wide = union_all([order_metrics(inputs, scope, **cuts), adjustment_metrics(inputs, scope, **postings)])
+def compute_metrics(inputs: Inputs, scope: Scope, movements: DataFrame | None = None) -> DataFrame:
+    """One row per day, account and metric. The order metrics share one join, and so do the other two.
+
+    `movements` may be a ready copy of those that happened within `scope`.
+    """
+    recent = inputs if movements is None else inputs.replacing(inventory_consolidated=movements)
+    orders = order_metrics(recent, scope, [ALL_CUTS, AMC_CUTS])
+    wide = union_all([orders, adjustment_metrics(inputs, list(OVERALL_UNITS), scope)])
     labels = F.array(*(F.when(F.expr(metric.exists_if), metric.label) for metric in METRICS))
     own_values = {
         name: F.when(F.col(LABEL) == metric.label, F.col(name)) for metric in METRICS for name in metric.columns
@@ -83,13 +77,15 @@ def compute_metrics(inputs: Inputs, scope: Scope) -> DataFrame:
     return wide.withColumn(LABEL, F.explode(labels)).dropna(subset=LABEL).withColumns(own_values)
 
 
-def stage_metrics(store: Store, inputs: Inputs, scope: Scope, run_id: str | None = None) -> None:
+def stage_metrics(
+    store: Store, inputs: Inputs, scope: Scope, run_id: str | None = None, movements: DataFrame | None = None
+) -> None:
     """Replace the staged metrics of `scope`."""
     with logged_job(store, STAGING_JOB, run_id) as job:
-        inserted = scope.replace_slice(job, METRIC_STAGING, compute_metrics(inputs, scope))
-        counts = inserted.select(*(F.count_if(F.col(LABEL) == metric.label) for metric in METRICS)).first()
-        for metric, rows in zip(METRICS, counts):
-            job.log(f"Staged {metric.label}", INSERT, METRIC_STAGING, rows, metric.label)
+        labels = {metric.label: F.col(LABEL) == metric.label for metric in METRICS}
+        counts = scope.replace_slice(job, METRIC_STAGING, compute_metrics(inputs, scope, movements), labels)
+        for label in labels:
+            job.log(f"Staged {label}", INSERT, METRIC_STAGING, counts[label], label)
 
 
 def pivot_metrics(staged: DataFrame) -> DataFrame:
@@ -130,13 +126,16 @@ def merge_metrics(store: Store, inputs: Inputs, scope: Scope, run_id: str | None
     merge_staged_metrics(store, inputs.table("customerinfo"), scope, run_id)
 
 
-def build_kpi_table(store: Store, inputs: Inputs, scope: Scope, run_id: str | None = None) -> None:
+def build_kpi_table(
+    store: Store, inputs: Inputs, scope: Scope, run_id: str | None = None, movements: DataFrame | None = None
+) -> None:
     """Merge the system KPIs and then the five metrics of `scope` into the KPI table."""
     run_id = run_id or new_run_id()
-    movements, customers, facilities = map(inputs.table, ["inventory_consolidated", "customerinfo", "facilityinfo"])
+    movements = inputs.table("inventory_consolidated") if movements is None else movements
+    customers, facilities = inputs.table("customerinfo"), inputs.table("facilityinfo")
     steps = {
         "system KPIs": lambda: merge_system_kpis(store, movements, customers, facilities, scope, run_id),
-        "metric staging": lambda: stage_metrics(store, inputs, scope, run_id),
+        "metric staging": lambda: stage_metrics(store, inputs, scope, run_id, movements),
     }
     side_by_side(store.spark, steps)
     merge_staged_metrics(store, customers, scope, run_id)

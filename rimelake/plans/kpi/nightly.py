@@ -7,15 +7,18 @@ from pyspark.sql import functions as F
 
 from rimelake.functions.numbers import total
 from rimelake.operators.frames import union_all
-from rimelake.plans.job_log import logged_job
+from rimelake.plans.job_log import Job, logged_job
+from rimelake.plans.kpi.adjustments import ALL_ADJUSTED, AMC_ADJUSTED
 from rimelake.plans.kpi.kpi_table import KPI_TABLE
-from rimelake.plans.kpi.metrics import build_kpi_table
-from rimelake.plans.kpi.movements import NO_CUSTOMER, is_late, movement_day
+from rimelake.plans.kpi.metrics import LABEL, METRIC_STAGING, build_kpi_table
+from rimelake.plans.kpi.movements import NO_CUSTOMER, ORDER, RECEIPT, STORAGE, dated_movements, is_late, movement_day
 from rimelake.plans.kpi.occupancy import OCCUPANCY, load_occupancy
+from rimelake.plans.kpi.orders import ALL_CUTS, AMC_CUTS
 from rimelake.plans.parallel import side_by_side
 from rimelake.plans.scope import Scope
+from rimelake.session import cached
 from rimelake.sources.schemas import SITE, SITE_DAY
-from rimelake.sources.store import Store
+from rimelake.sources.store import Snapshot, Store
 from rimelake.sources.tables import Inputs
 
 
@@ -39,35 +42,48 @@ def run_nightly(
     can simply be started again. Returns the days and sites that the run covered.
     """
     with logged_job(store, "NIGHTLY_KPIS", run_id) as job:
-        movements = inputs.table("inventory_consolidated")
-        scope = Scope.of_site_days(site_worklist(movements, reported or Scope.yesterday()))
-        worklist = scope.site_days.rows
-        job.log("Found the sites that reported", rows=worklist.count())
+        scope = Scope.of_site_days(site_worklist(inputs.table("inventory_consolidated"), reported or Scope.yesterday()))
+        refresh_kpis(job, inputs, scope)
+    return scope.site_days.rows
+
+
+def refresh_kpis(job: Job, inputs: Inputs, scope: Scope) -> None:
+    """Recompute occupancy, system KPIs and metrics of some site-days, from one shared copy of their movements."""
+    store = job.transaction.store
+    job.log("Found the days and sites to compute", rows=scope.site_days.rows.count())
+    movements = dated_movements(inputs.table("inventory_consolidated"), STORAGE, ORDER, RECEIPT, scope=scope)
+    with cached(movements):
         steps = {
             "occupancy": lambda: load_occupancy(store, movements, scope, job.run_id),
-            "KPI table": lambda: build_kpi_table(store, inputs, scope, job.run_id),
+            "KPI table": lambda: build_kpi_table(store, inputs, scope, job.run_id, movements),
         }
         side_by_side(store.spark, steps)
-    return worklist
 
 
-def describe_run(store: Store, worklist: DataFrame) -> DataFrame:
-    """Control totals of the stored occupancy and KPI rows for each day and site of `worklist`."""
-    occupancy = store.read(OCCUPANCY).select(*SITE_DAY, "lpn_occupancy_total")
-    kpi_figures = ["customer_id", "out_units", "out_cut_units", "total_adjusted_units"]
-    kpis = store.read(KPI_TABLE).select(*SITE_DAY, *kpi_figures)
+def control_totals(snapshot: Snapshot, worklist: DataFrame) -> DataFrame:
+    """Per day and site, totals of the stored occupancy, staged metrics and KPIs, and whether it is `listed`."""
+    occupancy = snapshot.read(OCCUPANCY).select(*SITE_DAY, "lpn_occupancy_total")
+    staged = snapshot.read(METRIC_STAGING).select(*SITE_DAY, LABEL)
     of_customer = F.col("customer_id") != NO_CUSTOMER
-    entries = union_all([worklist.withColumn("listed", F.lit(True)), occupancy, kpis]).groupBy(*SITE_DAY)
-    described = entries.agg(
-        F.bool_or("listed").alias("listed"),
+    rows = union_all([worklist.withColumn("listed", F.lit(True)), occupancy, staged, snapshot.read(KPI_TABLE)])
+    return rows.groupBy(*SITE_DAY).agg(
+        (F.count("listed") > 0).alias("listed"),
         F.count("lpn_occupancy_total").alias("occupancy_rows"),
         total("lpn_occupancy_total").alias("lpn_occupancy_total"),
+        F.count(LABEL).alias("staged_rows"),
         F.count("customer_id").alias("kpi_rows"),
         total("out_units", of_customer).alias("out_units"),
-        F.zeroifnull(F.sum(F.when(of_customer, F.col("out_cut_units")))).alias("out_cut_units"),
-        total("total_adjusted_units", of_customer).alias("total_adjusted_units"),
+        F.zeroifnull(F.sum(F.when(of_customer, F.col(ALL_CUTS)))).alias(ALL_CUTS),
+        total(ALL_ADJUSTED, of_customer).alias(ALL_ADJUSTED),
+        F.zeroifnull(F.sum(F.when(of_customer, F.col(AMC_CUTS)))).alias(AMC_CUTS),
+        total(AMC_ADJUSTED, of_customer).alias(AMC_ADJUSTED),
     )
-    return described.where("listed").drop("listed")
+
+
+def describe_run(store: Store, worklist: DataFrame) -> DataFrame:
+    """The main `control_totals` for each day and site of `worklist`."""
+    totals = control_totals(store.snapshot(), worklist)
+    return totals.where("listed").drop("listed", "staged_rows", AMC_CUTS, AMC_ADJUSTED)
 
 
 def kpi_site_worklist(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,8 +56,8 @@ def load_occupancy(store: Store, movements: DataFrame, scope: Scope, run_id: str
     with logged_job(store, "PALLET_OCCUPANCY", run_id) as job:
         stamps = {"last_processed": job.stamp, "run_id": F.lit(job.run_id)}
         rows = pallet_occupancy(movements, scope).withColumns(stamps)
-        inserted = scope.replace_slice(job, OCCUPANCY, rows)
-        job.log("Inserted the occupancy", INSERT, OCCUPANCY, inserted.count())
+        counts = scope.replace_slice(job, OCCUPANCY, rows)
+        job.log("Inserted the occupancy", INSERT, OCCUPANCY, counts["inserted"])
 
 
 def _with_day_number(stored: DataFrame, *others: Column) -> DataFrame:

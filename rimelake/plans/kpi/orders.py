@@ -6,13 +6,15 @@ they meet. So repeats and very large orders never multiply in a join.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rimelake.functions.dates import whole_hours
 from rimelake.functions.numbers import exact_mean
 from rimelake.operators.frames import union_all
-from rimelake.plans.kpi.amc import CUT_CODES, match_rules
+from rimelake.plans.kpi.amc import CUT_CODES, with_weights
 from rimelake.plans.kpi.movements import ORDER, customer_or_dash, dated_movements
 from rimelake.plans.scope import Scope
 from rimelake.sources.schemas import ACCOUNT_DAY, SITE
@@ -22,6 +24,10 @@ ORDER_KEY = [*SITE, "hdr_internal_id"]
 LINE_KEY = [*ORDER_KEY, "internal_id"]
 DISPATCHED = "DISPATCHED"
 
+# The two cut figures, and what a version of a line weighs in each.
+ALL_CUTS, AMC_CUTS = "out_cut_units", "total_amc_out_cut_units"
+_WEIGHTS = {ALL_CUTS: "weight", AMC_CUTS: "settings"}
+
 
 def order_days(inputs: Inputs, scope: Scope) -> DataFrame:
     """Each order once for every day and customer that it has a movement for."""
@@ -38,24 +44,18 @@ def in_days(hours: Column) -> Column:
     return hours.cast("double") / 24
 
 
-def cut_details(inputs: Inputs) -> DataFrame:
-    """The versions of order lines that report a cut, all of `weight` 1."""
-    details = inputs.table("document_dtl")
-    return details.where((F.col("document_type") == ORDER) & (F.col("cut_units") > 0)).withColumn("weight", F.lit(1))
-
-
-def amc_cut_details(inputs: Inputs) -> DataFrame:
-    """The `cut_details` with an AMC reason, each weighing as much as it matches settings."""
-    details = cut_details(inputs).withColumnRenamed("cut_reason_code", "reason_code")
-    matched = match_rules(details, inputs.table("cfg_customer_settings"), CUT_CODES)
-    return matched.withColumn("weight", F.col("settings"))
+def cut_details(inputs: Inputs, cuts: Sequence[str]) -> DataFrame:
+    """The versions of order lines that report a cut, with the weights that `cuts` need."""
+    details = inputs.table("document_dtl").withColumnRenamed("cut_reason_code", "reason_code")
+    settings = inputs.table("cfg_customer_settings") if AMC_CUTS in cuts else None
+    return with_weights(details.where((F.col("document_type") == ORDER) & (F.col("cut_units") > 0)), settings, CUT_CODES)
 
 
-def shipped_orders(inputs: Inputs, scope: Scope = Scope(), **cuts: DataFrame) -> DataFrame:
+def shipped_orders(inputs: Inputs, scope: Scope = Scope(), cuts: Sequence[str] = ()) -> DataFrame:
     """`order_days` of the orders that have a shipped header, with what headers and lines say.
 
     That is whether the order `is_dispatched`, the mean lead time of its dispatched headers in
-    `hours`, and under each name of `cuts` the units that those details cut, if it has any. A line
+    `hours`, and under each name of `cuts` the units cut, if it has any such lines. A line
     that was sent several times counts with the weighted mean of its versions.
     """
     days = order_days(inputs, scope)
@@ -67,10 +67,8 @@ def shipped_orders(inputs: Inputs, scope: Scope = Scope(), **cuts: DataFrame) ->
     header_facts = of_these_orders(shipped).select(
         *ORDER_KEY, is_dispatched.alias("is_dispatched"), F.when(is_dispatched, lead_hours()).alias("hours")
     )
-    line_facts = [
-        of_these_orders(details).groupBy(*LINE_KEY).agg(exact_mean("cut_units", F.col("weight")).alias(name))
-        for name, details in cuts.items()
-    ]
+    means = [exact_mean("cut_units", F.col(_WEIGHTS[name])).alias(name) for name in cuts]
+    line_facts = [of_these_orders(cut_details(inputs, cuts)).groupBy(*LINE_KEY).agg(*means)] if cuts else []
     facts = union_all([header_facts, *line_facts]).groupBy(*ORDER_KEY)
     orders = facts.agg(
         F.bool_or("is_dispatched").alias("is_dispatched"),
@@ -80,9 +78,9 @@ def shipped_orders(inputs: Inputs, scope: Scope = Scope(), **cuts: DataFrame) ->
     return days.join(orders.where(F.col("is_dispatched").isNotNull()), ORDER_KEY)
 
 
-def order_metrics(inputs: Inputs, scope: Scope = Scope(), **cuts: DataFrame) -> DataFrame:
+def order_metrics(inputs: Inputs, scope: Scope = Scope(), cuts: Sequence[str] = ()) -> DataFrame:
     """Per day and account: dispatched orders, their mean lead time in days, and the sum of each of `cuts`."""
-    orders = shipped_orders(inputs, scope, **cuts).groupBy(*ACCOUNT_DAY)
+    orders = shipped_orders(inputs, scope, cuts).groupBy(*ACCOUNT_DAY)
     return orders.agg(
         F.count_if("is_dispatched").alias("order_count"),
         F.try_divide(in_days(F.sum("hours")), F.count("hours")).alias("avg_lead_time"),
@@ -92,15 +90,12 @@ def order_metrics(inputs: Inputs, scope: Scope = Scope(), **cuts: DataFrame) ->
 
 def kpi_out_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units cut from shipped orders, per day, site and customer."""
-    inputs = Inputs(spark, data_dir)
-    return order_metrics(inputs, out_cut_units=cut_details(inputs)).select(*ACCOUNT_DAY, "out_cut_units").dropna()
+    return order_metrics(Inputs(spark, data_dir), cuts=[ALL_CUTS]).select(*ACCOUNT_DAY, ALL_CUTS).dropna()
 
 
 def kpi_amc_out_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order cuts whose reason counts against the warehouse, per day, site and customer."""
-    inputs = Inputs(spark, data_dir)
-    metrics = order_metrics(inputs, total_amc_out_cut_units=amc_cut_details(inputs))
-    return metrics.select(*ACCOUNT_DAY, "total_amc_out_cut_units").dropna()
+    return order_metrics(Inputs(spark, data_dir), cuts=[AMC_CUTS]).select(*ACCOUNT_DAY, AMC_CUTS).dropna()
 
 
 def kpi_avg_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rimelake.functions.numbers import total
 from rimelake.operators.joins import Lookup
-from rimelake.plans.kpi.adjustments import adjustment_metrics, adjustment_postings
+from rimelake.plans.kpi.adjustments import ALL_ADJUSTED, adjustment_metrics
 from rimelake.plans.kpi.measures import OCCUPIED_PLACES
 from rimelake.plans.kpi.movements import (
     NO_CUSTOMER,
@@ -66,6 +66,6 @@ def kpi_legacy_parity(spark: SparkSession, data_dir: str) -> DataFrame:
         in_days(F.sum("hours")).alias("legacy_lead_time"),
     )
     adjusted_in = F.abs("total_adjusted_units_plus").alias("legacy_adjusted_units")
-    adjustments = adjustment_metrics(inputs, total_adjusted_units=adjustment_postings(inputs))
+    adjustments = adjustment_metrics(inputs, [ALL_ADJUSTED])
     adjusted = adjustments.select(*ACCOUNT_DAY, "total_adjusted_units", adjusted_in)
     return lead_times.join(adjusted, ACCOUNT_DAY, "full_outer")

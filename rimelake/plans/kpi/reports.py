@@ -131,8 +131,8 @@ def write_customer_report(
 
 def _write_report(store: Store, table: Table, rows: DataFrame, scope: Scope, run_id: str | None) -> None:
     with logged_job(store, table.name.upper(), run_id) as job:
-        inserted = scope.replace_slice(job, table, rows)
-        job.log("Inserted the report rows", INSERT, table, inserted.count())
+        counts = scope.replace_slice(job, table, rows)
+        job.log("Inserted the report rows", INSERT, table, counts["inserted"])
 
 
 def kpi_system_manual_report(spark: SparkSession, data_dir: str) -> DataFrame:

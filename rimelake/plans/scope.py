@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -58,34 +58,40 @@ class Scope:
     def partner_filter(self, restricted: DataFrame, id_column: str) -> Callable[[DataFrame], DataFrame]:
         """A filter for tables that `restricted` rows join by site and id, whatever their own dates.
 
-        It keeps the ids between each site's least and greatest wanted one. That never loses a partner,
-        and where ids grow over time, it spares a run for a few days from shuffling all of history.
+        It keeps the ids between the least and greatest wanted one of each source system, which numbers
+        its documents. That never loses a partner. The bounds are literals, so where ids grow over time,
+        the scan skips all of history that a run for a few days does not need.
         """
         if self.days is None:
             return self._restrict_site
-        bounds = [F.min(id_column).alias("_least"), F.max(id_column).alias("_greatest")]
-        ranges = Lookup(restricted.groupBy(*SITE).agg(*bounds), SITE)
-        in_range = F.col(id_column).between(F.col("_least"), F.col("_greatest"))
-        return lambda rows: ranges.join_onto(self._restrict_site(rows)).where(in_range).select(*rows.columns)
-
-    def replace_slice(self, job: Job, table: Table, rows: DataFrame) -> DataFrame:
+        in_range = F.lit(False)
+        by_system = restricted.groupBy("source_system_code").agg(F.min(id_column), F.max(id_column))
+        for system, least, greatest in by_system.collect():
+            in_range |= (F.col("source_system_code") == system) & F.col(id_column).between(least, greatest)
+        return lambda rows: self._restrict_site(rows).where(in_range)
+
+    def replace_slice(
+        self, job: Job, table: Table, rows: DataFrame, count: Mapping[str, Column] | None = None
+    ) -> dict[str, int]:
         """Delete the scope from a table partitioned by `report_date`, and insert `rows` for it.
 
-        Other days are not touched. Logs the rows deleted, and returns the inserted ones as stored.
+        Other days are not touched. Logs the rows deleted. Returns the number `inserted`, and how many
+        of those meet each condition of `count`.
         """
         transaction = job.transaction
         folders = transaction.folders(table)
         if self.days is not None:
             days = {day.isoformat() for day in self.days}
             folders = [folder for folder in folders if partition_of(folder)["report_date"] in days]
-        deleted = 0
+        rows, deleted = rows.withColumn("_is_new", F.lit(True)), 0
         if folders:
             stored = transaction.read(table, folders)
             deleted = self.restrict(stored).count()
             rows = rows.unionByName(self._other_sites(stored), allowMissingColumns=True)
-        written = transaction.replace(table, rows, folders)
+        conditions = {name: F.col("_is_new") & condition for name, condition in (count or {}).items()}
+        written = transaction.replace(table, rows, folders, {"inserted": F.col("_is_new"), **conditions})
         job.log("Deleted the earlier rows of these days and sites", DELETE, table, deleted)
-        return self.restrict(transaction.read(table, written))
+        return written.counts
 
     def _restrict_site(self, rows: DataFrame) -> DataFrame:
         return rows.where(self._at_site()) if self.site else rows

@@ -11,6 +11,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from urllib.parse import urlparse
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -41,14 +42,16 @@ _checkpoint_lock = threading.Lock()
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session suited to the jobs. Without `master`, spark-submit decides where it runs."""
     builder = SparkSession.builder.appName("rimelake").config(map={**_START_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    _tune_for_single_machine(spark)
+    return spark
 
 
 def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
-def tune_for_single_machine(spark: SparkSession) -> None:
+def _tune_for_single_machine(spark: SparkSession) -> None:
     """Fill in the file-handling settings in local mode. Values that the user has set are kept."""
     if is_single_machine(spark):
         for key, value in _SINGLE_MACHINE_SETTINGS.items():
@@ -93,9 +96,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
+def cached(rows: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER) -> Iterator[DataFrame]:
     """Cache `rows` for the length of a block. Lost blocks are recomputed from their lineage."""
-    rows.persist()
+    rows.persist(level)
     try:
         yield rows
     finally:

@@ -18,10 +18,11 @@ from dataclasses import dataclass, field
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rimelake.session import scratch_dir, tune_for_single_machine
+from rimelake.session import scratch_dir
 from rimelake.sources.filesystem import FileSystem
 from rimelake.sources.json_lines import LINE, from_lines, to_lines
 
@@ -60,6 +61,14 @@ class Table:
         return self.partition_by + self.subfolders
 
 
+class Written(list[str]):
+    """The folders of one write, and the `counts` of rows that were taken on the way."""
+
+    def __init__(self, folders: Iterable[str], counts: Mapping[str, int]):
+        super().__init__(folders)
+        self.counts = dict(counts)
+
+
 def partition_of(folder: str) -> dict[str, str]:
     """The partition values, as text, that a folder of a table stands for."""
     pairs = (segment.split("=", 1) for segment in folder.split("/"))
@@ -74,7 +83,6 @@ class Store:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        tune_for_single_machine(spark)
         self.spark = spark
         self.files = FileSystem(spark, root)
         self.root = self.files.qualify(root)
@@ -105,14 +113,18 @@ class Store:
                 if self.files.publish_text(self._manifest_path(version + 1), manifest):
                     return
 
-    def compact(self, table: Table, min_folders: int = 2) -> None:
-        """Rewrite each partition that has grown to `min_folders` folders into one with well-sized files."""
-        if table.is_loaded_by_folder:
+    def compact(self, table: Table, min_folders: int = 2, **never_loaded: str) -> None:
+        """Rewrite each partition that has grown to `min_folders` folders into one with well-sized files.
+
+        Of a table that is loaded by folder, only partitions named as `never_loaded` can be merged.
+        """
+        if table.is_loaded_by_folder and not never_loaded:
             raise ValueError(f"{table.name} is loaded folder by folder; new folders would load again.")
         with self.transaction() as transaction:
             partitions = defaultdict(list)
             for folder in transaction.folders(table):
-                partitions[folder.partition("/")[2]].append(folder)
+                if never_loaded.items() <= partition_of(folder).items():
+                    partitions[folder.partition("/")[2]].append(folder)
             scattered = [folder for same in partitions.values() if len(same) >= min_folders for folder in same]
             if scattered:
                 transaction.replace(table, transaction.read(table, scattered), scattered)
@@ -177,16 +189,22 @@ class Transaction(Snapshot):
         self._relied_on: set[str] = set()
         self._changed: set[str] = set()
 
-    def append(self, table: Table, rows: DataFrame, rebalance: bool = True) -> list[str]:
-        """Add rows, matched to the table's columns by name, and return their new folders.
+    def append(
+        self, table: Table, rows: DataFrame, rebalance: bool = True, count: Mapping[str, Column] | None = None
+    ) -> Written:
+        """Add rows, matched to the table's columns by name, and count those that meet some named conditions.
 
         Rebalancing gathers small partitions into one file each and spreads large ones over many
         tasks. Turn it off for rows that already arrive grouped by partition.
         """
         base, write = f"{self.store.root}/{table.name}", _new_write()
-        rows = rows.to(StructType.fromDDL(table.schema))
+        flags = {f"_is_{name}": condition for name, condition in (count or {}).items()}
+        schema = StructType.fromDDL(", ".join([table.schema, *(f"{flag} boolean" for flag in flags)]))
+        rows, observed = rows.withColumns(flags).to(schema), Observation()
         if table.partition_by and rebalance:
             rows = rows.hint("rebalance", *table.folder_columns)
+        if count:
+            rows = rows.observe(observed, *(F.count_if(f"_is_{name}").alias(name) for name in count)).drop(*flags)
         if table.nested:
             rows = to_lines(rows, table.nested, table.folder_columns)
         writer = rows.write.partitionBy(*table.folder_columns).options(**table.options)
@@ -194,7 +212,8 @@ class Transaction(Snapshot):
         if table.nested:
             self.store.files.change_suffix(f"{base}/{write}/{'*/' * len(table.folder_columns)}part-*", ".txt", ".json")
         paths = self.store.files.glob(_leaf_pattern(f"{base}/{write}", table))
-        return self._add(table, [path.removeprefix(f"{base}/") for path in paths])
+        folders = self._add(table, [path.removeprefix(f"{base}/") for path in paths])
+        return Written(folders, observed.get if count else {})
 
     def append_records(self, table: Table, records: Iterable[Mapping[str, Any]]) -> list[str]:
         """Add a few records, such as log lines, to an unpartitioned JSON table without any executor."""
@@ -203,10 +222,16 @@ class Transaction(Snapshot):
         self.store.files.publish_text(f"{self.store.root}/{table.name}/{write}/records.json", lines)
         return self._add(table, [write])
 
-    def replace(self, table: Table, rows: DataFrame, folders: Iterable[str] | None = None) -> list[str]:
+    def replace(
+        self,
+        table: Table,
+        rows: DataFrame,
+        folders: Iterable[str] | None = None,
+        count: Mapping[str, Column] | None = None,
+    ) -> Written:
         """Put `rows` in place of the whole table, or of some of its folders."""
         self.retire(table, self.folders(table) if folders is None else folders)
-        return self.append(table, rows)
+        return self.append(table, rows, count=count)
 
     def retire(self, table: Table, folders: Iterable[str]) -> None:
         """Take folders out of a table. Their files stay where they are."""

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,13 +18,22 @@ ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 @dataclass(frozen=True)
 class Inputs:
-    """The tables in `data_dir`, each at `<name>.parquet`."""
+    """The tables in `data_dir`, each at `<name>.parquet`, but for those that are `given` as DataFrames."""
 
     spark: SparkSession
     data_dir: str
+    given: Mapping[str, DataFrame] = field(default_factory=dict)
+
+    def replacing(self, **tables: DataFrame) -> Inputs:
+        return replace(self, given={**self.given, **tables})
+
+    def has(self, name: str) -> bool:
+        return name in self.given or FileSystem(self.spark, self.data_dir).exists(self._path(name))
 
     def table(self, name: str, spread_by: str | None = None) -> DataFrame:
         """A table. For rows that are costly to process, `spread_by` names a unique key to deal them out by."""
+        if name in self.given:
+            return self.given[name]
         rows = self.spark.read.load(self._path(name), format="parquet", schema=INPUT_SCHEMAS.get(name))
         return self._spread(rows, name, spread_by)
 

@@ -57,6 +57,14 @@ def test_the_metrics_use_only_equi_joins(inputs, plan_of):
     assert not re.search("Cartesian|NestedLoop|SinglePartition", plan)
 
 
+def test_the_metrics_of_one_day_push_a_bound_into_every_fact_scan(inputs, plan_of):
+    plan = plan_of(compute_metrics(inputs, Scope.of_days([date(2023, 11, 1)])))
+    scans = re.findall(r"Location: .*/(\w+)\.parquet.*\nPushedFilters: (.*)", plan)
+    tables = ["document_dtl", "document_hdr", *["inventory_consolidated"] * 2, "inventory_transaction"]
+    assert sorted(table for table, _ in scans) == tables
+    assert all(re.search(r"LessThan(OrEqual)?\(\w*(internal_id|_date),", pushed) for _, pushed in scans)
+
+
 def test_choosing_files_reads_no_content(inputs):
     unreadable = inputs.table("xml_files").withColumn("content", F.raise_error("the content was read"))
     assert next_batch(unreadable, {"regular": 100, "snapshot": 5}).count() == 105

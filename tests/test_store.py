@@ -30,6 +30,19 @@ def test_a_table_never_written_is_empty_and_typed(store):
     assert store.read(DAYS).count() == 0
 
 
+def test_opening_a_store_leaves_the_session_alone(spark, tmp_path):
+    session = spark.newSession()
+    before = session.conf.getAll
+    Store(session, str(tmp_path))
+    assert session.conf.getAll == before
+
+
+def test_rows_are_counted_as_they_are_written(spark, store):
+    with store.transaction() as transaction:
+        for rows, odd in [(numbers(spark, 0, 5), 2), (numbers(spark, 0, 5).limit(0), 0), (numbers(spark, 3, 3), 0)]:
+            assert transaction.append(DAYS, rows, count={"odd": F.col("n") % 2 == 1}).counts == {"odd": odd}
+
+
 def test_replacing_one_partition_keeps_the_others_and_earlier_readers(spark, store):
     append(store, DAYS, numbers(spark, 0, 2).union(numbers(spark, 2, 3, date(2023, 11, 7))))
     earlier = store.read(DAYS)
