@@ -1,27 +1,53 @@
-"""Upserts on stored tables, rewriting only the partitions that a change touches."""
+"""Upserts on stored tables, at a cost that follows the change rather than the table."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rimelake.session import materialize
-from rimelake.sources.store import Table, Transaction, partition_of
+from rimelake.sources.store import Snapshot, Table, Transaction, partition_of
 
-# Tables without a day in their key are partitioned by a hash of the key. The number of buckets
-# decides how much of a table one change rewrites; a large bucket is still written by many tasks.
-BUCKET = "bucket"
-BUCKETS_PER_CORE = 2
+# A keyed table is not compacted on its own before it has this many folders.
+_FOLDERS_BEFORE_COMPACTING = 8
 
 
-def with_bucket(transaction: Transaction, table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the hash bucket of `keys`. A table's first write fixes its number of buckets."""
-    mark = f"buckets/{table.name}"
-    buckets = transaction.mark(mark, BUCKETS_PER_CORE * transaction.spark.sparkContext.defaultParallelism)
-    transaction.set_mark(mark, buckets)
-    return rows.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table with one row per key, whose changes may fall anywhere and so cannot be confined to partitions.
+
+    An upsert only appends its changes. `combine` reduces any rows to one per key, in whatever order
+    they come, and reading applies it. Once the changes outnumber the rows of the last compaction,
+    the table is rewritten, so over time an upsert costs a fixed multiple of its own size.
+    """
+
+    table: Table
+    combine: Callable[[DataFrame], DataFrame]
+
+    def read(self, snapshot: Snapshot) -> DataFrame:
+        rows = snapshot.read(self.table)
+        return self.combine(rows).select(*rows.columns) if len(snapshot.folders(self.table)) > 1 else rows
+
+    def upsert(self, transaction: Transaction, changes: DataFrame) -> int:
+        """Add `changes`, which have one row per key, and return how many they are."""
+        added = transaction.append(self.table, changes, count={"row": F.lit(True)}).counts["row"]
+        compacted, since = transaction.mark(self._sizes, [0, 0])
+        transaction.set_mark(self._sizes, [compacted, since + added])
+        if since + added >= compacted:
+            self.compact(transaction, _FOLDERS_BEFORE_COMPACTING)
+        return added
+
+    def compact(self, transaction: Transaction, min_folders: int = 2) -> None:
+        if len(transaction.folders(self.table)) >= min_folders:
+            written = transaction.replace(self.table, self.read(transaction), count={"row": F.lit(True)})
+            transaction.set_mark(self._sizes, [written.counts["row"], 0])
+
+    @property
+    def _sizes(self) -> str:
+        return f"rows/{self.table.name}"
 
 
 def touched_folders(transaction: Transaction, table: Table, changes: DataFrame) -> list[str]:

@@ -1,7 +1,8 @@
 """Pruning the staged location deliveries, and refreshing the master from what is left.
 
-A delivery is a full list of one site's locations, and one site can hold much of the table. So the
-decision for each site is made on aggregates and then joined back, never in a window over the site.
+A delivery is a full list of one site's locations. Both tables have a folder per site, so a delivery
+replaces its own site and touches no other. One site can hold much of a table, so the decision for
+each site is made on aggregates and then joined back, never in a window over the site.
 """
 
 from __future__ import annotations
@@ -9,71 +10,95 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rimelake.operators.frames import union_all
-from rimelake.operators.joins import Lookup, rows_at_max
-from rimelake.operators.merge import BUCKET, touched_folders, with_bucket
-from rimelake.plans.job_log import DELETE, INSERT, logged_job, new_run_id
+from rimelake.functions.text import folder_name
+from rimelake.operators.joins import Lookup
+from rimelake.operators.merge import touched_folders
+from rimelake.plans.job_log import DELETE, Job, logged_job, new_run_id
+from rimelake.plans.progress import loaded_folders, set_loaded
+from rimelake.session import materialize
 from rimelake.sources.schemas import LOCATION_ATTRIBUTES, SITE, STAGED_LOCATIONS, typed
-from rimelake.sources.store import Store, Table
+from rimelake.sources.store import Store, Table, Transaction
 from rimelake.sources.tables import Inputs
 
 DELIVERY = [*SITE, "parsing_date"]
+SITE_FOLDER = "site"
 
-LOCATION_STAGING = Table("location_staging", STAGED_LOCATIONS)
+LOCATION_STAGING = Table("location_staging", f"{STAGED_LOCATIONS}, {SITE_FOLDER} string", partition_by=(SITE_FOLDER,))
 
 LOCATION_MASTER = Table(
     "location_master",
     f"""{typed(SITE, "string")}, {LOCATION_ATTRIBUTES}, wms_create_dt timestamp_ntz,
-    parsing_date string, load_dt timestamp_ntz, run_id string, {BUCKET} int""",
-    partition_by=(BUCKET,),
+    parsing_date string, load_dt timestamp_ntz, run_id string, {SITE_FOLDER} string""",
+    partition_by=(SITE_FOLDER,),
 )
 
 
+def with_site_folder(rows: DataFrame) -> DataFrame:
+    """The name ends with the length of the system's code, which tells where the facility's begins."""
+    return rows.withColumn(SITE_FOLDER, folder_name(F.concat_ws("-", *SITE, F.length("source_system_code"))))
+
+
 def stage_and_prune(store: Store, deliveries: DataFrame, run_id: str | None = None) -> None:
     """Add whole `deliveries` to the staging table, and keep only each site's latest.
 
-    A delivery that is offered again takes the place of its stored copy.
+    A delivery that is offered again takes the place of its stored copy only if it has more rows.
     """
     with logged_job(store, "PRUNE_LOCATION_STAGING", run_id) as job:
-        stored = job.transaction.read(LOCATION_STAGING).withColumn("is_offered", F.lit(False))
-        rows = stored.unionByName(deliveries.withColumn("is_offered", F.lit(True)))
-        latest = rows_at_max(rows.withColumn("version", F.struct("parsing_date", "is_offered")), SITE, "version")
-        kept = job.rebuild(LOCATION_STAGING, latest, "Kept each site's latest delivery")
-        job.log("Deleted superseded deliveries", DELETE, LOCATION_STAGING, rows.count() - kept)
+        transaction = job.transaction
+        offered = materialize(with_site_folder(_latest_deliveries(deliveries)))
+        held = _latest_deliveries(_stored_sites(transaction, LOCATION_STAGING, offered))
+        sites = offered.join(held.select(*SITE, F.col("latest").alias("held")), SITE, "left")
+        newer = sites.where(F.coalesce(F.col("latest") > F.col("held"), F.lit(True)))
+        newer = Lookup(newer.select(*SITE, SITE_FOLDER, "latest.parsing_date", "held.rows"), DELIVERY)
+        kept = 0
+        if not newer.is_empty:
+            transaction.retire(LOCATION_STAGING, touched_folders(transaction, LOCATION_STAGING, newer.rows))
+            kept = job.insert(LOCATION_STAGING, newer.join_onto(deliveries), "Kept each site's latest delivery")
+        contested = offered.select("rows").union(newer.rows.select("rows")).select(F.zeroifnull(F.sum("rows")))
+        job.log("Deleted superseded deliveries", DELETE, LOCATION_STAGING, contested.first()[0] - kept)
 
 
-def refresh_master(store: Store, deliveries: DataFrame, run_id: str | None = None) -> None:
-    """Stage and prune `deliveries`, then replace the sites whose export is newer than the master's.
+def _latest_deliveries(staged: DataFrame) -> DataFrame:
+    sizes = staged.groupBy(*DELIVERY).agg(F.count("*").alias("rows")).groupBy(*SITE)
+    return sizes.agg(F.max(F.struct("parsing_date", "rows")).alias("latest"), F.sum("rows").alias("rows"))
 
-    A site gets the rows that were created on the last day of its export. A stale or equally new
-    export changes nothing, so a refresh can be repeated.
-    """
+
+def _stored_sites(transaction: Transaction, table: Table, sites: DataFrame) -> DataFrame:
+    return transaction.read(table, touched_folders(transaction, table, sites))
+
+
+def refresh_master(store: Store, deliveries: DataFrame, run_id: str | None = None) -> None:
+    """Stage and prune `deliveries`, then offer the master the sites that are new in staging."""
     run_id = run_id or new_run_id()
     stage_and_prune(store, deliveries, run_id)
     with logged_job(store, "LOCATION_MASTER", run_id) as job:
         transaction = job.transaction
-        master = transaction.read(LOCATION_MASTER)
-        staged = transaction.read(LOCATION_STAGING).withColumnRenamed("create_date", "wms_create_dt")
-        newer = Lookup(with_bucket(transaction, LOCATION_MASTER, _newer_sites(staged, master), SITE), SITE)
-        if newer.is_empty:
-            return
-        stamps = {"load_dt": job.stamp, "run_id": F.lit(run_id)}
-        fresh = on_export_day(newer.join_onto(staged)).withColumns(stamps)
-        folders = touched_folders(transaction, LOCATION_MASTER, newer.rows)
-        neighbours = newer.join_onto(transaction.read(LOCATION_MASTER, folders), "left_anti")
-        written = transaction.replace(LOCATION_MASTER, union_all([neighbours, fresh]), folders)
-
-        deleted = newer.rows.select(F.zeroifnull(F.sum("held_rows"))).first()[0]
-        inserted = transaction.read(LOCATION_MASTER, written).where(F.col("load_dt") == job.stamp)
-        job.log("Deleted outdated sites", DELETE, LOCATION_MASTER, deleted)
-        job.log("Inserted newer sites", INSERT, LOCATION_MASTER, inserted.count())
-
-
-def _newer_sites(staged: DataFrame, master: DataFrame) -> DataFrame:
-    offered = staged.groupBy(*SITE).agg(F.max("wms_create_dt").alias("exported_at"))
-    held = master.groupBy(*SITE).agg(F.max("wms_create_dt").alias("held_at"), F.count("*").alias("held_rows"))
+        staged = transaction.folders(LOCATION_STAGING)
+        if unseen := sorted(set(staged) - set(loaded_folders(transaction, LOCATION_MASTER))):
+            replace_newer_sites(job, transaction.read(LOCATION_STAGING, unseen).drop(SITE_FOLDER))
+            set_loaded(transaction, LOCATION_MASTER, staged)
+
+
+def replace_newer_sites(job: Job, staged: DataFrame) -> None:
+    """Replace the sites of the master for which the pruned rows in `staged` are a newer export.
+
+    A site gets the rows that were created on the last day of its export. A stale or equally new
+    export changes nothing, so this can be repeated.
+    """
+    transaction, staged = job.transaction, staged.withColumnRenamed("create_date", "wms_create_dt")
+    offered = materialize(with_site_folder(staged.groupBy(*SITE).agg(F.max("wms_create_dt").alias("exported_at"))))
+    master = _stored_sites(transaction, LOCATION_MASTER, offered).groupBy(*SITE)
+    held = master.agg(F.max("wms_create_dt").alias("held_at"), F.count("*").alias("held_rows"))
     is_newer = F.coalesce(F.col("exported_at") > F.col("held_at"), F.col("exported_at").isNotNull())
-    return offered.join(held, SITE, "left").where(is_newer)
+    newer = Lookup(offered.join(held, SITE, "left").where(is_newer), SITE)
+    if newer.is_empty:
+        return
+    outdated = touched_folders(transaction, LOCATION_MASTER, newer.rows)
+    transaction.retire(LOCATION_MASTER, outdated)
+    deleted = newer.rows.select(F.sum("held_rows")).first()[0] if outdated else 0
+    job.log("Deleted outdated sites", DELETE, LOCATION_MASTER, deleted)
+    fresh = on_export_day(newer.join_onto(staged)).withColumns({"load_dt": job.stamp, "run_id": F.lit(job.run_id)})
+    job.insert(LOCATION_MASTER, fresh, "Inserted newer sites")
 
 
 def on_export_day(rows: DataFrame) -> DataFrame:
@@ -102,4 +127,4 @@ def location_master_refresh(spark: SparkSession, data_dir: str, first_refresh_be
     refresh_master(store, staged.where(F.col("parsing_date") < first_refresh_before), run_id="1")
     refresh_master(store, staged, run_id="2")
     master = store.read(LOCATION_MASTER).withColumn("refresh_no", F.col("run_id").cast("int"))
-    return master.drop("parsing_date", "load_dt", "run_id", BUCKET)
+    return master.drop("parsing_date", "load_dt", "run_id", SITE_FOLDER)

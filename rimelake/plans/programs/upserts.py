@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rimelake.functions import json_text
 from rimelake.functions.arrays import let
-from rimelake.operators.merge import BUCKET, merge_into, with_bucket
+from rimelake.operators.merge import KeyedTable
 from rimelake.plans.job_log import MERGE, Job
 from rimelake.plans.programs.events import (
     ARRIVAL,
@@ -33,21 +33,19 @@ from rimelake.session import cached
 from rimelake.sources.schemas import typed
 from rimelake.sources.store import Table
 
-PROGRAM_ROWS = Table(
+_ROWS = Table(
     "programs",
     f"""{typed(column_names(TEXT_KEYS, INNER_JSON_KEYS, REMIT_KEYS), "string")},
     {typed(column_names(BOOLEAN_KEYS), "boolean")}, rate_count int, last_message_id bigint,
     first_received_at timestamp_ntz, last_received_at timestamp_ntz,
-    au_created_date timestamp_ntz, au_updated_date timestamp_ntz, {BUCKET} int""",
-    partition_by=(BUCKET,),
+    au_created_date timestamp_ntz, au_updated_date timestamp_ntz""",
 )
 
 # A field's `kind` is its JSON type, and its `text` is JSON for lists and objects.
-PROGRAM_DOCUMENTS = Table(
+_DOCUMENTS = Table(
     "program_documents",
-    f"""{PROGRAM_ID} string, {BUCKET} int,
+    f"""{PROGRAM_ID} string,
     fields map<string, struct<received_at: timestamp_ntz, message_id: bigint, kind: string, text: string>>""",
-    partition_by=(BUCKET,),
 )
 
 
@@ -76,10 +74,10 @@ def _inner_json(node: Column) -> Column:
     return F.when(has_value, let(json_text.with_lower_case_keys(node), json_text.as_json)).otherwise("[]")
 
 
-def _merge_rows(stored: DataFrame, changes: DataFrame) -> DataFrame:
+def _merge_rows(rows: DataFrame) -> DataFrame:
     spanning = {"first_received_at": F.min, "au_created_date": F.min, "au_updated_date": F.max}
-    replaced = [name for name in stored.columns if name != PROGRAM_ID and name not in spanning]
-    programs = stored.unionByName(changes).groupBy(PROGRAM_ID).agg(
+    replaced = [name for name in rows.columns if name != PROGRAM_ID and name not in spanning]
+    programs = rows.groupBy(PROGRAM_ID).agg(
         F.max_by(F.struct(*replaced), F.struct("last_received_at", "last_message_id")).alias("latest"),
         *(aggregate(name).alias(name) for name, aggregate in spanning.items()),
     )
@@ -103,36 +101,36 @@ def _field_settings(messages: DataFrame) -> DataFrame:
 
 def document_fields(documents: DataFrame) -> DataFrame:
     """The stored documents as one row per program and `field`, with its `setting`."""
-    return documents.select(PROGRAM_ID, BUCKET, F.explode("fields").alias("field", "setting"))
+    return documents.select(PROGRAM_ID, F.explode("fields").alias("field", "setting"))
 
 
-def _merge_documents(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    fields = document_fields(stored).unionByName(changes).repartition(PROGRAM_ID)
-    latest = fields.groupBy(PROGRAM_ID, BUCKET, "field").agg(F.max("setting").alias("setting"))
+def _as_documents(settings: DataFrame) -> DataFrame:
     document = F.map_from_entries(F.sort_array(F.collect_list(F.struct("field", "setting"))))
-    return latest.groupBy(PROGRAM_ID, BUCKET).agg(document.alias("fields"))
+    return settings.groupBy(PROGRAM_ID).agg(document.alias("fields"))
+
+
+def _merge_documents(documents: DataFrame) -> DataFrame:
+    fields = document_fields(documents.repartition(PROGRAM_ID))
+    return _as_documents(fields.groupBy(PROGRAM_ID, "field").agg(F.max("setting").alias("setting")))
+
+
+PROGRAM_ROWS = KeyedTable(_ROWS, _merge_rows)
+PROGRAM_DOCUMENTS = KeyedTable(_DOCUMENTS, _merge_documents)
 
 
 def replace_programs(job: Job, events: DataFrame) -> None:
     """Upsert events into the table of rows. A key that a program's last message lacks becomes null."""
     stamps = dict.fromkeys(["au_created_date", "au_updated_date"], job.stamp)
-    _upsert(job, events, PROGRAM_ROWS, lambda messages: latest_rows(messages).withColumns(stamps), _merge_rows)
+    _upsert(job, events, PROGRAM_ROWS, lambda messages: latest_rows(messages).withColumns(stamps))
 
 
 def patch_programs(job: Job, events: DataFrame) -> None:
     """Upsert events into the documents. An absent field keeps its value; an explicit null overwrites."""
-    _upsert(job, events, PROGRAM_DOCUMENTS, _field_settings, _merge_documents)
+    _upsert(job, events, PROGRAM_DOCUMENTS, lambda messages: _as_documents(_field_settings(messages)))
 
 
-def _upsert(
-    job: Job,
-    events: DataFrame,
-    table: Table,
-    reduce_messages: Callable[[DataFrame], DataFrame],
-    combine: Callable[[DataFrame, DataFrame], DataFrame],
-) -> None:
+def _upsert(job: Job, events: DataFrame, target: KeyedTable, reduce_messages: Callable[[DataFrame], DataFrame]) -> None:
     with cached(check_events(events)) as checked:
         set_aside(job, checked)
-        changes = with_bucket(job.transaction, table, reduce_messages(accepted(checked)), [PROGRAM_ID])
-        merged = merge_into(job.transaction, table, changes, combine)
-    job.log("Merged the latest values", MERGE, table, merged.count())
+        programs = target.upsert(job.transaction, reduce_messages(accepted(checked)))
+    job.log("Merged the latest values", MERGE, target.table, programs)

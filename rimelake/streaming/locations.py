@@ -15,10 +15,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rimelake.operators.frames import union_all
 from rimelake.operators.joins import Lookup
-from rimelake.operators.merge import touched_folders, with_bucket
+from rimelake.operators.merge import touched_folders
 from rimelake.operators.ranking import top_rows
 from rimelake.plans.job_log import MERGE, Job
-from rimelake.plans.locations.master import DELIVERY, LOCATION_MASTER, on_export_day
+from rimelake.plans.locations.master import DELIVERY, LOCATION_MASTER, on_export_day, with_site_folder
 from rimelake.session import cached
 from rimelake.sources.schemas import SITE
 from rimelake.sources.store import Store
@@ -32,7 +32,7 @@ def apply_deliveries(job: Job, staged: DataFrame) -> None:
     transaction = job.transaction
     dated = staged.where(F.col("create_date").isNotNull()).withColumnRenamed("create_date", "wms_create_dt")
     stamped = dated.withColumns({"load_dt": job.stamp, "run_id": F.lit(job.run_id)})
-    with cached(with_bucket(transaction, LOCATION_MASTER, stamped, SITE)) as arrived:
+    with cached(with_site_folder(stamped)) as arrived:
         master, contenders = (touched_folders(transaction, table, arrived) for table in (LOCATION_MASTER, CONTENDERS))
         pool = union_all([transaction.read(LOCATION_MASTER, master), transaction.read(CONTENDERS, contenders), arrived])
 

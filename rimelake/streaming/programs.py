@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rimelake.operators.merge import BUCKET
 from rimelake.plans.programs.events import PROGRAM_ID
 from rimelake.plans.programs.landing import FORWARDED_MESSAGES, LANDED_PAYLOADS, forward_events, land_events
 from rimelake.plans.programs.upserts import (
@@ -32,7 +31,7 @@ def stream_program_events(
 def describe_documents(store: Store) -> DataFrame:
     """The patched documents field by field: a plain value or a list's length, and who set it."""
     kind, text = F.col("setting.kind"), F.col("setting.text")
-    return document_fields(store.read(PROGRAM_DOCUMENTS)).select(
+    return document_fields(PROGRAM_DOCUMENTS.read(store.snapshot())).select(
         PROGRAM_ID,
         "field",
         F.when(~kind.isin("list", "object"), text).alias("value"),
@@ -61,8 +60,8 @@ def program_queue_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def program_replace_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current row of each program, where every event replaces all columns."""
-    programs = _drained(spark, data_dir, "replace").read(PROGRAM_ROWS)
-    return programs.drop("last_received_at", "au_created_date", "au_updated_date", BUCKET)
+    programs = PROGRAM_ROWS.read(_drained(spark, data_dir, "replace").snapshot())
+    return programs.drop("last_received_at", "au_created_date", "au_updated_date")
 
 
 def program_patch_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

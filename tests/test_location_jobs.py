@@ -18,13 +18,15 @@ def test_only_a_newer_export_replaces_a_site_and_a_repeat_changes_nothing(spark,
     refresh_master(store, deliveries(spark, *((site, "1", 5, "first") for site in (newer, stale, equal, silent))))
     exports = [(newer, "2", 7, "second"), (stale, "2", 4, "second"), (equal, "2", 5, "second")]
     second = deliveries(spark, *exports, (newer, "2", 6, "day before"))
+    first_folders = set(store.snapshot().folders(LOCATION_MASTER))
     refresh_master(store, second, "second")
-    folders = store.snapshot().folders(LOCATION_MASTER)
+    folders = [store.snapshot().folders(table) for table in (LOCATION_MASTER, LOCATION_STAGING)]
+    assert store.snapshot().read(LOCATION_MASTER, set(folders[0]) - first_folders).count() == 1
     refresh_master(store, second)
 
     master = values_of(store.read(LOCATION_MASTER), "facility_id", "location_id")
     assert master == [("B-C", "first"), ("C", "second"), ("E", "first"), ("S", "first")]
-    assert store.snapshot().folders(LOCATION_MASTER) == folders
+    assert [store.snapshot().folders(table) for table in (LOCATION_MASTER, LOCATION_STAGING)] == folders
     assert store.read(LOCATION_STAGING).count() == 5
     changes = store.read(JOB_LOG).where("run_id = 'second' AND db_object_affected = 'location_master'")
     assert values_of(changes, "operation", "rows_affected") == [("D", 1), ("I", 1)]

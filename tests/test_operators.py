@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from rimelake.operators.chunking import RecordSizes, cut_tree
 from rimelake.operators.joins import Lookup, rows_at_max, salted_join
-from rimelake.operators.merge import upsert
+from rimelake.operators.merge import KeyedTable, upsert
 from rimelake.operators.ranking import near_either_end, number_rows, rank_rows, top_rows
+from rimelake.sources.store import Table
 from tests.support.tables import assert_same_rows, rows_of, values_of
 
 
@@ -100,6 +101,15 @@ def test_upsert_sets_only_what_a_change_offers(spark):
     ]
 
 
+def test_a_keyed_table_compacts_itself(spark, store):
+    totals = KeyedTable(Table("totals", "id bigint, n bigint"), lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
+    for _ in range(9):
+        with store.transaction() as transaction:
+            assert totals.upsert(transaction, spark.range(2, numPartitions=1).withColumn("n", F.lit(1))) == 2
+    assert values_of(totals.read(store.snapshot()), "id", "n") == [(0, 9), (1, 9)]
+    assert len(store.snapshot().folders(totals.table)) == 2
+
+
 @pytest.mark.parametrize("mix", [[5], [1, 40, 300], [3, 520, 700], [2, 990, 3000]])
 @pytest.mark.parametrize("note", ["", "n" * 700, "n" * 2000], ids=len)
 def test_chunks_keep_order_and_respect_their_sizes(mix, note):

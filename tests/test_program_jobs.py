@@ -3,14 +3,17 @@
 import json
 from datetime import timedelta
 
+import pytest
+
 from rimelake.plans.job_log import JOB_LOG, logged_job
 from rimelake.plans.programs.events import QUARANTINE, quarantine_events
 from rimelake.plans.programs.flat_load import flat_cells, flat_table, load_flat_events
 from rimelake.plans.programs.landing import LANDED_PAYLOADS, land_events
 from rimelake.plans.programs.staging import PROGRAM_STAGING, load_program_staging
+from rimelake.plans.programs.upserts import PROGRAM_DOCUMENTS, PROGRAM_ROWS, patch_programs, replace_programs
 from rimelake.sources.schemas import INPUT_SCHEMAS
 from tests.support.odd_files import NOON, body, events
-from tests.support.tables import values_of
+from tests.support.tables import rows_of, values_of
 
 
 def messages(spark, *bodies):
@@ -65,3 +68,18 @@ def test_every_facility_lands_apart_and_a_payload_is_an_object(spark, store, tmp
     landed = [json.loads(path.read_bytes()) for folder in folders for path in folder.glob("part-*.json")]
     assert sorted(record["payload"]["Facility_ID__c"] for record in landed) == sorted(facilities)
     assert len(store.snapshot().folders(LANDED_PAYLOADS)) == 1
+
+
+@pytest.mark.parametrize("upsert, target", [(replace_programs, PROGRAM_ROWS), (patch_programs, PROGRAM_DOCUMENTS)])
+def test_an_upsert_writes_only_the_programs_of_its_batch(spark, store, upsert, target):
+    sent = messages(spark, *(body(f"P{number % 500}", Payment_Terms__c=str(number)) for number in range(540)))
+    for batch in ("message_id <= 500", "message_id > 500"):
+        with logged_job(store, "UPSERT") as job:
+            upsert(job, sent.where(batch))
+    snapshot = store.snapshot()
+    assert [snapshot.read(target.table, [folder]).count() for folder in snapshot.folders(target.table)] == [500, 40]
+
+    with store.transaction() as transaction:
+        target.compact(transaction)
+    before, after = (rows_of(rows.orderBy(rows.columns[0])) for rows in (target.read(snapshot), store.read(target.table)))
+    assert before == after and len(after) == 500

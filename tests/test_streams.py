@@ -77,7 +77,7 @@ def test_flash_uploads(in_pieces, store, odd_dir):
 )
 def test_program_consumers(in_pieces, store, odd_dir, consumer, table, plain_version):
     in_pieces("program_events", programs.stream_program_events, consumer)
-    stored = store.read(table)
+    stored = table.read(store.snapshot()) if table is PROGRAM_ROWS else store.read(table)
     expected = [{name: row[name] for name in stored.columns if name in row} for row in plain_version(odd_dir)]
     assert_same_rows(stored.select(*expected[0]), expected)
 
@@ -86,10 +86,11 @@ def test_program_patches(in_pieces, spark, store, odd_dir):
     in_pieces("program_events", programs.stream_program_events, "patch")
     assert_same_rows(programs.describe_documents(store), plain_programs.program_patch_upsert(odd_dir))
     assert_same_rows(store.read(QUARANTINE).drop("rejected_by"), plain_programs.program_event_quarantine(odd_dir))
-    third = store.read(PROGRAM_DOCUMENTS).where("agreement_program_id__c = 'P3'")
+    documents = PROGRAM_DOCUMENTS.read(store.snapshot())
+    third = documents.where("agreement_program_id__c = 'P3'")
     assert values_of(third, "fields.rates_payload__c.text") == ['{"not":["A","List"]}']
     from_events = current_programs(Inputs(spark, odd_dir).table("program_events"), COMMITMENT_FIELDS)
-    assert_same_rows(stored_programs(store.read(PROGRAM_DOCUMENTS), COMMITMENT_FIELDS), rows_of(from_events))
+    assert_same_rows(stored_programs(documents, COMMITMENT_FIELDS), rows_of(from_events))
 
 
 def land(root, folder, name):
