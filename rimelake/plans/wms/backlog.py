@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,6 +63,15 @@ def convert_next_batch(
     return not batch.is_empty
 
 
+def in_rounds(files: DataFrame, limits: Mapping[str, int] = BATCH_LIMITS) -> Iterator[DataFrame]:
+    """All of `files`, a batch at a time, oldest first."""
+    queued = queue_files(files.select(*OLDEST_FIRST), limits)
+    for round_no in range(1, queued.select(F.zeroifnull(F.max("round_no"))).first()[0] + 1):
+        paths = queued.where(F.col("round_no") == round_no).select("path")
+        # The limits bound this broadcast.
+        yield files.join(F.broadcast(paths), "path", "left_semi")
+
+
 def xml_oldest_first_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files to convert next: the 10,000 oldest ordinary files and the 5 oldest snapshots."""
     return next_batch(Inputs(spark, data_dir).table("xml_files"))

@@ -28,16 +28,21 @@ _SCHEME_AND_HOST = "^[^/]*(//[^/]*)?+"
 def read_folder(spark: SparkSession, root: str) -> DataFrame:
     """The files below `root`, with paths relative to it and modification times in UTC.
 
-    Spark does not list empty files, nor those whose name starts with '.' or '_'.
+    Spark reads neither empty files nor names that start with '_'. Those are listed apart and come
+    without content, so that the jobs report them rather than lose them. A name that starts with '.'
+    is an upload in progress, and is left alone.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+    if others := list(FileSystem(spark, root).passed_over(root)):
+        listed = spark.createDataFrame(others, "path string, milliseconds bigint")
+        files = files.union(listed.select("path", F.timestamp_millis("milliseconds"), F.lit(0), F.lit(b"")))
     return _as_landed(files, root)
 
 
 def stream_folder(
     spark: SparkSession, root: str, files_per_batch: int, below: str = "", skip: str | None = None
 ) -> DataFrame:
-    """Like `read_folder` as a stream, oldest files first. No file is too old to be taken.
+    """The files below `root` that Spark reads, as a stream, oldest first. No file is too old to be taken.
 
     `below` narrows it to some sub-folders, and `skip` passes over some unread. Both are paths
     relative to `root`, in which * stands for any one name.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -42,6 +43,19 @@ class FileSystem:
             if not self._fs.rename(self._path(path), self._path(new.join(path.rsplit(old, 1)))):
                 raise OSError(f"Could not rename {path}.")
 
+    def passed_over(self, folder: str, is_hidden: bool = False) -> Iterator[tuple[str, int]]:
+        """The files below `folder` that Spark does not read, empty or named with a leading '_', and their times in ms."""
+        for status in self._fs.listStatus(self._path(folder)):
+            path = status.getPath().toString()
+            name = path.rpartition("/")[2]
+            if name.startswith("."):
+                continue
+            hides = is_hidden or name.startswith("_") and "=" not in name
+            if status.isDirectory():
+                yield from self.passed_over(path, hides)
+            elif hides or not status.getLen():
+                yield path, status.getModificationTime()
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,8 +17,8 @@ from rimelake.operators.frames import union_all
 from rimelake.plans.job_log import Job
 from rimelake.plans.uploads.flash import FLASH_TABLE, new_records, with_site_and_kind
 from rimelake.plans.uploads.routing import FLASH_AREA, route_new_uploads
-from rimelake.plans.wms.backlog import BATCH_LIMITS, REGULAR, SNAPSHOT
-from rimelake.plans.wms.conversion import HANDLED_FILES, SILVER, convert_new_files, new_entries, silver_day
+from rimelake.plans.wms.backlog import BATCH_LIMITS, REGULAR, SNAPSHOT, in_rounds
+from rimelake.plans.wms.conversion import HANDLED_FILES, SILVER, convert_files, new_entries, silver_day
 from rimelake.plans.wms.parsing import PARSED
 from rimelake.session import cached
 from rimelake.sources.files import stream_folder
@@ -35,14 +36,25 @@ def xml_landing_stream(spark: SparkSession, root: str, limits: Mapping[str, int]
     return others.unionByName(snapshots)
 
 
-def take_xml_files(job: Job, files: DataFrame) -> None:
-    with cached(files):
-        convert_new_files(job, files)
+def round_limits(spark: SparkSession) -> dict[str, int]:
+    """The limits of a batch, with its few snapshots for each core, since a snapshot keeps only one core busy."""
+    return {**BATCH_LIMITS, SNAPSHOT: BATCH_LIMITS[SNAPSHOT] * spark.sparkContext.defaultParallelism}
 
 
-def stream_xml_files(store: Store, files: DataFrame, poll_seconds: int | None = None) -> StreamingQuery:
-    """Convert XML files as they land, in the bounded batches of their source."""
-    return run_stream(store, "xml_intake", files, take_xml_files, poll_seconds)
+def stream_xml_files(
+    store: Store, files: DataFrame, poll_seconds: int | None = None, limits: Mapping[str, int] | None = None
+) -> StreamingQuery:
+    """Convert XML files as they land. However many a batch of the source holds, it is drained in bounded rounds.
+
+    Each round is published on its own. If a batch is replayed, the files of its finished rounds are skipped.
+    """
+
+    def take_files(job: Job, batch: DataFrame) -> None:
+        with cached(batch, StorageLevel.DISK_ONLY):
+            for waiting in in_rounds(batch, limits or round_limits(store.spark)):
+                convert_files(store, waiting, run_id=job.run_id)
+
+    return run_stream(store, "xml_intake", files, take_files, poll_seconds)
 
 
 def describe_xml_intake(store: Store) -> DataFrame:
@@ -85,10 +97,10 @@ def describe_flash_intake(store: Store) -> DataFrame:
     )
 
 
-def xml_intake_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def xml_intake_stream(spark: SparkSession, data_dir: str, limits: Mapping[str, int] | None = None) -> DataFrame:
     """What was converted and set aside once all landed XML files have streamed in."""
     store = Store.scratch(spark)
-    stream_xml_files(store, Inputs(spark, data_dir).stream("xml_files", spread_by="path"))
+    stream_xml_files(store, Inputs(spark, data_dir).stream("xml_files", spread_by="path"), limits=limits)
     return describe_xml_intake(store)
 
 

@@ -62,6 +62,12 @@ def test_xml_files(in_pieces, store, odd_dir):
     assert_same_rows(intake.describe_xml_intake(store), plain_xml.xml_intake_stream(odd_dir))
 
 
+def test_one_large_batch_of_xml_files_is_drained_in_bounded_rounds(spark, store, odd_dir):
+    intake.stream_xml_files(store, Inputs(spark, odd_dir).stream("xml_files"), limits={"regular": 8, "snapshot": 5})
+    assert_same_rows(intake.describe_xml_intake(store), plain_xml.xml_intake_stream(odd_dir))
+    assert store.read(JOB_LOG).where("metric = 'Parsed'").count() == 3
+
+
 def test_flash_uploads(in_pieces, store, odd_dir):
     in_pieces("upload_files", intake.stream_flash_uploads)
     assert_same_rows(intake.describe_flash_intake(store), plain_uploads.flash_intake_stream(odd_dir))

@@ -228,6 +228,16 @@ def test_a_landing_folder_drains_oldest_first_in_bounded_batches(spark, store, t
     assert values_of(store.read(SILVER), "filename") == ["new é+%20", "old", "s1", "s2"]
 
 
+def test_landed_files_that_spark_passes_over_get_a_status(spark, store, tmp_path):
+    for name, content in {"good.xml": "<a/>", "empty.xml": "", "_odd.xml": "<a/>", ".uploading.xml": "<a"}.items():
+        path = tmp_path / "landing" / xml_file("VENDOR", name, "")["path"]
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(content)
+    convert_files(store, read_folder(spark, str(tmp_path / "landing")))
+    statuses = values_of(store.read(HANDLED_FILES), "filename", "status")
+    assert statuses == [("_odd", "Parsing_error"), ("empty", "Parsing_error"), ("good", "Parsed")]
+
+
 def test_staging_holds_every_file_once(spark, data_dir):
     rows = rows_of(staging.silver_to_staging_load(spark, data_dir))
     assert all(row.pop("records") >= row["n_files"] for row in rows)
