@@ -6,7 +6,7 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,14 +15,17 @@ from rimelake.functions.dates import head_office_today, head_office_yesterday
 from rimelake.plans.analysis.csv_load import load_csv
 from rimelake.plans.analysis.rankings import export_orders_by_weight
 from rimelake.plans.analysis.texts import store_word_counts
+from rimelake.plans.export import export_packages
 from rimelake.plans.housekeeping import tidy_store
 from rimelake.plans.job_log import new_run_id
+from rimelake.plans.kpi.feeds import current_feeds
 from rimelake.plans.kpi.manual import load_manual_kpis
 from rimelake.plans.kpi.metrics import merge_metrics
 from rimelake.plans.kpi.nightly import run_nightly
 from rimelake.plans.kpi.occupancy import load_occupancy
-from rimelake.plans.kpi.reports import write_customer_report, write_system_manual_report
-from rimelake.plans.kpi.system import merge_system_kpis, restate_late_days
+from rimelake.plans.kpi.reports import CUSTOMER_REPORT, write_customer_report, write_system_manual_report
+from rimelake.plans.kpi.restatement import restate_late_movements
+from rimelake.plans.kpi.system import merge_system_kpis
 from rimelake.plans.locations.master import refresh_master
 from rimelake.plans.programs.events import quarantine_events
 from rimelake.plans.programs.flat_load import load_flat_events
@@ -32,11 +35,14 @@ from rimelake.plans.uploads.commitments import export_clean_rows, load_workbooks
 from rimelake.plans.uploads.flash import consolidate_reports, load_flash_table
 from rimelake.plans.uploads.routing import FLASH_AREA, route_uploads
 from rimelake.plans.wms.backlog import BATCH_LIMITS, REGULAR, convert_next_batch
-from rimelake.plans.wms.consolidation import rebuild_consolidated
+from rimelake.plans.wms.consolidation import update_consolidated
 from rimelake.plans.wms.conversion import convert_files
 from rimelake.plans.wms.daily import run_daily_load
 from rimelake.plans.wms.interfaces import STAGED_INTERFACES
+from rimelake.plans.wms.manual_files import load_manual_files
+from rimelake.plans.wms.night import run_night, with_stored_facts
 from rimelake.plans.wms.staging import load_interface, lookback_days
+from rimelake.plans.wms.turn_times import DockRules, merge_dock_kpis
 from rimelake.session import build_session
 from rimelake.sources.files import read_folder, stream_folder
 from rimelake.sources.store import Store
@@ -58,6 +64,10 @@ OPTIONS = {
     "--site": {"nargs": 2, "metavar": ("SYSTEM", "FACILITY"), "help": "cover one site only"},
     "--run-date": {**_DAY, "help": "date of the run (default: today)"},
     "--source": {"nargs": 2, "action": "append", "metavar": ("NAME", "PATH"), "help": "a further KPI table (Parquet)"},
+    "--stored-facts": {"action": "store_true", "help": "read movements and documents as built from XML in the store"},
+    "--as-of": {"type": datetime.fromisoformat, "help": "time by which trucks were due (default: last midnight)"},
+    "--grace-minutes": {"type": int, "default": 30, "help": "an arrival later than this is late"},
+    "--turn-minutes": {"type": int, "default": 120, "help": "a turn longer than this is slow"},
     "--one-batch": {"action": "store_true", "help": "take only the next batch of oldest files"},
     "--newest-only": {"action": "store_true", "help": "take only the newest pending workbook"},
     "--poll": {"nargs": "?", "type": int, "const": POLL_SECONDS, "help": "poll every so many seconds (60) for good"},
@@ -65,10 +75,11 @@ OPTIONS = {
     "interface": {"choices": STAGED_INTERFACES},
     "consumer": {"choices": list(CONSUMERS)},
     "path": {"help": "file, folder or pattern to read"},
+    "target": {"help": "folder that the consumer reads"},
     "table": {"help": "name of the table to replace"},
 }
 DAYS = ("--first-day", "--last-day", "--all-days")
-SLICE = ("--input", *DAYS, "--site")
+SLICE = ("--input", "--stored-facts", *DAYS, "--site")
 FILES = ("--input", "--landing")
 
 
@@ -84,7 +95,8 @@ class Run:
     def inputs(self) -> Inputs:
         if not self.args.input:
             raise SystemExit("This job needs --input.")
-        return Inputs(self.store.spark, self.args.input)
+        inputs = Inputs(self.store.spark, self.args.input)
+        return with_stored_facts(inputs, self.store.snapshot()) if getattr(self.args, "stored_facts", False) else inputs
 
     @property
     def scope(self) -> Scope:
@@ -142,9 +154,8 @@ def system_kpis(run: Run) -> None:
 
 @command(*SLICE)
 def restate_late(run: Run) -> None:
-    """Recompute the system KPIs of the days for which late movements were reported."""
-    tables = run.tables("inventory_consolidated", "customerinfo", "facilityinfo")
-    restate_late_days(run.store, *tables, run.scope, run.id)
+    """Recompute occupancy, system KPIs and metrics wherever late movements count."""
+    restate_late_movements(run.store, run.inputs, run.scope, run.id)
 
 
 @command(*SLICE)
@@ -171,13 +182,21 @@ def system_manual_report(run: Run) -> None:
     write_system_manual_report(run.store, run.inputs, run.scope, run.id)
 
 
-@command(*DAYS, "--site", "--source")
+@command("--input", *DAYS, "--site", "--source")
 def customer_report(run: Run) -> None:
     """Assemble the customer report from the stored KPIs and any further KPI tables."""
-    further = {name: run.store.spark.read.parquet(path) for name, path in run.args.source or []}
+    further = current_feeds(run.inputs, run.scope) if run.args.input else {}
+    further |= {name: run.store.spark.read.parquet(path) for name, path in run.args.source or []}
     write_customer_report(run.store, further, run.scope, run.id)
 
 
+@command("target", "--input", "--stored-facts", *DAYS)
+def export(run: Run) -> None:
+    """Deliver the movements and the stored customer report in daily packages."""
+    tables = {"movements": run.inputs.table("inventory_consolidated"), "kpi_report": run.store.read(CUSTOMER_REPORT)}
+    export_packages(run.store.spark, tables, run.args.target, run.scope)
+
+
 @command(*FILES, "--one-batch")
 def convert_xml(run: Run) -> None:
     """Convert new XML files to JSON records."""
@@ -199,8 +218,28 @@ def daily_load(run: Run) -> None:
 
 @command()
 def consolidate(run: Run) -> None:
-    """Rebuild the stock movement table from the staged records."""
-    rebuild_consolidated(run.store, run.id)
+    """Update the item master and the stock movement table from the newly staged records."""
+    update_consolidated(run.store, run.id)
+
+
+@command(*FILES, *DAYS)
+def night(run: Run) -> None:
+    """Take new XML files all the way to the occupancy and KPI tables."""
+    run_night(run.store, run.files("xml_files"), run.inputs, run.scope, run.id)
+
+
+@command(*DAYS)
+def manual_files(run: Run) -> None:
+    """Reload the hand-entered KPIs from the staged XML files."""
+    load_manual_files(run.store, run.scope, run.id)
+
+
+@command("--input", *DAYS, "--site", "--as-of", "--grace-minutes", "--turn-minutes")
+def dock_kpis(run: Run) -> None:
+    """Merge loads, turn times and dwell times into the KPI table."""
+    as_of = run.args.as_of or datetime.combine(head_office_today(), datetime.min.time())
+    rules = DockRules(as_of, timedelta(minutes=run.args.grace_minutes), timedelta(minutes=run.args.turn_minutes))
+    merge_dock_kpis(run.store, run.inputs, rules, run.scope, run.id)
 
 
 @command("--input")

@@ -7,13 +7,18 @@ from datetime import date
 
 from rimelake.plans.job_log import JOB_LOG
 from rimelake.plans.programs.events import CHECKED_MESSAGES, QUARANTINE
-from rimelake.plans.programs.landing import LANDED_PAYLOADS
+from rimelake.plans.programs.flat_load import SEEN_BODIES, flat_table
+from rimelake.plans.programs.landing import FORWARDED_MESSAGES, LANDED_PAYLOADS
 from rimelake.plans.programs.staging import PROGRAM_STAGING
+from rimelake.plans.programs.upserts import PROGRAM_DOCUMENTS, PROGRAM_ROWS
 from rimelake.plans.progress import retire_loaded_folders
 from rimelake.plans.uploads.flash import FLASH_JSON, FLASH_TABLE, PROCESSED_REPORTS
 from rimelake.plans.uploads.routing import FLASH_AREA
+from rimelake.plans.wms.consolidation import VERSIONS
 from rimelake.plans.wms.conversion import HANDLED_FILES, SILVER
-from rimelake.plans.wms.interfaces import STAGED_INTERFACES
+from rimelake.plans.wms.documents import DOCUMENT_DETAILS, DOCUMENT_HEADERS
+from rimelake.plans.wms.interfaces import INTERFACES, STAGED_INTERFACES
+from rimelake.plans.wms.items import ITEM_MASTER
 from rimelake.plans.wms.staging import LOAD_STATUS, staging_table
 from rimelake.sources.store import Store, Table
 
@@ -34,7 +39,14 @@ GROWING_TABLES = [
     FLASH_TABLE,
     QUARANTINE,
     CHECKED_MESSAGES,
+    FORWARDED_MESSAGES,
+    PROGRAM_STAGING,
+    SEEN_BODIES,
+    DOCUMENT_HEADERS,
+    DOCUMENT_DETAILS,
+    VERSIONS,
 ]
+KEYED_TABLES = [PROGRAM_ROWS, PROGRAM_DOCUMENTS, ITEM_MASTER]
 
 
 def tidy_store(store: Store, before: date, min_folders: int = 100) -> None:
@@ -46,5 +58,10 @@ def tidy_store(store: Store, before: date, min_folders: int = 100) -> None:
         with store.transaction() as transaction:
             for target in targets:
                 retire_loaded_folders(transaction, source, target, before)
-    for table in GROWING_TABLES:
+    for table in (*GROWING_TABLES, flat_table(store.snapshot())):
         store.compact(table, min_folders)
+    for interface in INTERFACES.keys() - STAGED_INTERFACES:
+        store.compact(SILVER, min_folders, interface=interface)
+    for keyed in KEYED_TABLES:
+        with store.transaction() as transaction:
+            keyed.compact(transaction, min_folders)

@@ -1,4 +1,4 @@
-"""The stored KPI table, which the system KPI job and the metric job both merge into."""
+"""The stored KPI table, which the system KPI job, the metric job and the dock job all merge into."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rimelake.operators.merge import merge_into, upsert
 from rimelake.plans.job_log import Job
+from rimelake.plans.kpi.manual import DOCK_FIGURES
 from rimelake.plans.kpi.measures import HEADLINE_MEASURES, PICK_MEASURES, measure_type
 from rimelake.plans.kpi.movements import NO_CUSTOMER
 from rimelake.sources.schemas import ACCOUNT, ACCOUNT_DAY, TOTAL, typed
@@ -30,12 +31,16 @@ METRIC_TYPES = {
     "total_amc_adjusted_units": TOTAL,
 }
 
+# The dock figures of each direction are one struct, which the other jobs carry along as a whole.
+DOCK_COLUMNS = {"IN": "in_dock", "OUT": "out_dock"}
+_DOCK_TYPE = f"struct<{', '.join(name + (' double' if name.endswith('_time') else ' bigint') for name in DOCK_FIGURES)}>"
+
 KPI_TABLE = Table(
     "customer_kpis",
     f"""report_date date, {typed([*ACCOUNT, "sap_customer_id"], "string")},
     {", ".join(f"{name} {measure_type(name)}" for name in HEADLINE_MEASURES + PICK_MEASURES)},
     current_pallet_capacity bigint, {", ".join(f"{name} {kind}" for name, kind in METRIC_TYPES.items())},
-    creator_id string, create_date timestamp_ntz, created_run string,
+    {typed(DOCK_COLUMNS.values(), _DOCK_TYPE)}, creator_id string, create_date timestamp_ntz, created_run string,
     last_updater_id string, last_update_date timestamp_ntz, updated_run string""",
     partition_by=("report_date",),
 )

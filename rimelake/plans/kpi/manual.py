@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rimelake.functions.dates import SPACED_TIME, parse_date, parse_timestamp
@@ -106,9 +106,12 @@ PLACEHOLDERS = [
     *(f"{direction}_{figure}" for direction in ("in", "out") for figure in DOCK_FIGURES),
 ]
 
-_TEXTS = ["filename", *ACCOUNT, "sap_customer_id", "creator_id", "last_updater_id", *UNITS.values()]
+_NAMES = ["filename", *ACCOUNT, "sap_customer_id", "creator_id", "last_updater_id"]
+_TEXTS = [*_NAMES, *UNITS.values()]
 _TIMES = ["create_date", "last_update_date"]
 
+STAGED_SCHEMA = f"{typed(['report_date', *_NAMES, *UNITS, *_TIMES], 'string')}, {typed(FIGURES, QUANTITY)}"
+
 MANUAL_KPIS = Table(
     "manual_kpis",
     f"""report_date date, {typed(_TEXTS, "string")}, {typed(FIGURES.values(), QUANTITY)},
@@ -138,16 +141,17 @@ SUMMARY_COLUMNS = [
 SUBMISSION = ["report_date", "named_facility", "named_customer"]
 
 
+def name_pieces() -> dict[str, Column]:
+    names = ["named_facility", "named_customer", "version"]
+    return {name: F.split_part("filename", F.lit("_"), F.lit(place)) for place, name in enumerate(names, start=1)}
+
+
 def submissions(staged: DataFrame) -> DataFrame:
     """Staged rows with a valid report date, typed, under their KPI names, with the file name's pieces."""
-    pieces = {
-        name: F.split_part("filename", F.lit("_"), F.lit(place))
-        for place, name in enumerate(["named_facility", "named_customer", "version"], start=1)
-    }
     times = {name: parse_timestamp(F.col(name), SPACED_TIME) for name in _TIMES}
     kpi_names = FIGURES | UNITS
     renamed = staged.toDF(*(kpi_names.get(name, name) for name in staged.columns))
-    rows = renamed.withColumns({"report_date": parse_date(F.col("report_date")), **times, **pieces})
+    rows = renamed.withColumns({"report_date": parse_date(F.col("report_date")), **times, **name_pieces()})
     return rows.where(F.col("report_date").isNotNull())
 
 

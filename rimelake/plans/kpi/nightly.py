@@ -48,9 +48,10 @@ def run_nightly(
 
 
 def refresh_kpis(job: Job, inputs: Inputs, scope: Scope) -> None:
-    """Recompute occupancy, system KPIs and metrics of some site-days, from one shared copy of their movements."""
+    """Recompute occupancy, system KPIs and metrics of `scope`, from one shared copy of its movements."""
     store = job.transaction.store
-    job.log("Found the days and sites to compute", rows=scope.site_days.rows.count())
+    if scope.site_days:
+        job.log("Found the days and sites to compute", rows=scope.site_days.rows.count())
     movements = dated_movements(inputs.table("inventory_consolidated"), STORAGE, ORDER, RECEIPT, scope=scope)
     with cached(movements):
         steps = {

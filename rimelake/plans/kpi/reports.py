@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from rimelake.functions.numbers import total
 from rimelake.operators.frames import union_all
 from rimelake.plans.job_log import INSERT, logged_job
+from rimelake.plans.kpi.feeds import current_feeds
 from rimelake.plans.kpi.kpi_table import KPI_TABLE
-from rimelake.plans.kpi.manual import MANUAL_KPIS, PLACEHOLDERS, latest_submissions
+from rimelake.plans.kpi.manual import MANUAL_KPIS, PLACEHOLDERS, latest_submissions, load_manual_kpis
+from rimelake.plans.kpi.metrics import build_kpi_table
 from rimelake.plans.kpi.movements import NO_CUSTOMER, counted_movements, unit_totals
+from rimelake.plans.parallel import side_by_side
 from rimelake.plans.scope import Scope
 from rimelake.sources.schemas import ACCOUNT, ACCOUNT_DAY, TOTAL, typed
 from rimelake.sources.store import Store, Table
@@ -31,18 +34,23 @@ SYSTEM_MANUAL_REPORT = Table(
 # The figures of the full report. All of them add up over the rows of one source.
 REPORT_FIGURES = [
     "current_units",
+    "current_gross_weight",
     "current_pallets",
     "current_pallet_occupancy",
     "in_units",
+    "in_gross_weight",
     "in_pallets",
     "in_total_receipts",
     "out_units",
+    "out_gross_weight",
     "out_pallets",
     "out_total_orders",
     "out_cut_units",
     "total_amc_out_cut_units",
     "total_adjusted_units",
     "total_amc_adjusted_units",
+    "leased_pallet_places",
+    "service_units",
 ]
 
 CUSTOMER_REPORT = Table(
@@ -122,7 +130,9 @@ def write_customer_report(
     columns and any of the report's figures.
     """
     # The KPI table repeats a customer's figures for each of its billing ids.
-    system = store.read(KPI_TABLE).select(*ACCOUNT_DAY, *REPORT_FIGURES, "avg_lead_time", "last_update_date")
+    system = store.read(KPI_TABLE)
+    figures = [name for name in REPORT_FIGURES if name in system.columns]
+    system = system.select(*ACCOUNT_DAY, *figures, "avg_lead_time", "last_update_date")
     newest = system.groupBy(*ACCOUNT_DAY).agg(F.max_by(F.struct("*"), "last_update_date").alias("row"))
     sources = {"system": newest.select("row.*"), "manual": store.read(MANUAL_KPIS).drop(*PLACEHOLDERS)}
     in_scope = {name: scope.restrict(rows) for name, rows in {**sources, **further_sources}.items()}
@@ -140,3 +150,15 @@ def kpi_system_manual_report(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store.scratch(spark)
     write_system_manual_report(store, Inputs(spark, data_dir), Scope())
     return store.read(SYSTEM_MANUAL_REPORT)
+
+
+def kpi_five_source_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored customer report, from system and manual KPIs and the three further feeds."""
+    inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
+    steps = {
+        "system": lambda: build_kpi_table(store, inputs, Scope()),
+        "manual": lambda: load_manual_kpis(store, inputs.table("manual_kpi_stg"), Scope()),
+    }
+    side_by_side(spark, steps)
+    write_customer_report(store, current_feeds(inputs), Scope())
+    return store.read(CUSTOMER_REPORT)

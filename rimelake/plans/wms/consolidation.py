@@ -4,12 +4,16 @@ The result has the columns that the KPI jobs read. Its rules:
 
 - A snapshot entry is a STORAGE movement, a stock entry of a document is an ORDER or RECEIPT
   movement, and an adjustment entry is an ADJUSTMENT IN or OUT.
-- Whatever was sent several times counts in its latest version only: a document or adjustment by
-  its id, and stock by its day and pallet label, since one day's stock may come in several files.
-- Storage type and gross weight, in pounds, come from the latest item master entry.
-- A pallet label is one pallet. Entries that share a label are a mixed pallet, and share it evenly.
+- Each movement belongs to a *subject*: a document or adjustment by its id, or stock by its day and
+  pallet label, since one day's stock may come in several files. Only the latest version of a subject
+  counts, even if it has no entries. What has no id is a subject of its own.
+- Storage type and gross weight, in pounds, come from the item master as it is now.
+- A pallet label is one pallet in one place. Entries that share a label share it evenly.
 - A movement of an open or cancelled document, or without a time or readable units, is kept, with
   the reason in `kpi_exclude_flag`.
+
+A run flattens only the newly staged folders. It appends their movements, and rewrites just the days
+that hold a superseded subject or an item whose master entry has changed.
 """
 
 from __future__ import annotations
@@ -18,54 +22,109 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rimelake.operators.frames import union_all
-from rimelake.operators.joins import Lookup, rows_at_max
-from rimelake.plans.job_log import logged_job
+from rimelake.operators.joins import Lookup
+from rimelake.operators.merge import touched_folders
+from rimelake.plans.job_log import INSERT, Job, logged_job, new_run_id
 from rimelake.plans.kpi.measures import DISTINCT_COUNTS, customer_and_total_rows, daily_measures
 from rimelake.plans.kpi.movements import STORAGE, counted_movements
 from rimelake.plans.kpi.orders import DISPATCHED
+from rimelake.plans.progress import loaded_folders, set_loaded
 from rimelake.plans.wms.documents import detail_rows
-from rimelake.plans.wms.flatten import STOCK_FIELDS, adjustment_rows, item_rows, snapshot_rows
-from rimelake.plans.wms.interfaces import DEFAULT_UNITS
+from rimelake.plans.wms.flatten import STOCK_FIELDS, adjustment_rows, file_fields, snapshot_rows
+from rimelake.plans.wms.items import ITEM, ITEM_MASTER, refresh_item_master
 from rimelake.plans.wms.staging import staged_store, staging_table
 from rimelake.session import materialize
-from rimelake.sources.schemas import ACCOUNT, MOVEMENTS, QUANTITY, SITE
-from rimelake.sources.store import Store, Table
-
-CONSOLIDATED = Table("inventory_consolidated", f"{MOVEMENTS}, lpn string, path string", partition_by=("report_date",))
+from rimelake.sources.schemas import MOVEMENTS, QUANTITY, SITE, typed
+from rimelake.sources.store import Store, Table, Transaction
+
+CONSOLIDATED = Table(
+    "inventory_consolidated",
+    f"{MOVEMENTS}, {typed(['lpn', 'path', 'reason_code', 'subject'], 'string')}",
+    partition_by=("report_date",),
+)
+
+# Every version that has ever been the latest of its subject. Its `report_date` says where its movements lie.
+VERSIONS = Table(
+    "inventory_versions",
+    f"""{typed([*SITE, "subject"], "string")},
+    version struct<modified_at: timestamp_ntz, path: string, place: int, report_date: date>""",
+)
 
 SOURCES = ("SNAPSHOT", "DOCUMENT", "ADJUSTMENT", "ITEMINFO")
 COMPLETED = (DISPATCHED, "RECEIVED")
-POUNDS_PER_KILOGRAM = 2.20462262
-
-_ITEM = [*ACCOUNT, "item_id"]
+DOCUMENT_SUBJECT = "document/"
 
+_SUBJECT = [*SITE, "subject"]
+_PALLET_COUNTS = [
+    "lpn_count_calc",
+    "receipt_pallet_count_calc",
+    "receipt_occupancy_count_calc",
+    "billing_occupancy_count_calc",
+]
 
-def consolidate(snapshots: DataFrame, documents: DataFrame, adjustments: DataFrame, items: DataFrame) -> DataFrame:
-    """The stock movements in the staged records of the four interfaces."""
-    versions = materialize(union_all([_stock(snapshots), _shipments(documents), _adjustments(adjustments)]))
-    has_stock = F.coalesce("whse_lot_number", "lpn", F.col("units").cast("string")).isNotNull()
-    current = rows_at_max(versions, [*SITE, "subject"], "version").where(has_stock)
 
-    pallet = [*SITE, "subject", "ref_type", "lpn"]
-    labels = current.where(F.col("lpn").isNotNull()).groupBy(*pallet).agg(F.count("*").alias("sharers"))
-    movements = Lookup(labels.where(F.col("sharers") > 1), pallet).join_onto(current, "left")
-    movements = Lookup(_item_master(items), _ITEM).join_onto(movements, "left")
-
-    full = F.when(F.col("lpn").isNotNull() & F.col("sharers").isNull(), 1.0)
-    mixed = 1 / F.col("sharers")
+def update_consolidated(store: Store, run_id: str | None = None) -> None:
+    """Bring the item master and the movement table up to date. Any sequence of runs gives the same rows."""
+    run_id = run_id or new_run_id()
+    snapshot = store.snapshot()
+    refresh_item_master(store, run_id)
+    staged = {name: snapshot.folders(staging_table(name)) for name in SOURCES}
+    new = {name: sorted(set(folders) - set(loaded_folders(snapshot, CONSOLIDATED))) for name, folders in staged.items()}
+    if not any(new.values()):
+        return
+    with logged_job(store, "INVENTORY_CONSOLIDATION", run_id) as job:
+        flatteners = {"SNAPSHOT": _stock, "DOCUMENT": _shipments, "ADJUSTMENT": _adjustments}
+        parts = (flatten(snapshot.read(staging_table(name), new[name])) for name, flatten in flatteners.items())
+        _apply(job, materialize(union_all(parts)), items_changed=bool(new["ITEMINFO"]))
+        set_loaded(job.transaction, CONSOLIDATED, [folder for folders in staged.values() for folder in folders])
+
+
+def _apply(job: Job, entries: DataFrame, items_changed: bool) -> None:
+    transaction = job.transaction
+    winners = _newer_versions(transaction, entries)
+    current = winners.join_onto(entries).where((F.col("version") == F.col("latest")) & F.col("is_entry"))
+    master = ITEM_MASTER.read(transaction).select(*ITEM, "gross_weight_lb", F.col("storage_type").alias("stored_as"))
+    items = Lookup(master, ITEM)
+    weight = (F.col("units") * F.col("gross_weight_lb")).try_cast(QUANTITY)
+
+    outdated = winners.rows.select(F.col("held.report_date").alias("report_date"))
+    if items_changed:
+        is_current = F.col("storage_type").eqNullSafe(F.col("stored_as")) & F.col("gross_weight").eqNullSafe(weight)
+        stale = items.join_onto(transaction.read(CONSOLIDATED), "left").where(~is_current)
+        outdated = outdated.union(stale.select("report_date"))
+    folders = touched_folders(transaction, CONSOLIDATED, outdated)
+    staying = winners.join_onto(transaction.read(CONSOLIDATED, folders), "left_anti")
+
+    rows = items.join_onto(union_all([staying, _as_movements(current)]), "left")
+    rows = rows.withColumns({"storage_type": F.col("stored_as"), "gross_weight": weight})
+    written = transaction.replace(CONSOLIDATED, rows, folders, {"new": F.col("is_entry")})
+    transaction.append(VERSIONS, winners.rows.withColumnRenamed("latest", "version"))
+    job.log("Added the newly staged movements", INSERT, CONSOLIDATED, written.counts["new"])
+
+
+def _newer_versions(transaction: Transaction, entries: DataFrame) -> Lookup:
+    """The subjects whose `latest` version in `entries` is newer than the one `held` so far, if any."""
+    offered = Lookup(latest_versions(entries), _SUBJECT)
+    held = latest_versions(offered.join_onto(transaction.read(VERSIONS), "left_semi")).withColumnRenamed("latest", "held")
+    is_newer = F.coalesce(F.col("latest") > F.col("held"), F.lit(True))
+    return Lookup(offered.rows.join(held, _SUBJECT, "left").where(is_newer), _SUBJECT)
+
+
+def latest_versions(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*_SUBJECT).agg(F.max("version").alias("latest"))
+
+
+def _as_movements(entries: DataFrame) -> DataFrame:
+    pallet = [*_SUBJECT, "ref_type", "lpn"]
+    labels = entries.where(F.col("lpn").isNotNull()).groupBy(*pallet).agg(F.count("*").alias("sharers"))
+    share = F.when(F.col("lpn").isNotNull(), 1 / F.coalesce("sharers", F.lit(1))).cast(QUANTITY)
     gap = F.when(F.isnull("actual_rcpt_ship_date"), "NO_TIME").when(F.isnull("units"), "NO_UNITS")
-    return movements.withColumns(
+    return Lookup(labels.where(F.col("sharers") > 1), pallet).join_onto(entries, "left").withColumns(
         {
-            "report_date": F.col("load_date"),
+            "report_date": F.col("version.report_date"),
             "path": F.col("version.path"),
             "kpi_exclude_flag": F.coalesce("kpi_exclude_flag", gap),
-            "gross_weight": (F.col("units") * F.col("unit_pounds")).try_cast(QUANTITY),
-            "receipt_pallet_count_calc": full,
-            "mixed_pallet_count_calc": mixed,
-            "receipt_occupancy_count_calc": full,
-            "mixed_occupancy_count_calc": mixed,
-            "billing_occupancy_count_calc": F.coalesce(full, mixed),
-            "lpn_count_calc": F.coalesce(full, mixed),
+            **dict.fromkeys(_PALLET_COUNTS, share),
         }
     )
 
@@ -73,57 +132,43 @@ def consolidate(snapshots: DataFrame, documents: DataFrame, adjustments: DataFra
 def _stock(records: DataFrame) -> DataFrame:
     label = F.coalesce("lpn", F.to_json(F.array("customer_id", "item_id", "whse_lot_number")))
     moment = {"ref_type": F.lit(STORAGE), "actual_rcpt_ship_date": F.col("snapshot_date").cast("timestamp_ntz")}
-    return _versioned(snapshot_rows(records).withColumns(moment), F.concat(F.lit("stock/"), "snapshot_date", label))
+    subject = F.concat(F.lit("stock/"), "snapshot_date", label)
+    return snapshot_rows(records).withColumns(moment).select(*_versioned(subject), *_entry(F.lit(True)))
 
 
 def _shipments(records: DataFrame) -> DataFrame:
     flag = F.when(F.col("status").isin(*COMPLETED), None).otherwise("NOT_COMPLETED")
     rows = detail_rows(records).withColumns({"ref_type": F.col("document_type"), "kpi_exclude_flag": flag})
-    subject = F.concat(F.lit("document/"), "document_type", F.lit("/"), "hdr_internal_id")
-    return _versioned(rows, subject, "hdr_internal_id", "kpi_exclude_flag", place_in_file="doc_pos")
+    subject = F.concat(F.lit(DOCUMENT_SUBJECT), "hdr_internal_id", F.lit("/"), F.coalesce("document_type", F.lit("")))
+    entry = [*_entry(F.col("is_entry")), "hdr_internal_id", "kpi_exclude_flag"]
+    return rows.select(*_versioned(subject, F.col("doc_pos")), *entry)
 
 
 def _adjustments(records: DataFrame) -> DataFrame:
+    subject = F.concat(F.lit("adjustment/"), "hdr_internal_id")
     rows = adjustment_rows(records).withColumnRenamed("transaction_date", "actual_rcpt_ship_date")
-    return _versioned(rows, F.concat(F.lit("adjustment/"), "hdr_internal_id"), "hdr_internal_id")
-
-
-def _versioned(rows: DataFrame, subject: Column, *further: str, place_in_file: str | None = None) -> DataFrame:
-    """Name what each row belongs to, and which version of it. What has no id supersedes nothing."""
-    place = F.col(place_in_file) if place_in_file else F.lit(1)
-    return rows.select(
-        *SITE,
-        *STOCK_FIELDS,
-        *further,
-        "ref_type",
-        "actual_rcpt_ship_date",
-        "load_date",
-        F.coalesce(subject, F.concat_ws("/", F.lit("file"), "path", place)).alias("subject"),
-        F.struct("modified_at", "path", place.alias("place")).alias("version"),
-    )
+    headers = file_fields(records.where(F.col("chunk_no") == 1), "ADJUSTMENT", hdr_internal_id="internal_id")
+    entries = rows.select(*_versioned(subject), *_entry(F.lit(True)), "hdr_internal_id", "reason_code")
+    return union_all([entries, headers.select(*_versioned(subject))])
 
 
-def _item_master(records: DataFrame) -> DataFrame:
-    unit = F.coalesce("weight_uom", F.lit(DEFAULT_UNITS["weight_uom"]))
-    factor = F.when(unit == "KG", POUNDS_PER_KILOGRAM).when(unit == "LB", 1.0)
-    facts = F.struct("storage_type", (F.col("gross_weight") * factor).alias("unit_pounds"))
-    latest = F.max_by(facts, F.struct("modified_at", "path", "entry_pos")).alias("latest")
-    return item_rows(records).groupBy(*_ITEM).agg(latest).select(*_ITEM, "latest.*")
+def _versioned(subject: Column, place_in_file: Column | None = None) -> list[Column | str]:
+    place = F.lit(1) if place_in_file is None else place_in_file
+    version = F.struct("modified_at", "path", place.alias("place"), F.col("load_date").alias("report_date"))
+    own_subject = F.concat_ws("/", F.lit("file"), "path", place)
+    return [*SITE, F.coalesce(subject, own_subject).alias("subject"), version.alias("version")]
 
 
-def rebuild_consolidated(store: Store, run_id: str | None = None) -> None:
-    """Replace the consolidated movement table by what is staged now."""
-    snapshot = store.snapshot()
-    with logged_job(store, "INVENTORY_CONSOLIDATION", run_id) as job:
-        movements = consolidate(*(snapshot.read(staging_table(name)) for name in SOURCES))
-        job.rebuild(CONSOLIDATED, movements, "Rebuilt the movements from the staged records")
+def _entry(is_entry: Column) -> list[Column | str]:
+    """The columns of a movement. A row that is no entry only stands for its version."""
+    return [*STOCK_FIELDS, "ref_type", "actual_rcpt_ship_date", is_entry.alias("is_entry")]
 
 
 def inventory_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The consolidated stock movements of all landed snapshots, documents and adjustments."""
     store = staged_store(spark, data_dir, *SOURCES)
-    rebuild_consolidated(store)
-    return store.read(CONSOLIDATED)
+    update_consolidated(store)
+    return store.read(CONSOLIDATED).drop("subject")
 
 
 def kpi_from_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,36 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rimelake.operators.frames import listed
-from rimelake.operators.joins import rows_at_max
-from rimelake.plans.job_log import DELETE, logged_job, new_run_id
+from rimelake.plans.job_log import new_run_id
 from rimelake.plans.parallel import side_by_side
 from rimelake.plans.wms.completeness import arrival_days, write_completeness_report
 from rimelake.plans.wms.conversion import convert_files
 from rimelake.plans.wms.documents import refresh_details, refresh_headers
 from rimelake.plans.wms.interfaces import STAGED_INTERFACES, landed_xml
-from rimelake.plans.wms.staging import LOAD_STATUS, load_interface, staging_table
-from rimelake.sources.schemas import SITE
+from rimelake.plans.wms.location_files import apply_location_files
+from rimelake.plans.wms.staging import LOAD_STATUS, load_interface
 from rimelake.sources.store import Store
 
-
-def prune_location_files(store: Store, run_id: str | None = None) -> None:
-    """Keep only each site's latest staged location files, since each lists all of its locations."""
-    table, snapshot = staging_table("LOCATION_MASTER"), store.snapshot()
-    mark = f"pruned/{table.name}"
-    if snapshot.mark(mark, []) == snapshot.folders(table):
-        return
-    with logged_job(store, "PRUNE_LOCATION_FILES", run_id) as job:
-        staged = job.transaction.read(table)
-        job.transaction.set_mark(mark, job.transaction.replace(table, rows_at_max(staged, SITE, "parsing_date")))
-        job.log("Deleted superseded files", DELETE, table, staged.count() - job.transaction.read(table).count())
-
-
 FOLLOW_UPS = {
     "DOCUMENT": {
         "headers": partial(refresh_headers, only_new=True),
         "details": partial(refresh_details, only_new=True),
     },
-    "LOCATION_MASTER": {"pruning": prune_location_files},
+    "LOCATION_MASTER": {"master": apply_location_files},
 }
 
 

@@ -2,32 +2,44 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rimelake.functions.dates import timestamp_literal
 from rimelake.plans.kpi.movements import customer_or_dash
 from rimelake.plans.wms.flatten import APPOINTMENT_FIELDS, entries, landed_records, with_fields
 from rimelake.sources.schemas import SITE
 
 GRACE_PERIOD = timedelta(minutes=30)
+NO_SHOW_AFTER = timedelta(hours=24)
 
 
-def dock_kpis(records: DataFrame, grace_period: timedelta = GRACE_PERIOD) -> DataFrame:
-    """Inbound and outbound loads per scheduled day, site and customer.
-
-    An appointment counts in the version that was sent last. It is a load once it has an arrival,
-    a no-show until then, and late if it arrived more than `grace_period` after its time.
-    """
+def latest_appointments(records: DataFrame) -> DataFrame:
+    """Each appointment as it was sent last, unless that has no time, with its day as `report_date`."""
     sent = with_fields(entries(records, "APPOINTMENT", "place"), *APPOINTMENT_FIELDS)
     own_identity = F.when(F.isnull("appointment_id"), F.struct("path", "place"))
     latest = F.max_by(F.struct(*APPOINTMENT_FIELDS), F.struct("modified_at", "path", "place")).alias("latest")
     appointments = sent.groupBy(*SITE, "appointment_id", own_identity).agg(latest).select(*SITE, "latest.*")
+    return appointments.dropna(subset="scheduled_date").withColumn("report_date", F.col("scheduled_date").cast("date"))
+
+
+def is_overdue(as_of: Column) -> Column:
+    """Whether a truck that has not come by `as_of` is no longer expected."""
+    return as_of - F.col("scheduled_date") > NO_SHOW_AFTER
 
+
+def dock_kpis(records: DataFrame, as_of: datetime, grace_period: timedelta = GRACE_PERIOD) -> DataFrame:
+    """Inbound and outbound loads per scheduled day, site and customer, for sites without a gate log.
+
+    An appointment is a load once it has an arrival, and late if that is more than `grace_period`
+    after its time. Without one it is a no-show once it is overdue.
+    """
     has_arrived, load_type = F.isnotnull("arrival_date"), F.col("load_type")
     is_late = F.col("arrival_date") - F.col("scheduled_date") > grace_period
-    conditions = {"loads_total": has_arrived, "no_show_appointments": ~has_arrived, "late_appointments": is_late}
+    is_no_show = ~has_arrived & is_overdue(timestamp_literal(as_of))
+    conditions = {"loads_total": has_arrived, "no_show_appointments": is_no_show, "late_appointments": is_late}
     for kind in ("live", "drop", "rail"):
         conditions[f"loads_{kind}"] = has_arrived & (load_type == kind.upper())
         conditions[f"loads_{kind}_late"] = is_late & (load_type == kind.upper())
@@ -38,10 +50,9 @@ def dock_kpis(records: DataFrame, grace_period: timedelta = GRACE_PERIOD) -> Dat
         for direction in ("in", "out")
         for name, condition in conditions.items()
     ]
-    day = F.col("scheduled_date").cast("date").alias("report_date")
-    return appointments.dropna(subset="scheduled_date").groupBy(day, *SITE, customer_or_dash()).agg(*counts)
+    return latest_appointments(records).groupBy("report_date", *SITE, customer_or_dash()).agg(*counts)
 
 
-def kpi_dock_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_dock_appointments(spark: SparkSession, data_dir: str, as_of: datetime = datetime(2023, 11, 20)) -> DataFrame:
     """Loads, late arrivals and no-shows by direction and load type, per day, site and customer."""
-    return dock_kpis(landed_records(spark, data_dir, "APPOINTMENT"))
+    return dock_kpis(landed_records(spark, data_dir, "APPOINTMENT"), as_of)

@@ -57,9 +57,15 @@ def header_rows(records: DataFrame) -> DataFrame:
 
 
 def detail_rows(records: DataFrame) -> DataFrame:
-    """One row per stock entry with the fields of its line and document; childless ones keep one row."""
+    """One row per stock entry with the fields of its line and document; childless ones keep one row.
+
+    `is_entry` is false in such a row.
+    """
     documents = with_fields(entries(records, DOCUMENT, "doc_pos"), *HEADER_FIELDS)
     lines = with_fields(children(documents, LINES, "line_pos", level=1), "line_number", "item_id", "cut_units")
+    first_entry = F.to_json(F.get(nodes_at(F.col("node"), LINE_STOCK), 0))
+    has_entries = nodes_at(F.col("node"), LINE_STOCK).isNotNull() & ~first_entry.eqNullSafe(FILLED)
+    lines = lines.withColumn("is_entry", has_entries)
     stock = with_fields(children(lines, LINE_STOCK, "inventory_pos", level=2), "whse_lot_number", "lpn", "units")
     return stock.withColumnRenamed("internal_id", "hdr_internal_id")
 

@@ -45,17 +45,19 @@ def _typed(rows: DataFrame, texts: Mapping[str, Column]) -> DataFrame:
     return rows.withColumns(dict(texts)).withColumns(parsed)
 
 
-def entries(records: DataFrame, interface: str, position: str, **file_fields: str) -> DataFrame:
-    """One row per member of an interface's main and side list, as `node` with its `list_path`.
+def file_fields(records: DataFrame, interface: str, *lists: str, **fields: str) -> DataFrame:
+    """Add typed columns by their path below the root element, and a `tree` that also holds some `lists`."""
+    root = INTERFACES[interface].main_list.partition(".")[0]
+    branches = dict.fromkeys(lists, NODE_LIST) | {f"{root}.{path}": NODE for path in fields.values()}
+    rows = records.withColumn("tree", parse_branches(readable_tree(), branches))
+    return _typed(rows, {name: text_at(F.col(f"tree.{root}.{path}")) for name, path in fields.items()})
+
 
-    `file_fields` name further columns by their path below the root element.
-    """
+def entries(records: DataFrame, interface: str, position: str, **fields: str) -> DataFrame:
+    """One row per member of an interface's main and side list, as `node` with its `list_path` and `file_fields`."""
     kind = INTERFACES[interface]
-    root = kind.main_list.partition(".")[0]
     lists = [path for path in (kind.main_list, kind.side_list) if path]
-    branches = dict.fromkeys(lists, NODE_LIST) | {f"{root}.{path}": NODE for path in file_fields.values()}
-    rows = records.withColumn("tree", parse_branches(readable_tree(), branches))
-    rows = _typed(rows, {name: text_at(F.col(f"tree.{root}.{path}")) for name, path in file_fields.items()})
+    rows = file_fields(records, interface, *lists, **fields)
 
     # Every chunk repeats the side list, so that is taken from the first one.
     def own_members(path: str) -> Column:

@@ -48,7 +48,8 @@ def documents(*members: str) -> str:
 
 
 def odd_xml_files() -> list[dict]:
-    return [*_odd_snapshots(), *_unusable_files(), *_odd_partners(), *_odd_documents(), *_other_odd_feeds()]
+    kinds = [_odd_snapshots, _unusable_files, _odd_partners, _odd_documents, _other_odd_feeds, _rival_versions]
+    return [file for kind in kinds for file in kind()]
 
 
 # A long value, so that a few hundred entries make a file oversize.
@@ -155,6 +156,56 @@ def _other_odd_feeds() -> list[dict]:
     ]
 
 
+def _rival_versions() -> list[dict]:
+    def locations(name: str, site: str, created: int, days_later: int, count: int = 1) -> dict:
+        listed = element("location_info", location_id=name) * count
+        content = element("location_master", listed, create_date=f"2023-11-0{created}T10:00:00")
+        return xml_file("LOCATION_MASTER", f"{name}.xml", content, NOON + timedelta(days_later), site)
+
+    def typed_in(name: str, *customers: str) -> dict:
+        figures = "<units>1</units>" + element("pallet_occupancy_details", occupancy=2) * len(customers)
+        details = [element("customer_details", customer_id=customer, current=figures) for customer in customers]
+        kpi = element("kpi", *details, report_date="2023-11-05")
+        return xml_file("MANUAL_KPI", f"{name}.xml", element("manual_kpi", kpi_list=kpi))
+
+    def booked(number: int, arrival: str = "", scheduled: str = "2023-11-06T08:00:00") -> str:
+        fields = {"appointment_id": number, "customer_id": "C1", "load_type": "LIVE", "scheduled_date": scheduled}
+        return element("appointment", **fields, arrival_date=arrival).replace(">", ' direction="IN">', 1)
+
+    trucks = [booked(1), booked(1, "2023-11-06T08:30:01"), booked(2, "2023-11-06T08:30:00"), booked(3), booked(4)]
+    trucks += [booked(5, "2023-11-06T08:00:00"), booked(6, scheduled="2023-11-19T00:00:00")]
+    return [
+        locations("first", "A/NEWER", 2, -2),
+        locations("second", "A/NEWER", 3, 1),
+        locations("tied", "A/NEWER", 3, 1),
+        locations("current", "A/STALE", 3, -2),
+        locations("stale", "A/STALE", 2, 1),
+        locations("hidden", "A/EMPTY", 3, 1),
+        locations("empty", "A/EMPTY", 4, 2, count=0),
+        typed_in("F1_C1_10", "C0"),
+        typed_in("F1_C1_9", "", "C2", "C1"),
+        typed_in("F1", "C1"),
+        xml_file("APPOINTMENT", "trucks.xml", element("appointment_list", *trucks)),
+    ]
+
+
+def odd_dock_events() -> list[dict]:
+    """The log of the trucks in `_rival_versions`, by appointment, type and minutes after nine."""
+    logged = [(1, "DOCKED", 0), (1, "DOCKED", 5), (1, "DEPARTED", 60), (1, "DEPARTED", 120.5), (1, "docked", -9)]
+    logged += [(2, "DOCKED", 0), (2, "DEPARTED", 120), (2, "DEPRIORITIZED", 0), (3, "DEPARTED", 0)]
+    logged += [(4, "DEPRIORITIZED", 0), (4, "DOCKED", None), (5, "DOCKED", 9), (5, "DEPARTED", 8), (None, "DOCKED", 0)]
+    return [
+        {
+            "source_system_code": "PWR",
+            "facility_id": "F1",
+            "appointment_id": number and str(number),
+            "event_type": kind,
+            "event_date": None if minutes is None else datetime(2023, 11, 6, 9) + timedelta(minutes=minutes),
+        }
+        for number, kind, minutes in logged
+    ]
+
+
 def workbook(rows: dict[int, list], shared_strings: bool = False) -> bytes:
     """An .xlsx file whose first sheet has the given rows. None leaves a cell out."""
     texts: list[str] = []

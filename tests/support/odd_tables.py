@@ -8,7 +8,7 @@ from decimal import Decimal
 from pathlib import Path
 
 from rimelake.sources.schemas import QUANTITY
-from tests.support.odd_files import odd_events, odd_uploads, odd_xml_files
+from tests.support.odd_files import odd_dock_events, odd_events, odd_uploads, odd_xml_files
 from tests.support.tables import columns_of, write_table
 
 # Clocks went back on 2023-11-05 and forward on 2023-03-12 in the zone of the test session.
@@ -85,5 +85,6 @@ def write_odd_tables(folder: Path, seed: int = 7) -> None:
     write_table(folder, "documents", [{"doc_id": n, "text": t} for n, t in enumerate(VALUES_BY_NAME["text"] * 2)])
     write_table(folder, "part", [{"p_partkey": n, "p_name": t} for n, t in enumerate(VALUES_BY_NAME["p_name"])])
     write_table(folder, "xml_files", odd_xml_files())
+    write_table(folder, "dock_events", odd_dock_events())
     write_table(folder, "upload_files", odd_uploads())
     write_table(folder, "program_events", odd_events())

@@ -7,16 +7,47 @@ import hashlib
 import re
 import zlib
 from collections import Counter
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
+from decimal import Decimal
 from functools import cache
 from xml.etree import ElementTree
 from zoneinfo import ZoneInfo
 
-from rimelake.plans.wms.interfaces import DEFAULT_UNITS, INTERFACES, LIST_KEYS, STAGED_INTERFACES
-from rimelake.sources.schemas import SITE
 from tests.support.plain_values import day, days_between, groups, integer, moment, pick, quantity
 from tests.support.tables import read_table
 
+# What the sites have agreed to send. It is spelled out again here, so that a slip in the library shows.
+SITE = ["source_system_code", "facility_id"]
+INTERFACES = {
+    "ADJUSTMENT": "inventory_adjustment/in/inventory",
+    "APAPPOINTMENT": "appointment_list/appointment",
+    "APPOINTMENT": "appointment_list/appointment",
+    "DOCUMENT": "document_list/document",
+    "ITEMINFO": "iteminfo_list/iteminfo",
+    "LOCATION_MASTER": "location_master/location_info",
+    "MANUAL_KPI": "manual_kpi/kpi_list/kpi",
+    "SNAPSHOT": "snapshot/inventory_list/inventory",
+    "TRADING_PARTNERS": "trading_partner_list/trading_partner",
+}
+STAGED_INTERFACES = [name for name in INTERFACES if name != "APAPPOINTMENT"]
+OTHER_FOLDERS = {
+    "ADJUSTMENT": "INVENTORY_ADJUSTMENT",
+    "DOCUMENT": "DOCUMENTS TRANSACTION TRANSACTIONS",
+    "LOCATION_MASTER": "LOCATIONMASTER LOCATION_INFO LOCATIONINFO",
+    "MANUAL_KPI": "MANUALKPI",
+    "TRADING_PARTNERS": """TRADING_PARTNER CARRIER VENDOR CUSTOMER CUSTOMERS CONSIGNEE CONSIGNEES GLOBAL_CONSIGNEE
+        GLOBAL_CONSIGNEES""",
+}
+LIST_KEYS = """document document_line document_note pallet inventory appointment note trading_partner iteminfo kpi
+    customer_details pallet_occupancy_details location_info""".split()
+DEFAULT_UNITS = {
+    "date_timezone": "America/New_York",
+    "weight_uom": "LB",
+    "dimension_uom": "IN",
+    "volume_uom": "IN3",
+    "temperature_uom": "F",
+}
+
 
 def _decoded(path: str, content: bytes) -> tuple[str | None, str | None]:
     try:
@@ -48,13 +79,13 @@ def files(folder: str) -> list[dict]:
     result = []
     for row in read_table(folder, "xml_files"):
         path, segments = row["path"], row["path"].split("/")
-        named = [name for name, kind in INTERFACES.items() if set(segments[5:6]) & {name, *kind.other_folders}]
+        named = [name for name in INTERFACES if set(segments[5:6]) & {name, *OTHER_FOLDERS.get(name, "").split()}]
         interface = named[0] if named else "UNKNOWN" if len(segments) > 5 else None
         local = row["modified_at"].replace(tzinfo=timezone.utc).astimezone(ZoneInfo("America/New_York"))
         content, encoding = _decoded(path, row["content"])
         root = _elements(content) if named else None
         failure = "Unknown_filetype" if interface == "UNKNOWN" else "Parsing_error"
-        members = [] if root is None else root.findall(INTERFACES[interface].main_list.replace(".", "/"))
+        members = [] if root is None else root.findall(INTERFACES[interface])
         facts = {
             **dict(zip(SITE, [*segments[1:3], None, None])),
             "filename": segments[-1].split(".")[0],
@@ -304,3 +335,84 @@ def site_missing_interfaces(folder):
                 "days_missing": len(set(span) - set(days)),
                 "silent_days": (span[-1] - max(days)).days if days else None,
             }
+
+
+def _in_order_of_sending(folder, rows, position):
+    arrivals = {file["path"]: file["modified_at"] for file in files(folder)}
+    return sorted(rows, key=lambda row: (arrivals[row["path"]], row["path"], row[position]))
+
+
+def item_master_refresh(folder):
+    entries = [row for row in iteminfo_rows(folder) if row["customer_id"] and row["item_id"]]
+    for item, versions in groups(_in_order_of_sending(folder, entries, "entry_pos"), *SITE, "customer_id", "item_id"):
+        last = versions[-1]
+        factor = {"LB": 1, None: 1, "KG": Decimal("2.2046")}.get(last["weight_uom"])
+        pounds = None if None in (factor, last["gross_weight"]) else quantity(str(last["gross_weight"] * factor))
+        facts = pick(last, "path", "description", "storage_type")
+        yield {**item, **facts, "gross_weight_lb": pounds, "versions": len(versions)}
+
+
+def location_master_from_xml(folder):
+    rows, master = list(location_rows_default_units(folder)), {}
+    for load, before in ((1, "20231106"), (2, "9")):
+        for site, sent in groups((f for f in parsed(folder, "LOCATION_MASTER") if f["parsing_date"] < before), *SITE):
+            paths = {file["path"] for file in sent if file["parsing_date"] == max(present(sent, "parsing_date"))}
+            kept = [row for row in rows if row["path"] in paths and row["create_date"]]
+            newest = max(present(kept, "create_date"), default=datetime.min)
+            if newest > max(present(master.get(str(site), []), "create_date"), default=datetime.min):
+                master[str(site)] = [row | {"load": load} for row in kept if row["create_date"].date() == newest.date()]
+    for row in sum(master.values(), []):
+        same = pick(row, *SITE, "location_id", "temperature_uom", "weight_uom", "room_id", "total_pp", "used_pp")
+        yield {**same, "linear_uom": row["dimension_uom"], "wms_create_dt": row["create_date"], "refresh_no": row["load"]}
+
+
+def kpi_manual_from_xml(folder):
+    staged = []
+    for customer, details in groups(manual_kpi_occupancy_rows(folder), "path", "kpi_pos", "customer_pos"):
+        name, places = customer["path"].split("/")[-1].split(".")[0], present(details, "occupancy")
+        *stem, version = [*name.split("_"), "", ""][:3]
+        own = {"filename": name, "stem": tuple(stem), "version": version}
+        staged.append(details[0] | own | {"current_pallet_occupancy": sum(places) if places else None})
+    order = ["customer_id", "current_pallet_occupancy", "current_units", "facility_id", "filename", SITE[0]]
+    for _, rivals in groups((row for row in staged if row["report_date"]), "report_date", "stem"):
+        newest = [row for row in rivals if row["version"] == max(other["version"] for other in rivals)]
+        loaded = min(newest, key=lambda row: [(row[name] is None, row[name]) for name in order])
+        yield {**pick(loaded, "report_date", *order), "in_loads_total": 0, "rows_left_out": len(rivals) - 1}
+
+
+def kpi_dock_turn_times(folder):
+    key = [*SITE, "appointment_id"]
+    logged = {tuple(of.values()): rows for of, rows in groups(read_table(folder, "dock_events"), *key, "event_type")}
+    booked = [row for row in appointment_note_rows(folder) if row["interface"] == "APPOINTMENT" and row["appointment_id"]]
+    booked = [row | dict(zip(SITE, row["path"].split("/")[1:3])) for row in booked]
+    trucks = []
+    for appointment, versions in groups(_in_order_of_sending(folder, booked, "appointment_pos"), *key):
+        if (truck := versions[-1])["scheduled_date"]:
+            kinds = ("DOCKED", "DEPARTED", "DEPRIORITIZED")
+            events = [present(logged.get((*appointment.values(), kind), []), "event_date") for kind in kinds]
+            labels = {name: truck[name] or "-" for name in ("customer_id", "direction", "load_type")}
+            figures = _truck_figures(truck["scheduled_date"], truck["arrival_date"], *events)
+            trucks.append({**appointment, **labels, "report_date": truck["scheduled_date"].date(), "figures": figures})
+    for group, rows in groups(trucks, "report_date", *SITE, "customer_id", "direction", "load_type"):
+        yield group | {name: sum(row["figures"][name] for row in rows) for name in rows[0]["figures"]}
+
+
+def _truck_figures(scheduled, arrival, dockings, departures, setbacks):
+    docking, departure, minute = min(dockings, default=None), max(departures, default=None), timedelta(minutes=1)
+    is_load = bool(arrival or docking or departure)
+    was_due = datetime(2023, 11, 20) - scheduled > timedelta(hours=24)
+    is_late = bool(arrival) and arrival - scheduled > 30 * minute
+    is_timed = bool(arrival and docking and departure) and arrival <= docking <= departure
+    dwell, turn = ((departure - since) / minute if is_timed else 0.0 for since in (arrival, docking))
+    return {
+        "loads": is_load,
+        "no_shows": not is_load and was_due,
+        "pending": not is_load and not was_due,
+        "late_loads": is_late,
+        "deprioritized_loads": is_load and bool(setbacks),
+        "timed_loads": is_timed,
+        "dwell_minutes": dwell,
+        "turn_minutes": turn,
+        "slow_turns": turn > 120,
+        "late_slow_turns": turn > 120 and is_late,
+    }

@@ -13,15 +13,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from rimelake.plans.kpi.manual import FIGURES, UNITS
-from rimelake.sources.schemas import ACCOUNT, INPUT_SCHEMAS, QUANTITY, typed
-
-_MANUAL_TEXTS = ["filename", "report_date", *ACCOUNT, "sap_customer_id", "creator_id", "last_updater_id", *UNITS]
+from rimelake.plans.kpi.manual import STAGED_SCHEMA
+from rimelake.sources.schemas import INPUT_SCHEMAS, QUANTITY, SITE, typed
 
 SCHEMAS = {
     **INPUT_SCHEMAS,
-    "manual_kpi_stg": f"""{typed([*_MANUAL_TEXTS, "create_date", "last_update_date"], "string")},
-        {typed(FIGURES, QUANTITY)}""",
+    "manual_kpi_stg": STAGED_SCHEMA,
+    "dock_events": f"{typed([*SITE, 'appointment_id', 'event_type'], 'string')}, event_date timestamp_ntz",
     "customer": "c_custkey bigint, c_name string, c_nationkey int, c_acctbal double",
     "nation": "n_nationkey int, n_name string",
     "part": "p_partkey bigint, p_name string",

@@ -5,7 +5,19 @@ import pytest
 from rimelake.plans.programs import accounts, events, flat_load
 from rimelake.plans.programs import staging as program_staging
 from rimelake.plans.uploads import commitments, flash, routing
-from rimelake.plans.wms import completeness, daily, documents, flatten, interfaces, parsing, staging
+from rimelake.plans.wms import (
+    completeness,
+    daily,
+    documents,
+    flatten,
+    interfaces,
+    items,
+    location_files,
+    manual_files,
+    parsing,
+    staging,
+    turn_times,
+)
 from rimelake.streaming import intake, programs
 from tests.support import plain_programs, plain_uploads, plain_xml
 from tests.support.tables import assert_same_rows
@@ -29,6 +41,10 @@ QUERIES = {
         completeness.interface_completeness_report,
         completeness.site_missing_interfaces,
         intake.xml_intake_stream,
+        items.item_master_refresh,
+        location_files.location_master_from_xml,
+        manual_files.kpi_manual_from_xml,
+        turn_times.kpi_dock_turn_times,
     ],
     plain_uploads: [
         routing.flash_file_routing,

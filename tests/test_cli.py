@@ -37,6 +37,7 @@ def test_every_job_runs_on_one_shared_store(run, store, tmp_path):
         "daily-load": ["--all-days", *run_date],
         "csv": [str(tmp_path / "delivery.csv"), "delivery"],
         "word-count": [str(tmp_path / "delivery.csv")],
+        "export": [str(tmp_path / "packages"), *day],
         "housekeeping": ["2023-11-01"],
         "program-stream": ["patch"],
     }

@@ -18,15 +18,17 @@ from rimelake.plans.kpi.estimates import (
     kpi_approx_distinct_counts,
     lead_time_approx_quantiles,
 )
+from rimelake.plans.kpi.feeds import current_rows
 from rimelake.plans.kpi.kpi_table import KPI_TABLE
 from rimelake.plans.kpi.manual import FIGURES, MANUAL_KPIS, PLACEHOLDERS, load_manual_kpis
 from rimelake.plans.kpi.measures import PICK_MEASURES
 from rimelake.plans.kpi.metrics import METRIC_STAGING, METRICS, build_kpi_table, kpi_job_log, stage_metrics
 from rimelake.plans.kpi.nightly import describe_run, run_nightly
 from rimelake.plans.kpi.occupancy import OCCUPANCY, load_occupancy
-from rimelake.plans.kpi.reports import assemble_report
+from rimelake.plans.kpi.reports import assemble_report, kpi_five_source_report
 from rimelake.plans.parallel import StepsFailed
 from rimelake.plans.scope import Scope
+from rimelake.sources.schemas import ACCOUNT_DAY
 from rimelake.sources.tables import Inputs
 from tests.support.plain_values import pick
 from tests.support.tables import assert_same_rows, rows_of, run_sql, values_of, write_table
@@ -139,6 +141,28 @@ def test_the_report_takes_each_figure_from_the_most_trusted_source(spark):
     ]
 
 
+def test_the_report_draws_on_all_five_sources_and_trusts_the_system_most(spark, sample_dir):
+    report = kpi_five_source_report(spark, sample_dir)
+    assert report.count() == report.select(*ACCOUNT_DAY).distinct().count()
+    named = {name for sources in values_of(report, "sources") for name in sources.split(", ")}
+    assert named == {"system", "manual", "customer_wms", "lease", "auxiliary"}
+
+    out_units = {row[:-1]: row[-1] for row in values_of(report, *ACCOUNT_DAY, "out_units")}
+    for row in run_sql(sample_dir, plain_sql("kpi_system_daily")):
+        expected = None if row["customer_id"] == "-" else row["out_units"]
+        assert out_units.get(tuple(row[name] for name in ACCOUNT_DAY)) == expected
+
+
+def test_a_feed_counts_each_room_in_the_version_that_was_made_last(spark):
+    sent = [("F1", "A", 9, 1), ("F1 ", "a", 9, 2), ("F1", "A", 8, 4), ("F1", "A", None, 8), ("F1", None, None, 16)]
+    rows = [
+        (record_id, MONDAY, "PWR", facility, "C1", room, hour and datetime(2023, 11, 7, hour), pallets)
+        for record_id, (facility, room, hour, pallets) in enumerate(sent)
+    ]
+    names = ["record_id", *ACCOUNT_DAY, "room_id", "last_update_date", "current_pallets"]
+    assert values_of(current_rows(spark.createDataFrame(rows, names), ["room_id"]), "current_pallets") == [2, 16]
+
+
 def test_distinct_estimates_are_close_and_ignore_repeats_and_order(spark):
     movements = spark.range(200_000).selectExpr(
         "'PWR' AS source_system_code",

@@ -63,7 +63,7 @@ def test_xml_files(in_pieces, store, odd_dir):
 
 
 def test_one_large_batch_of_xml_files_is_drained_in_bounded_rounds(spark, store, odd_dir):
-    intake.stream_xml_files(store, Inputs(spark, odd_dir).stream("xml_files"), limits={"regular": 8, "snapshot": 5})
+    intake.stream_xml_files(store, Inputs(spark, odd_dir).stream("xml_files"), limits={"regular": 20, "snapshot": 5})
     assert_same_rows(intake.describe_xml_intake(store), plain_xml.xml_intake_stream(odd_dir))
     assert store.read(JOB_LOG).where("metric = 'Parsed'").count() == 3
 

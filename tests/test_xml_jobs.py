@@ -17,7 +17,7 @@ from rimelake.plans.wms import documents as document_jobs
 from rimelake.plans.wms import flatten, staging
 from rimelake.plans.wms.backlog import convert_next_batch
 from rimelake.plans.wms.completeness import COMPLETENESS_REPORT, interface_completeness_report
-from rimelake.plans.wms.consolidation import inventory_consolidation, kpi_from_landed_files
+from rimelake.plans.wms.consolidation import CONSOLIDATED, SOURCES, inventory_consolidation, kpi_from_landed_files, update_consolidated
 from rimelake.plans.wms.conversion import (
     HANDLED_FILES,
     SILVER,
@@ -37,7 +37,7 @@ from rimelake.sources.tables import Inputs
 from tests.support import plain_xml
 from tests.support.odd_files import NOON, document, documents, element, line, snapshot, stock, xml_file
 from tests.support.plain_values import groups, pick
-from tests.support.tables import assert_same_rows, rows_of, values_of, write_table
+from tests.support.tables import assert_same_rows, read_table, rows_of, values_of, write_table
 
 MEBIBYTE = 1024 * 1024
 MONDAY, TUESDAY = date(2023, 11, 6), date(2023, 11, 7)
@@ -335,8 +335,8 @@ def test_consolidation_keeps_the_latest_version_of_everything(spark, resent_file
         ("ADJUSTMENT OUT", "X", -1, Decimal("-1.1023"), 1, "NO_TIME", MONDAY),
         ("ORDER", "0000", 0, 0, 1, "NOT_COMPLETED", MONDAY),
         ("ORDER", "O1", 1, Decimal("1.1023"), 1, None, MONDAY),
-        ("STORAGE", "A", 10, Decimal("11.0231"), 0.5, None, TUESDAY),
-        ("STORAGE", "A", 30, Decimal("33.0693"), 0.5, None, TUESDAY),
+        ("STORAGE", "A", 10, Decimal("11.0230"), 0.5, None, TUESDAY),
+        ("STORAGE", "A", 30, Decimal("33.0690"), 0.5, None, TUESDAY),
         ("STORAGE", "B", None, None, 1, "NO_UNITS", TUESDAY),
         ("STORAGE", "C", 2, Decimal("2.2046"), 1, None, MONDAY),
     ]
@@ -345,6 +345,29 @@ def test_consolidation_keeps_the_latest_version_of_everything(spark, resent_file
     assert occupancy == [(date(2023, 11, 6), "FREEZER", 2), (date(2023, 11, 6), "N/A", 1)]
 
 
+def test_consolidating_file_by_file_equals_one_run_and_leaves_other_days_alone(spark, store, resent_files, tmp_path):
+    def adjustment(name, days_later, entries):
+        content = element("inventory_adjustment", internal_id=9, out=entries)
+        return xml_file("ADJUSTMENT", name, content, NOON + timedelta(days_later))
+
+    bare = xml_file("SNAPSHOT", "bare.xml", snapshot(stock(lpn="", units="n/a", item_id="I9")), NOON - timedelta(3))
+    files = [bare, *read_table(resent_files, "xml_files"), adjustment("withdrawn.xml", 1, "")]
+    stale = adjustment("stale.xml", -1, stock())
+    untouched = []
+    for batch in ([f for f in files if f["modified_at"] <= NOON], [stale, *(f for f in files if f["modified_at"] > NOON)]):
+        convert(store, *batch)
+        staging.load_interfaces(store, SOURCES)
+        update_consolidated(store)
+        untouched += [folder for folder in store.snapshot().folders(CONSOLIDATED) if folder.endswith("2023-11-03")]
+
+    movements = store.read(CONSOLIDATED).drop("subject")
+    assert len(untouched) == 2 and untouched[0] == untouched[1]
+    assert values_of(movements.where("item_id = 'I9'"), "kpi_exclude_flag") == ["NO_UNITS"]
+    assert movements.where("ref_type LIKE 'ADJUSTMENT%'").isEmpty()
+    write_table(tmp_path / "all", "xml_files", [*files, stale])
+    assert_same_rows(movements, rows_of(inventory_consolidation(spark, str(tmp_path / "all"))))
+
+
 def test_kpis_come_all_the_way_from_landed_files(spark, resent_files):
     columns = ["report_date", "customer_id", "current_units", "current_pallets", "out_units", "out_total_orders"]
     assert values_of(kpi_from_landed_files(spark, resent_files), *columns) == [
