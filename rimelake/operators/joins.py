@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rimelake.session import materialize
@@ -23,9 +23,10 @@ class Lookup:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
-        self.rows = materialize(rows)
+        measured = Observation()
+        self.rows = materialize(rows.observe(measured, F.sum(F.octet_length(F.to_json(F.struct("*")))).alias("bytes")))
         self.keys = list(keys)
-        size = self.rows.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+        size = measured.get["bytes"]
         self.is_empty = size is None
         self.is_small = self.is_empty or size <= max_broadcast_bytes
 
