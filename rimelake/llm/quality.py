@@ -59,9 +59,11 @@ def fit_ratio_model(target: DataFrame, raw: DataFrame, buckets: int = 16_384) ->
     """Count the n-grams of every text on both sides. A task sends on at most one row per bucket.
 
     Both multinomials are mixed with the uniform one in the same proportion, which is larger the less
-    text the smaller side has. So rare buckets have ratios near one, and only well-attested differences
-    count. A bucket's first occurrence is discounted, lest a lone document be evidence against itself.
-    An empty target gives scores of zero, which leaves the verdict to the counting rules.
+    text the target has. So rare buckets have ratios near one, and only well-attested differences
+    count. An empty target gives scores of zero, which leaves the verdict to the counting rules.
+
+    Lest a document be evidence against itself, a bucket's first occurrence is discounted, and a raw
+    corpus that is smaller than the target is filled up from it.
     """
     sides = target.select(whole_text().alias("text"), F.lit(1).alias("target"), F.lit(0).alias("raw"))
     sides = sides.union(raw.select(whole_text(), F.lit(0), F.lit(1)))
@@ -70,8 +72,10 @@ def fit_ratio_model(target: DataFrame, raw: DataFrame, buckets: int = 16_384) ->
     counts = checkpointed(ngrams.groupBy("bucket").agg(*discounted))
     totals = counts.select(*(F.zeroifnull(F.sum(side)).alias(side) for side in ("target", "raw"))).first()
 
-    trust = min(totals) / (min(totals) + _PRIOR_COUNT * buckets)
-    in_target, in_raw = (trust * F.col(side) / max(totals[side], 1) + (1 - trust) / buckets for side in ("target", "raw"))
+    of_target = F.col("target") / max(totals.target, 1)
+    of_raw = (F.col("raw") + of_target * max(totals.target - totals.raw, 0)) / max(*totals, 1)
+    trust = totals.target / (totals.target + _PRIOR_COUNT * buckets)
+    in_target, in_raw = (trust * share + (1 - trust) / buckets for share in (of_target, of_raw))
     seen = dict(counts.select("bucket", F.round(F.log(in_target / in_raw) * _PRECISION).cast("long")).collect())
     return RatioModel(tuple(seen.get(bucket, 0) for bucket in range(buckets)))
 

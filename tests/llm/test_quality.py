@@ -51,7 +51,7 @@ def test_the_score_is_the_mean_log_ratio_of_unigrams_and_bigrams(spark):
     target, raw = (counts - Counter(set(counts)) for counts in (target, raw))
 
     def probability(counts, ngram):
-        return (counts[ngram] + buckets * (target + raw)[ngram] / (target + raw).total()) / (counts.total() + buckets)
+        return (counts[ngram] * target.total() / counts.total() + 4) / (target.total() + 4 * buckets)
 
     ratios = {ngram: math.log(probability(target, ngram) / probability(raw, ngram)) for ngram in raw}
     docs = frame(spark, numbered(texts))
