@@ -53,8 +53,9 @@ def test_a_document_goes_to_the_cheapest_sequence_with_room_and_not_to_the_empti
     assert placed.tolist() == [[1, 0, 7, 0, 0], [0, 0, 4, 1, 0], [2, 0, 4, 1, 4], [3, 0, 3, 1, 8]]
 
 
-def test_costs_are_even_and_few_documents_are_cut():
+def test_costs_are_even_and_only_short_documents_are_cut():
     packing, lengths = Packing(), np.random.default_rng(0).integers(1, 1500, 3000)
     documents, _, taken, sequences, _ = packing.place(lengths).T
     costs = np.bincount(sequences, packing.cost(taken))
-    assert costs.max() < 1.03 * costs.mean() and np.mean(np.bincount(documents) > 1) < 0.1
+    assert costs.max() < 1.03 * costs.mean()
+    assert lengths[np.bincount(documents) > 1].sum() < 0.1 * lengths.sum()
