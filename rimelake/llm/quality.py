@@ -1,6 +1,6 @@
 """Quality rules: counts of repeats and symbols, and a likelihood ratio against trusted text.
 
-Tokens are runs of letters and digits, or runs of punctuation, in their own case. Their unigrams and
+Tokens are runs of ASCII punctuation and the words between, in their own case. Their unigrams and
 bigrams are hashed into buckets. The trusted target and the raw corpus each give a multinomial over
 the buckets, and a document's score is the mean log ratio of the two over its n-grams. Text like the
 target scores near zero or above; text made of what only the raw corpus holds scores well below.
@@ -11,6 +11,8 @@ Everything here is a Spark SQL expression, and scoring a document needs no other
 from __future__ import annotations
 
 import json
+import re
+import string
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,7 +23,8 @@ from rimelake.operators.frames import with_computed
 from rimelake.operators.joins import Lookup
 from rimelake.sources.tables import Inputs
 
-_TOKEN = r"[\p{L}\p{M}\p{N}]+|[^\s\p{L}\p{M}\p{N}]+"
+_PUNCTUATION = re.escape(string.punctuation)
+_TOKEN = f"[^{string.whitespace}{_PUNCTUATION}]+|[{_PUNCTUATION}]+"
 _SYMBOL = "[#*$%&|<>]"
 
 # Log ratios are whole millionths, so that a score does not depend on the order of additions.
@@ -48,11 +51,18 @@ class RatioModel:
         """The mean log ratio over all n-grams of `text`; 0 if it has none."""
         ratios = F.from_json(F.lit(json.dumps(self.log_ratios)), "array<long>")
 
-        def mean(buckets: Column) -> Column:
-            total = F.aggregate(buckets, F.lit(0).cast("long"), lambda so_far, bucket: so_far + ratios[bucket])
-            return F.zeroifnull(F.try_divide(total, F.size(buckets))) / _PRECISION
+        def ratio(ngram: Column) -> Column:
+            return ratios[F.pmod(ngram, len(self.log_ratios))]
 
-        return bind(_hashed_ngrams(text, len(self.log_ratios)), mean)
+        def mean(hashes: Column) -> Column:
+            def own_and_pair(token: Column, place: Column) -> Column:
+                return ratio(token) + ratio(_bigram(hashes[place], token))
+
+            later = F.transform(_followers(hashes), own_and_pair)
+            total = F.aggregate(later, ratio(hashes[0]), lambda so_far, both: so_far + both)
+            return F.when(F.size(hashes) > 0, total / (2 * F.size(hashes) - 1) / _PRECISION).otherwise(0.0)
+
+        return bind(F.transform(_tokens(text), lambda token: F.hash(token)), mean)
 
 
 def fit_ratio_model(target: DataFrame, raw: DataFrame, buckets: int = 16_384) -> RatioModel:
@@ -67,7 +77,7 @@ def fit_ratio_model(target: DataFrame, raw: DataFrame, buckets: int = 16_384) ->
     """
     sides = target.select(whole_text().alias("text"), F.lit(1).alias("target"), F.lit(0).alias("raw"))
     sides = sides.union(raw.select(whole_text(), F.lit(0), F.lit(1)))
-    ngrams = sides.select("target", "raw", F.explode(_hashed_ngrams(F.col("text"), buckets)).alias("bucket"))
+    ngrams = _ngram_rows(sides, buckets)
     discounted = [F.greatest(F.sum(side) - 1, F.lit(0)).alias(side) for side in ("target", "raw")]
     counts = checkpointed(ngrams.groupBy("bucket").agg(*discounted))
     totals = counts.select(*(F.zeroifnull(F.sum(side)).alias(side) for side in ("target", "raw"))).first()
@@ -110,14 +120,28 @@ def filter_by_quality(docs: DataFrame, target: DataFrame, rules: Rules = Rules()
     return judge_quality(docs, fit_ratio_model(target, docs), rules).where("kept").select("document.*")
 
 
-def _hashed_ngrams(text: Column, buckets: int) -> Column:
-    def hashed(tokens: Column) -> Column:
-        unigrams = F.transform(tokens, lambda token: F.pmod(F.hash(token), buckets))
-        followers = F.slice(tokens, 2, F.size(tokens))
-        bigrams = F.transform(followers, lambda token, place: F.pmod(F.hash(tokens[place], token), buckets))
-        return F.concat(unigrams, bigrams)
+def _tokens(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+
+
+def _followers(values: Column) -> Column:
+    return F.slice(values, 2, F.size(values))
 
-    return bind(F.regexp_extract_all(text, F.lit(_TOKEN), 0), hashed)
+
+def _bigram(first_hash: Column, second_hash: Column) -> Column:
+    return F.shiftright(first_hash, 11).bitwiseXOR(second_hash)
+
+
+def _ngram_rows(texts: DataFrame, buckets: int) -> DataFrame:
+    """The other columns with the `bucket` of each n-gram of `text`. Rows, unlike loops over arrays, are compiled."""
+    others = texts.drop("text").columns
+    tokens = F.col("tokens")
+    pairs = texts.withColumn("tokens", _tokens(F.col("text"))).select(
+        *others, F.inline(F.arrays_zip(tokens, _followers(tokens))).alias("token", "next")
+    )
+    both = F.array(F.hash("token"), F.when(F.isnotnull("next"), _bigram(F.hash("token"), F.hash("next"))))
+    ngrams = pairs.select(*others, F.explode(both).alias("ngram")).dropna(subset="ngram")
+    return ngrams.select(*others, F.pmod("ngram", buckets).alias("bucket"))
 
 
 def _word_counts(words: Column) -> Column:
@@ -129,21 +153,37 @@ def _word_counts(words: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sort the windows, so that equal ones are neighbours. The leading hash only makes comparing cheap."""
+    """Sort the suspect windows by their words, so that equal ones are neighbours."""
 
-    def window(first: Column, place: Column) -> Column:
-        three = first, words[place + 1], words[place + 2]
-        return F.struct(F.hash(*three).alias("hash"), F.array(*three).alias("words"), place.alias("place"))
+    def window(place: Column) -> Column:
+        return F.struct(F.concat_ws(" ", *(words[place + step] for step in range(3))).alias("words"), place.alias("place"))
 
     def covered(ordered: Column) -> Column:
         def has_twin(one: Column, rank: Column) -> Column:
             return one["words"].isin(F.get(ordered, rank - 1)["words"], F.get(ordered, rank + 1)["words"])
 
-        places = F.transform(F.filter(ordered, has_twin), lambda one: F.sequence(one["place"], one["place"] + 2))
+        places = F.transform(F.filter(ordered, has_twin), lambda one: F.array(*(one["place"] + step for step in range(3))))
         return F.size(F.array_distinct(F.flatten(places)))
 
-    firsts = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
-    return bind(F.sort_array(F.transform(firsts, window)), covered)
+    suspects = bind(F.transform(words, lambda word: F.xxhash64(word)), _windows_sharing_a_hash)
+    return bind(F.sort_array(F.transform(suspects, window)), covered)
+
+
+def _windows_sharing_a_hash(hashes: Column) -> Column:
+    """Their places. A window's hash and place are packed into one number, which sorts far faster than its words."""
+
+    def packed(first: Column, place: Column) -> Column:
+        mixed = first.bitwiseXOR(F.shiftright(hashes[place + 1], 13)).bitwiseXOR(F.shiftright(hashes[place + 2], 29))
+        return F.shiftleft(mixed, 32) + place
+
+    def places(keys: Column) -> Column:
+        ranks = F.sequence(F.lit(0), F.size(keys) - 2)
+        equal = F.filter(ranks, lambda rank: F.shiftright(keys[rank].bitwiseXOR(keys[rank + 1]), 32) == 0)
+        involved = F.array_distinct(F.flatten(F.transform(equal, lambda rank: F.array(keys[rank], keys[rank + 1]))))
+        return F.transform(involved, lambda key: F.pmod(key, 2**32).cast("int"))
+
+    ordered = F.sort_array(F.transform(F.slice(hashes, 1, F.size(hashes) - 2), packed))
+    return F.when(F.size(hashes) > 3, bind(ordered, places)).otherwise(F.array())
 
 
 def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
