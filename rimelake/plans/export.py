@@ -90,7 +90,9 @@ def _control_totals(rows: DataFrame, units: str, weight: str) -> dict:
 def read_manifest(spark: SparkSession, target: str) -> DataFrame:
     """The current packages, each with its control totals and its `folder` below `target`."""
     newest = FileSystem(spark, target).last_name(f"{target}/manifests/*.json")
-    return spark.read.json(f"{target}/manifests/{newest}", _MANIFEST) if newest else spark.createDataFrame([], _MANIFEST)
+    if newest is None:
+        return spark.createDataFrame([], _MANIFEST)
+    return spark.read.json(f"{target}/manifests/{newest}", _MANIFEST)
 
 
 def gold_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,8 +50,9 @@ def adjustment_metrics(inputs: Inputs, figures: Sequence[str], scope: Scope = Sc
     A figure and its sums in and out are null where none of its postings matches a movement.
     """
     settings = inputs.table("cfg_customer_settings") if AMC_ADJUSTED in figures else None
-    lots = with_weights(adjustment_postings(inputs, scope), settings, ADJUSTMENT_CODES).groupBy(*ADJUSTED_LOT, "report_date")
-    posted = lots.agg(*(F.sum(F.zeroifnull("units") * F.col(_WEIGHTS[name])).cast(TOTAL).alias(name) for name in figures))
+    postings = with_weights(adjustment_postings(inputs, scope), settings, ADJUSTMENT_CODES)
+    weighted = [F.sum(F.zeroifnull("units") * F.col(_WEIGHTS[name])).cast(TOTAL).alias(name) for name in figures]
+    posted = postings.groupBy(*ADJUSTED_LOT, "report_date").agg(*weighted)
 
     # A posting can follow its movement by days, so movements of all days take part.
     movements = dated_movements(inputs.table("inventory_consolidated"), ADJUSTMENT_IN, ADJUSTMENT_OUT)

@@ -33,7 +33,8 @@ METRIC_TYPES = {
 
 # The dock figures of each direction are one struct, which the other jobs carry along as a whole.
 DOCK_COLUMNS = {"IN": "in_dock", "OUT": "out_dock"}
-_DOCK_TYPE = f"struct<{', '.join(name + (' double' if name.endswith('_time') else ' bigint') for name in DOCK_FIGURES)}>"
+_DOCK_FIELDS = [f"{name} {'double' if name.endswith('_time') else 'bigint'}" for name in DOCK_FIGURES]
+_DOCK_TYPE = f"struct<{', '.join(_DOCK_FIELDS)}>"
 
 KPI_TABLE = Table(
     "customer_kpis",

@@ -48,7 +48,8 @@ def cut_details(inputs: Inputs, cuts: Sequence[str]) -> DataFrame:
     """The versions of order lines that report a cut, with the weights that `cuts` need."""
     details = inputs.table("document_dtl").withColumnRenamed("cut_reason_code", "reason_code")
     settings = inputs.table("cfg_customer_settings") if AMC_CUTS in cuts else None
-    return with_weights(details.where((F.col("document_type") == ORDER) & (F.col("cut_units") > 0)), settings, CUT_CODES)
+    is_cut = (F.col("document_type") == ORDER) & (F.col("cut_units") > 0)
+    return with_weights(details.where(is_cut), settings, CUT_CODES)
 
 
 def shipped_orders(inputs: Inputs, scope: Scope = Scope(), cuts: Sequence[str] = ()) -> DataFrame:

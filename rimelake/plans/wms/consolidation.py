@@ -105,7 +105,8 @@ def _apply(job: Job, entries: DataFrame, items_changed: bool) -> None:
 def _newer_versions(transaction: Transaction, entries: DataFrame) -> Lookup:
     """The subjects whose `latest` version in `entries` is newer than the one `held` so far, if any."""
     offered = Lookup(latest_versions(entries), _SUBJECT)
-    held = latest_versions(offered.join_onto(transaction.read(VERSIONS), "left_semi")).withColumnRenamed("latest", "held")
+    known = offered.join_onto(transaction.read(VERSIONS), "left_semi")
+    held = latest_versions(known).withColumnRenamed("latest", "held")
     is_newer = F.coalesce(F.col("latest") > F.col("held"), F.lit(True))
     return Lookup(offered.rows.join(held, _SUBJECT, "left").where(is_newer), _SUBJECT)
 

@@ -57,7 +57,8 @@ def refresh_item_master(store: Store, run_id: str | None = None) -> None:
         pounds = F.col("gross_weight") * F.when(unit == "KG", POUNDS_PER_KILOGRAM).when(unit == "LB", Decimal(1))
         entries = item_rows(snapshot.read(staging, sorted(set(staged) - done))).dropna(subset=ITEM)
         entries = entries.withColumns({"gross_weight_lb": pounds.try_cast(QUANTITY), "versions": F.lit(1)})
-        job.log("Merged the newly staged items", MERGE, master, ITEM_MASTER.upsert(transaction, _current_versions(entries)))
+        merged = ITEM_MASTER.upsert(transaction, _current_versions(entries))
+        job.log("Merged the newly staged items", MERGE, master, merged)
         set_loaded(transaction, master, staged)
 
 

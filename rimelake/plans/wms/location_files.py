@@ -33,7 +33,8 @@ def apply_location_files(store: Store, run_id: str | None = None) -> None:
         kept = job.rebuild(table, rows_at_max(staged, SITE, "parsing_date"), "Kept each site's latest files")
         job.log("Deleted superseded files", DELETE, table, staged.count() - kept)
         transaction.set_mark(mark, transaction.folders(table))
-        replace_newer_sites(job, location_rows(transaction.read(table)).withColumnRenamed("dimension_uom", "linear_uom"))
+        locations = location_rows(transaction.read(table))
+        replace_newer_sites(job, locations.withColumnRenamed("dimension_uom", "linear_uom"))
 
 
 def location_master_from_xml(spark: SparkSession, data_dir: str, first_load_before: str = "20231106") -> DataFrame:

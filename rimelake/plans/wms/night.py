@@ -66,7 +66,7 @@ def with_stored_facts(inputs: Inputs, snapshot: Snapshot) -> Inputs:
         inventory_consolidated=movements,
         inventory_transaction=postings.withColumnRenamed("actual_rcpt_ship_date", "transaction_date"),
         document_hdr=headers.withColumn("day_of_ship_rcv", movement_day()),
-        document_dtl=lines.withColumns({"internal_id": F.col("line_pos"), "cut_reason_code": F.lit(None).cast("string")}),
+        document_dtl=lines.selectExpr("*", "line_pos AS internal_id", "CAST(NULL AS string) AS cut_reason_code"),
     )
 
 
@@ -97,7 +97,8 @@ def run_night(
     with logged_job(store, "NIGHTLY_KPIS", run_id) as job:
         movements = reported.restrict(snapshot.read(CONSOLIDATED).withColumns({name: F.trim(name) for name in SITE}))
         worklist = movements.withColumn("report_date", F.explode(F.array("report_date", movement_day())))
-        refresh_kpis(job, with_stored_facts(inputs, snapshot), Scope.of_site_days(worklist.dropna(subset="report_date")))
+        scope = Scope.of_site_days(worklist.dropna(subset="report_date"))
+        refresh_kpis(job, with_stored_facts(inputs, snapshot), scope)
         job.transaction.set_mark("night", work)
 
 

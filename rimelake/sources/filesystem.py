@@ -44,7 +44,7 @@ class FileSystem:
                 raise OSError(f"Could not rename {path}.")
 
     def passed_over(self, folder: str, is_hidden: bool = False) -> Iterator[tuple[str, int]]:
-        """The files below `folder` that Spark does not read, empty or named with a leading '_', and their times in ms."""
+        """The files below `folder` that Spark does not read, empty or named '_...', and their times in ms."""
         for status in self._fs.listStatus(self._path(folder)):
             path = status.getPath().toString()
             name = path.rpartition("/")[2]

@@ -9,10 +9,22 @@ import re
 import zipfile
 from datetime import datetime, timedelta
 
-from rimelake.plans.uploads import commitments, flash
 from tests.support.plain_values import day, groups, moment, number, pick, present
 from tests.support.tables import read_table
 
+# The columns of the reports and sheets, spelled out again so that a slip in the library shows.
+FLASH_MEASURES = """current_pallets current_cases current_gross_weight inbound_pallets inbound_cases
+    inbound_gross_weight outbound_pallets outbound_cases outbound_gross_weight""".split()
+FLASH_COLUMNS = FLASH_MEASURES + """report_date facility_id customer_id sap_customer_id item_code document_no
+    receipt_date lpn pallet_type current_gross_weight_uom uom room wms_address temp""".split()
+EXPORTED = "customer hierarchy parenth1 site commitment_type contract_start contract_end summary_year".split()
+_PERIODS = "jan feb mar apr may jun jul aug sep oct nov dec average".split()
+SHEET_COLUMNS = {
+    **dict.fromkeys(["reference_tab_name", "bob_naming_convention_reference", "contract", *EXPORTED], "string"),
+    **dict.fromkeys(["contract_start", "contract_end"], "timestamp_ntz"),
+    **dict.fromkeys(["col_1", *(f"{period}_{year}" for year in (2022, 2023) for period in _PERIODS)], "double"),
+}
+
 
 def _routes(folder, prefix, done, sub_folder):
     for row in read_table(folder, "upload_files"):
@@ -69,20 +81,20 @@ def _reports(folder):
 def _flash_records(folder):
     for report in _reports(folder):
         for fields in report["records"]:
-            row = {name: fields.get(name) for name in flash.COLUMNS} | pick(report, "path", "site", "kind")
+            row = {name: fields.get(name) for name in FLASH_COLUMNS} | pick(report, "path", "site", "kind")
             if report["kind"] == "INV":
                 row["current_gross_weight_uom"] = fields.get("uoms_weight_uom")
             received = row["receipt_date"]
             row["report_date"] = day(row["report_date"], "%Y%m%d")
             row["receipt_date"] = moment(received, "%Y-%m-%d %H:%M:%S") or moment(received, "%Y-%m-%d")
-            for name in flash.MEASURES:
+            for name in FLASH_MEASURES:
                 value = number((row[name] or "0").replace(",", "."))
                 row[name] = None if value is None else int(value) if "bound_pallets" in name else float(value)
             yield row
 
 
 def flash_consolidation(folder):
-    return [pick(row, *flash.COLUMNS) for row in _flash_records(folder)]
+    return [pick(row, *FLASH_COLUMNS) for row in _flash_records(folder)]
 
 
 def flash_table_load(folder):
@@ -92,14 +104,14 @@ def flash_table_load(folder):
             "records": len(rows),
             "lpns": len(set(present(rows, "lpn"))),
             "document_count": len(set(present(rows, "document_no"))),
-            **{name: sum(present(rows, name), 0 if "bound_pallets" in name else 0.0) for name in flash.MEASURES},
+            **{name: sum(present(rows, name), 0 if "bound_pallets" in name else 0.0) for name in FLASH_MEASURES},
         }
 
 
 def flash_file_audit(folder):
     for report in _reports(folder):
         records = report["records"]
-        numbers = [fields[name] for fields in records for name in flash.MEASURES if name in fields]
+        numbers = [fields[name] for fields in records for name in FLASH_MEASURES if name in fields]
         counts = {
             "records": len(records),
             "short_records": report["short_records"],
@@ -118,7 +130,7 @@ def flash_intake_stream(folder):
             "first_report_date": min(present(rows, "report_date"), default=None),
             "last_report_date": max(present(rows, "report_date"), default=None),
             **{
-                amount: float(sum(sum(present(rows, name)) for name in flash.MEASURES if name.endswith(amount)))
+                amount: float(sum(sum(present(rows, name)) for name in FLASH_MEASURES if name.endswith(amount)))
                 for amount in ("pallets", "cases", "gross_weight")
             },
         }
@@ -144,7 +156,7 @@ def _sheet_rows(path, content):
     header = {k: "col_1" if v == 1 else re.sub("[ -]", "_", v.lower()) for k, v in cells.get(5, {}).items()}
     named = {row: {header[k]: v for k, v in values.items() if k in header} for row, values in cells.items() if row > 5}
     return [
-        {"path": path, "sheet_row": row, **{k: _cell(values.get(k), kind) for k, kind in commitments.COLUMNS.items()}}
+        {"path": path, "sheet_row": row, **{k: _cell(values.get(k), kind) for k, kind in SHEET_COLUMNS.items()}}
         for row, values in named.items()
         if values
     ]
@@ -191,7 +203,7 @@ def _all_rows(folder):
 
 def commitments_clean_export(folder):
     for row in _all_rows(folder):
-        values = pick(row, *commitments.EXPORTED)
+        values = pick(row, *EXPORTED)
         texts = {k: f"{v:%Y-%m-%d}" if isinstance(v, datetime) else v or "-" for k, v in values.items()}
         yield {**pick(row, "path", "sheet_row"), **texts, "complete": "-" not in texts.values()}
 

@@ -363,7 +363,8 @@ def location_master_from_xml(folder):
                 master[str(site)] = [row | {"load": load} for row in kept if row["create_date"].date() == newest.date()]
     for row in sum(master.values(), []):
         same = pick(row, *SITE, "location_id", "temperature_uom", "weight_uom", "room_id", "total_pp", "used_pp")
-        yield {**same, "linear_uom": row["dimension_uom"], "wms_create_dt": row["create_date"], "refresh_no": row["load"]}
+        renamed = {"linear_uom": row["dimension_uom"], "wms_create_dt": row["create_date"], "refresh_no": row["load"]}
+        yield same | renamed
 
 
 def kpi_manual_from_xml(folder):
@@ -383,7 +384,7 @@ def kpi_manual_from_xml(folder):
 def kpi_dock_turn_times(folder):
     key = [*SITE, "appointment_id"]
     logged = {tuple(of.values()): rows for of, rows in groups(read_table(folder, "dock_events"), *key, "event_type")}
-    booked = [row for row in appointment_note_rows(folder) if row["interface"] == "APPOINTMENT" and row["appointment_id"]]
+    booked = [r for r in appointment_note_rows(folder) if r["interface"] == "APPOINTMENT" and r["appointment_id"]]
     booked = [row | dict(zip(SITE, row["path"].split("/")[1:3])) for row in booked]
     trucks = []
     for appointment, versions in groups(_in_order_of_sending(folder, booked, "appointment_pos"), *key):

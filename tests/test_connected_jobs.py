@@ -56,7 +56,7 @@ def write_fact_tables(folder, movements, landed_in):
     copy_tables(landed_in, folder)
 
 
-def test_a_night_takes_landed_files_to_the_kpi_table_and_a_restart_finds_nothing_left(spark, store, sample_dir, tmp_path):
+def test_a_night_takes_landed_files_to_the_kpi_table_and_a_restart_does_nothing(spark, store, sample_dir, tmp_path):
     inputs = Inputs(spark, sample_dir)
     run_night(store, inputs.table("xml_files", spread_by="path"), inputs, Scope(), "night")
 
@@ -84,7 +84,8 @@ def test_a_night_takes_landed_files_to_the_kpi_table_and_a_restart_finds_nothing
 def plain_totals(folder):
     statements = {"occupancy": "kpi_pallet_occupancy", "staged": "kpi_metric_staging", "kpi": "kpi_metric_merge"}
     rows = [row | {"table": table} for table, name in statements.items() for row in run_sql(folder, plain_sql(name))]
-    for key, group in groups([row | {"report_date": date.fromisoformat(str(row["report_date"]))} for row in rows], *SITE_DAY):
+    dated = [row | {"report_date": date.fromisoformat(str(row["report_date"]))} for row in rows]
+    for key, group in groups(dated, *SITE_DAY):
         customers = [row for row in group if row["table"] == "kpi" and row["customer_id"] != "-"]
         yield {
             **key,
@@ -113,10 +114,11 @@ def test_dock_figures_join_the_kpi_table_and_leave_its_other_columns(spark, odd_
     with logged_job(store, "SYSTEM_KPIS") as job:
         merge_kpis(job, customers.limit(1).withColumns({"report_date": F.lit(MONDAY), "item_count": F.lit(7)}))
     for _ in range(2):
-        merge_dock_kpis(store, Inputs(spark, odd_dir).replacing(customerinfo=customers), DockRules(datetime(2023, 11, 20)))
+        inputs = Inputs(spark, odd_dir).replacing(customerinfo=customers)
+        merge_dock_kpis(store, inputs, DockRules(datetime(2023, 11, 20)))
 
     figures = ["loads_total", "no_show_appointments", "loads_live_late", "loads_live_late_ntot", "total_turn_time"]
-    monday = store.read(KPI_TABLE).where(F.col("report_date") == MONDAY).select("customer_id", "item_count", "in_dock.*")
+    monday = store.read(KPI_TABLE).where(F.col("report_date") == MONDAY).select("*", "in_dock.*")
     assert values_of(monday, "customer_id", "item_count", *figures) == [
         ("-", None, 4, 1, 1, 1, 240.5),
         ("C1", 7, 4, 1, 1, 1, 240.5),
@@ -131,7 +133,8 @@ def delivered_rows(target):
 
 
 def test_packages_hold_the_source_and_a_rerun_replaces_only_its_days(spark, odd_dir, tmp_path):
-    movements, source = Inputs(spark, odd_dir).table("inventory_consolidated"), read_table(odd_dir, "inventory_consolidated")
+    movements = Inputs(spark, odd_dir).table("inventory_consolidated")
+    source = read_table(odd_dir, "inventory_consolidated")
     export.export_packages(spark, {"movements": movements}, str(tmp_path))
     assert_same_rows(delivered_rows(tmp_path), source)
     totals = """SELECT report_date, count(*) AS row_count, count(DISTINCT (source_system_code, facility_id)) AS sites,
@@ -143,7 +146,8 @@ def test_packages_hold_the_source_and_a_rerun_replaces_only_its_days(spark, odd_
     orders = {"movements": movements.where(F.col("report_date") == MONDAY).where("ref_type = 'ORDER'")}
     export.export_packages(spark, orders, str(tmp_path), Scope.between(SUNDAY, MONDAY))
     replaced = [row for row in source if row["report_date"] == MONDAY and row["ref_type"] == "ORDER"]
-    assert_same_rows(delivered_rows(tmp_path), replaced + [r for r in source if r["report_date"] not in (SUNDAY, MONDAY)])
+    other_days = [row for row in source if row["report_date"] not in (SUNDAY, MONDAY)]
+    assert_same_rows(delivered_rows(tmp_path), replaced + other_days)
 
 
 def test_a_package_that_does_not_match_its_source_is_never_listed(spark, odd_dir, tmp_path):

@@ -102,7 +102,8 @@ def test_upsert_sets_only_what_a_change_offers(spark):
 
 
 def test_a_keyed_table_compacts_itself(spark, store):
-    totals = KeyedTable(Table("totals", "id bigint, n bigint"), lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
+    table = Table("totals", "id bigint, n bigint")
+    totals = KeyedTable(table, lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
     for _ in range(9):
         with store.transaction() as transaction:
             assert totals.upsert(transaction, spark.range(2, numPartitions=1).withColumn("n", F.lit(1))) == 2

@@ -81,5 +81,5 @@ def test_an_upsert_writes_only_the_programs_of_its_batch(spark, store, upsert, t
 
     with store.transaction() as transaction:
         target.compact(transaction)
-    before, after = (rows_of(rows.orderBy(rows.columns[0])) for rows in (target.read(snapshot), store.read(target.table)))
+    before, after = (rows_of(rows.sort(rows.columns[0])) for rows in (target.read(snapshot), store.read(target.table)))
     assert before == after and len(after) == 500

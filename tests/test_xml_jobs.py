@@ -17,7 +17,13 @@ from rimelake.plans.wms import documents as document_jobs
 from rimelake.plans.wms import flatten, staging
 from rimelake.plans.wms.backlog import convert_next_batch
 from rimelake.plans.wms.completeness import COMPLETENESS_REPORT, interface_completeness_report
-from rimelake.plans.wms.consolidation import CONSOLIDATED, SOURCES, inventory_consolidation, kpi_from_landed_files, update_consolidated
+from rimelake.plans.wms.consolidation import (
+    CONSOLIDATED,
+    SOURCES,
+    inventory_consolidation,
+    kpi_from_landed_files,
+    update_consolidated,
+)
 from rimelake.plans.wms.conversion import (
     HANDLED_FILES,
     SILVER,
@@ -354,7 +360,8 @@ def test_consolidating_file_by_file_equals_one_run_and_leaves_other_days_alone(s
     files = [bare, *read_table(resent_files, "xml_files"), adjustment("withdrawn.xml", 1, "")]
     stale = adjustment("stale.xml", -1, stock())
     untouched = []
-    for batch in ([f for f in files if f["modified_at"] <= NOON], [stale, *(f for f in files if f["modified_at"] > NOON)]):
+    early = [file for file in files if file["modified_at"] <= NOON]
+    for batch in (early, [stale, *(file for file in files if file not in early)]):
         convert(store, *batch)
         staging.load_interfaces(store, SOURCES)
         update_consolidated(store)
