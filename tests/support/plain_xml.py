@@ -13,7 +13,7 @@ from functools import cache
 from xml.etree import ElementTree
 from zoneinfo import ZoneInfo
 
-from tests.support.plain_values import day, days_between, groups, integer, moment, pick, quantity
+from tests.support.plain_values import day, days_between, groups, integer, moment, pick, present, quantity
 from tests.support.tables import read_table
 
 # What the sites have agreed to send. It is spelled out again here, so that a slip in the library shows.
