@@ -78,7 +78,8 @@ def _infer_wrapper(group: pa.Table) -> pa.Table:
         chosen = article_slots(list(dict.fromkeys(slots.values())))
         verdicts.append((row["layout_id"], [place for place, slot in slots.items() if slot in chosen]))
     verdict_type = pa.list_(pa.struct({"layout_id": pa.int64(), "article": pa.list_(pa.int64())}))
-    return pa.table({"host": group["host"][:1], "wrapper": [str(wrapper)], "layouts": pa.array([verdicts], verdict_type)})
+    columns = {"host": group["host"][:1], "wrapper": [str(wrapper)], "layouts": pa.array([verdicts], verdict_type)}
+    return pa.table(columns)
 
 
 def _pooled(slot: Term, path: tuple[Term, ...]) -> Slot:

@@ -22,7 +22,9 @@ _EXCERPT_CHARACTERS = 400
 _CALIBRATION_SHARE = 0.15
 
 
-def train_language_model(docs: DataFrame, max_documents: int = 4000, training: Training = Training()) -> SubwordClassifier:
+def train_language_model(
+    docs: DataFrame, max_documents: int = 4000, training: Training = Training()
+) -> SubwordClassifier:
     """Learn from `text` and `lang`. Rows without a language or a letter teach nothing.
 
     At most `max_documents` are drawn, by a hash of their id. A language's share grows with the square
@@ -45,7 +47,9 @@ def train_language_model(docs: DataFrame, max_documents: int = 4000, training: T
         return F.transform(F.lit(list(_EXCERPT_WORDS)), excerpt)
 
     examples = labelled.join(F.broadcast(drawn), "key", "left_semi").select(
-        uniform_draw(F.col("key")).alias("draw"), "lang", F.explode(bind(words_of(F.col("text")), excerpts)).alias("text")
+        uniform_draw(F.col("key")).alias("draw"),
+        "lang",
+        F.explode(bind(words_of(F.col("text")), excerpts)).alias("text"),
     )
     examples = examples.where(F.col("text").rlike(r"\p{L}")).orderBy("draw", "lang", "text")
     table = examples.limit(max_documents * len(_EXCERPT_WORDS)).toArrow()

@@ -109,10 +109,11 @@ def judge_quality(docs: DataFrame, model: RatioModel, rules: Rules = Rules()) ->
         n_symbols=F.regexp_count(text, F.lit(_SYMBOL)).cast("long"),
         n_dup_lines=bind(lines, lambda each: F.size(each) - F.size(F.array_distinct(each))).cast("long"),
         score=model.score(text),
-    ).select("document", "words.n_words", "words.word_chars", "n_symbols", "n_dup_lines", "words.n_repeat_words", "score")
+    ).select("document", "words.*", "n_symbols", "n_dup_lines", "score")
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     base_failed = (F.col("n_words") < rules.min_words) | too_repetitive
-    return measured.withColumns({"base_failed": base_failed, "kept": ~base_failed & (F.col("score") >= rules.min_score)})
+    kept = ~base_failed & (F.col("score") >= rules.min_score)
+    return measured.withColumns({"base_failed": base_failed, "kept": kept})
 
 
 def filter_by_quality(docs: DataFrame, target: DataFrame, rules: Rules = Rules()) -> DataFrame:
@@ -156,13 +157,14 @@ def _repeated_words(words: Column) -> Column:
     """Sort the suspect windows by their words, so that equal ones are neighbours."""
 
     def window(place: Column) -> Column:
-        return F.struct(F.concat_ws(" ", *(words[place + step] for step in range(3))).alias("words"), place.alias("place"))
+        three = F.concat_ws(" ", words[place], words[place + 1], words[place + 2])
+        return F.struct(three.alias("words"), F.array(place, place + 1, place + 2).alias("places"))
 
     def covered(ordered: Column) -> Column:
         def has_twin(one: Column, rank: Column) -> Column:
             return one["words"].isin(F.get(ordered, rank - 1)["words"], F.get(ordered, rank + 1)["words"])
 
-        places = F.transform(F.filter(ordered, has_twin), lambda one: F.array(*(one["place"] + step for step in range(3))))
+        places = F.filter(ordered, has_twin)["places"]
         return F.size(F.array_distinct(F.flatten(places)))
 
     suspects = bind(F.transform(words, lambda word: F.xxhash64(word)), _windows_sharing_a_hash)

@@ -78,7 +78,10 @@ def assign_shards(docs: DataFrame, tree: Tree) -> DataFrame:
     stripes = max(32 * partitions // len(_shards(tree)), 1)
     rank = uniform_draw(F.lit("slot"), key)
     placed = docs.select(
-        F.struct("*").alias("row"), shard_of(key, tree).alias("shard"), F.floor(rank * stripes).alias("stripe"), "doc_id"
+        F.struct("*").alias("row"),
+        "doc_id",
+        shard_of(key, tree).alias("shard"),
+        F.floor(rank * stripes).alias("stripe"),
     )
     earlier = Window.partitionBy("shard").orderBy("stripe").rowsBetween(Window.unboundedPreceding, -1)
     sizes = placed.groupBy("shard", "stripe").count()

@@ -75,7 +75,8 @@ def article_slots(slots: Sequence[Slot]) -> set[Slot]:
     chosen = set(filter(belongs, inside))
     if not any(slot.is_within("h1") for slot in chosen):
         before = slots[: slots.index(inside[0])]
-        chosen.update([slot for slot in before if slot.is_within("h1") and not (slot.is_template or slot.is_links)][-1:])
+        titles = [slot for slot in before if slot.is_within("h1") and not (slot.is_template or slot.is_links)]
+        chosen.update(titles[-1:])
     return chosen
 
 
@@ -85,12 +86,15 @@ def _without_furniture(slots: Sequence[Slot]) -> list[Slot]:
     half = max(prose.values(), default=0) / 2
     for slot in slots:
         tags = [element.tag for element in slot.path]
-        frames.update(slot.path[: max((place + 1 for place, tag in enumerate(tags) if tag in ("body", "main")), default=0)])
+        for place, tag in enumerate(tags, start=1):
+            if tag in ("body", "main"):
+                frames.update(slot.path[:place])
         if "h1" in tags:
             frames.update(part for part in slot.path if prose[part] > half and part.tag in ("article", "div", "form"))
 
     def is_furniture(slot: Slot) -> bool:
-        is_own_heading = slot.is_within("article", "main") and slot.is_within(*_HEADINGS)
+        is_title = slot.is_within("h1") and slot.varies
+        is_own_heading = is_title or slot.is_within("article", "main") and slot.is_within(*_HEADINGS)
         for element in slot.path:
             tag, *words = element.label.split()
             marks = _FURNITURE_TAGS & {tag} | _FURNITURE_WORDS.intersection(words)

@@ -129,7 +129,7 @@ def quality_counts(text: str | None) -> dict:
 
 def without_passages(rows: list[dict], length: int) -> list[dict]:
     contents = {row["doc_id"]: (row["text"] or "").encode() for row in rows}
-    seen = Counter(data[start : start + length] for data in contents.values() for start in range(len(data) - length + 1))
+    seen = Counter(data[at : at + length] for data in contents.values() for at in range(len(data) - length + 1))
     results = []
     for doc_id, data in contents.items():
         removed = bytearray(len(data))

@@ -1,7 +1,6 @@
 import html
 import re
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -14,12 +13,15 @@ from tests.support.tables import assert_same_rows, read_table, values_of
 # Made-up sites. The last has no telling tag or name, so only its other pages show what is template.
 SITES = {
     "semantic.example": """<body class="has-sidebar"><header><h1>Site</h1><nav>{menu}</nav></header><main><article>
-        <header><h1>{title}</h1></header>{first}<div class="ad-slot">{noise}</div>{rest}<footer>{noise}</footer></article>
-        <section id="comments"><article><p>{noise} {noise} {noise}</p></article></section></main><aside>{noise}</aside>""",
+        <header><h1>{title}</h1></header>{first}<div class="ad-slot">{noise}</div>{rest}<footer>{noise}</footer>
+        </article><section id="comments"><article><p>{noise} {noise} {noise}</p></article></section></main>
+        <aside>{noise}</aside>""",
+    "blog.example": """<div id="header"><h1>Blog</h1></div><div class="post"><div class="post-header"><h1>{title}</h1>
+        </div><div class="post-body">{first}{rest}</div></div><ol class="comment-list"><li>{noise}</ol>""",
     "classes.example": """<form><div class="cookieNotice">We use cookies.</div><div class="page with-sidebar">
         <div class="c1">{menu}</div><h1>{title}</h1><div class="c2">{first}{rest}</div>
         <div class="sidebar"><p>{noise}</p></div></div></form>""",
-    "plain.example": """<table><tr><td>{menu}<td><h1>{title}</h1>{first}<div>Please tell your friends about us.</div>{rest}
+    "plain.example": """<table><tr><td>{menu}<td><h1>{title}</h1>{first}<div>Tell your friends about us.</div>{rest}
         <div>{menu}</div></table><div>All rights reserved by the owners of this site.</div>""",
 }
 
@@ -82,7 +84,7 @@ def test_mismatches_become_options_and_repetitions():
 
 
 @settings(database=None, deadline=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from(["<p>a", "<h2>b</h2>", "<div>", "</div>", "<li>c", "</li>", "d", "<"])), min_size=2))
+@given(st.lists(st.lists(st.sampled_from("<p>a <h2>b</h2> <div> </div> <li>c </li> d <".split())), min_size=2))
 def test_alignment_keeps_every_block_in_exactly_one_slot(pages):
     wrappers, blocks = zip(*(page_wrapper(tokens("".join(page))) for page in pages))
     for other in wrappers[1:]:

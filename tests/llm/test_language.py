@@ -34,7 +34,8 @@ def test_held_out_sample_documents(spark, sample_dir, sample_documents):
 def test_the_whole_text_decides_and_texts_without_letters_are_undetermined(spark, model):
     mostly_later = f"{prose(1, 2000, ALPHABETS['aa'])} {prose(2, 60_000, ALPHABETS['cy'])}"
     texts = [None, "", "12 ½ 🙂 ́ !", mostly_later, prose(3, 9, ALPHABETS["cy"]).upper(), "我是人"]
-    found = values_of(identify_languages(frame(spark, numbered(texts)), model), "doc_id", "lang_pred", "score", "rejected")
+    predictions = identify_languages(frame(spark, numbered(texts)), model)
+    found = values_of(predictions, "doc_id", "lang_pred", "score", "rejected")
     assert [row[1:] for row in found[:3]] == [("und", 0, True)] * 3
     assert [row[1] for row in found[3:]] == ["cy", "cy", "zh"] and model.labels == tuple(ALPHABETS)
 

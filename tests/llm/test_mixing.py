@@ -27,7 +27,8 @@ def plain_targets(rows: list[dict]) -> dict:
 
 def test_sample_documents(spark, sample_dir, sample_documents):
     targets, rows = plain_targets(sample_documents), rows_of(source_mix(spark, sample_dir))
-    assert {row["doc_id"]: row["size"] for row in rows} == {d["doc_id"]: len(words(d["text"])) for d in sample_documents}
+    sizes = {row["doc_id"]: len(words(row["text"])) for row in sample_documents}
+    assert {row["doc_id"]: row["size"] for row in rows} == sizes
     for source, target in targets.items():
         own = [row for row in rows if row["source"] == source]
         size = sum(row["size"] for row in own)

@@ -12,7 +12,7 @@ from rimelake.llm.token_counts import count_tokens
 from tests.llm.plain import ODD_TEXTS, exact_groups, frame, near_components, numbered, quality_counts
 from tests.support.tables import assert_same_rows, read_table, rows_of
 
-WORKING_NAMES = """row document key draw rate copies target size count kept score words root group weight digest data piece
+WORKING_NAMES = """row document key draw rate copies target size count kept score words root group weight data piece
     bucket pool copy start stripe first chunk recipe position by _salt""".split()
 
 OTHER_OPERATORS = {
@@ -40,7 +40,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, smallest_dir):
     assert_same_rows(unique, kept(good, exact_groups(good)))
     assert_same_rows(distinct, kept(unique, near_components(unique)))
     assert all(row in distinct for row in mixed) and len(mixed) == pytest.approx(1.5 * len(distinct), rel=0.15)
-    assert Counter(piece["doc_id"] for piece in pieces if piece["start"] == 0) == Counter(row["doc_id"] for row in mixed)
+    packed = Counter(piece["doc_id"] for piece in pieces if piece["start"] == 0)
+    assert packed == Counter(row["doc_id"] for row in mixed)
     assert_same_rows(run(spark, smallest_dir), pieces)
 
 

@@ -57,4 +57,5 @@ def test_the_score_is_the_mean_log_ratio_of_unigrams_and_bigrams(spark):
     docs = frame(spark, numbered(texts))
     judged = judge_quality(docs, fit_ratio_model(docs.where("doc_id = 0"), docs, buckets))
     for doc_id, score in values_of(judged, "document.doc_id", "score"):
-        assert score == pytest.approx(sum(map(ratios.get, ngrams(texts[doc_id]))) / len(ngrams(texts[doc_id])), abs=1e-5)
+        own = ngrams(texts[doc_id])
+        assert score == pytest.approx(sum(map(ratios.get, own)) / len(own), abs=1e-5)
