@@ -1,4 +1,4 @@
-"""Counting byte-level BPE tokens for a batch of texts, with array operations only."""
+"""Byte-level BPE for a batch of texts, with array operations only."""
 
 from __future__ import annotations
 
@@ -15,6 +15,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from rimelake.llm.ragged import binary_array, distinct, flat_bytes, offsets_of, ranges, run_offsets, sums
 
 _LETTER, _DIGIT, _OTHER, _SPACE, _UNSEEN = range(5)
+_FIRST_MERGED = 512
 _NO_MERGE = np.iinfo(np.int32).max
 
 # The endings that the byte-level split pattern takes as pre-tokens after an apostrophe.
@@ -26,53 +27,58 @@ _PRINTABLE = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
 @dataclass(frozen=True)
 class MergeTable:
-    """Symbols 0 to 255 are bytes, and the merge of rank r makes symbol 256 + r."""
+    """Symbols 0 to 255 are bytes, the next 256 are bytes that end a word, and then comes one per merge, by rank."""
 
     pairs: np.ndarray
     ranks: np.ndarray
-    byte_pair_ranks: np.ndarray
+    first_ranks: np.ndarray
     can_adjoin: np.ndarray
-    special_tokens: tuple[str, ...]
+    ids: np.ndarray
+    marks_word_ends: bool
 
     @staticmethod
-    def load(path: str) -> MergeTable:
-        """Read a tokenizer file. Raises ValueError for any kind that would be counted wrongly."""
-        definition = json.loads(Path(path).read_text(encoding="utf-8"))
-        if not _is_plain_byte_level(definition):
-            raise ValueError(f"{path} is not a plain byte-level BPE tokenizer.")
+    def of(definition: dict) -> MergeTable:
+        """From a parsed tokenizer file. Raises ValueError for any model that would be merged wrongly."""
+        model = definition["model"]
+        if model["type"] != "BPE" or any(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges"))):
+            raise ValueError("The tokenizer's model is not plain BPE.")
         hidden = [byte for byte in range(256) if byte not in _PRINTABLE]
         symbols = {chr(byte): byte for byte in _PRINTABLE} | {chr(256 + n): byte for n, byte in enumerate(hidden)}
+        if word_end := model.get("end_of_word_suffix"):
+            symbols |= {spelling + word_end: 256 + byte for spelling, byte in symbols.items()}
         pairs, can_adjoin = [], np.zeros(256 * 256, bool)
-        byte_pair_ranks = np.full(256 * 256, _NO_MERGE, np.int32)
-        for rank, merge in enumerate(definition["model"]["merges"]):
+        first_ranks = np.full(_FIRST_MERGED**2, _NO_MERGE, np.int32)
+        for rank, merge in enumerate(model["merges"]):
             left, right = merge.split(" ") if isinstance(merge, str) else merge
             if left not in symbols or right not in symbols or left + right in symbols:
-                raise ValueError(f"Merge {rank} of {path} does not build a new token from earlier ones.")
-            symbols[left + right] = 256 + rank
+                raise ValueError(f"Merge {rank} does not build a new token from earlier ones.")
+            symbols[left + right] = _FIRST_MERGED + rank
             pairs.append(symbols[left] << 32 | symbols[right])
-            seam = symbols[left[-1]] << 8 | symbols[right[0]]
-            can_adjoin[seam] = True
-            if len(left + right) == 2:
-                byte_pair_ranks[seam] = rank
+            can_adjoin[symbols[left[-1]] << 8 | symbols[right[0]]] = True
+            if max(symbols[left], symbols[right]) < _FIRST_MERGED:
+                first_ranks[symbols[left] * _FIRST_MERGED + symbols[right]] = rank
+        ids = np.zeros(_FIRST_MERGED + len(pairs), "<i4")
+        ids[list(symbols.values())] = [model["vocab"][spelling] for spelling in symbols]
         order = np.argsort(pairs).astype(np.int32)
-        specials = sorted((token["content"] for token in definition["added_tokens"]), key=len, reverse=True)
-        return MergeTable(np.array(pairs)[order], order, byte_pair_ranks, can_adjoin, tuple(specials))
+        return MergeTable(np.array(pairs)[order], order, first_ranks, can_adjoin, ids, bool(word_end))
 
     def rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         wanted = left.astype(np.int64) << 32 | right
         places = np.minimum(np.searchsorted(self.pairs, wanted), len(self.pairs) - 1)
         return np.where(self.pairs[places] == wanted, self.ranks[places], _NO_MERGE)
 
-    def surviving_symbols(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The number of tokens in each of some non-empty byte strings.
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the symbols that survive in some non-empty byte strings, and how many each has.
 
         In every round, all sequences apply their own lowest-ranked pair at once, wherever it occurs
         in them. Only the pairs beside a merge are looked up again, and finished sequences leave.
         """
-        counts = np.diff(offsets)
+        homes, counts = offsets[:-1], np.diff(offsets)
         active, lengths = np.arange(len(counts)), counts.copy()
         symbols, ranks = data.astype(np.int32), np.full(len(data), _NO_MERGE, np.int32)
-        ranks[:-1] = self.byte_pair_ranks[_byte_pairs(data)]
+        symbols[offsets[1:] - 1] += 256 * self.marks_word_ends
+        ranks[:-1] = self.first_ranks[symbols[:-1] * _FIRST_MERGED + symbols[1:]]
+        survivors = np.empty_like(symbols)
         while len(active):
             offsets = offsets_of(lengths)
             ranks[offsets[1:] - 1] = _NO_MERGE
@@ -81,9 +87,10 @@ class MergeTable:
             sites = np.flatnonzero(ranks == np.repeat(np.where(goes_on, lowest, -1), lengths))
             # Of overlapping occurrences, as in "aaaa", every second one from the left is merged.
             sites = sites[ranges(0, np.diff(run_offsets(sites - np.arange(len(sites))))) % 2 == 0]
-            symbols[sites] = 256 + ranks[sites]
+            symbols[sites] = _FIRST_MERGED + ranks[sites]
 
             stays = np.repeat(goes_on, lengths)
+            survivors[ranges(homes[active[~goes_on]], lengths[~goes_on])] = symbols[~stays]
             stays[sites + 1] = False
             ranks[sites] = -1
             symbols, ranks = symbols[stays], ranks[stays]
@@ -92,37 +99,36 @@ class MergeTable:
             is_new = ranks < 0
             changed = np.flatnonzero(is_new[:-1] | is_new[1:])
             ranks[changed] = self.rank_of(symbols[changed], symbols[changed + 1])
-        return counts
+        return self.ids[survivors[ranges(homes, counts)]], counts
 
 
-def _is_plain_byte_level(definition: dict) -> bool:
-    model, splitter = definition["model"], definition["pre_tokenizer"] or {}
-    model_options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+def _splits_plainly(definition: dict) -> bool:
+    splitter = definition["pre_tokenizer"] or {}
     token_options = ("single_word", "lstrip", "rstrip")
     return (
-        (model["type"], splitter.get("type"), splitter.get("use_regex", True)) == ("BPE", "ByteLevel", True)
-        and not (definition["normalizer"] or splitter["add_prefix_space"] or any(map(model.get, model_options)))
+        (splitter.get("type"), splitter.get("use_regex", True)) == ("ByteLevel", True)
+        and not (definition["normalizer"] or splitter["add_prefix_space"])
         and not any(token[option] for token in definition["added_tokens"] for option in token_options)
     )
 
 
-def _byte_pairs(data: np.ndarray) -> np.ndarray:
-    return data[:-1].astype(np.uint16) << 8 | data[1:]
-
-
 class TokenCounter:
     """Counts the tokens of texts. It remembers the class of each character that it has met."""
 
-    def __init__(self, table: MergeTable):
-        self._table = table
+    def __init__(self, tokenizer_file: str):
+        definition = json.loads(Path(tokenizer_file).read_text(encoding="utf-8"))
+        if not _splits_plainly(definition) or definition["model"].get("end_of_word_suffix"):
+            raise ValueError(f"{tokenizer_file} is not a plain byte-level tokenizer.")
+        self._table = MergeTable.of(definition)
+        self._special_tokens = sorted((token["content"] for token in definition["added_tokens"]), key=len, reverse=True)
         self._classes = np.full(0x110000, _UNSEEN, np.uint8)
         self._classes_of(np.arange(256))
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The string of a special token is one token, and the stretches around it are split on their own."""
-        if not self._table.special_tokens:
+        if not self._special_tokens:
             return self._count_ordinary(texts)
-        stretches = pc.split_pattern_regex(texts, "|".join(map(re.escape, self._table.special_tokens)))
+        stretches = pc.split_pattern_regex(texts, "|".join(map(re.escape, self._special_tokens)))
         offsets = stretches.offsets.to_numpy()
         return sums(self._count_ordinary(stretches.values), offsets) + np.diff(offsets) - 1
 
@@ -130,10 +136,10 @@ class TokenCounter:
         data, offsets = flat_bytes(texts)
         begins = self._pre_token_starts(data, offsets)
         # No merge can bridge two bytes that are neighbours in no token. Cutting there keeps sequences short.
-        begins[1:-1] |= ~self._table.can_adjoin[_byte_pairs(data)]
+        begins[1:-1] |= ~self._table.can_adjoin[data[:-1].astype(np.uint16) << 8 | data[1:]]
         cuts = np.flatnonzero(begins)
         sequences, occurrences = distinct(binary_array(data, cuts))
-        counts = self._table.surviving_symbols(*flat_bytes(sequences))
+        _, counts = self._table.encode(*flat_bytes(sequences))
         return sums(counts[occurrences], np.searchsorted(cuts, offsets))
 
     def _pre_token_starts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:

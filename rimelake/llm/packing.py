@@ -12,28 +12,18 @@ import math
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from rimelake.llm.batches import Batches, map_batches, numbers
 from rimelake.llm.corpus import tokenizer_path, whole_text
-from rimelake.llm.ragged import (
-    binary_array,
-    distinct,
-    flat_bytes,
-    list_array,
-    offsets_of,
-    ranges,
-    word_spans,
-)
+from rimelake.llm.encoding import Encoder
+from rimelake.llm.ragged import flat_bytes, list_array, offsets_of, ranges
 from rimelake.sources.tables import Inputs
 
-_WORDS_PER_CALL = 1000
 _SEQUENCES_PER_POOL = 2**32
 
 _PIECES = """doc_id long, copy long, start long, length long, doc_tokens long, sequence_id long, offset long,
@@ -51,7 +41,7 @@ class Packing:
     capacity: int = 4096
     end_id: int = 2
     attention_weight: float = 1 / (6 * 2048)
-    pool_bytes: int = 4 * 1024 * 1024
+    pool_bytes: int = 6 * 1024 * 1024
 
     def cost(self, tokens):
         return tokens + self.attention_weight * tokens * tokens
@@ -79,7 +69,7 @@ class Packing:
         return np.array(pieces, np.int64)
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str, packing: Packing = Packing(), by_word: bool = False) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_file: str, packing: Packing = Packing()) -> DataFrame:
     """One row per piece of a document, with its token `ids` and their checksum, `ids_crc32`.
 
     A document is its tokens followed by `end_id`, so a null or empty text is that id alone. `start`
@@ -88,22 +78,18 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, packing: Packing = Pack
 
     Every input row is packed. Rows that repeat an id, like all rows without one, share a pool and
     are told apart by `copy`, from 0.
-
-    With `by_word`, each distinct word of a pool is tokenised once. That is several times faster, and
-    exact for tokenizers that split at white space and drop it.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(whole_text()).alias("text"))
     total_bytes = texts.select(F.zeroifnull(F.sum(F.octet_length("text") + 1))).first()[0]
     pools = max(math.ceil(total_bytes / packing.pool_bytes), 1)
     pooled = texts.withColumn("pool", F.pmod(F.xxhash64("doc_id"), F.lit(pools)))
-    vocabulary = Path(tokenizer_file).read_text(encoding="utf-8")
+    encoder = Encoder(tokenizer_file)
 
     def pack_pools(batches: Batches) -> Iterator[list]:
-        tokenizer, next_sequence, last_id, next_copy = None, 0, None, 0
+        next_sequence, last_id, next_copy = 0, None, 0
         for pool in _pools(batches, 2 * packing.pool_bytes):
-            tokenizer = tokenizer or _plain_tokenizer(vocabulary)
-            ids, offsets = (_encode_words if by_word else _encode_texts)(tokenizer, pool["text"])
-            ids, offsets = np.insert(ids, offsets[1:], packing.end_id), offsets + np.arange(len(offsets))
+            ids, counts = encoder.encode(pool["text"])
+            ids, offsets = np.insert(ids, np.cumsum(counts), packing.end_id), offsets_of(counts + 1)
             documents, starts, lengths, sequences, places = packing.place(np.diff(offsets)).T
 
             sequences = sequences + max(next_sequence, pool["pool"][0].as_py() * _SEQUENCES_PER_POOL)
@@ -119,7 +105,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, packing: Packing = Pack
             yield [*whose, *where, list_array(np.concatenate(parts), offsets_of(lengths)), list(map(zlib.crc32, parts))]
 
     # A fixed number of tasks, as adaptive execution would size them by bytes and not by the work they cause.
-    tasks = max(pools // 4, docs.sparkSession.sparkContext.defaultParallelism)
+    tasks = max(pools // 3, docs.sparkSession.sparkContext.defaultParallelism)
     dealt = pooled.repartitionById(tasks, (F.col("pool") % tasks).cast("int"))
     return map_batches(dealt.sortWithinPartitions("pool", "doc_id", "text"), pack_pools, _PIECES)
 
@@ -140,37 +126,9 @@ def _pools(batches: Batches, max_bytes: int) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(parts)
 
 
-def _plain_tokenizer(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
-def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    each = [np.array(tokenizer.encode(text.as_py(), add_special_tokens=False).ids, "<i4") for text in texts]
-    return np.concatenate(each), offsets_of(list(map(len, each)))
-
-
-def _encode_words(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    data, offsets = flat_bytes(texts)
-    starts, lengths, word_offsets = word_spans(data, offsets)
-    words_and_gaps = binary_array(data, np.append(np.column_stack((starts, starts + lengths)), len(data)))
-    vocabulary, words = distinct(words_and_gaps.take(2 * np.arange(len(starts))))
-
-    ids, counts = [np.empty(0, "<i4")], [np.empty(0, np.int64)]
-    for first in range(0, len(vocabulary), _WORDS_PER_CALL):
-        some = vocabulary.slice(first, _WORDS_PER_CALL).cast(pa.large_string()).to_pylist()
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoding.ids, "<i4"))
-        counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-    ids, counts = np.concatenate(ids), np.concatenate(counts)
-    return ids[ranges(offsets_of(counts)[words], counts[words])], offsets_of(counts[words])[word_offsets]
-
-
 def pack_for_training(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Sequences of 4096 tokens in the 49k vocabulary with word ends, as a list of pieces without their ids."""
-    pieces = pack_documents(docs, tokenizer_path("word_bpe_49k.json", tokenizer_dir), by_word=True)
+    pieces = pack_documents(docs, tokenizer_path("word_bpe_49k.json", tokenizer_dir))
     return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "copy")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rimelake.llm.batches import Batches, map_batches, slices
-from rimelake.llm.bpe import MergeTable, TokenCounter
+from rimelake.llm.bpe import TokenCounter
 from rimelake.llm.corpus import read_documents, tokenizer_path, whole_text
 
 # Equal pre-tokens are merged once per slice, so larger slices mean less work and more memory.
@@ -23,10 +23,9 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     padding. A null or empty text has none. Ids are only passed on, so they may be null or repeat.
     Bytes that are not UTF-8 count as U+FFFD.
     """
-    table = MergeTable.load(tokenizer_file)
+    counter = TokenCounter(tokenizer_file)
 
     def merge_and_count(batches: Batches) -> Iterator[list]:
-        counter = TokenCounter(table)
         for batch in slices(batches, "text", _SLICE_BYTES):
             yield [batch["doc_id"], pc.binary_length(batch["text"]), counter.count(batch["text"])]
 

@@ -3,10 +3,14 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import example, given, settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from rimelake.llm.corpus import tokenizer_path
+from rimelake.llm.encoding import Encoder
 from rimelake.llm.packing import Packing, pack_documents, packed_sequences
 from tests.llm.plain import ODD_TEXTS, frame, numbered, prose
 from tests.support.tables import assert_same_rows, rows_of
@@ -37,15 +41,29 @@ def test_sample_documents(spark, sample_dir, sample_documents):
     assert padding_of(rows_of(packed_sequences(spark, sample_dir)), sample_documents, 4096) < 4096
 
 
-@pytest.mark.parametrize("by_word", [False, True])
-def test_odd_long_and_repeated_rows_over_many_pools(spark, by_word):
+def test_odd_long_and_repeated_rows_over_many_pools(spark):
     rows = numbered([*ODD_TEXTS, "ΟΔΟΣ ́a", prose(0, 20_000), *(prose(seed, seed) for seed in range(150))])
     rows += [rows[-1]] * 90 + [{"doc_id": None, "text": "no id"}] * 2
     packing = Packing(capacity=256, pool_bytes=20_000)
-    pieces = rows_of(pack_documents(frame(spark, rows), tokenizer_path(VOCABULARY), packing, by_word))
+    pieces = rows_of(pack_documents(frame(spark, rows), tokenizer_path(VOCABULARY), packing))
     assert padding_of(pieces, rows, 256) < 0.02 * sum(piece["length"] for piece in pieces)
     reordered = frame(spark, rows[::-1]).repartition(3)
-    assert_same_rows(pack_documents(reordered, tokenizer_path(VOCABULARY), packing, by_word), pieces)
+    assert_same_rows(pack_documents(reordered, tokenizer_path(VOCABULARY), packing), pieces)
+
+
+@pytest.fixture(scope="module", params=[VOCABULARY, "byte_bpe_50k.json"])
+def encoders(request):
+    return Encoder(tokenizer_path(request.param)), Tokenizer.from_file(tokenizer_path(request.param))
+
+
+@settings(database=None, deadline=None)
+@given(st.lists(st.text(" \n'sStTlL09.<éÉİß") | st.text(), min_size=1, max_size=5))
+@example([f"a{character}B {character}1{character}!" for character in map(chr, [*range(0x500), 0x4E00, 0x9FA5])])
+def test_any_batch_is_encoded_as_by_the_library(encoders, texts):
+    own, library = encoders
+    expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    ids, counts = own.encode(pa.array(texts))
+    assert (ids.tolist(), counts.tolist()) == (sum(expected, []), list(map(len, expected)))
 
 
 def test_a_document_goes_to_the_cheapest_sequence_with_room_and_not_to_the_emptiest():

@@ -4,7 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from rimelake.llm.bpe import MergeTable, TokenCounter
+from rimelake.llm.bpe import TokenCounter
 from rimelake.llm.corpus import tokenizer_path
 from rimelake.llm.token_counts import count_tokens, document_token_counts
 from tests.llm.plain import ODD_TEXTS, frame, numbered, prose
@@ -24,7 +24,7 @@ def library_count():
 
 @pytest.fixture(scope="module")
 def counter():
-    return TokenCounter(MergeTable.load(tokenizer_path(VOCABULARY)))
+    return TokenCounter(tokenizer_path(VOCABULARY))
 
 
 def expected_counts(rows, library_count) -> list[dict]:
@@ -53,4 +53,4 @@ def test_any_batch_is_counted_as_by_the_library(counter, library_count, texts):
 
 def test_other_kinds_of_vocabulary_are_refused():
     with pytest.raises(ValueError):
-        MergeTable.load(tokenizer_path("word_bpe_49k.json"))
+        TokenCounter(tokenizer_path("word_bpe_49k.json"))
