@@ -1,3 +1,3 @@
 """Warehouse-logistics lakehouse jobs on PySpark: file intake, staging and customer KPIs."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -27,6 +27,28 @@ def not_yet_in(transaction: Transaction, ledger: Table, rows: DataFrame, key: st
     return Lookup(offered.rows.join(known, key, "left_anti"), [key]).join_onto(rows, "left_semi")
 
 
+class Tail:
+    """The folders of `source`, as of a snapshot, that `target` has not taken yet.
+
+    For a reader that takes everything in order, the number of folders and the last of them say how far
+    it has come, so its mark does not grow with history.
+    """
+
+    def __init__(self, snapshot: Snapshot, source: Table, target: Table):
+        self._snapshot, self._source = snapshot, source
+        self._folders = snapshot.folders(source)
+        self._mark = f"taken/{source.name}/{target.name}"
+        self._end = [len(self._folders), self._folders[-1:]]
+        self.is_empty = snapshot.mark(self._mark, [0, []]) == self._end
+
+    def take(self, transaction: Transaction) -> tuple[DataFrame, bool]:
+        """The new rows, and False; or if a folder that was taken has left the source, all rows and True."""
+        count, last = transaction.mark(self._mark, [0, []])
+        transaction.set_mark(self._mark, self._end)
+        starts_over = self._folders[count - 1 : count] != last
+        return self._snapshot.read(self._source, self._folders[0 if starts_over else count :]), starts_over
+
+
 def folder_day(folder: str) -> date:
     partition = partition_of(folder)
     return date(*(int(partition[name]) for name in DAY_FOLDERS))

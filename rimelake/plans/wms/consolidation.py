@@ -28,7 +28,7 @@ from rimelake.plans.job_log import INSERT, Job, logged_job, new_run_id
 from rimelake.plans.kpi.measures import DISTINCT_COUNTS, customer_and_total_rows, daily_measures
 from rimelake.plans.kpi.movements import STORAGE, counted_movements
 from rimelake.plans.kpi.orders import DISPATCHED
-from rimelake.plans.progress import loaded_folders, set_loaded
+from rimelake.plans.progress import Tail
 from rimelake.plans.wms.documents import detail_rows
 from rimelake.plans.wms.flatten import STOCK_FIELDS, adjustment_rows, file_fields, snapshot_rows
 from rimelake.plans.wms.items import ITEM, ITEM_MASTER, refresh_item_master
@@ -68,15 +68,13 @@ def update_consolidated(store: Store, run_id: str | None = None) -> None:
     run_id = run_id or new_run_id()
     snapshot = store.snapshot()
     refresh_item_master(store, run_id)
-    staged = {name: snapshot.folders(staging_table(name)) for name in SOURCES}
-    new = {name: sorted(set(folders) - set(loaded_folders(snapshot, CONSOLIDATED))) for name, folders in staged.items()}
-    if not any(new.values()):
+    staged = {name: Tail(snapshot, staging_table(name), CONSOLIDATED) for name in SOURCES}
+    if all(tail.is_empty for tail in staged.values()):
         return
     with logged_job(store, "INVENTORY_CONSOLIDATION", run_id) as job:
-        flatteners = {"SNAPSHOT": _stock, "DOCUMENT": _shipments, "ADJUSTMENT": _adjustments}
-        parts = (flatten(snapshot.read(staging_table(name), new[name])) for name, flatten in flatteners.items())
-        _apply(job, materialize(union_all(parts)), items_changed=bool(new["ITEMINFO"]))
-        set_loaded(job.transaction, CONSOLIDATED, [folder for folders in staged.values() for folder in folders])
+        new = {name: tail.take(job.transaction)[0] for name, tail in staged.items()}
+        parts = [_stock(new["SNAPSHOT"]), _shipments(new["DOCUMENT"]), _adjustments(new["ADJUSTMENT"])]
+        _apply(job, materialize(union_all(parts)), items_changed=not staged["ITEMINFO"].is_empty)
 
 
 def _apply(job: Job, entries: DataFrame, items_changed: bool) -> None:

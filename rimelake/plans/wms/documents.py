@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rimelake.functions.xml_nodes import NODE, nodes_at, text_at
 from rimelake.plans.job_log import logged_job
-from rimelake.plans.progress import loaded_folders, set_loaded
+from rimelake.plans.progress import Tail
 from rimelake.plans.wms.conversion import converted_records
 from rimelake.plans.wms.flatten import children, entries, first_position, with_fields
 from rimelake.plans.wms.interfaces import FILLED, INTERFACES
@@ -101,19 +101,17 @@ def _refresh(
     That holds as long as no folder has left the staging table; if one has, all are flattened again.
     """
     snapshot, staging = store.snapshot(), staging_table(DOCUMENT)
-    staged = snapshot.folders(staging)
-    if only_new and staged == loaded_folders(snapshot, table):
+    staged = Tail(snapshot, staging, table)
+    if only_new and staged.is_empty:
         return
     with store.transaction() as transaction:
         transaction.set_mark(_refresh_flag(table), True)
     with logged_job(store, table.name.upper(), run_id) as job:
-        done = set(loaded_folders(job.transaction, table))
-        if only_new and done.issubset(staged):
-            new = [folder for folder in staged if folder not in done]
-            job.insert(table, flatten(snapshot.read(staging, new)), "Added the newly staged documents")
+        new_records, starts_over = staged.take(job.transaction)
+        if only_new and not starts_over:
+            job.insert(table, flatten(new_records), "Added the newly staged documents")
         else:
             job.rebuild(table, flatten(snapshot.read(staging)), "Rebuilt the table from the staged documents")
-        set_loaded(job.transaction, table, staged)
         job.transaction.set_mark(_refresh_flag(table), False)
 
 

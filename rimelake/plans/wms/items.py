@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rimelake.operators.merge import KeyedTable
 from rimelake.plans.job_log import MERGE, logged_job
-from rimelake.plans.progress import loaded_folders, set_loaded
+from rimelake.plans.progress import Tail
 from rimelake.plans.wms.flatten import item_rows
 from rimelake.plans.wms.staging import staged_store, staging_table
 from rimelake.sources.schemas import ACCOUNT, QUANTITY, typed
@@ -43,23 +43,21 @@ def refresh_item_master(store: Store, run_id: str | None = None) -> None:
     A weight without a unit is in pounds, and one in a unit other than LB or KG is unknown. If a
     folder has left the staging table, the master is made again from all of it.
     """
-    snapshot, staging, master = store.snapshot(), staging_table("ITEMINFO"), ITEM_MASTER.table
-    staged = snapshot.folders(staging)
-    if staged == loaded_folders(snapshot, master):
+    master = ITEM_MASTER.table
+    staged = Tail(store.snapshot(), staging_table("ITEMINFO"), master)
+    if staged.is_empty:
         return
     with logged_job(store, "ITEM_MASTER", run_id) as job:
         transaction = job.transaction
-        done = set(loaded_folders(transaction, master))
-        if not done.issubset(staged):
+        records, starts_over = staged.take(transaction)
+        if starts_over:
             transaction.retire(master, transaction.folders(master))
-            done = set()
         unit = F.coalesce("weight_uom", F.lit("LB"))
         pounds = F.col("gross_weight") * F.when(unit == "KG", POUNDS_PER_KILOGRAM).when(unit == "LB", Decimal(1))
-        entries = item_rows(snapshot.read(staging, sorted(set(staged) - done))).dropna(subset=ITEM)
+        entries = item_rows(records).dropna(subset=ITEM)
         entries = entries.withColumns({"gross_weight_lb": pounds.try_cast(QUANTITY), "versions": F.lit(1)})
         merged = ITEM_MASTER.upsert(transaction, _current_versions(entries))
         job.log("Merged the newly staged items", MERGE, master, merged)
-        set_loaded(transaction, master, staged)
 
 
 def item_master_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import date, datetime
 
 from pyspark.sql import functions as F
 
-from rimelake.functions import dates, json_text
+from rimelake.functions import dates, json_text, numbers
 from rimelake.functions.arrays import slice_from_end
 from rimelake.sources.delimited import split_fields
 from tests.support import plain_programs
@@ -80,5 +80,5 @@ def test_very_long_values_are_read_whole(spark):
 
 def test_an_exponent_may_have_any_length(spark):
     texts = spark.createDataFrame([("1e100",), ("1e-999999999",), ("25e-001",), ("1e999",)], "text string")
-    parsed = texts.select(parse_number(texts.text, "double"), parse_number(texts.text)).collect()
+    parsed = texts.select(numbers.parse_number(texts.text, "double"), numbers.parse_number(texts.text)).collect()
     assert list(map(tuple, parsed)) == [(1e100, None), (0, 0), (2.5, 2.5), (None, None)]
