@@ -105,7 +105,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, packing: Packing = Pack
             yield [*whose, *where, list_array(np.concatenate(parts), offsets_of(lengths)), list(map(zlib.crc32, parts))]
 
     # A fixed number of tasks, as adaptive execution would size them by bytes and not by the work they cause.
-    tasks = max(pools // 3, docs.sparkSession.sparkContext.defaultParallelism)
+    spark = docs.sparkSession
+    tasks = min(pools, max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism))
     dealt = pooled.repartitionById(tasks, (F.col("pool") % tasks).cast("int"))
     return map_batches(dealt.sortWithinPartitions("pool", "doc_id", "text"), pack_pools, _PIECES)
 
