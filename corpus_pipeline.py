@@ -1,4 +1,4 @@
-"""From raw documents to packed training sequences.
+"""From raw documents to packed training sequences: `python corpus_pipeline.py TABLES OUTPUT`.
 
 Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of the input tables. All but the
 last return rows of `docs` with their columns unchanged. What becomes of null, empty and repeated rows
@@ -7,6 +7,8 @@ is stated by the operator that a stage calls.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rimelake.llm.corpus import read_documents, written
@@ -15,6 +17,7 @@ from rimelake.llm.mixing import mix_sources
 from rimelake.llm.near_dedup import drop_near_duplicates
 from rimelake.llm.packing import pack_for_training
 from rimelake.llm.quality import filter_by_quality, trusted_documents
+from rimelake.session import build_session
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,3 +60,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = written(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and pack a corpus.")
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the pieces of the training sequences")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.tables).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
