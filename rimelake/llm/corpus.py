@@ -13,8 +13,10 @@ from rimelake.operators.joins import Lookup
 from rimelake.session import materialize, scratch_dir
 from rimelake.sources.tables import Inputs
 
-WORD = r"[^\x20\x09-\x0D]+"
+# To Spark, \s is the blank and U+0009 to U+000D only.
+WORD = r"\S+"
 
+_NARROW_ROWS_PER_TASK = 25_000
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -71,6 +73,11 @@ def without_dropped(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     return semi_join(docs, Lookup(verdicts.where(~F.col("kept")).select("doc_id"), ["doc_id"]), "left_anti")
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """The tasks worth using on narrow rows as many as these. More would only write many tiny files."""
+    return 1 + rows.count() // _NARROW_ROWS_PER_TASK
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute `rows` into the shared folder, and free the shuffle files that led to them at once."""
     settings = rows.sparkSession.conf
