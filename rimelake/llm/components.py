@@ -9,25 +9,36 @@ from rimelake.llm.corpus import written
 from rimelake.operators.joins import Lookup
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, tasks: int) -> DataFrame:
     """Turn links (doc_id, root) into one row per document whose `root` is the smallest id it can reach.
 
     The smallest document of a component has no row. In each round, a document with several smaller
     neighbours ties them all to the smallest, and every link skips ahead to its target's own smallest
-    neighbour. Long chains thus shrink by a factor in each round. No step lists a document's
-    neighbours, so a component may be of any size.
+    neighbour. Long chains thus shrink by a factor in each round, and the links never grow in number.
+    No step lists a document's neighbours, so a component may be of any size. A round is written by up
+    to `tasks` tasks.
     """
     ordered = links.select(F.greatest("doc_id", "root").alias("doc_id"), F.least("doc_id", "root").alias("root"))
-    edges = written(ordered.where(F.col("doc_id") != F.col("root")).distinct())
+    edges = ordered.where(F.col("doc_id") != F.col("root"))
     while True:
-        ends = edges.select(F.col("doc_id").alias("id"), "root").union(edges.select("root", F.lit(None)))
-        smallest = ends.groupBy("id").agg(F.min("root").alias("best"), F.count("*").alias("links"))
-        unsettled = Lookup(smallest.where(F.isnotnull("best") & (F.col("links") > 1)).drop("links"), ["id"])
-        if unsettled.is_empty:
+        edges = written(edges.distinct().coalesce(tasks))
+        ends = edges.select("root", F.explode(F.array("doc_id", "root")).alias("id")).groupBy("id")
+        smallest = ends.agg(F.min("root").alias("best"), F.count("*").alias("links"))
+        unsettled = smallest.where((F.col("best") < F.col("id")) & (F.col("links") > 1))
+        pointers = Lookup(unsettled.drop("links").coalesce(tasks), ["id"])
+        if pointers.is_empty:
             return edges
-        hooked = unsettled.join_onto(edges.withColumnRenamed("doc_id", "id"), "left").select(
+        hooked = pointers.join_onto(edges.withColumnRenamed("doc_id", "id"), "left").select(
             F.when(F.col("best") < F.col("root"), F.col("root")).otherwise(F.col("id")).alias("doc_id"),
             F.coalesce("best", "root").alias("id"),
         )
-        jumped = unsettled.join_onto(hooked, "left").select("doc_id", F.coalesce("best", "id").alias("root"))
-        edges = written(jumped.distinct())
+        edges = pointers.join_onto(hooked, "left").select("doc_id", F.coalesce("best", "id").alias("root"))
+
+
+def merge_components(components: DataFrame, links: DataFrame, tasks: int) -> DataFrame:
+    """`components` after further `links` between their roots. Only those links go through the rounds."""
+    merges = connected_components(links, tasks)
+    moves = Lookup(merges.toDF("root", "new_root"), ["root"])
+    if moves.is_empty:
+        return components
+    return merges.union(moves.join_onto(components, "left").select("doc_id", F.coalesce("new_root", "root")))

@@ -21,11 +21,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rimelake.llm.batches import Batches, map_batches, numbers, whole_groups
-from rimelake.llm.components import connected_components
-from rimelake.llm.corpus import checkpointed, uniform_draw
+from rimelake.llm.components import connected_components, merge_components
+from rimelake.llm.corpus import checkpointed, tasks_for, uniform_draw
 from rimelake.operators.joins import Lookup
 
 _ANCHORS = 16
+_MEMBER = ["group", "doc_id", "signature"]
 _TILE = ["group", "low", "high"]
 
 # Given a row and some other rows of a batch, returns those of the others that it is linked to.
@@ -34,59 +35,69 @@ Matcher = Callable[[int, np.ndarray], np.ndarray]
 
 @dataclass(frozen=True)
 class PairTest:
-    """`attach` adds what the test needs to rows with a doc_id, its bulk in the column `payload`."""
+    """`payload` is the bulkiest column that the test reads. `attach` adds it, if members do not have it."""
 
-    attach: Callable[[DataFrame], DataFrame]
     payload: str
     matcher_for: Callable[[pa.RecordBatch], Matcher]
+    attach: Callable[[DataFrame], DataFrame] = lambda members: members
 
 
 def link_groups(members: DataFrame, test: PairTest, block_size: int) -> DataFrame:
     """The `connected_components` of all pairs that share a group and pass `test`.
 
-    `members` holds group, doc_id and weight, and is read several times. A block holds about
-    `block_size` in weight.
+    `members` holds group, doc_id, weight and signature, and is read several times. A block holds
+    about `block_size` in weight.
     """
-    sizes = members.groupBy("group").agg(_blocks(F.lit(True), block_size).alias("blocks"), F.count("*").alias("size"))
-    large = Lookup(sizes.where(F.col("blocks") > 1), ["group"])
-    components = connected_components(_link_tiles(_own_blocks(large.join_onto(members, "left")), test))
+    tasks = tasks_for(members)
+    members = members.coalesce(tasks)
+    sizes = members.groupBy("group").agg(F.count("*").alias("size"), F.sum("weight").alias("weight"))
+    sizes = sizes.select("group", "size", _blocks(F.col("size"), F.col("weight"), block_size).alias("blocks"))
+    large = Lookup(sizes.where(F.col("blocks") > 1).coalesce(tasks), ["group"])
+    components = connected_components(_link_tiles(_own_blocks(large.join_onto(members, "left")), test), tasks)
     if large.is_empty:
         return components
     labelled = large.join_onto(members, "left_semi").join(components, "doc_id", "left")
-    labelled = checkpointed(labelled.withColumn("root", F.coalesce("root", "doc_id")))
-    return connected_components(components.union(_link_tiles(_remaining_tiles(labelled, block_size), test)))
+    labelled = checkpointed(labelled.withColumn("root", F.coalesce("root", "doc_id")).coalesce(tasks))
+    unfinished = Lookup(_groups_with_stragglers(labelled, block_size).coalesce(tasks), ["group"])
+    if unfinished.is_empty:
+        return components
+    further_links = _link_tiles(_remaining_tiles(unfinished.join_onto(labelled)), test)
+    return merge_components(components, further_links, tasks)
 
 
-def _blocks(counted: Column, block_size: int) -> Column:
-    """How many blocks some members of a group fill."""
-    weight = F.zeroifnull(F.sum(F.when(counted, F.col("weight"))))
-    return F.least(F.ceil(weight / block_size), F.count_if(counted))
+def _blocks(size: Column, weight: Column, block_size: int) -> Column:
+    return F.least(F.ceil(weight / block_size), size)
 
 
 def _own_blocks(members: DataFrame) -> DataFrame:
     blocks = F.coalesce("blocks", F.lit(1))
     is_anchor = uniform_draw(F.col("group"), F.col("doc_id")) < F.least(_ANCHORS / F.col("size"), 1 / blocks)
     homes = F.when(is_anchor, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(F.pmod(F.xxhash64("doc_id"), blocks)))
-    placed = members.select("group", "doc_id", F.col("doc_id").alias("root"), F.explode(homes).alias("block"))
+    placed = members.select(*_MEMBER, F.col("doc_id").alias("root"), F.explode(homes).alias("block"))
     return placed.withColumns({"low": F.col("block"), "high": F.col("block")})
 
 
-def _remaining_tiles(labelled: DataFrame, block_size: int) -> DataFrame:
-    """Stragglers fill the first blocks of a group, and each of those meets every block."""
-    parts = labelled.groupBy("group", "root").count()
-    largest = parts.groupBy("group").agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
-    members = Lookup(largest, ["group"]).join_onto(labelled)
-    straggles = F.col("root") != F.col("largest")
-    counts = members.groupBy("group").agg(
-        _blocks(straggles, block_size).alias("open"), _blocks(~straggles, block_size).alias("settled")
+def _groups_with_stragglers(labelled: DataFrame, block_size: int) -> DataFrame:
+    """Per group: its `largest` component, the blocks that this fills (`settled`), and those of the rest (`open`)."""
+    parts = labelled.groupBy("group", "root").agg(F.count("*").alias("size"), F.sum("weight").alias("weight"))
+    largest = F.max(F.struct("size", "weight", "root"))
+    groups = parts.groupBy("group").agg(
+        largest["root"].alias("largest"),
+        _blocks(largest["size"], largest["weight"], block_size).alias("settled"),
+        _blocks(F.sum("size") - largest["size"], F.sum("weight") - largest["weight"], block_size).alias("open"),
     )
-    members = Lookup(counts.where(F.col("open") > 0), ["group"]).join_onto(members)
+    return groups.where(F.col("open") > 0)
 
+
+def _remaining_tiles(members: DataFrame) -> DataFrame:
+    """Stragglers fill the first blocks of a group, and each of those meets every block."""
+    straggles = F.col("root") != F.col("largest")
     spot = F.xxhash64("doc_id")
     block = F.when(straggles, F.pmod(spot, "open")).otherwise(F.col("open") + F.pmod(spot, "settled"))
     partners = F.sequence(F.lit(0), F.col("open") + F.when(straggles, F.col("settled")).otherwise(0) - 1)
-    placed = members.select("group", "doc_id", "root", block.alias("block"), F.explode(partners).alias("partner"))
-    return placed.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}).drop("partner")
+    placed = members.select(*_MEMBER, "root", block.alias("block"), F.explode(partners).alias("partner"))
+    tile = {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
+    return placed.withColumns(tile).drop("partner")
 
 
 def _link_tiles(tiles: DataFrame, test: PairTest) -> DataFrame:

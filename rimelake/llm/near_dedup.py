@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rimelake.llm.batches import Batches, map_batches, slices
-from rimelake.llm.corpus import checkpointed, one_row_per_id, read_documents, whole_text, without_dropped
+from rimelake.llm.corpus import checkpointed, one_row_per_id, read_documents, tasks_for, whole_text, without_dropped
 from rimelake.llm.linking import Matcher, PairTest, link_groups
 from rimelake.llm.minhash import MinHash, ShingleSets
 from rimelake.llm.ragged import binary_array, list_array
@@ -48,19 +48,23 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), block_si
 def _components(docs: DataFrame, minhash: MinHash, block_size: int) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     sketches = checkpointed(_sketches(texts, minhash))
-    sets = sketches.where(F.col("n_shingles") > 0).groupBy("digest", "n_shingles", "signature", "bands")
-    sets = checkpointed(sets.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
-
-    suspects = link_groups(_bucket_members(sets), _estimate_test(sets, minhash), block_size)
-    clusters = suspects.union(suspects.select(F.col("root").alias("doc_id"), "root").distinct()).join(sets, "doc_id")
+    tasks = tasks_for(sketches)
+    by_set = sketches.where(F.col("n_shingles") > 0).groupBy("digest")
+    equals = by_set.agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+    copied = Lookup(equals.where(F.col("n") > 1).drop("n").coalesce(tasks), ["digest"])
+    sketches = copied.join_onto(sketches, "left").withColumn("first", F.coalesce("first", "doc_id"))
+    sets = sketches.where((F.col("n_shingles") > 0) & (F.col("first") == F.col("doc_id")))
+
+    suspects = link_groups(_bucket_members(sets, tasks), _estimate_test(minhash), block_size)
+    both_ends = F.explode(F.array("doc_id", "root")).alias("doc_id")
+    ends = suspects.select(F.col("root").alias("group"), both_ends).distinct()
     weight = 1 + F.col("n_shingles") / _SHINGLES_PER_WEIGHT
-    clusters = checkpointed(clusters.select(F.col("root").alias("group"), "doc_id", weight.alias("weight"), "signature"))
-    confirmed = link_groups(clusters.drop("signature"), _exact_test(clusters, texts, minhash), block_size)
+    clusters = ends.join(sets.select("doc_id", weight.alias("weight"), "signature"), "doc_id")
+    confirmed = link_groups(checkpointed(clusters.coalesce(tasks)), _exact_test(texts, minhash), block_size)
 
-    shared = sets.join(confirmed, "doc_id", "left").where((F.col("copies") > 1) | F.isnotnull("root"))
-    roots = Lookup(shared.select("digest", F.coalesce("root", "doc_id").alias("root")), ["digest"])
-    component = F.coalesce("root", "doc_id")
-    return roots.join_onto(sketches.select("doc_id", "n_shingles", "digest"), "left").select(
+    roots = Lookup(confirmed.withColumnRenamed("doc_id", "first"), ["first"])
+    component = F.coalesce("root", "first")
+    return roots.join_onto(sketches.select("doc_id", "n_shingles", "first"), "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")
     )
 
@@ -72,31 +76,32 @@ def _sketches(texts: DataFrame, minhash: MinHash) -> DataFrame:
             minima = minhash.minima_of(sets)
             packed, keys, rows = minhash.pack(minima), minhash.band_keys(minima), np.arange(batch.num_rows + 1)
             signatures = binary_array(packed.ravel(), rows * packed.shape[1])
-            yield [batch["doc_id"], sets.sizes, sets.digests(), signatures, list_array(keys.ravel(), rows * keys.shape[1])]
+            bands = list_array(keys.ravel(), rows * keys.shape[1])
+            yield [batch["doc_id"], sets.sizes, sets.digests(), signatures, bands]
 
-    return map_batches(texts, sketch, "doc_id long, n_shingles long, digest binary, signature binary, bands array<long>")
+    schema = "doc_id long, n_shingles long, digest binary, signature binary, bands array<long>"
+    return map_batches(texts, sketch, schema)
 
 
-def _bucket_members(sets: DataFrame) -> DataFrame:
+def _bucket_members(sets: DataFrame, tasks: int) -> DataFrame:
     """The members of all band buckets with several. Of buckets with the very same members, one is enough."""
-    entries = sets.select(F.explode("bands").alias("group"), "doc_id")
+    entries = sets.select(F.explode("bands").alias("group"), "doc_id", "signature")
     buckets = entries.groupBy("group").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("doc_id")).alias("members"))
     shared = buckets.where(F.col("size") > 1).groupBy("size", "members").agg(F.min("group").alias("group"))
-    members = Lookup(checkpointed(shared.select("group")), ["group"]).join_onto(entries, "left_semi")
+    members = Lookup(shared.select("group").coalesce(tasks), ["group"]).join_onto(entries, "left_semi")
     return checkpointed(members).withColumn("weight", F.lit(1))
 
 
-def _estimate_test(sets: DataFrame, minhash: MinHash) -> PairTest:
+def _estimate_test(minhash: MinHash) -> PairTest:
     def matcher_for(batch: pa.RecordBatch) -> Matcher:
         signatures, least = minhash.unpack(batch["signature"]), minhash.least_estimate
         return lambda row, others: others[minhash.estimate(signatures[row], signatures[others]) >= least]
 
-    return PairTest(lambda tiles: tiles.join(sets.select("doc_id", "signature"), "doc_id"), "signature", matcher_for)
+    return PairTest("signature", matcher_for)
 
 
-def _exact_test(sets: DataFrame, texts: DataFrame, minhash: MinHash) -> PairTest:
-    estimate = _estimate_test(sets, minhash)
-    estimator_for = estimate.matcher_for
+def _exact_test(texts: DataFrame, minhash: MinHash) -> PairTest:
+    estimator_for = _estimate_test(minhash).matcher_for
 
     def matcher_for(batch: pa.RecordBatch) -> Matcher:
         plausible, shingles = estimator_for(batch), ShingleSets.of(batch["text"], minhash.shingle_words)
@@ -109,7 +114,7 @@ def _exact_test(sets: DataFrame, texts: DataFrame, minhash: MinHash) -> PairTest
 
         return confirm
 
-    return PairTest(lambda tiles: Lookup(estimate.attach(tiles), ["doc_id"]).join_onto(texts), "text", matcher_for)
+    return PairTest("text", matcher_for, lambda tiles: Lookup(tiles, ["doc_id"]).join_onto(texts))
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:

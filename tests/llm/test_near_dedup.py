@@ -52,5 +52,5 @@ def test_components_of_long_chains_and_large_stars(spark):
     shuffled = random.Random(1).sample(range(1000, 1060), 60)
     links = [*zip(range(60), range(1, 61)), *zip(shuffled, shuffled[1:]), *((3000, leaf) for leaf in range(2000, 2500))]
     roots = smallest_reachable({node for link in links for node in link}, links)
-    found = connected_components(spark.createDataFrame([*links, (7, 7), (1, 0)], "doc_id long, root long"))
+    found = connected_components(spark.createDataFrame([*links, (7, 7), (1, 0)], "doc_id long, root long"), tasks=3)
     assert values_of(found, "doc_id", "root") == sorted(pair for pair in roots.items() if pair[0] != pair[1])
