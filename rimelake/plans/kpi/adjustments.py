@@ -51,6 +51,7 @@ def adjustment_metrics(inputs: Inputs, figures: Sequence[str], scope: Scope = Sc
     """
     settings = inputs.table("cfg_customer_settings") if AMC_ADJUSTED in figures else None
     postings = with_weights(adjustment_postings(inputs, scope), settings, ADJUSTMENT_CODES)
+    postings = postings.dropna(how="all", subset=[_WEIGHTS[name] for name in figures])
     weighted = [F.sum(F.zeroifnull("units") * F.col(_WEIGHTS[name])).cast(TOTAL).alias(name) for name in figures]
     posted = postings.groupBy(*ADJUSTED_LOT, "report_date").agg(*weighted)
 

@@ -50,7 +50,7 @@ def with_weights(rows: DataFrame, settings: DataFrame | None, key_name: str) ->
     probes = probes.withColumn("rule_customer", _own_and_any("customer_id"))
     weight = F.when((F.col("rule_facility") == "-") & (F.col("rule_customer") == "-"), 1)
     matched = Lookup(amc_rules(settings, key_name), _RULE_KEY).join_onto(probes.withColumn("weight", weight), "left")
-    return matched.dropna(how="all", subset=["weight", "settings"]).drop("rule_facility", "rule_customer")
+    return matched.drop("rule_facility", "rule_customer")
 
 
 def _plain_wildcard(name: str, wildcards: tuple[str, ...]) -> Column:

@@ -49,7 +49,8 @@ def cut_details(inputs: Inputs, cuts: Sequence[str]) -> DataFrame:
     details = inputs.table("document_dtl").withColumnRenamed("cut_reason_code", "reason_code")
     settings = inputs.table("cfg_customer_settings") if AMC_CUTS in cuts else None
     is_cut = (F.col("document_type") == ORDER) & (F.col("cut_units") > 0)
-    return with_weights(details.where(is_cut), settings, CUT_CODES)
+    weighted = with_weights(details.where(is_cut), settings, CUT_CODES)
+    return weighted.dropna(how="all", subset=[_WEIGHTS[name] for name in cuts])
 
 
 def shipped_orders(inputs: Inputs, scope: Scope = Scope(), cuts: Sequence[str] = ()) -> DataFrame:
