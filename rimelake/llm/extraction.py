@@ -14,6 +14,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,9 +44,9 @@ def infer_wrappers(pages: DataFrame, layouts_per_wrapper: int = 200) -> DataFram
     slots = fills.groupBy(*_LAYOUT, "slot", F.when(F.col("slot") == 0, F.col("layout")).alias("layout")).agg(
         F.count("*").alias("pages"),
         F.sum("fill.characters").alias("characters"),
-        F.array(F.min("fill.checksum"), F.max("fill.checksum")).alias("checksums"),
+        F.array(*(F.expr(f"bit_or(1L << int(fill.checksum >> {shift} & 63))") for shift in (0, 16))).alias("seen"),
     )
-    figures = F.sort_array(F.collect_list(F.struct("slot", "pages", "characters", "checksums")))
+    figures = F.sort_array(F.collect_list(F.struct("slot", "pages", "characters", "seen")))
     layouts = checkpointed(slots.groupBy(*_LAYOUT).agg(F.max("layout").alias("layout"), figures.alias("figures")))
 
     hosts = layouts.groupBy("host").agg(F.ceil(F.count("*") / layouts_per_wrapper).alias("wrappers"))
@@ -83,9 +84,10 @@ def _infer_wrapper(group: pa.Table) -> pa.Table:
 
 
 def _pooled(slot: Term, path: tuple[Term, ...]) -> Slot:
+    """Each text sets one bit in each mask of `seen`, so the bits count the different texts while those are few."""
     pages, characters = (sum(figures[name] for _, figures in slot.fills) for name in ("pages", "characters"))
-    varies = len({checksum for _, figures in slot.fills for checksum in figures["checksums"]}) > 1
-    return Slot(path, pages, characters / pages, slot.label == LINKS, varies)
+    masks = np.bitwise_or.reduce(np.array([figures["seen"] for _, figures in slot.fills], np.int64).view(np.uint64))
+    return Slot(path, pages, characters / pages, slot.label == LINKS, int(np.bitwise_count(masks).max()))
 
 
 def extract_main_text(pages: DataFrame, layouts_per_wrapper: int = 200) -> DataFrame:

@@ -22,28 +22,40 @@ _FURNITURE_WORDS = frozenset(
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _TEXT_TAGS = _HEADINGS | frozenset("blockquote dd dl dt figcaption figure li ol p pre ul".split())
 
-_PAGES_TO_CALL_CONSTANT = 3
+# A slot is template if it shows one of a few texts, each on several pages.
+_FEW_TEXTS = 24
+_PAGES_PER_TEXT = 3
+
+# The share of the prose that makes a part of the page its article, without and with the title.
 _MAIN_SHARE = 0.6
+_TITLED_SHARE = 0.25
 
 
 @dataclass(frozen=True, eq=False)
 class Slot:
-    """A slot's place in the wrapper, and what the pages that have it put there, in characters per page."""
+    """A slot's place in the wrapper, and what its pages put there: characters per page, and different texts."""
 
     path: tuple[Term, ...]
     pages: int
     characters: float
     is_links: bool
-    varies: bool
+    texts: int
 
     @property
     def is_template(self) -> bool:
-        return self.pages >= _PAGES_TO_CALL_CONSTANT and not self.varies
+        return self.texts <= min(self.pages / _PAGES_PER_TEXT, _FEW_TEXTS)
+
+    @property
+    def is_title(self) -> bool:
+        return self.is_within("h1") and not self.is_template
 
     @property
     def prose(self) -> float:
-        """Links, and text that is the same on all pages, weigh little but decide if there is no other."""
-        return self.characters * (0.05 if self.is_template or self.is_links else 1)
+        """Links and recurring texts weigh little, and repeated records such as comments less than running text."""
+        if self.is_template or self.is_links:
+            return 0.05 * self.characters
+        is_record = any(element.repeated and element.tag in ("div", "li", "tr") for element in self.path[:-1])
+        return 0.3 * self.characters if is_record else self.characters
 
     def is_within(self, *tags: str) -> bool:
         return any(element.tag in tags for element in self.path)
@@ -53,9 +65,9 @@ def article_slots(slots: Sequence[Slot]) -> set[Slot]:
     """Those of one page's slots that belong to its article.
 
     What the page marks as furniture goes first. The article is then the `article` element with the
-    most prose, or else the innermost part of the layout that holds most of it, with the title. Within
-    it, lists of links and text that is the same on all pages go too, unless they are plain running
-    text of an `article`.
+    most prose, or else the innermost part of the layout that holds most of it, or a good share and the
+    title. Within it, nested articles go, which are comments. So do lists of links and texts that recur
+    from page to page, unless they are plain running text of an `article`.
     """
     slots = _without_furniture(slots)
     if not slots:
@@ -69,13 +81,15 @@ def article_slots(slots: Sequence[Slot]) -> set[Slot]:
 
     def belongs(slot: Slot) -> bool:
         below = slot.path[slot.path.index(root) + 1 :]
+        if root.tag == "article" and any(part.tag == "article" for part in below):
+            return False
         is_plain = root.tag == "article" and all(" " not in part.label and part.tag != "div" for part in below)
         return is_plain or not (slot.is_links and not slot.is_within(*_HEADINGS) or slot.is_template and pages_differ)
 
     chosen = set(filter(belongs, inside))
     if not any(slot.is_within("h1") for slot in chosen):
         before = slots[: slots.index(inside[0])]
-        titles = [slot for slot in before if slot.is_within("h1") and not (slot.is_template or slot.is_links)]
+        titles = [slot for slot in before if slot.is_title and not slot.is_links]
         chosen.update(titles[-1:])
     return chosen
 
@@ -93,8 +107,8 @@ def _without_furniture(slots: Sequence[Slot]) -> list[Slot]:
             frames.update(part for part in slot.path if prose[part] > half and part.tag in ("article", "div", "form"))
 
     def is_furniture(slot: Slot) -> bool:
-        is_title = slot.is_within("h1") and slot.varies
-        is_own_heading = is_title or slot.is_within("article", "main") and slot.is_within(*_HEADINGS)
+        heads_article = slot.is_within("article", "main") and slot.is_within(*_HEADINGS)
+        is_own_heading = heads_article or slot.is_title and slot.texts > 1
         for element in slot.path:
             tag, *words = element.label.split()
             marks = _FURNITURE_TAGS & {tag} | _FURNITURE_WORDS.intersection(words)
@@ -107,8 +121,9 @@ def _without_furniture(slots: Sequence[Slot]) -> list[Slot]:
 
 def _article_root(slots: Sequence[Slot]) -> Term:
     prose = _prose_by_element(slots)
+    body = _prose_by_element([slot for slot in slots if not slot.is_within(*_HEADINGS)])
+    titled = {element for slot in slots if slot.is_title for element in slot.path}
     if articles := [element for element in prose if element.tag == "article"]:
-        titled = {element for slot in slots if slot.is_within("h1") for element in slot.path}
         best = max(articles, key=lambda article: (article in titled, prose[article]))
         if best in titled or prose[best] >= (1 - _MAIN_SHARE) * max(prose.values()):
             return best
@@ -117,12 +132,13 @@ def _article_root(slots: Sequence[Slot]) -> Term:
     while True:
         paths = [slot.path[slot.path.index(root) + 1 :] for slot in slots if root in slot.path]
         children = list(dict.fromkeys(path[0] for path in paths if path))
-        heaviest = max(children, key=prose.get, default=None)
+        likely = [child for child in children if child in titled and body[child] >= _TITLED_SHARE * prose[root]]
+        heaviest = max(likely or children, key=prose.get, default=None)
         running_text = sum(prose[child] for child in children if child.label == "p")
         if heaviest is None or heaviest.tag in _TEXT_TAGS or running_text > 0.05 * prose[root]:
             return root
         has_peers = heaviest.label not in ("div", "td", "tr") and sum(c.label == heaviest.label for c in children) > 1
-        if has_peers or prose[heaviest] < _MAIN_SHARE * prose[root]:
+        if has_peers or not likely and prose[heaviest] < _MAIN_SHARE * prose[root]:
             return root
         root = heaviest
 

@@ -10,7 +10,7 @@ from rimelake.llm.wrappers import dumps, loads, page_wrapper
 from tests.llm.plain import prose
 from tests.support.tables import assert_same_rows, read_table, values_of
 
-# Made-up sites. The last has no telling tag or name, so only its other pages show what is template.
+# Made-up sites. The last two have no telling tag or name, so only their other pages show what is template.
 SITES = {
     "semantic.example": """<body class="has-sidebar"><header><h1>Site</h1><nav>{menu}</nav></header><main><article>
         <header><h1>{title}</h1></header>{first}<div class="ad-slot">{noise}</div>{rest}<footer>{noise}</footer>
@@ -21,6 +21,10 @@ SITES = {
     "classes.example": """<form><div class="cookieNotice">We use cookies.</div><div class="page with-sidebar">
         <div class="c1">{menu}</div><h1>{title}</h1><div class="c2">{first}{rest}</div>
         <div class="sidebar"><p>{noise}</p></div></div></form>""",
+    "nested.example": "<article><h1>{title}</h1>{first}{rest}<article><p>{noise}</p></article></article>",
+    "talkative.example": """<div class="a">{menu}</div><div class="b"><div class="c"><h1>{title}</h1>{first}
+        <div class="d">Buy now, offer {offer} ends soon!</div>{rest}</div>
+        <div class="e"><div><b>Ann</b><p>{noise}</p></div><div><b>Bo</b><p>{noise} {noise}</p></div></div></div>""",
     "plain.example": """<table><tr><td>{menu}<td><h1>{title}</h1>{first}<div>Tell your friends about us.</div>{rest}
         <div>{menu}</div></table><div>All rights reserved by the owners of this site.</div>""",
 }
@@ -52,7 +56,8 @@ def test_sites_with_and_without_telling_markup(spark):
         blocks = [prose(100 * page_id + place, 40 if place else 5) for place in range(2 + page_id % 5)]
         menu = "".join(f'<a href="/{word}">{word}</a> ' for word in prose(-page_id, 12).split())
         first, *rest = (f"<p>{block}</p>" for block in blocks[1:])
-        page = SITES[host].format(title=blocks[0], first=first, rest="".join(rest), menu=menu, noise=prose(page_id, 50))
+        others = {"menu": menu, "noise": prose(page_id, 50), "offer": page_id % 4}
+        page = SITES[host].format(title=blocks[0], first=first, rest="".join(rest), **others)
         rows.append((page_id, f"https://{host}/{page_id}", page))
         expected.append((page_id, "\n\n".join(blocks)))
     assert values_of(extract_main_text(pages_frame(spark, rows)), "page_id", "text") == expected
