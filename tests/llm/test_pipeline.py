@@ -9,6 +9,7 @@ from rimelake.llm.language import identify_languages, train_language_model
 from rimelake.llm.passage_dedup import remove_repeated_passages
 from rimelake.llm.sharding import assign_shards, regular_tree
 from rimelake.llm.token_counts import count_tokens
+from rimelake.operators.joins import Lookup, salted_join
 from tests.llm.plain import ODD_TEXTS, exact_groups, frame, near_components, numbered, quality_counts
 from tests.support.tables import assert_same_rows, read_table, rows_of
 
@@ -45,6 +46,18 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, smallest_dir):
     assert_same_rows(run(spark, smallest_dir), pieces)
 
 
+@pytest.mark.parametrize("name", ["exact_dedup", "near_dedup", "source_mixing"])
+def test_the_result_is_the_same_when_nothing_is_small_enough_to_broadcast(spark, smallest_dir, monkeypatch, name):
+    docs = read_documents(spark, smallest_dir)
+    expected = rows_of(OPERATORS[name](spark, docs, smallest_dir))
+
+    def always_salted(lookup, facts, how="inner"):
+        return salted_join(facts, lookup.rows, lookup.keys, how)
+
+    monkeypatch.setattr(Lookup, "join_onto", always_salted)
+    assert_same_rows(OPERATORS[name](spark, docs, smallest_dir), expected)
+
+
 @pytest.mark.parametrize("name", OPERATORS)
 def test_an_empty_table_gives_an_empty_result(spark, smallest_dir, name):
     assert rows_of(OPERATORS[name](spark, written(frame(spark, [])), smallest_dir)) == []
