@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ from rimelake.sources.schemas import SITE, SITE_DAY
 from rimelake.sources.store import Snapshot, Store
 from rimelake.sources.tables import Inputs
 
+_DAYS_WORTH_COPYING = 7
+
 
 def site_worklist(movements: DataFrame, reported: Scope = Scope()) -> DataFrame:
     """The sites that reported on each day, padded codes merged, and how far back their rows reach."""
@@ -48,12 +52,18 @@ def run_nightly(
 
 
 def refresh_kpis(job: Job, inputs: Inputs, scope: Scope) -> None:
-    """Recompute occupancy, system KPIs and metrics of `scope`, from one shared copy of its movements."""
+    """Recompute occupancy, system KPIs and metrics of `scope`.
+
+    For a few days, the steps share one copy of the movements. For more, each does better to scan just
+    its own columns and types of movement.
+    """
     store = job.transaction.store
     if scope.site_days:
         job.log("Found the days and sites to compute", rows=scope.site_days.rows.count())
-    movements = dated_movements(inputs.table("inventory_consolidated"), STORAGE, ORDER, RECEIPT, scope=scope)
-    with cached(movements):
+    with ExitStack() as copies:
+        movements = inputs.table("inventory_consolidated")
+        if scope.days is not None and len(scope.days) <= _DAYS_WORTH_COPYING:
+            movements = copies.enter_context(cached(dated_movements(movements, STORAGE, ORDER, RECEIPT, scope=scope)))
         steps = {
             "occupancy": lambda: load_occupancy(store, movements, scope, job.run_id),
             "KPI table": lambda: build_kpi_table(store, inputs, scope, job.run_id, movements),
@@ -66,7 +76,9 @@ def control_totals(snapshot: Snapshot, worklist: DataFrame) -> DataFrame:
     occupancy = snapshot.read(OCCUPANCY).select(*SITE_DAY, "lpn_occupancy_total")
     staged = snapshot.read(METRIC_STAGING).select(*SITE_DAY, LABEL)
     of_customer = F.col("customer_id") != NO_CUSTOMER
-    rows = union_all([worklist.withColumn("listed", F.lit(True)), occupancy, staged, snapshot.read(KPI_TABLE)])
+    figures = ["out_units", ALL_CUTS, ALL_ADJUSTED, AMC_CUTS, AMC_ADJUSTED]
+    kpis = snapshot.read(KPI_TABLE).select(*SITE_DAY, "customer_id", *figures)
+    rows = union_all([worklist.withColumn("listed", F.lit(True)), occupancy, staged, kpis])
     return rows.groupBy(*SITE_DAY).agg(
         (F.count("listed") > 0).alias("listed"),
         F.count("lpn_occupancy_total").alias("occupancy_rows"),
