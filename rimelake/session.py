@@ -52,11 +52,17 @@ def is_single_machine(spark: SparkSession) -> bool:
 
 
 def _tune_for_single_machine(spark: SparkSession) -> None:
-    """Fill in the file-handling settings in local mode. Values that the user has set are kept."""
+    """Fill in the file-handling settings in local mode. Values that the user has set are kept.
+
+    Hadoop is also told to put no checksum file beside every local file; Parquet and gzip carry their own.
+    """
     if is_single_machine(spark):
         for key, value in _SINGLE_MACHINE_SETTINGS.items():
             if spark.conf.get(key, None) is None:
                 spark.conf.set(key, value)
+        context = spark.sparkContext
+        local_files = context._jvm.org.apache.hadoop.fs.FileSystem.getLocal(context._jsc.hadoopConfiguration())
+        local_files.setWriteChecksum(False)
 
 
 def shared_dir(spark: SparkSession) -> str:
