@@ -11,6 +11,8 @@ from rimelake.llm.corpus import checkpointed, read_documents, uniform_draw, whol
 from rimelake.operators.joins import Lookup
 from rimelake.operators.ranking import number_rows
 
+SEEDS_TRIED = 32
+
 
 def word_count() -> Column:
     return F.size(words_of(whole_text())).cast("long")
@@ -61,37 +63,76 @@ def _size_per_weight(sources: DataFrame, cap: Column, budget: float) -> float:
         level = raised
 
 
+def choose_seeds(sized: DataFrame, targets: DataFrame, seeds: Sequence[int] = range(SEEDS_TRIED)) -> DataFrame:
+    """The `targets` of the sources in `sized` (doc_id, source, size), each with the `seed` that comes nearest to it.
+
+    Independent draws can miss by a fifth where a few long documents make up much of a source. One
+    aggregation adds up what every seed would take, and the best of n misses about n times less. The
+    price is that a document which outweighs the rest of its source is rounded rather than drawn.
+    A tie goes to the smallest seed.
+    """
+    rows = _by_source(targets).join_onto(sized.select(_source_key(), "doc_id", "size"))
+
+    def outcome(seed: int) -> Column:
+        taken = F.sum(_copies(F.col("doc_id"), F.col("rate"), F.lit(seed)) * F.col("size"))
+        return F.struct(F.abs(taken - F.col("target")).alias("miss"), F.lit(seed).alias("seed"))
+
+    return rows.groupBy(*targets.columns).agg(F.array_min(F.array(*map(outcome, seeds)))["seed"].alias("seed"))
+
+
 def draw_copies(docs: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
     """One row per input row: the row as the struct `document`, its source's figures, and its `copies`.
 
     A document gets floor(rate) copies, and one more with a probability equal to the rate's
-    fraction. The draw is a hash of `seed` and the id, so reruns and retried tasks agree. Rows that
-    repeat an id draw alike, and so do rows without one.
+    fraction. The draw is a hash of the id and of `seed`, or of the source's own seed if `targets` has
+    such a column, so reruns and retried tasks agree. Rows of a source that repeat an id draw alike,
+    and so do those without one.
     """
-    # Unlike a plain key, a struct matches when it holds a null.
-    key = F.struct("source").alias("key")
-    rates = Lookup(targets.select(key, "source_size", "target", "rate"), ["key"])
-    draw = uniform_draw(F.lit("mix"), F.lit(seed), F.col("doc_id").cast("long"))
-    rows = rates.join_onto(docs.select(key, F.struct("*").alias("document"), draw.alias("draw")), "left")
+    own_seed = F.col("seed") if "seed" in targets.columns else F.lit(seed)
+    rates = _by_source(targets.select("source", "source_size", "target", "rate", own_seed.alias("seed")))
+    rows = rates.join_onto(docs.select(_source_key(), F.struct("*").alias("document"), "doc_id"), "left")
     rate = F.zeroifnull("rate")
-    copies = F.floor(rate) + (F.col("draw") < rate - F.floor(rate)).cast("long")
+    copies = _copies(F.col("doc_id"), rate, F.col("seed"))
     return rows.select("document", "source_size", "target", rate.alias("rate"), copies.alias("copies"))
 
 
 def mix_sources(docs: DataFrame, targets: DataFrame | None = None, seed: int = 0) -> DataFrame:
     """The mixed corpus: each row of `docs`, unchanged, as many times as `draw_copies` says.
 
-    `targets` defaults to `source_targets(docs)`. A source that it does not list is left out.
+    `targets` defaults to `source_targets(docs)` with chosen seeds; each `seed` tries a set of its own.
+    A source that `targets` does not list is left out.
     """
-    drawn = draw_copies(docs, source_targets(docs) if targets is None else targets, seed)
+    drawn = draw_copies(docs, _default_targets(_word_counts(docs), seed) if targets is None else targets, seed)
     return drawn.select(F.inline(F.array_repeat("document", F.col("copies").cast("int"))))
 
 
+def _copies(doc_id: Column, rate: Column, seed: Column) -> Column:
+    draw = uniform_draw(F.lit("mix"), seed.cast("long"), doc_id.cast("long"))
+    return F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")
+
+
+def _source_key() -> Column:
+    """Unlike a plain key, a struct matches when it holds a null."""
+    return F.struct("source").alias("key")
+
+
+def _by_source(targets: DataFrame) -> Lookup:
+    return Lookup(targets.select(_source_key(), "*"), ["key"])
+
+
+def _word_counts(docs: DataFrame) -> DataFrame:
+    return checkpointed(docs.select("doc_id", "source", word_count().alias("size")))
+
+
+def _default_targets(sized: DataFrame, seed: int = 0) -> DataFrame:
+    seeds = range(seed * SEEDS_TRIED, (seed + 1) * SEEDS_TRIED)
+    return choose_seeds(sized, source_targets(sized, size=F.col("size")), seeds)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of 150 % of the corpus takes from each document, at weights 3, 1, 2 and two epochs."""
-    sized = checkpointed(read_documents(spark, data_dir).select("doc_id", "source", word_count().alias("size")))
-    drawn = draw_copies(sized, source_targets(sized, size=F.col("size")))
+    sized = _word_counts(read_documents(spark, data_dir))
     taken = F.col("copies") * F.col("document.size")
-    return drawn.select(
+    return draw_copies(sized, _default_targets(sized)).select(
         "document.doc_id", "document.size", "source_size", "target", taken.alias("taken"), "document.source", "copies"
     )

@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from rimelake.llm.mixing import mix_sources, source_mix, source_targets
+from rimelake.llm.mixing import choose_seeds, draw_copies, mix_sources, source_mix, source_targets
 from tests.llm.plain import frame, words
 from tests.support.tables import rows_of, values_of
 
@@ -34,9 +34,7 @@ def test_sample_documents(spark, sample_dir, sample_documents):
         size = sum(row["size"] for row in own)
         assert all(row["source_size"] == size and row["target"] == pytest.approx(target) for row in own)
         assert {row["copies"] for row in own} <= {math.floor(target / size), math.ceil(target / size)} <= {0, 1, 2}
-        deviation = math.sqrt(target / size % 1 * (1 - target / size % 1) * sum(row["size"] ** 2 for row in own))
-        # A few long documents make the sum far from normal, so one of them is allowed on top.
-        assert abs(sum(row["taken"] for row in own) - target) <= 3 * deviation + max(row["size"] for row in own)
+        assert sum(row["taken"] for row in own) == pytest.approx(target, rel=0.03)
 
 
 def test_odd_sources_and_a_cascade_of_caps(spark):
@@ -54,3 +52,17 @@ def test_the_mix_meets_its_weights_and_does_not_depend_on_partitioning(spark):
     assert Counter(source for _, source in mixed) == pytest.approx({"hot": 4800, None: 3200}, rel=0.03)
     assert mixed == values_of(mix_sources(docs.repartition(5), targets), "doc_id", "source")
     assert mixed != values_of(mix_sources(docs, targets, seed=1), "doc_id", "source")
+
+
+def test_each_source_draws_with_the_seed_that_comes_nearest_to_its_target(spark):
+    rows = [(n, (None, "a", "b")[n % 3], n * n) for n in range(60)] + [(60, "empty", 0), (None, "a", None)]
+    sized = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    targets = source_targets(sized, [1], size=F.col("size"))
+
+    def misses(drawn) -> dict:
+        miss = F.abs(F.sum(F.col("copies") * F.col("document.size")) - F.max("target"))
+        return dict(values_of(drawn.groupBy("document.source").agg(miss.alias("miss")), "source", "miss"))
+
+    by_seed = [misses(draw_copies(sized, targets, seed)) for seed in range(4)]
+    chosen = misses(draw_copies(sized, choose_seeds(sized, targets, range(4))))
+    assert chosen == {source: min(each[source] for each in by_seed) for source in (None, "a", "b", "empty")}
