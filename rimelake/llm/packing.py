@@ -24,6 +24,7 @@ from rimelake.llm.encoding import Encoder
 from rimelake.llm.ragged import flat_bytes, list_array, offsets_of, ranges
 from rimelake.sources.tables import Inputs
 
+_VOCABULARY = "word_bpe_49k.json"
 _SEQUENCES_PER_POOL = 2**32
 
 _PIECES = """doc_id long, copy long, start long, length long, doc_tokens long, sequence_id long, offset long,
@@ -127,9 +128,36 @@ def _pools(batches: Batches, max_bytes: int) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(parts)
 
 
+def assemble_sequences(pieces: DataFrame, packing: Packing = Packing(), pad_id: int = 0) -> DataFrame:
+    """The pieces of `pack_documents` as a trainer reads them, one row per sequence.
+
+    `input_ids` is padded to the capacity, and its first `n_tokens` are real. `doc_ids` and `lengths`
+    list the pieces in order, which tells where attention must stop; `cost` is the sum of their costs.
+    A sequence has at most as many pieces as tokens, so no group is large.
+    """
+    piece = F.struct("offset", "doc_id", "length", "ids")
+    sequences = pieces.groupBy("sequence_id").agg(
+        F.sort_array(F.collect_list(piece)).alias("pieces"), F.sum("length").alias("n_tokens")
+    )
+    padding = F.array_repeat(F.lit(pad_id), (packing.capacity - F.col("n_tokens")).cast("int"))
+    return sequences.select(
+        "sequence_id",
+        F.concat(F.flatten("pieces.ids"), padding).alias("input_ids"),
+        "n_tokens",
+        F.col("pieces.doc_id").alias("doc_ids"),
+        F.col("pieces.length").alias("lengths"),
+        F.aggregate("pieces.length", F.lit(0.0), lambda so_far, length: so_far + packing.cost(length)).alias("cost"),
+    )
+
+
+def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The padded sequences whose layout `pack_for_training` lists."""
+    return assemble_sequences(pack_documents(docs, tokenizer_path(_VOCABULARY, tokenizer_dir)))
+
+
 def pack_for_training(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Sequences of 4096 tokens in the 49k vocabulary with word ends, as a list of pieces without their ids."""
-    pieces = pack_documents(docs, tokenizer_path("word_bpe_49k.json", tokenizer_dir))
+    pieces = pack_documents(docs, tokenizer_path(_VOCABULARY, tokenizer_dir))
     return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "copy")
 
 

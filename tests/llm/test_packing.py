@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from rimelake.llm.corpus import tokenizer_path
 from rimelake.llm.encoding import Encoder
-from rimelake.llm.packing import Packing, pack_documents, packed_sequences
+from rimelake.llm.packing import Packing, assemble_sequences, pack_documents, packed_sequences
 from tests.llm.plain import ODD_TEXTS, frame, numbered, prose
 from tests.support.tables import assert_same_rows, rows_of
 
@@ -51,6 +51,22 @@ def test_odd_long_and_repeated_rows_over_many_pools(spark):
     assert_same_rows(pack_documents(reordered, tokenizer_path(VOCABULARY), packing), pieces)
 
 
+def test_assembled_sequences_hold_their_pieces_in_order_and_then_padding(spark):
+    packing, rows = Packing(capacity=64), [*numbered(ODD_TEXTS) * 2, {"text": "no id"}]
+    pieces = pack_documents(frame(spark, rows), tokenizer_path(VOCABULARY), packing)
+    by_sequence = defaultdict(list)
+    for piece in sorted(rows_of(pieces), key=lambda piece: piece["offset"]):
+        by_sequence[piece["sequence_id"]].append(piece)
+    for sequence in rows_of(assemble_sequences(pieces, packing, pad_id=-1)):
+        own = by_sequence.pop(sequence["sequence_id"])
+        ids = [token for piece in own for token in piece["ids"]]
+        assert (sequence["input_ids"], sequence["n_tokens"]) == (ids + [-1] * (64 - len(ids)), len(ids))
+        assert sequence["doc_ids"] == [piece["doc_id"] for piece in own]
+        assert sequence["lengths"] == [piece["length"] for piece in own]
+        assert sequence["cost"] == pytest.approx(sum(map(packing.cost, sequence["lengths"])))
+    assert not by_sequence and assemble_sequences(pieces.limit(0), packing).isEmpty()
+
+
 @pytest.fixture(scope="module", params=[VOCABULARY, "byte_bpe_50k.json"])
 def encoders(request):
     return Encoder(tokenizer_path(request.param)), Tokenizer.from_file(tokenizer_path(request.param))
