@@ -8,6 +8,7 @@ is stated by the operator that a stage calls.
 from __future__ import annotations
 
 import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +16,7 @@ from rimelake.llm.corpus import read_documents, written
 from rimelake.llm.exact_dedup import drop_exact_duplicates
 from rimelake.llm.mixing import mix_sources
 from rimelake.llm.near_dedup import drop_near_duplicates
-from rimelake.llm.packing import pack_for_training
+from rimelake.llm.packing import pack_for_training, training_sequences
 from rimelake.llm.quality import filter_by_quality, trusted_documents
 from rimelake.session import build_session
 
@@ -56,8 +57,17 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each result is written to the shared folder and read back."""
+    return _apply(STAGES, spark, sf_dir)
+
+
+def write_sequences(spark: SparkSession, sf_dir: str, output: str) -> None:
+    """Write the sequences that `run` lays out to the new folder `output`, as padded rows of token ids."""
+    training_sequences(_apply(STAGES[:-1], spark, sf_dir)).write.parquet(output)
+
+
+def _apply(stages: Sequence[tuple[str, Callable]], spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
+    for _, stage in stages:
         docs = written(stage(spark, docs, sf_dir))
     return docs
 
@@ -65,9 +75,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def main() -> None:
     parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and pack a corpus.")
     parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
-    parser.add_argument("output", help="new folder for the pieces of the training sequences")
+    parser.add_argument("output", help="new folder for the training sequences")
     arguments = parser.parse_args()
-    run(build_session(), arguments.tables).write.parquet(arguments.output)
+    write_sequences(build_session(), arguments.tables, arguments.output)
 
 
 if __name__ == "__main__":
