@@ -4,8 +4,9 @@ import pytest
 
 from rimelake.llm.exact_dedup import Chunking, drop_exact_duplicates, exact_duplicate_groups, exact_duplicates
 from rimelake.llm.ragged import binary_array, flat_bytes
+from rimelake.plain_sql import plain_sql
 from tests.llm.plain import ODD_TEXTS, exact_groups, frame, numbered, prose
-from tests.support.tables import assert_same_rows, values_of
+from tests.support.tables import assert_same_rows, rows_of, run_sql, values_of
 
 
 def chunks_of(texts: list[str]) -> list[list[bytes]]:
@@ -15,7 +16,9 @@ def chunks_of(texts: list[str]) -> list[list[bytes]]:
 
 
 def test_sample_documents(spark, sample_dir, sample_documents):
-    assert_same_rows(exact_duplicate_groups(spark, sample_dir), exact_groups(sample_documents))
+    result = rows_of(exact_duplicate_groups(spark, sample_dir))
+    assert_same_rows(result, exact_groups(sample_documents))
+    assert_same_rows(result, run_sql(sample_dir, plain_sql("exact_duplicate_groups")))
 
 
 @pytest.mark.parametrize("chunking", [Chunking(), Chunking(least=16, average=64, most=256, fingerprint_bits=2)])

@@ -7,12 +7,15 @@ import pytest
 from rimelake.llm.components import connected_components
 from rimelake.llm.minhash import MinHash, ShingleSets
 from rimelake.llm.near_dedup import near_duplicate_components, near_duplicates
+from rimelake.plain_sql import plain_sql
 from tests.llm.plain import ODD_TEXTS, edited, frame, near_components, numbered, prose, shingles, smallest_reachable
-from tests.support.tables import assert_same_rows, values_of
+from tests.support.tables import assert_same_rows, rows_of, run_sql, values_of
 
 
 def test_sample_documents(spark, sample_dir, sample_documents):
-    assert_same_rows(near_duplicate_components(spark, sample_dir), near_components(sample_documents))
+    result = rows_of(near_duplicate_components(spark, sample_dir))
+    assert_same_rows(result, near_components(sample_documents))
+    assert_same_rows(result, run_sql(sample_dir, plain_sql("near_duplicate_components")))
 
 
 def test_odd_texts_chains_and_pairs_on_either_side_of_the_threshold(spark):
