@@ -1,9 +1,11 @@
+import struct
+import zlib
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, run, write_sequences
 from rimelake.llm.corpus import read_documents, tokenizer_path, written
 from rimelake.llm.language import identify_languages, train_language_model
 from rimelake.llm.passage_dedup import remove_repeated_passages
@@ -25,7 +27,7 @@ OTHER_OPERATORS = {
 OPERATORS = dict(STAGES) | OTHER_OPERATORS
 
 
-def test_each_stage_acts_on_what_the_one_before_kept(spark, smallest_dir):
+def test_each_stage_acts_on_what_the_one_before_kept(spark, smallest_dir, tmp_path):
     docs, results = read_documents(spark, smallest_dir), []
     for _, stage in STAGES:
         docs = written(stage(spark, docs, smallest_dir))
@@ -45,6 +47,13 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, smallest_dir):
     assert packed == Counter(row["doc_id"] for row in mixed)
     assert_same_rows(run(spark, smallest_dir), pieces)
 
+    write_sequences(spark, smallest_dir, str(tmp_path / "sequences.parquet"))
+    sequences = {row["sequence_id"]: row["input_ids"] for row in read_table(str(tmp_path), "sequences")}
+    assert set(map(len, sequences.values())) == {4096}
+    for piece in pieces:
+        ids = sequences[piece["sequence_id"]][piece["offset"] : piece["offset"] + piece["length"]]
+        assert zlib.crc32(struct.pack(f"<{len(ids)}I", *ids)) == piece["ids_crc32"]
+
 
 @pytest.mark.parametrize("name", ["exact_dedup", "near_dedup", "source_mixing"])
 def test_the_result_is_the_same_when_nothing_is_small_enough_to_broadcast(spark, smallest_dir, monkeypatch, name):
