@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rimelake.operators.merge import merge_into, upsert
@@ -13,6 +13,8 @@ from rimelake.plans.job_log import Job
 from rimelake.plans.kpi.manual import DOCK_FIGURES
 from rimelake.plans.kpi.measures import HEADLINE_MEASURES, PICK_MEASURES, measure_type
 from rimelake.plans.kpi.movements import NO_CUSTOMER
+from rimelake.plans.scope import Scope
+from rimelake.session import materialize
 from rimelake.sources.schemas import ACCOUNT, ACCOUNT_DAY, TOTAL, typed
 from rimelake.sources.store import Table
 
@@ -46,6 +48,8 @@ KPI_TABLE = Table(
     partition_by=("report_date",),
 )
 
+_FIGURES = [*HEADLINE_MEASURES, *PICK_MEASURES, "current_pallet_capacity", *METRIC_TYPES, *DOCK_COLUMNS.values()]
+
 SYSTEM_USER = "SYSTEM"
 
 
@@ -55,13 +59,37 @@ def with_billing_ids(rows: DataFrame, customers: DataFrame) -> DataFrame:
     return rows.join(listed.distinct(), ACCOUNT)
 
 
-def merge_kpis(job: Job, rows: DataFrame, only_if: Mapping[str, str] | None = None) -> DataFrame:
-    """Upsert `rows` into the KPI table, and return them.
+def merge_kpis(
+    job: Job, rows: DataFrame, only_if: Mapping[str, str] | None = None, scope: Scope = Scope()
+) -> DataFrame:
+    """Upsert `rows`, which were computed for `scope`, into the KPI table, and return them.
 
-    A matched row keeps its creation stamps and every column that `rows` does not set.
+    A matched row keeps its creation stamps and every column that `rows` does not set. If the scope
+    `withdraws`, its stored rows first lose the figures that `rows` has columns for, and an unmatched
+    row that is left without any figure is deleted.
     """
     user, run = F.lit(SYSTEM_USER), F.lit(job.run_id)
     created = {"creator_id": user, "create_date": job.stamp, "created_run": run}
     updated = {"last_updater_id": user, "last_update_date": job.stamp, "updated_run": run}
     combine = partial(upsert, keys=KPI_KEY, insert_only=list(created), only_if=only_if)
-    return merge_into(job.transaction, KPI_TABLE, rows.withColumns(created | updated), combine)
+    transaction, rows = job.transaction, rows.withColumns(created | updated)
+    if not scope.withdraws:
+        return merge_into(transaction, KPI_TABLE, rows, combine)
+
+    rows, folders = materialize(rows), scope.folders(transaction, KPI_TABLE)
+    stored = transaction.read(KPI_TABLE, folders)
+    cleared = _without_figures(scope.restrict(stored), [name for name in _FIGURES if name in rows.columns], updated)
+    merged = combine(cleared.withColumn("matched", F.lit(False)), rows.withColumn("matched", F.lit(True)))
+    staying = merged.where(F.col("matched") | _has_any(_FIGURES)).drop("matched")
+    transaction.replace(KPI_TABLE, staying.unionByName(scope.other_sites(stored)), folders)
+    return rows
+
+
+def _without_figures(rows: DataFrame, figures: Sequence[str], stamps: Mapping[str, Column]) -> DataFrame:
+    """Set `figures` to null, and stamp the rows that had any."""
+    renewed = {name: F.when(_has_any(figures), stamp).otherwise(F.col(name)) for name, stamp in stamps.items()}
+    return rows.withColumns(renewed | {name: F.lit(None).cast(rows.schema[name].dataType) for name in figures})
+
+
+def _has_any(figures: Sequence[str]) -> Column:
+    return F.expr(" OR ".join(f"{name} IS NOT NULL" for name in figures))

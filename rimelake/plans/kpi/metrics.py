@@ -113,7 +113,7 @@ def merge_staged_metrics(store: Store, customers: DataFrame, scope: Scope, run_i
     with logged_job(store, "METRIC_MERGE", run_id) as job:
         staged = scope.restrict(job.transaction.read(METRIC_STAGING))
         owners = {name: metric.label for metric in METRICS for name in metric.columns}
-        merged = merge_kpis(job, with_billing_ids(pivot_metrics(staged), customers), only_if=owners)
+        merged = merge_kpis(job, with_billing_ids(pivot_metrics(staged), customers), owners, scope)
         counts = merged.select(*(F.count_if(metric.label) for metric in METRICS)).first()
         for metric, rows in zip(METRICS, counts):
             job.log(f"Merged {metric.label}", MERGE, KPI_TABLE, rows, metric.label)

@@ -44,7 +44,7 @@ def merge_system_kpis(
         if facilities is not None:
             capacity = site_capacity(facilities).withColumnRenamed("pallet_capacity", "current_pallet_capacity")
             rows = Lookup(capacity, SITE).join_onto(rows, "left")
-        merged = merge_kpis(job, rows).count()
+        merged = merge_kpis(job, rows, scope=scope).count()
         job.log("Merged the system KPIs", MERGE, KPI_TABLE, merged)
         if facilities is not None:
             job.log("Set the pallet capacity of the merged rows", UPDATE, KPI_TABLE, merged)

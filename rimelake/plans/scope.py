@@ -13,18 +13,23 @@ from rimelake.functions.dates import head_office_yesterday
 from rimelake.operators.joins import Lookup
 from rimelake.plans.job_log import DELETE, Job
 from rimelake.sources.schemas import SITE_DAY
-from rimelake.sources.store import Table, partition_of
+from rimelake.sources.store import Snapshot, Table, partition_of
 
 Site = tuple[str, str]
 
 
 @dataclass(frozen=True)
 class Scope:
-    """A selection of report days and sites. `Scope()` selects everything."""
+    """A selection of report days and sites. `Scope()` selects everything.
+
+    Merging KPIs leaves the stored rows that a run does not yield. If the scope `withdraws`, as it must
+    where movements can be taken back, such rows lose that run's figures instead.
+    """
 
     days: frozenset[date] | None = None
     site: Site | None = None
     site_days: Lookup | None = None
+    withdraws: bool = False
 
     @classmethod
     def of_days(cls, days: Iterable[date], site: Site | None = None) -> Scope:
@@ -79,28 +84,33 @@ class Scope:
         of those meet each condition of `count`.
         """
         transaction = job.transaction
-        folders = transaction.folders(table)
-        if self.days is not None:
-            days = {day.isoformat() for day in self.days}
-            folders = [folder for folder in folders if partition_of(folder)["report_date"] in days]
+        folders = self.folders(transaction, table)
         rows, deleted = rows.withColumn("_is_new", F.lit(True)), 0
         if folders:
             stored = transaction.read(table, folders)
             deleted = self.restrict(stored).count()
-            rows = rows.unionByName(self._other_sites(stored), allowMissingColumns=True)
+            rows = rows.unionByName(self.other_sites(stored), allowMissingColumns=True)
         conditions = {name: F.col("_is_new") & condition for name, condition in (count or {}).items()}
         written = transaction.replace(table, rows, folders, {"inserted": F.col("_is_new"), **conditions})
         job.log("Deleted the earlier rows of these days and sites", DELETE, table, deleted)
         return written.counts
 
-    def _restrict_site(self, rows: DataFrame) -> DataFrame:
-        return rows.where(self._at_site()) if self.site else rows
+    def folders(self, snapshot: Snapshot, table: Table) -> list[str]:
+        """The folders of the scope's days, in a table partitioned by `report_date`."""
+        if self.days is None:
+            return snapshot.folders(table)
+        days = {day.isoformat() for day in self.days}
+        return [folder for folder in snapshot.folders(table) if partition_of(folder)["report_date"] in days]
 
-    def _other_sites(self, rows: DataFrame) -> DataFrame:
+    def other_sites(self, rows: DataFrame) -> DataFrame:
+        """Of rows on the scope's days, those that lie outside it."""
         if self.site_days:
             return self.site_days.join_onto(rows, "left_anti")
         return rows.where(~self._at_site()) if self.site else rows.limit(0)
 
+    def _restrict_site(self, rows: DataFrame) -> DataFrame:
+        return rows.where(self._at_site()) if self.site else rows
+
     def _at_site(self) -> Column:
         system, facility = self.site
         return F.col("source_system_code").eqNullSafe(system) & F.col("facility_id").eqNullSafe(facility)

@@ -13,7 +13,8 @@ The result has the columns that the KPI jobs read. Its rules:
   the reason in `kpi_exclude_flag`.
 
 A run flattens only the newly staged folders. It appends their movements, and rewrites just the days
-that hold a superseded subject or an item whose master entry has changed.
+that hold a superseded subject or an item whose master entry has changed. It notes where those
+movements had counted, so that the KPIs can follow.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from rimelake.operators.joins import Lookup
 from rimelake.operators.merge import touched_folders
 from rimelake.plans.job_log import INSERT, Job, logged_job, new_run_id
 from rimelake.plans.kpi.measures import DISTINCT_COUNTS, customer_and_total_rows, daily_measures
-from rimelake.plans.kpi.movements import STORAGE, counted_movements
+from rimelake.plans.kpi.movements import STORAGE, counted_movements, movement_day
 from rimelake.plans.kpi.orders import DISPATCHED
 from rimelake.plans.progress import Tail
 from rimelake.plans.wms.documents import detail_rows
@@ -50,6 +51,9 @@ VERSIONS = Table(
     version struct<modified_at: timestamp_ntz, path: string, place: int, report_date: date>""",
 )
 
+# The sites and days on which movements happened that were later superseded or reweighed. A night empties it.
+CORRECTED_DAYS = Table("inventory_corrected_days", f"report_date date, {typed(SITE, 'string')}")
+
 SOURCES = ("SNAPSHOT", "DOCUMENT", "ADJUSTMENT", "ITEMINFO")
 COMPLETED = (DISPATCHED, "RECEIVED")
 DOCUMENT_SUBJECT = "document/"
@@ -85,13 +89,19 @@ def _apply(job: Job, entries: DataFrame, items_changed: bool) -> None:
     items = Lookup(master, ITEM)
     weight = (F.col("units") * F.col("gross_weight_lb")).try_cast(QUANTITY)
 
+    def stale(movements: DataFrame) -> DataFrame:
+        is_current = F.col("storage_type").eqNullSafe(F.col("stored_as")) & F.col("gross_weight").eqNullSafe(weight)
+        return items.join_onto(movements, "left").where(~is_current)
+
     outdated = winners.rows.select(F.col("held.report_date").alias("report_date"))
     if items_changed:
-        is_current = F.col("storage_type").eqNullSafe(F.col("stored_as")) & F.col("gross_weight").eqNullSafe(weight)
-        stale = items.join_onto(transaction.read(CONSOLIDATED), "left").where(~is_current)
-        outdated = outdated.union(stale.select("report_date"))
+        outdated = outdated.union(stale(transaction.read(CONSOLIDATED)).select("report_date"))
     folders = touched_folders(transaction, CONSOLIDATED, outdated)
-    staying = winners.join_onto(transaction.read(CONSOLIDATED, folders), "left_anti")
+    stored = transaction.read(CONSOLIDATED, folders)
+    staying = winners.join_onto(stored, "left_anti")
+    if folders:
+        corrected = union_all([winners.join_onto(stored, "left_semi"), stale(staying)])
+        transaction.append(CORRECTED_DAYS, corrected.select(movement_day().alias("report_date"), *SITE).distinct())
 
     rows = items.join_onto(union_all([staying, _as_movements(current)]), "left")
     rows = rows.withColumns({"storage_type": F.col("stored_as"), "gross_weight": weight})

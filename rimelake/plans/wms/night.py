@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from rimelake.plans.parallel import side_by_side
 from rimelake.plans.scope import Scope
 from rimelake.plans.wms.consolidation import (
     CONSOLIDATED,
+    CORRECTED_DAYS,
     DOCUMENT_SUBJECT,
     VERSIONS,
     latest_versions,
@@ -23,7 +26,7 @@ from rimelake.plans.wms.conversion import convert_files
 from rimelake.plans.wms.documents import DOCUMENT_DETAILS, DOCUMENT_HEADERS, refresh_details, refresh_headers
 from rimelake.plans.wms.interfaces import landed_xml
 from rimelake.plans.wms.staging import load_interfaces
-from rimelake.sources.schemas import ACCOUNT_DAY, SITE, TOTAL
+from rimelake.sources.schemas import ACCOUNT_DAY, SITE, SITE_DAY, TOTAL
 from rimelake.sources.store import Snapshot, Store
 from rimelake.sources.tables import Inputs
 
@@ -76,8 +79,10 @@ def run_night(
     """Take in all new `files`, then compute the KPIs for what was reported on some days, by default yesterday.
 
     `inputs` supplies customers, facilities and settings. The KPIs cover each site for the day on which
-    it reported, and for the days on which those movements happened. Every step knows what it has
-    done, so a restart under the same `run_id` does only what is left.
+    it reported, and for the days on which those movements happened. They also cover all days on which
+    a movement that has since been corrected had counted, so an order that is emptied or moved to
+    another day leaves nothing behind. Every step knows what it has done, so a restart under the same
+    `run_id` does only what is left.
     """
     run_id, reported = run_id or new_run_id(), reported or Scope.yesterday()
     convert_files(store, files, run_id=run_id)
@@ -95,10 +100,13 @@ def run_night(
     if snapshot.mark("night") == work:
         return
     with logged_job(store, "NIGHTLY_KPIS", run_id) as job:
-        movements = reported.restrict(snapshot.read(CONSOLIDATED).withColumns({name: F.trim(name) for name in SITE}))
+        trimmed = {name: F.trim(name) for name in SITE}
+        movements = reported.restrict(snapshot.read(CONSOLIDATED).withColumns(trimmed))
         worklist = movements.withColumn("report_date", F.explode(F.array("report_date", movement_day())))
-        scope = Scope.of_site_days(worklist.dropna(subset="report_date"))
+        worklist = worklist.select(*SITE_DAY).unionByName(snapshot.read(CORRECTED_DAYS).withColumns(trimmed))
+        scope = replace(Scope.of_site_days(worklist.dropna(subset="report_date")), withdraws=True)
         refresh_kpis(job, with_stored_facts(inputs, snapshot), scope)
+        job.transaction.retire(CORRECTED_DAYS, snapshot.folders(CORRECTED_DAYS))
         job.transaction.set_mark("night", work)
 
 

@@ -3,7 +3,7 @@
 import json
 import shutil
 from collections import Counter
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,13 +15,14 @@ from rimelake.plans.job_log import JOB_LOG, logged_job
 from rimelake.plans.kpi.kpi_table import KPI_KEY, KPI_TABLE, merge_kpis
 from rimelake.plans.kpi.restatement import kpi_late_restatement
 from rimelake.plans.scope import Scope
-from rimelake.plans.wms.consolidation import CONSOLIDATED
+from rimelake.plans.wms.consolidation import CONSOLIDATED, CORRECTED_DAYS
 from rimelake.plans.wms.night import describe_night, run_night
 from rimelake.plans.wms.staging import staged_store
 from rimelake.plans.wms.turn_times import DockRules, merge_dock_kpis
 from rimelake.sources.schemas import SITE, SITE_DAY
 from rimelake.sources.tables import Inputs
 from tests.support import plain_xml
+from tests.support.odd_files import NOON, document, documents, line, stock, xml_file
 from tests.support.plain_values import groups, pick, present
 from tests.support.tables import assert_same_rows, read_table, rows_of, run_sql, values_of, write_table
 
@@ -81,6 +82,42 @@ def test_a_night_takes_landed_files_to_the_kpi_table_and_a_restart_does_nothing(
     assert set(values_of(store.read(JOB_LOG), "run_id", "result")) == {("night", "OK")}
 
 
+def test_a_later_night_withdraws_the_figures_of_moved_and_emptied_orders(spark, store, odd_dir, tmp_path):
+    accounts = [("PWR", facility, customer, "S1") for facility in ("F1", "F2") for customer in ("C1", "C2", "C3")]
+    customers = spark.createDataFrame(accounts, KPI_KEY[1:])
+    inputs = Inputs(spark, odd_dir).replacing(customerinfo=customers)
+
+    def order(number, status="DISPATCHED", day=SUNDAY):
+        sent = document(number, line(1, stock(units=number)), status)
+        return sent.replace("C1", f"C{number}").replace(str(SUNDAY), str(day))
+
+    def night(day, *files):
+        write_table(tmp_path / str(day), "xml_files", files)
+        run_night(store, Inputs(spark, str(tmp_path / str(day))).table("xml_files"), inputs, Scope.of_days([day]))
+        return values_of(store.read(KPI_TABLE), "report_date", SITE[1], "customer_id", "out_units", "out_cut_units")
+
+    elsewhere = xml_file("DOCUMENT", "other.xml", documents(order(1)), site="PWR/F2")
+    first = night(MONDAY, xml_file("DOCUMENT", "first.xml", documents(*map(order, (1, 2, 3)))), elsewhere)
+    assert first == [*((SUNDAY, "F1", f"C{n}", n, 0.5) for n in (1, 2, 3)), (SUNDAY, "F2", "C1", 1, 0.5)]
+    with logged_job(store, "DOCK_KPIS") as job:
+        docked = store.read(KPI_TABLE).where("customer_id = 'C3'")
+        loads = F.from_json(F.lit('{"loads_total": 1}'), docked.schema["in_dock"].dataType)
+        merge_kpis(job, docked.select(*KPI_KEY, loads.alias("in_dock")))
+
+    saturday, tuesday = SUNDAY - timedelta(1), MONDAY + timedelta(1)
+    again = documents(order(1, day=saturday), document(2, ""), order(3, "CANCELLED", saturday))
+    assert night(tuesday, xml_file("DOCUMENT", "again.xml", again, NOON + timedelta(1))) == [
+        (saturday, "F1", "C1", 1, 0.5),
+        # Cuts count whatever the order's status.
+        (saturday, "F1", "C3", None, 0.5),
+        (SUNDAY, "F1", "C3", None, None),
+        (SUNDAY, "F2", "C1", 1, 0.5),
+    ]
+    docked = store.read(KPI_TABLE).dropna(subset="in_dock")
+    assert values_of(docked, "report_date", "customer_id", "in_dock.loads_total") == [(SUNDAY, "C3", 1)]
+    assert not store.snapshot().folders(CORRECTED_DAYS)
+
+
 def plain_totals(folder):
     statements = {"occupancy": "kpi_pallet_occupancy", "staged": "kpi_metric_staging", "kpi": "kpi_metric_merge"}
     rows = [row | {"table": table} for table, name in statements.items() for row in run_sql(folder, plain_sql(name))]
