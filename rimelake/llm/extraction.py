@@ -1,9 +1,10 @@
 """Extracting the main text of web pages with wrappers that are inferred for each host.
 
 1. Every page is reduced to its *layout*, the wrapper of that page alone, and a few figures per slot.
-2. The figures are added up per host and layout. However many pages a host has, it has few layouts.
-3. A host's layouts are aligned one after the other into a wrapper, whose slots pool the figures of
-   all pages. That tells the article's slots from the template's.
+2. Each layout is aligned with the commonest one of its host, which gives every slot a *place* that
+   means the same on all pages of the host.
+3. The figures of all pages are added up per host and place. That tells the article's slots from the
+   template's.
 4. Each page keeps the blocks that lie in its layout's article slots.
 
 Every page takes part in the inference, so every page matches its wrapper.
@@ -12,42 +13,44 @@ Every page takes part in the inference, so every page matches its wrapper.
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rimelake.llm.batches import Batches, map_batches, slices
-from rimelake.llm.corpus import checkpointed
+from rimelake.llm.corpus import checkpointed, written
 from rimelake.llm.markup import tokens
-from rimelake.llm.slots import Slot, article_slots
-from rimelake.llm.wrappers import LINKS, Term, dumps, loads, page_wrapper
+from rimelake.llm.slots import Slot, article_slots, in_record
+from rimelake.llm.wrappers import LINKS, dumps, loads, page_wrapper
 from rimelake.operators.joins import Lookup
 from rimelake.sources.tables import Inputs
 
 _HOST = r"^(?:[^/?#]*//)?(?:[^/?#@]*@)?([^/?#:]*)"
 _LAYOUT = ["host", "layout_id"]
+_PLACE = ["host", "place"]
 
 _PARSED = """page_id long, url string, layout string, blocks array<struct<slot: int, text: string>>,
     fills array<struct<characters: long, checksum: long>>"""
+_PLACED = "host string, layout_id long, layout string, pages long, place array<string>, is_record array<boolean>"
 
 
 def infer_wrappers(pages: DataFrame, layouts_per_wrapper: int = 200) -> DataFrame:
     """One row per wrapper: host, `wrapper` as a readable expression, and the article slots of its `layouts`.
 
     A host with more than `layouts_per_wrapper` layouts has them dealt out to several wrappers, so no
-    task gathers a whole host. Pages without a host count as one host.
+    task gathers a whole host. The article slots do not depend on that, as they go by the figures of
+    the whole host. Pages without a host count as one host.
     """
-    fills = _parse(pages, with_text=False).select(*_LAYOUT, "layout", F.posexplode("fills").alias("slot", "fill"))
-    slots = fills.groupBy(*_LAYOUT, "slot", F.when(F.col("slot") == 0, F.col("layout")).alias("layout")).agg(
-        F.count("*").alias("pages"),
-        F.sum("fill.characters").alias("characters"),
-        F.array(*(F.expr(f"bit_or(1L << int(fill.checksum >> {shift} & 63))") for shift in (0, 16))).alias("seen"),
-    )
-    figures = F.sort_array(F.collect_list(F.struct("slot", "pages", "characters", "seen")))
-    layouts = checkpointed(slots.groupBy(*_LAYOUT).agg(F.max("layout").alias("layout"), figures.alias("figures")))
+    parsed = written(_parse(pages, with_text=False).select(*_LAYOUT, "layout", "fills"))
+    placed = _placed_layouts(parsed)
+    slots = placed.select(*_LAYOUT, "layout", "pages", F.posexplode("place").alias("slot", "place"))
+    slots = slots.withColumn("layout", F.when(F.col("slot") == 0, F.col("layout")))
+    slots = Lookup(_host_figures(parsed, placed), _PLACE).join_onto(slots)
+    figures = F.sort_array(F.collect_list(F.struct("slot", "figures")))["figures"].alias("figures")
+    layouts = checkpointed(slots.groupBy(*_LAYOUT, "pages").agg(F.max("layout").alias("layout"), figures))
 
     hosts = layouts.groupBy("host").agg(F.ceil(F.count("*") / layouts_per_wrapper).alias("wrappers"))
     layouts = Lookup(hosts.where(F.col("wrappers") > 1), ["host"]).join_onto(layouts, "left")
@@ -56,40 +59,78 @@ def infer_wrappers(pages: DataFrame, layouts_per_wrapper: int = 200) -> DataFram
     return dealt.groupBy("host", "share").applyInArrow(_infer_wrapper, schema)
 
 
+def _placed_layouts(parsed: DataFrame) -> DataFrame:
+    """One row per host and layout, with its number of pages, and each slot's `place` and `is_record`."""
+
+    def place_slots(batches: Batches) -> Iterator[list]:
+        for batch in slices(batches, "layout"):
+            pairs = zip(batch["layout"], batch["commonest"])
+            places = [_places(layout.as_py(), commonest.as_py()) for layout, commonest in pairs]
+            yield [*batch.select([*_LAYOUT, "layout", "pages"]).columns, *map(list, zip(*places))]
+
+    layouts = checkpointed(parsed.groupBy(*_LAYOUT, "layout").agg(F.count("*").alias("pages")))
+    commonest = layouts.groupBy("host").agg(F.max_by("layout", F.struct("pages", "layout_id")).alias("commonest"))
+    placed = map_batches(Lookup(commonest, ["host"]).join_onto(layouts), place_slots, _PLACED)
+    return checkpointed(placed.withColumn("place", F.transform("place", lambda place: F.xxhash64(place))))
+
+
+def _places(layout: str, commonest: str) -> tuple[list[str], list[bool]]:
+    """For each slot of `layout`, the name of its place, and whether it lies in a repeated record.
+
+    A slot is named after the one that it matches in `commonest`. Any other is named by its path of
+    labels, and by how many unmatched slots before it have that path.
+    """
+    wrapper, own = loads(commonest), loads(layout)
+    names = {slot: str(number) for number, (slot, _) in enumerate(wrapper.slots())}
+    for number, (slot, _) in enumerate(own.slots()):
+        slot.fills.append(number)
+    wrapper.absorb(own)
+
+    found, unmatched = [], Counter()
+    for slot, path in wrapper.slots():
+        if slot not in names:
+            labels = "/".join(term.label for term in (*path, slot))
+            names[slot] = f"{labels}/{unmatched[labels]}"
+            unmatched[labels] += 1
+        found += [(number, names[slot], in_record(path)) for number in slot.fills]
+    found.sort()
+    return [name for _, name, _ in found], [is_record for _, _, is_record in found]
+
+
+def _host_figures(parsed: DataFrame, placed: DataFrame) -> DataFrame:
+    """One row per host and place, with the `figures` of all pages that fill it."""
+    pages = Lookup(placed.select(*_LAYOUT, "place", "is_record"), _LAYOUT).join_onto(parsed.drop("layout"))
+    fills = pages.select("host", F.inline(F.arrays_zip("place", "is_record", "fills")))
+    masks = (F.expr(f"bit_or(1L << int(fills.checksum >> {shift} & 63))") for shift in (0, 16))
+    figures = F.struct(
+        F.count("*").alias("pages"),
+        (F.sum("fills.characters") / F.count("*")).alias("characters"),
+        F.greatest(*map(F.bit_count, masks)).alias("texts"),
+        F.bool_or("is_record").alias("is_record"),
+    )
+    return fills.groupBy(*_PLACE).agg(figures.alias("figures"))
+
+
 def _infer_wrapper(group: pa.Table) -> pa.Table:
-    """Start from the commonest layout and absorb the others. Each slot remembers whose slots it took in."""
-    layouts = sorted(group.to_pylist(), key=lambda row: (-row["figures"][0]["pages"], row["layout_id"]))
-    wrapper = None
-    for number, row in enumerate(layouts):
+    """Choose each layout's article slots. The wrapper starts from the commonest layout and absorbs the others."""
+    wrapper, verdicts = None, []
+    for row in sorted(group.to_pylist(), key=lambda row: (-row["pages"], row["layout_id"])):
         layout = loads(row["layout"])
-        for (slot, _), figures in zip(layout.slots(), row["figures"]):
-            slot.fills.append((number, figures))
+        slots = [
+            Slot(path, is_links=slot.label == LINKS, **figures)
+            for (slot, path), figures in zip(layout.slots(), row["figures"], strict=True)
+        ]
+        chosen = article_slots(slots)
+        verdicts.append((row["layout_id"], [number for number, slot in enumerate(slots) if slot in chosen]))
         if wrapper is None:
             wrapper = layout
         else:
             wrapper.absorb(layout)
-
-    own_slots: list[dict[int, Slot]] = [{} for _ in layouts]
-    for term, path in wrapper.slots():
-        pooled = _pooled(term, path)
-        for number, figures in term.fills:
-            own_slots[number][figures["slot"]] = pooled
-    verdicts = []
-    for row, slots in zip(layouts, own_slots):
-        chosen = article_slots(list(dict.fromkeys(slots.values())))
-        verdicts.append((row["layout_id"], [place for place, slot in slots.items() if slot in chosen]))
     verdict_type = pa.list_(pa.struct({"layout_id": pa.int64(), "article": pa.list_(pa.int64())}))
     columns = {"host": group["host"][:1], "wrapper": [str(wrapper)], "layouts": pa.array([verdicts], verdict_type)}
     return pa.table(columns)
 
 
-def _pooled(slot: Term, path: tuple[Term, ...]) -> Slot:
-    """Each text sets one bit in each mask of `seen`, so the bits count the different texts while those are few."""
-    pages, characters = (sum(figures[name] for _, figures in slot.fills) for name in ("pages", "characters"))
-    masks = np.bitwise_or.reduce(np.array([figures["seen"] for _, figures in slot.fills], np.int64).view(np.uint64))
-    return Slot(path, pages, characters / pages, slot.label == LINKS, int(np.bitwise_count(masks).max()))
-
-
 def extract_main_text(pages: DataFrame, layouts_per_wrapper: int = 200) -> DataFrame:
     """One row per row of `pages` (page_id, url, html): page_id, url, text and n_chars.
 

@@ -33,13 +33,14 @@ _TITLED_SHARE = 0.25
 
 @dataclass(frozen=True, eq=False)
 class Slot:
-    """A slot's place in the wrapper, and what its pages put there: characters per page, and different texts."""
+    """A slot's place in a layout, and what the host's pages put there: characters per page, and different texts."""
 
     path: tuple[Term, ...]
     pages: int
     characters: float
     is_links: bool
     texts: int
+    is_record: bool
 
     @property
     def is_template(self) -> bool:
@@ -54,13 +55,17 @@ class Slot:
         """Links and recurring texts weigh little, and repeated records such as comments less than running text."""
         if self.is_template or self.is_links:
             return 0.05 * self.characters
-        is_record = any(element.repeated and element.tag in ("div", "li", "tr") for element in self.path[:-1])
-        return 0.3 * self.characters if is_record else self.characters
+        return 0.3 * self.characters if self.is_record else self.characters
 
     def is_within(self, *tags: str) -> bool:
         return any(element.tag in tags for element in self.path)
 
 
+def in_record(path: Sequence[Term]) -> bool:
+    """Whether the slot at `path` is part of a repeated record, such as a comment."""
+    return any(element.repeated and element.tag in ("div", "li", "tr") for element in path[:-1])
+
+
 def article_slots(slots: Sequence[Slot]) -> set[Slot]:
     """Those of one page's slots that belong to its article.
 

@@ -1,6 +1,7 @@
 import html
 import re
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -64,6 +65,21 @@ def test_sites_with_and_without_telling_markup(spark):
     assert values_of(infer_wrappers(pages_frame(spark, rows)), "host") == sorted(SITES)
 
 
+@pytest.mark.parametrize("layouts_per_wrapper", [1, 200])
+def test_a_rare_notice_goes_however_the_layouts_are_dealt_out(spark, layouts_per_wrapper):
+    # Made-up pages, each with a layout of its own. The notice has the same path as the lead and the ending.
+    rows, expected = [], []
+    for page_id in range(40):
+        title, lead, first, second, ending = (prose(10 * page_id + place, 30) for place in range(5))
+        lead = lead if page_id % 3 else ""
+        notice = "" if page_id % 6 != 1 else "Tell your friends about us."
+        page = f"""<div class="c"><h1>{title}</h1><div>{lead}</div><p>{first}</p><div>{notice}</div>
+            <pre>{second}</pre><div>{ending}</div></div><footer class="{prose(page_id, 3)}">Imprint</footer>"""
+        rows.append((page_id, "https://many.example/", page))
+        expected.append((page_id, "\n\n".join(filter(None, [title, lead, first, second, ending]))))
+    assert values_of(extract_main_text(pages_frame(spark, rows), layouts_per_wrapper), "page_id", "text") == expected
+
+
 def test_odd_broken_deep_and_long_pages(spark):
     cases = {
         None: "",
