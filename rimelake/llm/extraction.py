@@ -12,9 +12,9 @@ Every page takes part in the inference, so every page matches its wrapper.
 
 from __future__ import annotations
 
-import zlib
 from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from rimelake.llm.batches import Batches, map_batches, slices
 from rimelake.llm.corpus import checkpointed, written
 from rimelake.llm.markup import tokens
-from rimelake.llm.slots import Slot, article_slots, in_record
+from rimelake.llm.slots import Slot, article_slots, discount_reprints, in_record
 from rimelake.llm.wrappers import LINKS, dumps, loads, page_wrapper
 from rimelake.operators.joins import Lookup
 from rimelake.sources.tables import Inputs
@@ -98,14 +98,14 @@ def _places(layout: str, commonest: str) -> tuple[list[str], list[bool]]:
 
 
 def _host_figures(parsed: DataFrame, placed: DataFrame) -> DataFrame:
-    """One row per host and place, with the `figures` of all pages that fill it."""
-    pages = Lookup(placed.select(*_LAYOUT, "place", "is_record"), _LAYOUT).join_onto(parsed.drop("layout"))
+    """One row per host and place, with the `figures` of all different pages that fill it."""
+    different = parsed.select(*_LAYOUT, "fills").distinct()
+    pages = Lookup(placed.select(*_LAYOUT, "place", "is_record"), _LAYOUT).join_onto(different)
     fills = pages.select("host", F.inline(F.arrays_zip("place", "is_record", "fills")))
-    masks = (F.expr(f"bit_or(1L << int(fills.checksum >> {shift} & 63))") for shift in (0, 16))
     figures = F.struct(
         F.count("*").alias("pages"),
         (F.sum("fills.characters") / F.count("*")).alias("characters"),
-        F.greatest(*map(F.bit_count, masks)).alias("texts"),
+        F.count_distinct("fills.checksum").alias("texts"),
         F.bool_or("is_record").alias("is_record"),
     )
     return fills.groupBy(*_PLACE).agg(figures.alias("figures"))
@@ -120,6 +120,7 @@ def _infer_wrapper(group: pa.Table) -> pa.Table:
             Slot(path, is_links=slot.label == LINKS, **figures)
             for (slot, path), figures in zip(layout.slots(), row["figures"], strict=True)
         ]
+        slots = discount_reprints(slots)
         chosen = article_slots(slots)
         verdicts.append((row["layout_id"], [number for number, slot in enumerate(slots) if slot in chosen]))
         if wrapper is None:
@@ -136,7 +137,7 @@ def extract_main_text(pages: DataFrame, layouts_per_wrapper: int = 200) -> DataF
 
     The text is the article's blocks in page order, joined by an empty line, with character references
     decoded and white space reduced to single spaces. It is empty if the html is null or has no
-    article. Ids are only passed on, and a repeated page counts as another page of its host.
+    article. Ids are only passed on, and the copies of a page count as one page of its host.
     """
     layouts = infer_wrappers(pages, layouts_per_wrapper).select("host", F.inline("layouts"))
     parsed = _parse(pages, with_text=True).select("page_id", "url", "blocks", *_LAYOUT)
@@ -167,7 +168,11 @@ def _parse_page(page: str, with_text: bool) -> tuple[str, list | None, list | No
         slot_of = {number: slot for slot, numbers in enumerate(fills) for number in numbers}
         return dumps(layout), [(slot_of[number], block.text) for number, block in enumerate(blocks)], None
     texts = ["".join(blocks[number].text for number in numbers) for numbers in fills]
-    return dumps(layout), None, [(len(text), zlib.crc32(text.encode())) for text in texts]
+    return dumps(layout), None, [(len(text), _checksum(text)) for text in texts]
+
+
+def _checksum(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode(), digest_size=8).digest(), "big", signed=True)
 
 
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from rimelake.llm.wrappers import Term
 
@@ -22,8 +22,7 @@ _FURNITURE_WORDS = frozenset(
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _TEXT_TAGS = _HEADINGS | frozenset("blockquote dd dl dt figcaption figure li ol p pre ul".split())
 
-# A slot is template if it shows one of a few texts, each on several pages.
-_FEW_TEXTS = 24
+# A slot is template if its texts, however many, are shown on several pages each.
 _PAGES_PER_TEXT = 3
 
 # The share of the prose that makes a part of the page its article, without and with the title.
@@ -36,15 +35,19 @@ class Slot:
     """A slot's place in a layout, and what the host's pages put there: characters per page, and different texts."""
 
     path: tuple[Term, ...]
-    pages: int
+    pages: float
     characters: float
     is_links: bool
     texts: int
     is_record: bool
 
+    @property
+    def pages_per_text(self) -> float:
+        return self.pages / self.texts
+
     @property
     def is_template(self) -> bool:
-        return self.texts <= min(self.pages / _PAGES_PER_TEXT, _FEW_TEXTS)
+        return self.pages_per_text >= _PAGES_PER_TEXT
 
     @property
     def is_title(self) -> bool:
@@ -66,6 +69,18 @@ def in_record(path: Sequence[Term]) -> bool:
     return any(element.repeated and element.tag in ("div", "li", "tr") for element in path[:-1])
 
 
+def discount_reprints(slots: Sequence[Slot]) -> Sequence[Slot]:
+    """Where a host shows each article on several pages, count those as one, lest the articles pass for template.
+
+    The slot with the most different prose tells how many pages that is.
+    """
+    prose = [slot for slot in _without_furniture(slots) if not slot.is_links]
+    richest = max(prose, key=lambda slot: slot.texts * slot.characters, default=None)
+    if richest is None or richest.texts == 1 or not richest.is_template:
+        return slots
+    return [replace(slot, pages=slot.pages / richest.pages_per_text) for slot in slots]
+
+
 def article_slots(slots: Sequence[Slot]) -> set[Slot]:
     """Those of one page's slots that belong to its article.
 

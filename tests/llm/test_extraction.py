@@ -80,6 +80,20 @@ def test_a_rare_notice_goes_however_the_layouts_are_dealt_out(spark, layouts_per
     assert values_of(extract_main_text(pages_frame(spark, rows), layouts_per_wrapper), "page_id", "text") == expected
 
 
+def test_an_advert_goes_however_many_texts_it_has_and_reprinted_articles_stay(spark):
+    # Made-up hosts of 160 pages, with their numbers of different articles, adverts and menus.
+    hosts = {"rotating.example": (160, 40, 160), "copied.example": (40, 4, 40), "reprinted.example": (40, 4, 160)}
+    rows, expected = [], []
+    for host, (articles, offers, menus) in hosts.items():
+        for number in range(160):
+            title, first, rest, noise = (prose(10 * (number % articles) + place, 40) for place in range(4))
+            others = {"menu": f'<a href="/">page {number % menus}</a>', "noise": noise, "offer": number % offers}
+            page = SITES["talkative.example"].format(title=title, first=f"<p>{first}", rest=f"<p>{rest}", **others)
+            expected.append((len(rows), "\n\n".join([title, first, rest])))
+            rows.append((len(rows), f"https://{host}/{number}", page))
+    assert values_of(extract_main_text(pages_frame(spark, rows)), "page_id", "text") == expected
+
+
 def test_odd_broken_deep_and_long_pages(spark):
     cases = {
         None: "",
