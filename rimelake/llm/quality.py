@@ -4,6 +4,7 @@ Tokens are runs of ASCII punctuation and the words between, in their own case. T
 bigrams are hashed into buckets. The trusted target and the raw corpus each give a multinomial over
 the buckets, and a document's score is the mean log ratio of the two over its n-grams. Text like the
 target scores near zero or above; text made of what only the raw corpus holds scores well below.
+A text and its copies, exact or near, count as one in each multinomial, so being copied costs no score.
 
 Everything here is a Spark SQL expression, and scoring a document needs no other row.
 """
@@ -27,10 +28,14 @@ _PUNCTUATION = re.escape(string.punctuation)
 _TOKEN = f"[^{string.whitespace}{_PUNCTUATION}]+|[{_PUNCTUATION}]+"
 _SYMBOL = "[#*$%&|<>]"
 
-# Log ratios are whole millionths, so that a score does not depend on the order of additions.
+# Log ratios and weights are whole millionths, so that a score does not depend on the order of additions.
 _PRECISION = 1_000_000
 _PRIOR_COUNT = 4
 
+# Near copies are recognised by a sketch: the least hashes of a text's runs of a few words.
+_SHINGLE_WORDS = 5
+_SKETCH_SIZE = 15
+
 
 @dataclass(frozen=True)
 class Rules:
@@ -66,7 +71,7 @@ class RatioModel:
 
 
 def fit_ratio_model(target: DataFrame, raw: DataFrame, buckets: int = 16_384) -> RatioModel:
-    """Count the n-grams of every text on both sides. A task sends on at most one row per bucket.
+    """Count the n-grams of every distinct text on both sides. A task sends on at most one row per bucket.
 
     Both multinomials are mixed with the uniform one in the same proportion, which is larger the less
     text the target has. So rare buckets have ratios near one, and only well-attested differences
@@ -75,16 +80,19 @@ def fit_ratio_model(target: DataFrame, raw: DataFrame, buckets: int = 16_384) ->
     Lest a document be evidence against itself, a bucket's first occurrence is discounted, and a raw
     corpus that is smaller than the target is filled up from it.
     """
-    sides = target.select(whole_text().alias("text"), F.lit(1).alias("target"), F.lit(0).alias("raw"))
-    sides = sides.union(raw.select(whole_text(), F.lit(0), F.lit(1)))
-    ngrams = _ngram_rows(sides, buckets)
-    discounted = [F.greatest(F.sum(side) - 1, F.lit(0)).alias(side) for side in ("target", "raw")]
+    sides = target.select(whole_text().alias("text"), F.lit(True).alias("is_target"))
+    sides = sides.union(raw.select(whole_text(), F.lit(False)))
+    ngrams = _ngram_rows(_weighted_texts(sides), buckets)
+    discounted = [
+        F.greatest(F.sum(F.when(is_on_side, F.col("weight"))) - _PRECISION, F.lit(0)).alias(side)
+        for side, is_on_side in (("target", F.col("is_target")), ("raw", ~F.col("is_target")))
+    ]
     counts = checkpointed(ngrams.groupBy("bucket").agg(*discounted))
     totals = counts.select(*(F.zeroifnull(F.sum(side)).alias(side) for side in ("target", "raw"))).first()
 
     of_target = F.col("target") / max(totals.target, 1)
     of_raw = (F.col("raw") + of_target * max(totals.target - totals.raw, 0)) / max(*totals, 1)
-    trust = totals.target / (totals.target + _PRIOR_COUNT * buckets)
+    trust = totals.target / (totals.target + _PRIOR_COUNT * _PRECISION * buckets)
     in_target, in_raw = (trust * share + (1 - trust) / buckets for share in (of_target, of_raw))
     seen = dict(counts.select("bucket", F.round(F.log(in_target / in_raw) * _PRECISION).cast("long")).collect())
     return RatioModel(tuple(seen.get(bucket, 0) for bucket in range(buckets)))
@@ -121,6 +129,38 @@ def filter_by_quality(docs: DataFrame, target: DataFrame, rules: Rules = Rules()
     return judge_quality(docs, fit_ratio_model(target, docs), rules).where("kept").select("document.*")
 
 
+def _weighted_texts(sides: DataFrame) -> DataFrame:
+    """Each distinct (text, is_target), with a `weight` of one over its number of near copies on that side.
+
+    Only the texts whose hash is repeated are regrouped. The others stay where they lie.
+    """
+    keyed = sides.withColumn("key", F.xxhash64("is_target", "text"))
+    sketches = checkpointed(keyed.groupBy("key", "is_target", _sketch(F.col("text")).alias("sketch")).count())
+    shingles = sketches.select("key", "count", "is_target", F.explode("sketch").alias("shingle"))
+    holders = shingles.groupBy("is_target", "shingle").agg(F.count("*").alias("holders"))
+    shingles = Lookup(holders.where(F.col("holders") > 1), ["is_target", "shingle"]).join_onto(shingles, "left")
+
+    # The median is moved neither by the few shingles that an edit makes, nor by those of a common passage.
+    ordered = F.sort_array(F.collect_list(F.coalesce("holders", F.lit(1))))
+    median = ordered[F.shiftright(F.size(ordered) - 1, 1)]
+    copies = shingles.groupBy("key").agg(F.max("count").alias("exact"), median.alias("near"))
+    copies = Lookup(copies.where(F.greatest("exact", "near") > 1), ["key"])
+
+    texts = copies.join_onto(keyed, "left").fillna(1, ["exact", "near"])
+    distinct = texts.where(F.col("exact") == 1).union(texts.where(F.col("exact") > 1).distinct())
+    return distinct.select("text", "is_target", F.ceil(_PRECISION / F.col("near")).alias("weight"))
+
+
+def _sketch(text: Column) -> Column:
+    """The least distinct hashes of the shingles of `text`. A text too short for a shingle is one itself."""
+
+    def shingles(words: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - _SHINGLE_WORDS, F.lit(0)))
+        return F.transform(starts, lambda at: F.xxhash64(*(F.get(words, at + step) for step in range(_SHINGLE_WORDS))))
+
+    return F.slice(F.array_distinct(F.sort_array(bind(words_of(text), shingles))), 1, _SKETCH_SIZE)
+
+
 def _tokens(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rimelake.llm.quality import filter_by_quality, fit_ratio_model, judge_quality, quality_verdicts, trusted_documents
-from tests.llm.plain import ODD_TEXTS, frame, numbered, prose, quality_counts
+from tests.llm.plain import ODD_TEXTS, edited, frame, numbered, prose, quality_counts
 from tests.support.tables import read_table, rows_of, values_of
 
 
@@ -32,6 +32,20 @@ def test_good_documents_outside_the_target_are_kept(spark, sample_dir, sample_do
     assert filter_by_quality(frame(spark, few), target).count() == 3
 
 
+@pytest.mark.parametrize("changes", [0, 4])
+def test_a_clean_text_is_kept_when_its_copies_are_a_third_of_the_rows(spark, sample_dir, sample_documents, changes):
+    quality = {label["doc_id"]: label["quality"] for label in read_table(sample_dir, "labels")}
+    sound = (row for row in sample_documents if not quality_counts(row["text"])["base_failed"])
+    clean = next(row for row in sound if quality.get(row["doc_id"]) and 200 < len(row["text"].split()) < 400)
+    # Made-up copies, each with `changes` words replaced. Neither they nor their original are in the target.
+    ids = range(-len(sample_documents) // 2, 0)
+    copies = [{"doc_id": doc_id, "text": edited(clean["text"], doc_id, changes)} for doc_id in ids]
+    target = trusted_documents(spark, sample_dir).where(F.col("text") != clean["text"])
+    kept = set(values_of(filter_by_quality(frame(spark, sample_documents + copies), target), "doc_id"))
+    assert {clean["doc_id"], *ids} <= kept
+    assert all(quality.get(doc_id, 1) for doc_id in kept)
+
+
 def test_odd_and_long_texts_without_any_target(spark):
     half_repeated = f"{prose(1, 25)} {prose(2, 50)} {prose(1, 25)}"
     texts = [*ODD_TEXTS, prose(3, 49), prose(4, 50), half_repeated, half_repeated + " " + prose(2, 3), prose(5, 80_000)]
