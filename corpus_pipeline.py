@@ -23,7 +23,7 @@ from rimelake.session import build_session
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are short, repetitive, or unlike the documents that `labels` vouches for."""
-    return filter_by_quality(docs, trusted_documents(spark, sf_dir))
+    return filter_by_quality(docs, trusted_documents(spark, sf_dir), corpus=read_documents(spark, sf_dir))
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -77,8 +77,7 @@ def fit_ratio_model(target: DataFrame, raw: DataFrame, buckets: int = 16_384) ->
     text the target has. So rare buckets have ratios near one, and only well-attested differences
     count. An empty target gives scores of zero, which leaves the verdict to the counting rules.
 
-    Lest a document be evidence against itself, a bucket's first occurrence is discounted, and a raw
-    corpus that is smaller than the target is filled up from it.
+    Lest a document be evidence against itself, a bucket's first occurrence is discounted.
     """
     sides = target.select(whole_text().alias("text"), F.lit(True).alias("is_target"))
     sides = sides.union(raw.select(whole_text(), F.lit(False)))
@@ -91,7 +90,7 @@ def fit_ratio_model(target: DataFrame, raw: DataFrame, buckets: int = 16_384) ->
     totals = counts.select(*(F.zeroifnull(F.sum(side)).alias(side) for side in ("target", "raw"))).first()
 
     of_target = F.col("target") / max(totals.target, 1)
-    of_raw = (F.col("raw") + of_target * max(totals.target - totals.raw, 0)) / max(*totals, 1)
+    of_raw = F.col("raw") / max(totals.raw, 1)
     trust = totals.target / (totals.target + _PRIOR_COUNT * _PRECISION * buckets)
     in_target, in_raw = (trust * share + (1 - trust) / buckets for share in (of_target, of_raw))
     seen = dict(counts.select("bucket", F.round(F.log(in_target / in_raw) * _PRECISION).cast("long")).collect())
@@ -124,9 +123,20 @@ def judge_quality(docs: DataFrame, model: RatioModel, rules: Rules = Rules()) ->
     return measured.withColumns({"base_failed": base_failed, "kept": kept})
 
 
-def filter_by_quality(docs: DataFrame, target: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """The rows of `docs`, unchanged, that `judge_quality` keeps when `docs` is the raw corpus."""
-    return judge_quality(docs, fit_ratio_model(target, docs), rules).where("kept").select("document.*")
+def filter_by_quality(
+    docs: DataFrame, target: DataFrame, rules: Rules = Rules(), corpus: DataFrame | None = None
+) -> DataFrame:
+    """The rows of `docs`, unchanged, that `judge_quality` keeps when the raw corpus is `corpus` together with `docs`.
+
+    `corpus` is the collection that the target was chosen from, by default the target itself. Name it
+    when `docs` is only a batch: a document of the corpus then has the same verdict in any batch of it.
+    """
+    known, given = (rows.select(whole_text().alias("text")) for rows in (target if corpus is None else corpus, docs))
+    key = F.unhex(F.md5("text")).alias("key")
+    keys = known.select(key, F.lit(True).alias("is_known")).union(given.select(key, F.lit(False)))
+    unknown = Lookup(keys.groupBy("key").agg(F.bool_or("is_known").alias("is_known")).where("NOT is_known"), ["key"])
+    raw = known if unknown.is_empty else known.union(unknown.join_onto(given.select(key, "text")).select("text"))
+    return judge_quality(docs, fit_ratio_model(target, raw), rules).where("kept").select("document.*")
 
 
 def _weighted_texts(sides: DataFrame) -> DataFrame:

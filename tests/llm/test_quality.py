@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import quality_rules
 from rimelake.llm.quality import filter_by_quality, fit_ratio_model, judge_quality, quality_verdicts, trusted_documents
 from tests.llm.plain import ODD_TEXTS, edited, frame, numbered, prose, quality_counts
 from tests.support.tables import read_table, rows_of, values_of
@@ -46,6 +47,15 @@ def test_a_clean_text_is_kept_when_its_copies_are_a_third_of_the_rows(spark, sam
     assert all(quality.get(doc_id, 1) for doc_id in kept)
 
 
+def test_a_small_batch_gets_the_verdicts_of_the_whole_corpus(spark, sample_dir, sample_documents):
+    verdicts = sorted(rows_of(quality_verdicts(spark, sample_dir)), key=lambda row: -row["score"])
+    good = [row["doc_id"] for row in verdicts if row["kept"]][-10:]
+    junk = [row["doc_id"] for row in verdicts if not row["kept"] and not row["base_failed"]][:3]
+    batch = frame(spark, [row for row in sample_documents if row["doc_id"] in good + junk])
+    assert len(junk) == 3
+    assert values_of(quality_rules(spark, batch, sample_dir), "doc_id") == sorted(good)
+
+
 def test_odd_and_long_texts_without_any_target(spark):
     half_repeated = f"{prose(1, 25)} {prose(2, 50)} {prose(1, 25)}"
     texts = [*ODD_TEXTS, prose(3, 49), prose(4, 50), half_repeated, half_repeated + " " + prose(2, 3), prose(5, 80_000)]
