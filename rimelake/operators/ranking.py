@@ -64,6 +64,16 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     return _with_carried(numbered, carried).select(*rows.columns, position.alias(name))
 
 
+def sum_before(rows: DataFrame, order: Sequence[Column | str], value: str, name: str) -> DataFrame:
+    """Add the sum of `value` over all rows that come earlier in `order`. Works in slices like `number_rows`."""
+    earlier_rows = Window.partitionBy(_SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    summed = materialize(_sliced(rows, [], order).withColumn(name, F.sum(value).over(earlier_rows)))
+    totals = summed.groupBy(_GROUP, _SLICE).agg(F.sum(value).alias(value))
+    carried = totals.select(_GROUP, _SLICE, F.sum(value).over(_earlier_slices()).alias("_sum_before"))
+    total = F.zeroifnull(name) + F.zeroifnull("_sum_before")
+    return summed.join(F.broadcast(carried), [_GROUP, _SLICE]).select(*rows.columns, total.alias(name))
+
+
 def rank_rows(rows: DataFrame, keys: Sequence[str], value: str, tie_break: Sequence[str]) -> DataFrame:
     """Add `rank`, `dense_rank` and `position` by ascending `value`, nulls first, within each group.
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rimelake.operators.joins import Lookup
-from rimelake.operators.ranking import number_rows
+from rimelake.operators.ranking import number_rows, sum_before
 from rimelake.plans.wms.conversion import HANDLED_FILES, convert_files
 from rimelake.sources.store import Store
 from rimelake.sources.tables import Inputs
@@ -18,6 +19,9 @@ REGULAR, SNAPSHOT = "regular", "snapshot"
 # The most files of each class that one batch takes.
 BATCH_LIMITS = {REGULAR: 10_000, SNAPSHOT: 5}
 
+# A core's share of a batch that is filled by size. It makes the fixed cost of a batch a small part of its time.
+FILES_PER_CORE, BYTES_PER_CORE = 10_000, 64 * 1024 * 1024
+
 OLDEST_FIRST = ["modified_at", "path"]
 
 
@@ -33,6 +37,17 @@ def queue_files(files: DataFrame, limits: Mapping[str, int] = BATCH_LIMITS) -> D
     return queued.withColumn("round_no", F.ceil(F.col("queue_pos") / limit))
 
 
+def queue_by_size(files: DataFrame, max_files: int, max_bytes: int) -> DataFrame:
+    """Each file's path and the `round_no` of its batch, if batches are filled oldest first whatever the class.
+
+    A batch has at most `max_files`, since even the smallest file weighs that share of it. Only its
+    last file can take it beyond `max_bytes`.
+    """
+    weight = F.greatest(F.length("content"), F.lit(math.ceil(max_bytes / max_files)))
+    queued = sum_before(files.select(*OLDEST_FIRST, weight.alias("weight")), OLDEST_FIRST, "weight", "ahead")
+    return queued.select("path", (F.floor(F.col("ahead") / max_bytes) + 1).alias("round_no"))
+
+
 def next_batch(files: DataFrame, limits: Mapping[str, int] = BATCH_LIMITS) -> DataFrame:
     """The oldest files of each class, up to its limit."""
     first = queue_files(files.select(*OLDEST_FIRST), limits).where(F.col("round_no") == 1)
@@ -63,13 +78,19 @@ def convert_next_batch(
     return not batch.is_empty
 
 
-def in_rounds(files: DataFrame, limits: Mapping[str, int] = BATCH_LIMITS) -> Iterator[DataFrame]:
-    """All of `files`, a batch at a time, oldest first."""
-    queued = queue_files(files.select(*OLDEST_FIRST), limits)
-    for round_no in range(1, queued.select(F.zeroifnull(F.max("round_no"))).first()[0] + 1):
-        paths = queued.where(F.col("round_no") == round_no).select("path")
-        # The limits bound this broadcast.
-        yield files.join(F.broadcast(paths), "path", "left_semi")
+def in_rounds(files: DataFrame, limits: Mapping[str, int] | None = None) -> Iterator[DataFrame]:
+    """All of `files`, a batch at a time, oldest first: a share for each core, or up to the `limits` of each class.
+
+    Files of one age often lie together, so each batch is dealt out anew over the cores.
+    """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if limits:
+        queued = queue_files(files.select(*OLDEST_FIRST), limits)
+    else:
+        queued = queue_by_size(files, cores * FILES_PER_CORE, cores * BYTES_PER_CORE)
+    for (round_no,) in sorted(queued.select("round_no").distinct().collect()):
+        paths = Lookup(queued.where(F.col("round_no") == round_no).select("path"), ["path"])
+        yield paths.join_onto(files, "left_semi").repartition(cores, "path")
 
 
 def xml_oldest_first_batch(spark: SparkSession, data_dir: str) -> DataFrame:

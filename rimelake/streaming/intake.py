@@ -36,23 +36,20 @@ def xml_landing_stream(spark: SparkSession, root: str, limits: Mapping[str, int]
     return others.unionByName(snapshots)
 
 
-def round_limits(spark: SparkSession) -> dict[str, int]:
-    """The limits of a batch, with its few snapshots for each core, since a snapshot keeps only one core busy."""
-    return {**BATCH_LIMITS, SNAPSHOT: BATCH_LIMITS[SNAPSHOT] * spark.sparkContext.defaultParallelism}
-
-
 def stream_xml_files(
     store: Store, files: DataFrame, poll_seconds: int | None = None, limits: Mapping[str, int] | None = None
 ) -> StreamingQuery:
     """Convert XML files as they land. However many a batch of the source holds, it is drained in bounded rounds.
 
+    A round is bounded by the number and the bytes of its files, or by `limits` on the files of each class.
     Each round is published on its own. If a batch is replayed, the files of its finished rounds are skipped.
     """
 
     def take_files(job: Job, batch: DataFrame) -> None:
         with cached(batch, StorageLevel.DISK_ONLY):
-            for waiting in in_rounds(batch, limits or round_limits(store.spark)):
-                convert_files(store, waiting, run_id=job.run_id)
+            for waiting in in_rounds(batch, limits):
+                with cached(waiting, StorageLevel.DISK_ONLY):
+                    convert_files(store, waiting, run_id=job.run_id)
 
     return run_stream(store, "xml_intake", files, take_files, poll_seconds)
 

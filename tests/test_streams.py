@@ -1,6 +1,7 @@
 """A stream's result must not depend on batching, reading order, stops or replays."""
 
 import random
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,11 +12,12 @@ from rimelake.plans.programs.accounts import COMMITMENT_FIELDS, current_programs
 from rimelake.plans.programs.events import QUARANTINE
 from rimelake.plans.programs.landing import FORWARDED_MESSAGES, LANDED_PAYLOADS
 from rimelake.plans.programs.upserts import PROGRAM_DOCUMENTS, PROGRAM_ROWS
+from rimelake.plans.wms import backlog
 from rimelake.plans.wms.conversion import SILVER
 from rimelake.sources.tables import Inputs
 from rimelake.streaming import intake, locations, movements, programs, runner
 from tests.support import plain_programs, plain_uploads, plain_xml
-from tests.support.odd_files import xml_file
+from tests.support.odd_files import NOON, xml_file
 from tests.support.tables import assert_same_rows, read_table, rows_of, run_sql, values_of, write_table
 
 
@@ -68,6 +70,41 @@ def test_one_large_batch_of_xml_files_is_drained_in_bounded_rounds(spark, store,
     assert store.read(JOB_LOG).where("metric = 'Parsed'").count() == 3
 
 
+def test_many_small_snapshots_share_one_round(spark, store, tmp_path):
+    count = 12 * spark.sparkContext.defaultParallelism
+    write_table(tmp_path, "xml_files", [xml_file("SNAPSHOT", f"s{n}.xml", "<snapshot/>") for n in range(count)])
+    intake.stream_xml_files(store, Inputs(spark, str(tmp_path)).stream("xml_files"))
+    assert values_of(store.read(JOB_LOG).where("metric = 'Parsed'"), "rows_affected") == [count]
+
+
+def test_rounds_are_filled_oldest_first_up_to_their_files_and_bytes(many_partitions, tmp_path):
+    sizes = [0, 1, 1, 1, 60, 40, 350, 1, 1, 1]
+    files = [xml_file("VENDOR", f"{9 - n}.xml", "x" * size, NOON + timedelta(n)) for n, size in enumerate(sizes)]
+    write_table(tmp_path, "xml_files", files[::-1])
+    landed = Inputs(many_partitions, str(tmp_path)).table("xml_files")
+    round_of = dict(values_of(backlog.queue_by_size(landed, max_files=4, max_bytes=100), "path", "round_no"))
+    assert [round_of[file["path"]] for file in files] == [1, 1, 1, 1, 2, 2, 3, 6, 6, 7]
+
+
+def test_a_stop_between_rounds_neither_loses_nor_repeats_a_file(spark, store, tmp_path, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    files = [xml_file("VENDOR", f"v{n}.xml", "<empty/>") for n in range(2 * cores)]
+    write_table(tmp_path, "xml_files", files)
+    source, convert_files = Inputs(spark, str(tmp_path)).stream("xml_files"), intake.convert_files
+
+    def convert_then_stop(*arguments, **options):
+        convert_files(*arguments, **options)
+        raise ConnectionError("stopped after a round")
+
+    monkeypatch.setattr(backlog, "BYTES_PER_CORE", len("<empty/>"))
+    with monkeypatch.context() as stopping, pytest.raises(StreamingQueryException, match="stopped after"):
+        stopping.setattr(intake, "convert_files", convert_then_stop)
+        intake.stream_xml_files(store, source)
+    assert store.read(SILVER).count() == cores
+    intake.stream_xml_files(store, source)
+    assert values_of(store.read(SILVER), "path") == sorted(file["path"] for file in files)
+
+
 def test_flash_uploads(in_pieces, store, odd_dir):
     in_pieces("upload_files", intake.stream_flash_uploads)
     assert_same_rows(intake.describe_flash_intake(store), plain_uploads.flash_intake_stream(odd_dir))
