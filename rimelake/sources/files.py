@@ -13,14 +13,15 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 import rimelake
+from rimelake.session import bound_arrow_batches
 from rimelake.sources.filesystem import FileSystem
 from rimelake.sources.tables import ANY_FILE_AGE
 
 # Readers travel inside the tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(rimelake)
 
-# Results go back to the JVM after this much input and output, which bounds a Python worker's memory.
-_FLUSH_BYTES = 4 * 1024 * 1024
+# Files come from the JVM, and results go back, about this much at a time, which bounds a Python worker's memory.
+_BATCH_BYTES = 4 * 1024 * 1024
 
 _SCHEME_AND_HOST = "^[^/]*(//[^/]*)?+"
 
@@ -80,7 +81,9 @@ def read_into_rows(
     """Like `read_each` for a reader that yields any number of rows, which are passed on as they come.
 
     This is the warehouse jobs' only way into Python, for formats that Spark cannot open itself.
+    Spark would hand over thousands of whole files at once, so the session's Arrow batches are bounded.
     """
+    bound_arrow_batches(files.sparkSession, _BATCH_BYTES)
     kept = files.drop("content").schema
     results = StructType.fromDDL(result_schema)
     result_type, width = to_arrow_type(results), len(kept)
@@ -93,13 +96,15 @@ def read_into_rows(
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             origins, read, waiting_bytes = [], [], 0
-            for origin, values in enumerate(zip(*(column.to_pylist() for column in batch.columns[width:]))):
+            contents = (content.as_py() for content in batch.column(width))
+            others = (column.to_pylist() for column in batch.columns[width + 1 :])
+            for origin, values in enumerate(zip(contents, *others)):
                 waiting_bytes += len(values[0])
                 for row in reader(*values):
                     origins.append(origin)
                     read.append(row)
                     waiting_bytes += sum(len(value) for value in row.values() if isinstance(value, str))
-                    if waiting_bytes >= _FLUSH_BYTES:
+                    if waiting_bytes >= _BATCH_BYTES:
                         yield joined(batch, origins, read)
                         origins, read, waiting_bytes = [], [], 0
             if read:
