@@ -103,7 +103,7 @@ def read_into_rows(
                 for row in reader(*values):
                     origins.append(origin)
                     read.append(row)
-                    waiting_bytes += sum(len(value) for value in row.values() if isinstance(value, str))
+                    waiting_bytes += _text_length(row.values())
                     if waiting_bytes >= _BATCH_BYTES:
                         yield joined(batch, origins, read)
                         origins, read, waiting_bytes = [], [], 0
@@ -112,3 +112,14 @@ def read_into_rows(
 
     passed = [argument.alias(f"_argument_{place}") for place, argument in enumerate(arguments)]
     return files.select(*kept.names, "content", *passed).mapInArrow(read_batches, StructType([*kept, *results]))
+
+
+def _text_length(values: Iterable[object]) -> int:
+    """The length of all texts, also of those in lists, which can add up to many times the size of their file."""
+    length = 0
+    for value in values:
+        if isinstance(value, str):
+            length += len(value)
+        elif isinstance(value, (list, tuple)):
+            length += _text_length(value)
+    return length

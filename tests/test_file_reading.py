@@ -4,7 +4,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from rimelake.plans.wms.parsing import parse_files
+from rimelake.plans.wms.parsing import json_trees, parse_files
 from rimelake.session import ARROW_BATCH_BYTES
 from tests.support.odd_files import NOON, element, xml_file
 
@@ -48,6 +48,12 @@ def test_the_files_of_a_task_reach_python_a_few_at_a_time(batches_of):
     assert taken < 5 * MEBIBYTE
 
 
+def test_leaves_that_outweigh_their_files_leave_python_a_few_at_a_time(batches_of):
+    content = element("long_name" * 50, "<a>1</a>" * 200)
+    _, given = batches_of(json_trees, content, copies=400)
+    assert given < 5 * MEBIBYTE
+
+
 def test_a_batch_size_that_the_user_has_set_is_kept(spark):
     session = spark.newSession()
     session.conf.set(ARROW_BATCH_BYTES, "1000")
