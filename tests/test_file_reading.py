@@ -1,9 +1,12 @@
 """What a Python worker holds must not grow with the number of files in its task."""
 
+from functools import partial
+
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from rimelake.operators.chunking import RecordSizes
 from rimelake.plans.wms.parsing import json_trees, parse_files
 from rimelake.session import ARROW_BATCH_BYTES
 from tests.support.odd_files import NOON, element, xml_file
@@ -26,10 +29,10 @@ def batches_of(spark, monkeypatch):
         measured.append(map_in_arrow(rows, sizes, "taken bigint, given bigint, rows bigint"))
         return map_in_arrow(rows, read, schema)
 
-    def measure(open_files, content, copies):
+    def measure(open_files, content, copies, rows_per_file=1):
         open_files(copies_of(spark.newSession(), content, copies))
         taken, given, rows = measured.pop().select(F.max("taken"), F.max("given"), F.sum("rows")).first()
-        assert rows == copies
+        assert rows == copies * rows_per_file
         return taken, given
 
     monkeypatch.setattr(frame, "mapInArrow", measure_batches)
@@ -54,6 +57,14 @@ def test_leaves_that_outweigh_their_files_leave_python_a_few_at_a_time(batches_o
     assert given < 5 * MEBIBYTE
 
 
+def test_oversize_documents_are_split_a_few_at_a_time(batches_of):
+    lines = element("document_line", item_id="x" * 600_000) * 3
+    content = element("document_list", element("document", element("document_lines", lines)))
+    taken, given = batches_of(partial(parse_files, sizes=RecordSizes()), content, copies=20, rows_per_file=3)
+    assert taken < 4 * MEBIBYTE + len(content)
+    assert given < 5 * MEBIBYTE
+
+
 def test_a_batch_size_that_the_user_has_set_is_kept(spark):
     session = spark.newSession()
     session.conf.set(ARROW_BATCH_BYTES, "1000")
